@@ -21,20 +21,25 @@ from rowtide.streaming.runtime import run_with_restarts
 from rowtide.streaming.transactions import TransactionGate
 
 
-def _lenient(spark: SparkSession, folder: str, target: Target, **outputs: AuditTable | ResultTable) -> Replicator:
-    return Replicator(target, "quarantine", Quarantine(spark, f"{folder}/quarantine"), **outputs)
+def _lenient(spark: SparkSession, folder: str, target: Target, audit: AuditTable | None = None) -> Replicator:
+    return Replicator(target, "quarantine", Quarantine(spark, f"{folder}/quarantine"), audit)
 
 
-def _stream_topic(spark: SparkSession, data_dir: str, folder: str, replicator: Replicator) -> None:
-    with Tables(spark, data_dir).replay() as messages:
-        start_replication(messages, replicator, f"{folder}/checkpoint").awaitTermination()
+def _stream_topic(
+    spark: SparkSession, data_dir: str, folder: str, target: Target, results: ResultTable | None = None, retries: int = 0
+) -> None:
+    checkpoint, quarantine = f"{folder}/checkpoint", Quarantine(spark, f"{folder}/quarantine")
+    with Tables(spark, data_dir).replay() as source:
+        run_with_restarts(
+            lambda: start_replication(source, target, checkpoint, "quarantine", quarantine, results=results), retries
+        )
 
 
 def replicate_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The main job: stream the topic into a replica, quarantining invalid messages, and return the live contracts."""
     folder = work_folder(spark, work_dir)
     replica = Replica(spark, f"{folder}/replica")
-    _stream_topic(spark, data_dir, folder, _lenient(spark, folder, replica))
+    _stream_topic(spark, data_dir, folder, replica)
     return replica.current()
 
 
@@ -48,7 +53,7 @@ def replicate_stream_restart(
     """
     folder = work_folder(spark, work_dir)
     replica, audit = Replica(spark, f"{folder}/replica"), AuditTable(spark, f"{folder}/audit")
-    replicator = _lenient(spark, folder, replica, audit=audit)
+    replicator = _lenient(spark, folder, replica, audit)
     with Tables(spark, data_dir).replay() as messages:
         run_recovery_drill(messages, replicator, f"{folder}/checkpoint", failing_batch)
     audited_writes = audit.read().where(F.col("outcome").isin(*WRITE_OUTCOMES))
@@ -60,8 +65,7 @@ def emit_results_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     """Replicate the topic, and after each batch's write emit a result per valid delivery for downstream consumers."""
     folder = work_folder(spark, work_dir)
     results = ResultTable(spark, f"{folder}/results")
-    replicator = _lenient(spark, folder, Replica(spark, f"{folder}/replica"), results=results)
-    _stream_topic(spark, data_dir, folder, replicator)
+    _stream_topic(spark, data_dir, folder, Replica(spark, f"{folder}/replica"), results)
     return results.read()
 
 
@@ -77,9 +81,7 @@ def replicate_broker_to_database(
     folder = work_folder(spark, work_dir)
     url = database_url or spark.conf.get("spark.rowtide.databaseUrl", None) or embedded_database_url(spark, folder)
     database = DatabaseReplica(spark, url)
-    replicator = _lenient(spark, folder, database)
-    with Tables(spark, data_dir).replay() as messages:
-        run_with_restarts(lambda: start_replication(messages, replicator, f"{folder}/checkpoint"))
+    _stream_topic(spark, data_dir, folder, database, retries=5)
     return database.current()
 
 
@@ -87,7 +89,7 @@ def stream_whole_transactions(spark: SparkSession, data_dir: str, work_dir: str
     """Replicate whole source transactions only, and tell of each whether it was released or why it is held."""
     folder = work_folder(spark, work_dir)
     gate = TransactionGate(spark, f"{folder}/transactions", Replica(spark, f"{folder}/replica"))
-    _stream_topic(spark, data_dir, folder, _lenient(spark, folder, gate))
+    _stream_topic(spark, data_dir, folder, gate)
     return gate.read()
 
 

@@ -9,8 +9,8 @@ from rowtide.operators.apply import greatest_rows
 from rowtide.operators.decode import valid_changes
 from rowtide.operators.history import as_versions, placed_writes
 from rowtide.operators.ordered import following, scan_in_order
-from rowtide.schema import KEY, PAYLOAD, POSITION, STATE, ddl
-from rowtide.sources.batch_table import BatchTable, KeyedTable
+from rowtide.schema import KEY, PAYLOAD, POSITION, RECORD, STATE, ddl
+from rowtide.sources.batch_table import BatchTable
 from rowtide.streaming.runtime import start_stream
 
 _VERSION = [*POSITION, KEY]
@@ -20,34 +20,41 @@ class _PlacedWrites(BatchTable):
     """The winning write of each contract at each position."""
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        return greatest_rows(rows, _VERSION, ["is_deleted", *PAYLOAD]).select(*STATE)
+        return greatest_rows(rows, _VERSION, ["is_deleted", *PAYLOAD])
+
+
+class _Links(BatchTable):
+    """The position that ``ends`` each write. A late write can only bring that forward, so the lowest counts."""
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_VERSION).agg(F.min("ends").alias("ends"))
 
 
 class VersionHistory:
     """Versions in two tables: the ``writes`` with their payloads, and narrow ``links`` to the write that ends each.
 
-    Splicing in a late change rewrites two links. Stored payloads are neither read nor written again.
+    Splicing in a late change adds two links. Stored payloads are neither read nor written again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.writes = _PlacedWrites(spark, f"{path}/writes", ddl(*STATE))
-        self.links = KeyedTable(spark, f"{path}/links", ddl(*_VERSION, ends=f"struct<{ddl(*POSITION)}>"), _VERSION)
+        self.links = _Links(spark, f"{path}/links", ddl(*_VERSION, ends=f"struct<{ddl(*POSITION)}>"))
 
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start merging each batch of the topic into the history."""
-        return start_stream(valid_changes(messages), self.apply, checkpoint, interval)
+        return start_stream(valid_changes(messages).select(*RECORD), self.apply, checkpoint, interval)
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
-        """Merge change records into the history, storing the links that are new or have moved."""
+        """Merge change records into the history, storing the links that lead to or from them."""
         new = self.writes.append(placed_writes(changes), label).select(*_VERSION)
-        stored = self.links.rows(without=label).join(new.select(KEY).distinct(), KEY, "left_semi")
-        # A position seen for the first time gets a batch number below all real ones, and so never hides a link.
-        chain = self.links.resolve(
-            stored.unionByName(new.withColumn("batch_number", F.lit(-1)), allowMissingColumns=True)
-        )
-        relinked = scan_in_order(chain, [KEY], POSITION, {"next": following(position())})
-        moved = relinked.where("batch_number = -1 OR NOT (ends <=> next)")
-        self.links.append(moved.select(*_VERSION, F.col("next").alias("ends")), label)
+        earliest = new.groupBy(KEY).agg(F.min(position()).alias("earliest"))
+        within_reach = self.links.rows(without=label).join(earliest, KEY).where("ends IS NULL OR ends > earliest")
+        chain = new.selectExpr("*", "true AS is_new").union(within_reach.selectExpr(*_VERSION, "false"))
+        chain = chain.groupBy(*_VERSION).agg(F.bool_and("is_new").alias("is_new"))
+
+        successor = following(F.struct(position().alias("ends"), "is_new"))
+        linked = scan_in_order(chain, [KEY], POSITION, {"next": successor})
+        self.links.append(linked.where("is_new OR next.is_new").select(*_VERSION, "next.ends"), label)
 
     def read(self) -> DataFrame:
         """Every version with the stretch of the log in which it was valid."""

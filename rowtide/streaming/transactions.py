@@ -53,7 +53,7 @@ class TransactionGate:
 
     def read(self) -> DataFrame:
         """The state of every transaction seen so far."""
-        return self.ledger.read().drop("topic_clock")
+        return self.ledger.read().drop("released_through", "topic_clock")
 
     def _judge(self, pool: DataFrame, known: DataFrame, topic_clock: int | None) -> DataFrame:
         """A new ledger row for each transaction in ``pool``, given its ``known`` row if it has one."""

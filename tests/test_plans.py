@@ -1,0 +1,70 @@
+"""The plans have the shape that lets them scale."""
+
+import re
+
+import pytest
+
+from rowtide.operators.apply import current_table, to_state
+from rowtide.operators.decode import valid_changes
+from rowtide.operators.traffic import pending_messages
+from rowtide.plans.catalog import named_queries
+from rowtide.sources.tables import Tables
+from tests.support import final_plan, settings
+
+
+def shuffles(plan):
+    return len(re.findall(r"- Exchange ", plan))
+
+
+def test_replication_parses_once_and_shuffles_once_without_python(spark, small_tables):
+    plan = final_plan(current_table(to_state(valid_changes(Tables(spark, small_tables).read("change_topic")))))
+    assert plan.count("from_json") == 1
+    assert shuffles(plan) == 1 and "partial_max" in plan
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("tag_changes", 0),
+        ("route_changes", 0),
+        ("rows_to_inserts", 0),
+        ("diff_replica_to_source", 1),
+        ("net_changes", 1),
+        ("arrival_order_drift", 1),
+        ("column_change_log", 1),
+        ("product_list_changes", 1),
+        ("unpack_operation_flags", 1),
+    ],
+)
+def test_number_of_shuffles(spark, small_tables, name, expected):
+    assert shuffles(final_plan(named_queries()[name](spark, small_tables))) == expected
+
+
+@pytest.mark.parametrize(
+    "name", ["offset_gaps", "consumer_lag", "hot_contracts", "daily_table_size", "lifecycle_violations", "tag_changes"]
+)
+def test_queries_on_positions_read_no_payload(spark, small_tables, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        read = re.findall(r"ReadSchema: (\S+)", final_plan(named_queries()[name](spark, small_tables)))
+    assert read and not re.search("product_ids|message_value", " ".join(read))
+
+
+def test_routing_filters_in_the_scan(spark, small_tables):
+    plan = final_plan(named_queries()["route_changes"](spark, small_tables))
+    assert "PushedFilters: [IsNotNull(contract_id), In(event_type" in plan
+
+
+def test_a_lookup_is_broadcast_when_small_and_else_splits_its_hot_key(spark):
+    messages = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 997) AS topic_partition", "id AS topic_offset")
+    offsets = messages.groupBy("topic_partition").max("topic_offset").toDF("topic_partition", "next_offset")
+    assert shuffles(final_plan(pending_messages(messages, offsets))) == 0
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, as_if_large):
+        assert "skew=true" in final_plan(pending_messages(messages, offsets))
