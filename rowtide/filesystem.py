@@ -12,10 +12,11 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, sorted."""
-    system, located = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(located) or [])
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what is in ``folder``; none if it does not exist."""
+    system, located = _locate(spark, folder)
+    entries = system.listStatus(located) if system.exists(located) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,14 +1,17 @@
 """Expressions over the ``message_value`` text of topic messages."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import parse_object
-from rowtide.schema import ANNOUNCEMENT_PREFIX, PAYLOAD, RECORD_FIELDS, ddl
+from rowtide.schema import ANNOUNCEMENT_PREFIX, NUMBER_FIELDS, PAYLOAD, RECORD_FIELDS, Field
 
 _EMPTY_TEXT = r"^[ \t\r\n]*+(?:null[ \t\r\n]*+)?\z"
+_LETTER_ESCAPES = (r"\u005", r"\u006", r"\u007")
 
 
 def is_announcement() -> Column:
@@ -22,14 +25,33 @@ def is_control_message() -> Column:
     return text.isNull() | F.when(text.startswith("{"), is_announcement()).otherwise(text.rlike(_EMPTY_TEXT))
 
 
+def may_have_type(event_type: str) -> Column:
+    """A test far cheaper than parsing, which every message of this ``event_type`` passes.
+
+    The word is either in the text as it stands, or some lower-case letter or underscore in it is escaped.
+    """
+    text = F.col("message_value")
+    return reduce(or_, (text.contains(part) for part in (event_type, *_LETTER_ESCAPES)))
+
+
 def decode_record(text: Column | str, payload: Sequence[str] = PAYLOAD) -> Column:
     """The change record in ``text`` as a struct, or null if the text is malformed.
 
     Payload columns not named in ``payload`` are checked for syntax but not unescaped, which is cheaper.
     """
     fields = [field for field in RECORD_FIELDS if field.column in payload or field.column not in PAYLOAD]
+    return _parse_fields(text, fields)
+
+
+def decode_loosely(text: Column | str) -> Column:
+    """Like :func:`decode_record`, but the number fields may hold any JSON value and are given as variants."""
+    fields = [field._replace(sql_type="variant") if field in NUMBER_FIELDS else field for field in RECORD_FIELDS]
+    return _parse_fields(text, fields)
+
+
+def _parse_fields(text: Column | str, fields: Sequence[Field]) -> Column:
     on_the_wire = ", ".join(f"`{field.json_name}` {field.sql_type}" for field in fields)
-    renamed = ddl(*(field.column for field in fields))
+    renamed = ", ".join(f"{field.column} {field.sql_type}" for field in fields)
     return parse_object(text, f"struct<{on_the_wire}>").cast(f"struct<{renamed}>")
 
 

@@ -1 +1,5 @@
-"""Batch jobs. Each takes its inputs and output locations as arguments and can be run again after a failure."""
+"""Batch jobs. Each takes its inputs and output locations as arguments.
+
+Replicas, quarantines and other growing tables can be written to again with the same input. A report or result
+folder must be new, since nothing is overwritten.
+"""

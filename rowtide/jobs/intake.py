@@ -60,7 +60,7 @@ def validate_records(records: DataFrame, quarantine: str | None = None) -> DataF
     """
     rejected = rejected_rows(classify_records(records))
     if quarantine:
-        store(rejected, quarantine)
+        store(rejected.hint("rebalance"), quarantine)
     else:
         fail_on_any(rejected)
     return records.where(is_valid())
@@ -81,6 +81,8 @@ def recover_messages(rejected: DataFrame, output: str, still_invalid: Quarantine
 class MergedLog(BatchTable):
     """Every distinct valid record of the archive and the topic, with flags for where it was seen."""
 
+    resolved_batches = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ddl(*RECORD, in_archive="boolean", in_topic="boolean"))
 

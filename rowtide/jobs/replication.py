@@ -31,8 +31,8 @@ class InvalidChangeError(ValueError):
 
 
 def fail_on_any(rejected: DataFrame) -> None:
-    """Raise :class:`InvalidChangeError` showing one of the ``rejected`` rows, if there is any."""
-    example = rejected.first()
+    """Raise :class:`InvalidChangeError` showing the first of the ``rejected`` rows, if there is any."""
+    example = rejected.orderBy(*rejected.columns).first()
     if example is not None:
         raise InvalidChangeError(f"Invalid change ({example['reason']}): {example.asDict()}")
 

@@ -4,7 +4,9 @@ The model is the empirical tail of each measure of size. It assumes no distribut
 training data do not make the next one look normal, because they remain rare there too.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.transactions import summarize_transactions
@@ -40,13 +42,10 @@ def flag_transactions(records: DataFrame, model: DataFrame, max_rarity: float =
     Rarity is the share of training transactions that were at least as large. An empty model flags nothing.
     """
     learnt = model.take(len(MEASURES) * _SIZE_CLASSES)
-    rarities = []
-    for place, measure in enumerate(MEASURES):
-        shares = {row["size_class"]: row["tail_share"] for row in learnt if row["measure"] == measure}
-        rarity = F.lit(0.0 if shares else 1.0)
-        for size_class in sorted(shares, reverse=True):
-            rarity = F.when(_size_class(F.col(measure)) <= size_class, shares[size_class]).otherwise(rarity)
-        rarities.append(F.struct(rarity.alias("rarity"), F.lit(place).alias("place"), F.lit(measure).alias("measure")))
+    rarities = [
+        F.struct(_rarity(measure, learnt).alias("rarity"), F.lit(place).alias("place"), F.lit(measure).alias("measure"))
+        for place, measure in enumerate(MEASURES)
+    ]
     return (
         summarize_transactions(records)
         .withColumn("rarest", F.least(*rarities))
@@ -60,6 +59,15 @@ def flag_transactions(records: DataFrame, model: DataFrame, max_rarity: float =
     )
 
 
+def _rarity(measure: str, learnt: Sequence[Row]) -> Column:
+    """The tail share of the first learnt size class at or above the row's own; 0 beyond them all."""
+    shares = {row["size_class"]: row["tail_share"] for row in learnt if row["measure"] == measure}
+    if not shares:
+        return F.lit(1.0)
+    by_class = [max(share for seen, share in shares.items() if seen >= own) for own in range(max(shares) + 1)]
+    return F.coalesce(F.get(F.lit(by_class), _size_class(F.col(measure))), F.lit(0.0))
+
+
 def split_by_verdict(records: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records that may be applied, and those of unusual transactions. ``verdicts`` should be a stored table."""
     unusual = verdicts.where("is_unusual").select(*TRANSACTION)

@@ -23,10 +23,10 @@ _MIN_EVIDENCE = 3.5
 _MIN_CONTRACTS = 20
 
 
-def label_deletions(dump: DataFrame, changes: DataFrame, dump_sequence: int) -> DataFrame:
-    """The dump's rows, each with whether a change after the dump ``deleted`` it."""
-    deletes = changes.where((F.col("event_type") == "delete") & (F.col("log_sequence") > dump_sequence))
-    deleted = deletes.select(KEY, F.lit(True).alias("deleted")).distinct()
+def label_deletions(dump: DataFrame, deletes: DataFrame, dump_sequence: int) -> DataFrame:
+    """The dump's rows, each with whether one of ``deletes`` came after the dump and ``deleted`` it."""
+    later = deletes.where(F.col("log_sequence") > dump_sequence)
+    deleted = later.select(KEY, F.lit(True).alias("deleted")).distinct()
     return dump.join(deleted, KEY, "left").fillna({"deleted": False})
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.graphs import connected_components
-from rowtide.schema import ARRIVAL, EVENT_TYPES, MESSAGE, RECORD_FIELDS
+from rowtide.schema import ARRIVAL, CONTRACT, EVENT_TYPES, NUMBER_FIELDS, RECORD_FIELDS
 from rowtide.scratch import materialize
 
 _STRING_BODY = r'"(?:[^"\\]++|\\.)*+'
-_NUMBER_NAMES = "|".join(field.json_name for field in RECORD_FIELDS if field.sql_type != "string")
-_TEXT_NAMES = "|".join(field.json_name for field in RECORD_FIELDS[6:])
+_NUMBER_NAMES = "|".join(field.json_name for field in NUMBER_FIELDS)
+_TEXT_NAMES = "|".join(field.json_name for field in RECORD_FIELDS if field.column in CONTRACT)
 _ALL_NAMES = "|".join(field.json_name for field in RECORD_FIELDS)
 _TYPES = "|".join(EVENT_TYPES)
 
@@ -54,7 +54,7 @@ def assign_faults(rejected: DataFrame, min_likeness: float = 0.7) -> DataFrame:
     )
     words = F.array_distinct(F.regexp_extract_all(F.lower("template"), F.lit(r'[\p{L}\p{N}_]++|[^\s":]'), 0))
     templates = messages.select("template_id", "reason", "template").distinct().withColumn("words", words)
-    components = materialize(connected_components(_similar_templates(templates, min_likeness)))
+    components = connected_components(_similar_templates(templates, min_likeness))
     return messages.join(components.toDF("template_id", "component"), "template_id", "left").select(
         *rejected.columns, "template", F.coalesce("component", "template_id").alias("fault_id")
     )
@@ -82,7 +82,8 @@ def summarize_faults(assigned: DataFrame) -> DataFrame:
             "variants",
             "first.arrived_at AS first_arrival",
             "last_arrival",
-            *(f"first.{name} AS example_{name.removeprefix('topic_')}" for name in MESSAGE),
+            "first.topic_partition AS example_partition",
+            "first.topic_offset AS example_offset",
             "first.message_value AS example_text",
         )
     )
@@ -95,7 +96,9 @@ def _similar_templates(templates: DataFrame, min_likeness: float) -> DataFrame:
         AS bucket
     """
     members = templates.selectExpr("template_id", "words", buckets)
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("template_id", "words")).alias("leader"), F.count("*").alias("size"))
+    leaders = members.groupBy("bucket").agg(
+        F.min(F.struct("template_id", "words")).alias("leader"), F.count("*").alias("size")
+    )
     likeness = "try_divide(size(array_intersect(words, leader.words)), size(array_union(words, leader.words)))"
     return (
         members.join(materialize(leaders.where("size > 1")), "bucket")

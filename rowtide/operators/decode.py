@@ -1,15 +1,15 @@
-"""From message texts to change records. Everything here works row by row, on streams as well as tables,
-except for the two operators that collapse repeated deliveries."""
+"""From message texts to change records. All but ``distinct_messages`` work row by row, on streams too."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.json_text import evaluated_once, parse_object
-from rowtide.functions.messages import decode_record, is_control_message
+from rowtide.functions.json_text import evaluated_once
+from rowtide.functions.messages import decode_loosely, decode_record, is_control_message, may_have_type
 from rowtide.functions.records import change_key, is_valid, outcome_of, process_id
-from rowtide.schema import KEY, MESSAGE, PAYLOAD, RECORD_FIELDS, REJECT_REASONS, VALID_OUTCOMES
+from rowtide.schema import KEY, MESSAGE, NUMBER_FIELDS, PAYLOAD, RECORD, REJECT_REASONS, VALID_OUTCOMES, Field
 
 
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
@@ -70,6 +70,11 @@ def valid_changes(messages: DataFrame, payload: Sequence[str] = PAYLOAD) -> Data
     return accepted_records(classify_messages(messages, payload))
 
 
+def changes_of_type(messages: DataFrame, event_type: str, payload: Sequence[str] = PAYLOAD) -> DataFrame:
+    """The valid changes of one event type. Most other messages are dropped without being parsed."""
+    return valid_changes(messages.where(may_have_type(event_type)), payload).where(F.col("event_type") == event_type)
+
+
 def classify_records(records: DataFrame) -> DataFrame:
     """Add the ``outcome`` to records that are typed already, such as those of the archive."""
     return records.withColumn("outcome", outcome_of(F.col("event_type"), F.col(KEY)))
@@ -101,20 +106,23 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
     Two faults are mended, since neither leaves doubt about the meaning: a whole number written as ``"7"`` or
     ``7.0``, and an event type in the wrong case or padded with spaces. Names, ids and payloads are left alone.
     """
-    # As variants the numbers keep their JSON type, so that the number 7.0 can be told from the text "7.0".
-    loose_fields = ", ".join(
-        f"`{field.json_name}` {'string' if field.sql_type == 'string' else 'variant'}" for field in RECORD_FIELDS
+    numbers = {field.column: _whole_number(field) for field in NUMBER_FIELDS}
+    event_type = F.translate(F.trim("loose.event_type"), ascii_uppercase, ascii_lowercase)
+    values = {name: F.col(f"loose.{name}") for name in RECORD} | numbers | {"event_type": event_type}
+    mended = F.struct(*(value.alias(name) for name, value in values.items()))
+
+    no_number_lost = " AND ".join(
+        f"(mended.{name} IS NOT NULL OR loose.{name} IS NULL OR is_variant_null(loose.{name}))" for name in numbers
     )
-    loose = parse_object("message_value", f"struct<{loose_fields}>")
-
-    columns = {field.column: F.col("loose")[field.json_name] for field in RECORD_FIELDS}
-    columns["event_type"] = F.when(columns["event_type"].rlike(r"^\p{ASCII}*\z"), F.lower(F.trim(columns["event_type"])))
-    mended = outcome_of(columns["event_type"], columns[KEY]).isin(*VALID_OUTCOMES)
-    for field in RECORD_FIELDS:
-        if field.sql_type != "string":
-            spelling = F.coalesce(F.to_json(columns[field.column]), F.lit("null"))
-            columns[field.column] = F.regexp_extract(spelling, r'^"?(-?[0-9]+)"?\z', 1).try_cast(field.sql_type)
-            mended &= columns[field.column].isNotNull() | (spelling == "null")
-
-    record = F.when(mended, F.struct(*(value.alias(name) for name, value in columns.items())))
-    return rejected.select("*", evaluated_once(loose).alias("loose")).select(*rejected.columns, record.alias("record"))
+    is_usable = outcome_of(F.col("mended.event_type"), F.col(f"mended.{KEY}")).isin(*VALID_OUTCOMES)
+    return (
+        rejected.select("*", evaluated_once(decode_loosely("message_value")).alias("loose"))
+        .withColumn("mended", mended)
+        .select(*rejected.columns, F.when(is_usable & F.expr(no_number_lost), F.col("mended")).alias("record"))
+    )
+
+
+def _whole_number(field: Field) -> Column:
+    """The loosely decoded field as an integer, or null. Printing a variant drops a fraction that is all zeros."""
+    spelling = F.to_json(f"loose.{field.column}")
+    return F.regexp_extract(spelling, r'^"?(-?[0-9]+)"?\z', 1).try_cast(field.sql_type)

@@ -1,6 +1,6 @@
 """Chains and connected groups, each found in a number of passes that grows with the logarithm of their length.
 
-Every pass is written to shared scratch storage, so plans stay short and a lost executor costs one task.
+Every pass is written to shared scratch storage, so plans stay short and a lost executor costs only its tasks.
 """
 
 from functools import reduce
@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.scratch import materialize
+from rowtide.scratch import materialize, temporary_tables
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -16,26 +16,27 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
     ``end_value`` becomes that of the chain's last node, and ``hops`` counts the nodes from this one to the last.
     Other columns are kept. In each pass an unfinished node skips to its successor's successor, doubling its
-    reach; finished nodes are not written again.
+    reach; finished nodes are not written again. The result is materialized.
     """
-    finished = []
-    current = materialize(links.withColumn("hops", F.lit(1).cast("bigint")))
-    while True:
-        finished.append(current.where("successor IS NULL"))
-        unfinished = current.where("successor IS NOT NULL")
-        if unfinished.isEmpty():
-            return reduce(DataFrame.union, finished).drop("successor")
-        ahead = reduce(DataFrame.union, finished, unfinished).select(
-            F.col("node").alias("successor"), F.struct("successor", "end_value", "hops").alias("ahead")
-        )
-        skipped = unfinished.join(ahead, "successor").withColumns(
-            {
-                "successor": F.col("ahead.successor"),
-                "end_value": F.col("ahead.end_value"),
-                "hops": F.col("hops") + F.col("ahead.hops"),
-            }
-        )
-        current = materialize(skipped.select(*current.columns))
+    with temporary_tables(links.sparkSession) as keep:
+        finished = []
+        current = keep(links.withColumn("hops", F.lit(1).cast("bigint")))
+        while True:
+            finished.append(current.where("successor IS NULL"))
+            unfinished = current.where("successor IS NOT NULL")
+            if unfinished.isEmpty():
+                return materialize(reduce(DataFrame.union, finished).drop("successor"))
+            current = keep(_skip_ahead(unfinished, reduce(DataFrame.union, finished, unfinished)))
+
+
+def _skip_ahead(unfinished: DataFrame, all_nodes: DataFrame) -> DataFrame:
+    ahead = all_nodes.selectExpr("node AS successor", "struct(successor, end_value, hops) AS ahead")
+    reached = {
+        "successor": F.col("ahead.successor"),
+        "end_value": F.col("ahead.end_value"),
+        "hops": F.col("hops") + F.col("ahead.hops"),
+    }
+    return unfinished.join(ahead, "successor").withColumns(reached).select(*unfinished.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,29 +44,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020). Each pass merges every node into the neighbour with the lowest hash. The graph never grows, and
-    loses a constant share of its nodes per pass whether it is a star or a long path.
+    loses a constant share of its nodes per pass whether it is a star or a long path. The result is materialized.
     """
-    merges = []
-    remaining = materialize(edges.select("a", "b"))
-    while not merges or not remaining.isEmpty():
-        merges.append(materialize(_choose_representatives(remaining, seed=len(merges))))
-        remaining = materialize(_contract(remaining, merges[-1]))
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.toDF("component", "merged_into")
-        labels = merge.join(later, "component", "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
-    return labels
+    with temporary_tables(edges.sparkSession) as keep:
+        merges = []
+        remaining = keep(edges.select("a", "b"))
+        while not merges or not remaining.isEmpty():
+            merges.append(keep(_choose_representatives(remaining, seed=len(merges))))
+            remaining = keep(_contract(remaining, merges[-1]))
+        # Going from the last pass to the first, each join is only as large as that pass's graph.
+        return materialize(reduce(_relabel, reversed(merges)))
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")))
+    lower_end = f"least(struct(xxhash64({seed}, a), a AS node), struct(xxhash64({seed}, b), b AS node))"
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
+        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
         .groupBy("node")
-        .agg(F.min("candidate")["node"].alias("component"))
+        .agg(F.expr("min(candidate).node AS component"))
     )
 
 
@@ -77,3 +73,8 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
+
+
+def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    merged_on = earlier.join(later.toDF("component", "merged_into"), "component", "left")
+    return merged_on.selectExpr("node", "coalesce(merged_into, component) AS component")

@@ -39,9 +39,7 @@ def lookup_as_of(state: DataFrame, requests: DataFrame) -> DataFrame:
     requests.
     """
     asked = requests.select("request_id", KEY, "as_of_sequence").distinct()
-    probes = asked.where(f"{KEY} IS NOT NULL").withColumn(
-        "log_sequence", F.coalesce("as_of_sequence", F.lit(_END_OF_LOG))
-    )
+    probes = asked.withColumn("log_sequence", F.coalesce("as_of_sequence", F.lit(_END_OF_LOG)))
     versions = greatest_rows(state, [KEY, "log_sequence"], ["event_number", "is_deleted", *PAYLOAD]).select(
         KEY, "log_sequence", F.struct("is_deleted", *PAYLOAD).alias("version")
     )

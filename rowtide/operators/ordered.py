@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE_SETTING = "spark.rowtide.minRowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 10_000
+_DEFAULT_ROWS_PER_SLICE = 100
+
+# With these two, a key is cut once it has about half as many rows as an average shuffle partition.
 _CUTS_PER_SHUFFLE_PARTITION = 8
+_MIN_CUTS_PER_KEY = 4
 _MAX_CUTS = 65_536
 
 
@@ -101,70 +104,86 @@ def scan_in_order(
 ) -> DataFrame:
     """Add one column per entry of ``scans``, computed along each key's rows in ascending ``order``, nulls first.
 
-    ``keys`` must not be null; without any, the whole table is one sequence. ``ties`` are further sort columns
-    that are too wide to cut by. Choosing the cuts runs a job over ``rows``, so materialize them if they are
-    costly to compute.
+    Rows with a null key are left out; without ``keys`` the whole table is one sequence. ``ties`` are further sort
+    columns that are too wide to cut by. Choosing the cuts runs a job over ``rows``, so materialize them first if
+    they are costly to compute.
     """
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
     sort = [*order, *ties]
     cuts = _choose_cuts(rows, keys, order)
     if cuts.num_rows == 0:
-        window = Window.partitionBy(*keys).orderBy(*sort)
+        whole_key = Window.partitionBy(*keys).orderBy(*sort)
         return rows.withColumns(
-            {name: scan.combine(scan.over(scan.value, window), F.lit(None)) for name, scan in scans.items()}
+            {name: scan.combine(scan.over(scan.value, whole_key), F.lit(None)) for name, scan in scans.items()}
         )
 
     sliced = _assign_slices(rows, keys, order, cuts)
-    slice_key = [*keys, "_slice"]
-    inside = Window.partitionBy(*slice_key).orderBy(*sort)
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    place = F.struct(*sort)
-    carried = (
-        sliced.where("_slice >= 0")
-        .groupBy(*slice_key)
-        .agg(*(scan.summarize(scan.value, place).alias(name) for name, scan in scans.items()))
-        .select(*slice_key, *(scan.over(F.col(name), across).alias(f"_carried_{name}") for name, scan in scans.items()))
-    )
-    results = (scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items())
+    carried = _carry_across_slices(sliced.where("_first_slice IS NOT NULL"), keys, sort, scans)
+    own_slice = Window.partitionBy("_slice", *keys).orderBy(*sort)
+    results = (scan.combine(F.col(name), F.col(f"_carried.{name}")).alias(name) for name, scan in scans.items())
     return (
-        sliced.withColumns({name: scan.over(scan.value, inside) for name, scan in scans.items()})
-        .join(carried, slice_key, "left")
+        sliced.withColumns({name: scan.over(scan.value, own_slice) for name, scan in scans.items()})
+        .join(carried, ["_slice", *keys], "left")
         .select(*rows.columns, *results)
     )
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
-    """The large keys, each with its sorted cut points; at most ``_MAX_CUTS`` points in all.
+    """The large keys, each with its sorted ``_cuts``; at most ``_MAX_CUTS`` points in all.
 
-    Points are drawn evenly from all rows by hash, so a key gets them in proportion to its size.
-    A key that is drawn only once is most likely small, and stays whole.
+    Rows are dealt by hash into a fixed number of lots, and one point is drawn from each lot. So a key gets points
+    in proportion to its size, and they fall where its rows are dense.
     """
     conf = rows.sparkSession.conf
     rows_per_slice = int(conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
-    wanted = min(_CUTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS)
+    lots = min(_CUTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS)
     return (
-        rows.select(*keys, F.struct(*order).alias("_cut"), F.xxhash64(*keys, *order).alias("_draw"))
+        rows.select(F.xxhash64(*keys, *order).alias("_draw"), *keys, F.struct(*order).alias("_cut"))
         .where(f"_draw % {rows_per_slice} = 0")
-        .orderBy("_draw")
-        .limit(wanted)
+        .groupBy(F.expr(f"pmod(_draw DIV {rows_per_slice}, {lots})"))
+        .agg(F.min(F.struct("_draw", *keys, "_cut")).alias("drawn"))
+        .select("drawn.*")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-        .where("size(_cuts) > 1")
+        .where(f"size(_cuts) >= {_MIN_CUTS_PER_KEY}")
         .toArrow()
     )
 
 
 def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
-    """Add ``_slice``: how many of the key's cuts lie at or before the row, or -1 if the key is not cut."""
-    cut_table = rows.sparkSession.createDataFrame(cuts)
+    """Add ``_slice``. The slices of a cut key are numbered in order from its ``_first_slice``, which no other uses.
+
+    Other keys get a negative hash, so that sorting by slice first settles most comparisons on one integer.
+    """
+    bits = max(len(points) for points in cuts["_cuts"]).bit_length()
+    first_slices = pa.array(range(0, cuts.num_rows << bits, 1 << bits), pa.int64())
+    cut_table = rows.sparkSession.createDataFrame(cuts.append_column("_first_slice", first_slices))
     if keys:
-        sliced = rows.join(F.broadcast(cut_table), list(keys), "left")
+        rows = rows.join(F.broadcast(cut_table), list(keys), "left")
     else:
-        sliced = rows.withColumn("_cuts", cut_table.scalar())
-    sliced = sliced.withColumns({"_place": F.struct(*order), "_slice": F.expr("if(_cuts IS NULL, -1, 0)")})
-    # A binary search written out as one projection per bit, which keeps it inside generated code.
-    most_cuts = max(len(points) for points in cuts["_cuts"])
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        passed = f"get(_cuts, _slice + {step - 1}) <= _place"
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-    return sliced.drop("_cuts", "_place")
+        rows = rows.withColumns({"_cuts": cut_table.select("_cuts").scalar(), "_first_slice": F.lit(0)})
+
+    # A binary search with one projection per bit stays inside generated code. Never filter on its result:
+    # Catalyst would inline the steps into one expression that doubles in size with each.
+    rows = rows.withColumns({"_place": F.struct(*order), "_passed": F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(bits))):
+        advance = f"if(get(_cuts, _passed + {step - 1}) <= _place, {step}, 0)"
+        rows = rows.withColumn("_passed", F.expr(f"_passed + {advance}"))
+    uncut = F.xxhash64(F.lit(0), *keys).bitwiseOR(-(2**63))
+    slice_number = F.coalesce(F.col("_first_slice") + F.col("_passed"), uncut)
+    return rows.withColumn("_slice", slice_number).drop("_cuts", "_place", "_passed")
+
+
+def _carry_across_slices(
+    sliced: DataFrame, keys: Sequence[str], sort: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    """For each slice, what every scan makes of the key's other slices, as the struct ``_carried``."""
+    place = F.struct(*sort)
+    summaries = sliced.groupBy("_slice").agg(
+        *(F.first(key).alias(key) for key in keys),
+        *(scan.summarize(scan.value, place).alias(name) for name, scan in scans.items()),
+    )
+    slices_of_key = Window.partitionBy(*keys).orderBy("_slice")
+    carried = F.struct(*(scan.over(F.col(name), slices_of_key).alias(name) for name, scan in scans.items()))
+    return summaries.select("_slice", *keys, carried.alias("_carried"))

@@ -30,7 +30,7 @@ def announcements(messages: DataFrame) -> DataFrame:
         .select(*ARRIVAL, evaluated_once(fields).alias("fields"))
         .where("fields IS NOT NULL")
         .selectExpr(*ARRIVAL, f"filter({described}, c -> c.name IS NOT NULL AND c.real_type IS NOT NULL) AS listed")
-        .selectExpr(*ARRIVAL, "filter(listed, (c, index) -> array_position(listed.name, c.name) = index + 1) AS columns")
+        .selectExpr(*ARRIVAL, "filter(listed, (c, i) -> array_position(listed.name, c.name) = i + 1) AS columns")
     )
 
 
@@ -67,9 +67,10 @@ def schema_changes(announced: DataFrame) -> DataFrame:
 
 def unknown_fields(messages: DataFrame) -> DataFrame:
     """The JSON fields that decoding drops: how many messages have and fill each, and when they were seen."""
+    with_extras = messages.select("*", evaluated_once(extra_fields()).alias("extras")).where("size(extras) > 0")
     return (
-        decoded_records(classify_messages(messages, payload=()))
-        .select(*ARRIVAL, F.inline(extra_fields()))
+        decoded_records(classify_messages(with_extras, payload=()))
+        .select(*ARRIVAL, F.inline("extras"))
         .groupBy(*ARRIVAL, F.col("key").alias("field_name"))
         .agg(F.expr("any(value IS NOT NULL) AS is_filled"))
         .groupBy("field_name")

@@ -16,6 +16,7 @@ _REGISTER_BITS = 14
 _IDS_PER_BLOCK = 16
 _BLOCK_WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BITS_PER_WORD = 2
+_MIN_BLOCKS_PER_FILE = 4096
 
 
 def daily_id_sketches(changes: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ def build_membership_filter(ids: DataFrame) -> DataFrame:
         ids.groupBy(_block_of(blocks).alias("block"))
         .agg(*(F.bit_or(_bits_in(word)).alias(word) for word in _BLOCK_WORDS))
         .withColumn("blocks", F.lit(blocks).cast("bigint"))
+        .coalesce(math.ceil(blocks / _MIN_BLOCKS_PER_FILE))
     )
 
 

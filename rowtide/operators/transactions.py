@@ -71,7 +71,7 @@ def replay_groups(records: DataFrame) -> DataFrame:
         .drop("highest")
     )
     links = members.join(anchors, list(TRANSACTION)).selectExpr("anchor AS a", f"{KEY} AS b").where("a != b")
-    linked = materialize(connected_components(links.distinct()))
+    linked = connected_components(links.distinct())
     groups = materialize(linked.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size")))
     return (
         valid.select(KEY)

@@ -43,13 +43,14 @@ def update_pairs(records: DataFrame, columns: Sequence[str] = CONTRACT) -> DataF
 
 def pairing_status(records: DataFrame) -> DataFrame:
     """Each update as ``paired``, with the columns it changed, or as ``before_only`` or ``after_only``."""
-    status = F.expr("CASE WHEN after IS NULL THEN 'before_only' WHEN before IS NULL THEN 'after_only' ELSE 'paired' END")
+    before, after = F.col("before"), F.col("after")
+    status = F.when(after.isNull(), "before_only").when(before.isNull(), "after_only").otherwise("paired")
     return match_images(records).select(
         "log_sequence",
         "before_event",
         status.alias("status"),
-        F.col(f"before.{KEY}").alias("old_id"),
-        F.col(f"after.{KEY}").alias("new_id"),
+        before[KEY].alias("old_id"),
+        after[KEY].alias("new_id"),
         F.when(status == "paired", differing_columns("before", "after")).alias("changed_columns"),
     )
 
@@ -57,11 +58,8 @@ def pairing_status(records: DataFrame) -> DataFrame:
 def column_changes(records: DataFrame) -> DataFrame:
     """One row per update and column that it changed, with the old and the new value."""
     cells = ", ".join(f"'{name}', before.{name}, after.{name}" for name in CONTRACT)
-    return (
-        update_pairs(records)
-        .selectExpr(*POSITION, f"after.{KEY}", f"stack({len(CONTRACT)}, {cells}) AS (column_name, old_value, new_value)")
-        .where("NOT (old_value <=> new_value)")
-    )
+    by_column = f"stack({len(CONTRACT)}, {cells}) AS (column_name, old_value, new_value)"
+    return update_pairs(records).selectExpr(*POSITION, f"after.{KEY}", by_column).where("NOT (old_value <=> new_value)")
 
 
 def product_list_changes(records: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def table_as_of_position(
 ) -> DataFrame:
     """Restore the whole table as it stood at each of ``sequences``, each into a folder of its own."""
     tables = Tables(spark, data_dir)
-    restored = history.tables_as_of(with_changes(tables.read("replica_state"), tables.read("change_records")), sequences)
+    writes = with_changes(tables.read("replica_state"), tables.read("change_records"))
+    restored = history.tables_as_of(writes, sequences)
     return store(restored, f"{work_folder(spark, work_dir)}/restored", partition_by=["as_of_sequence"])
 
 

@@ -1,8 +1,10 @@
 WITH sightings AS (
-    SELECT log_domain, server_id, log_sequence, event_number, epoch_seconds, event_type, contract_id, payload.*, 'archive' AS seen
+    SELECT log_domain, server_id, log_sequence, event_number, epoch_seconds, event_type, contract_id, payload.*,
+           'archive' AS seen
     FROM archive_valid
     UNION ALL
-    SELECT log_domain, server_id, log_sequence, event_number, epoch_seconds, event_type, contract_id, payload.*, 'topic'
+    SELECT log_domain, server_id, log_sequence, event_number, epoch_seconds, event_type, contract_id, payload.*,
+           'topic'
     FROM topic_valid
 )
 SELECT * EXCLUDE (seen), bool_or(seen = 'archive') AS in_archive, bool_or(seen = 'topic') AS in_topic

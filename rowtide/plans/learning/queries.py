@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.models import anomalies, deletion, faults, volume
 from rowtide.operators.apply import DumpPoint
-from rowtide.operators.decode import classify_messages, distinct_messages, rejected_rows, valid_changes
+from rowtide.operators.decode import changes_of_type, classify_messages, distinct_messages, rejected_rows, valid_changes
 from rowtide.plans.defaults import DUMP_POINT
 from rowtide.schema import RECORD
 from rowtide.scratch import materialize, store, work_folder
@@ -23,8 +23,8 @@ def predict_contract_deletion(
 ) -> DataFrame:
     """Learn from the topic's deletes which dumped contracts are likely to go, and score a held-out fifth of them."""
     tables = Tables(spark, data_dir)
-    changes = valid_changes(tables.messages(), payload=())
-    labelled = deletion.label_deletions(tables.read("source_contracts"), changes, taken_at.log_sequence)
+    deletes = changes_of_type(tables.read("change_topic"), "delete", payload=())
+    labelled = deletion.label_deletions(tables.read("source_contracts"), deletes, taken_at.log_sequence)
     return deletion.train_and_evaluate(labelled, f"{work_folder(spark, work_dir)}/deletion")
 
 
@@ -36,7 +36,7 @@ def cluster_rejected_messages(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def flag_unusual_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Learn usual transaction sizes from the archive and judge each transaction on the topic.
+    """Learn usual transaction sizes from the archive and score each transaction on the topic.
 
     The usual ones are applied to a replica. The changes of the others are stored apart until someone clears them.
     """

@@ -1,4 +1,4 @@
-"""Replicating the topic, in each of its modes."""
+"""Replicating the topic, in each of its modes. Run again with the same ``work_dir``, each goes on where it stopped."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +26,20 @@ def _lenient(spark: SparkSession, folder: str, target: Target, audit: AuditTable
 
 
 def _stream_topic(
-    spark: SparkSession, data_dir: str, folder: str, target: Target, results: ResultTable | None = None, retries: int = 0
+    tables: Tables, folder: str, target: Target, results: ResultTable | None = None, retries: int = 0
 ) -> None:
-    checkpoint, quarantine = f"{folder}/checkpoint", Quarantine(spark, f"{folder}/quarantine")
-    with Tables(spark, data_dir).replay() as source:
-        run_with_restarts(
-            lambda: start_replication(source, target, checkpoint, "quarantine", quarantine, results=results), retries
-        )
+    source, checkpoint = tables.replay("change_topic", folder), f"{folder}/checkpoint"
+    quarantine = Quarantine(tables.spark, f"{folder}/quarantine")
+    run_with_restarts(
+        lambda: start_replication(source, target, checkpoint, "quarantine", quarantine, results=results), retries
+    )
 
 
 def replicate_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The main job: stream the topic into a replica, quarantining invalid messages, and return the live contracts."""
     folder = work_folder(spark, work_dir)
     replica = Replica(spark, f"{folder}/replica")
-    _stream_topic(spark, data_dir, folder, replica)
+    _stream_topic(Tables(spark, data_dir), folder, replica)
     return replica.current()
 
 
@@ -54,8 +54,8 @@ def replicate_stream_restart(
     folder = work_folder(spark, work_dir)
     replica, audit = Replica(spark, f"{folder}/replica"), AuditTable(spark, f"{folder}/audit")
     replicator = _lenient(spark, folder, replica, audit)
-    with Tables(spark, data_dir).replay() as messages:
-        run_recovery_drill(messages, replicator, f"{folder}/checkpoint", failing_batch)
+    source = Tables(spark, data_dir).replay("change_topic", folder)
+    run_recovery_drill(source, replicator, f"{folder}/checkpoint", failing_batch)
     audited_writes = audit.read().where(F.col("outcome").isin(*WRITE_OUTCOMES))
     counts = audited_writes.groupBy(KEY).agg(F.count("*").alias("audit_rows"))
     return replica.read().join(counts, KEY, "left").fillna({"audit_rows": 0})
@@ -65,7 +65,7 @@ def emit_results_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     """Replicate the topic, and after each batch's write emit a result per valid delivery for downstream consumers."""
     folder = work_folder(spark, work_dir)
     results = ResultTable(spark, f"{folder}/results")
-    _stream_topic(spark, data_dir, folder, Replica(spark, f"{folder}/replica"), results)
+    _stream_topic(Tables(spark, data_dir), folder, Replica(spark, f"{folder}/replica"), results)
     return results.read()
 
 
@@ -81,7 +81,7 @@ def replicate_broker_to_database(
     folder = work_folder(spark, work_dir)
     url = database_url or spark.conf.get("spark.rowtide.databaseUrl", None) or embedded_database_url(spark, folder)
     database = DatabaseReplica(spark, url)
-    _stream_topic(spark, data_dir, folder, database, retries=5)
+    _stream_topic(Tables(spark, data_dir), folder, database, retries=5)
     return database.current()
 
 
@@ -89,7 +89,7 @@ def stream_whole_transactions(spark: SparkSession, data_dir: str, work_dir: str
     """Replicate whole source transactions only, and tell of each whether it was released or why it is held."""
     folder = work_folder(spark, work_dir)
     gate = TransactionGate(spark, f"{folder}/transactions", Replica(spark, f"{folder}/replica"))
-    _stream_topic(spark, data_dir, folder, gate)
+    _stream_topic(Tables(spark, data_dir), folder, gate)
     return gate.read()
 
 
@@ -97,8 +97,8 @@ def evolve_replica_schema(spark: SparkSession, data_dir: str, work_dir: str | No
     """Replicate the topic while following its announcements; return the live contracts in the latest columns."""
     folder = work_folder(spark, work_dir)
     replica = EvolvingReplica(spark, f"{folder}/evolving_replica")
-    with Tables(spark, data_dir).replay() as messages:
-        replica.follow(messages, f"{folder}/checkpoint").awaitTermination()
+    source = Tables(spark, data_dir).replay("change_topic", folder)
+    replica.follow(source, f"{folder}/checkpoint").awaitTermination()
     return replica.current()
 
 

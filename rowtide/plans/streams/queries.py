@@ -1,4 +1,7 @@
-"""Tables derived from the topic and kept current by a stream. Each query streams the topic to its end."""
+"""Tables derived from the topic and kept current by a stream.
+
+Each query streams the topic to its end. Run again with the same ``work_dir``, it goes on from its checkpoint.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +18,8 @@ from rowtide.streaming.stateful import CleanFeed, ErrorRates, UpdatePairs
 def _follow_topic(table_class: type, spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
     folder = work_folder(spark, work_dir)
     table = table_class(spark, f"{folder}/table")
-    with Tables(spark, data_dir).replay() as messages:
-        table.follow(messages, f"{folder}/checkpoint").awaitTermination()
+    messages = Tables(spark, data_dir).replay("change_topic", folder)
+    table.follow(messages, f"{folder}/checkpoint").awaitTermination()
     return table.read()
 
 
@@ -59,6 +62,6 @@ def stream_confirm_sends(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Whether each insert in the sender's log reached the topic within two minutes."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
     confirmations = SendConfirmations(spark, f"{folder}/table")
-    with tables.replay("sent_contracts") as sends, tables.replay("change_topic") as messages:
-        confirmations.follow(sends, messages, f"{folder}/checkpoint").awaitTermination()
+    sends, messages = tables.replay("sent_contracts", folder), tables.replay("change_topic", folder)
+    confirmations.follow(sends, messages, f"{folder}/checkpoint").awaitTermination()
     return confirmations.read()

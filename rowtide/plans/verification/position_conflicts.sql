@@ -1,5 +1,6 @@
 WITH per_contract AS (
-    SELECT log_sequence, event_number, contract_id, count(DISTINCT (event_type, payload_rank)) AS kinds, count(*) AS filed
+    SELECT log_sequence, event_number, contract_id,
+           count(DISTINCT (event_type, payload_rank)) AS kinds, count(*) AS filed
     FROM archive_valid
     WHERE log_sequence IS NOT NULL AND event_number IS NOT NULL
     GROUP BY ALL

@@ -28,6 +28,7 @@ RECORD_FIELDS = (
     Field("applicable_location", "ApplicableLocation", "string"),
     Field("tags", "Tags", "string"),
 )
+NUMBER_FIELDS = tuple(field for field in RECORD_FIELDS if field.sql_type != "string")
 
 # The exact text with which the capture tool opens a schema announcement.
 ANNOUNCEMENT_PREFIX = (

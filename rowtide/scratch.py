@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide import filesystem
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for working data. Only a local session may go without ``spark.checkpoint.dir``."""
@@ -46,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose tables are removed when the block ends."""
+    with filesystem.temporary_folder(spark, scratch_root(spark)) as folder:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them. Lost blocks are recomputed."""

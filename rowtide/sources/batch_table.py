@@ -1,14 +1,13 @@
 """Parquet tables that grow by whole batches and are safe under crashes and replays.
 
 Each write goes to a new subfolder and counts once Spark has put its ``_SUCCESS`` marker there. So readers see
-a batch completely or not at all, and nothing is ever overwritten or deleted, which also makes the tables safe
-on object stores. A table has one writer at a time.
+a batch completely or not at all, and nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
-import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from rowtide import filesystem
 
-# Neither can be a caller's label, which has no dot.
-_UNLABELLED = "plain.rows"
-_SNAPSHOT = "snapshot.rows"
+_LABEL = re.compile(r"[A-Za-z0-9_-]+")
+_FOLDER_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>batch|snapshot)-(?P<label>{_LABEL.pattern})-[0-9a-f]+")
 
 
 class _Batch(NamedTuple):
     number: int
+    is_snapshot: bool
     label: str
     folder: str
 
@@ -31,6 +30,9 @@ class _Batch(NamedTuple):
 class BatchTable:
     """An append-only table. Subclasses override :meth:`resolve` to say how later rows supersede earlier ones."""
 
+    # Whether every batch is resolved in itself, so that a table of one batch can be read without a shuffle.
+    resolved_batches = False
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
@@ -40,34 +42,42 @@ class BatchTable:
         """Reduce stored rows to those that count, keeping the table's columns."""
         return rows
 
-    def read(self) -> DataFrame:
-        """The table's present contents."""
-        return self.resolve(self.rows())
+    def read(self, without: str | None = None) -> DataFrame:
+        """The table's contents. A batch passes its own label as ``without`` to see what came before it."""
+        batches = list(self._live_batches(without))
+        rows = self._load(batches)
+        return rows if self.resolved_batches and len(batches) == 1 else self.resolve(rows)
 
     def rows(self, without: str | None = None) -> DataFrame:
-        """The stored rows, unresolved. A batch passes its own label as ``without`` to see what came before it."""
-        return self._load(_since_snapshot(self._batches(without)))
+        """Like :meth:`read`, but the rows as stored, unresolved."""
+        return self._load(self._live_batches(without))
 
     def latest(self, without: str | None = None) -> DataFrame:
         """The rows of the last batch alone."""
-        return self._load([batch for batch in self._batches(without) if batch.label != _SNAPSHOT][-1:])
+        batches = (batch for batch in self._attempts() if not batch.is_snapshot and batch.label != without)
+        return self._load(islice(self._finished(batches), 1))
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows, newest first. No other folder under its path is read."""
+        return [batch.folder for batch in self._live_batches()]
 
     def is_new(self) -> bool:
         """Whether no batch has been written yet."""
-        return not self._batches()
+        return not any(self._live_batches())
 
     def holds(self, label: str) -> bool:
         """Whether the batch with this label has been written."""
-        return any(batch.label == label for batch in self._batches())
+        return any(self._finished(batch for batch in self._attempts() if batch.label == label))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store ``rows`` as one batch, unless one with this ``label`` is there already. Returns the stored batch."""
-        if label is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+        label = label or uuid.uuid4().hex
+        if not _LABEL.fullmatch(label):
             raise ValueError(f"A batch label holds only letters, digits, '_' and '-', unlike {label!r}.")
-        batches = self._batches()
-        written = [batch for batch in batches if batch.label == label]
-        number = batches[-1].number + 1 if batches else 0
-        return self._load(written or [self._write(rows, number, label or _UNLABELLED)])
+        attempts = self._attempts()
+        written = list(self._finished(batch for batch in attempts if batch.label == label))
+        number = attempts[0].number + 1 if attempts else 0
+        return self._load(written or [self._write(rows, number, "batch", label)])
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``keys`` are not stored yet; null equals null."""
@@ -81,58 +91,65 @@ class BatchTable:
 
         The last is left out because a stream may still replay it, so compacting beside a running stream is safe.
         """
-        settled = _since_snapshot(self._batches())[:-1]
+        settled = list(self._live_batches())[1:]
         if len(settled) > 1:
-            self._write(self.resolve(self._load(settled)), settled[-1].number, _SNAPSHOT)
-
-    def _batches(self, without: str | None = None) -> list[_Batch]:
-        """The finished batches in order. Of two finished attempts at one batch, the same one is always chosen."""
-        finished = {}
-        for marker in filesystem.glob(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = posixpath.dirname(marker)
-            number, _attempt, label = posixpath.basename(folder).split("-", 2)
-            finished.setdefault((number, label), _Batch(int(number), label, folder))
-        return [batch for batch in finished.values() if batch.label != without]
-
-    def _write(self, rows: DataFrame, number: int, label: str) -> _Batch:
-        folder = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}-{label}"
+            self._write(self.resolve(self._load(settled)), settled[0].number, "snapshot", uuid.uuid4().hex)
+
+    def _attempts(self) -> list[_Batch]:
+        """Every write that was begun, newest first. A snapshot comes before the batches that it covers."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
+        attempts = (
+            _Batch(int(name["number"]), name["kind"] == "snapshot", name["label"], f"{self.path}/{name[0]}")
+            for name in names
+        )
+        return sorted(attempts, reverse=True)
+
+    def _finished(self, attempts: Iterable[_Batch]) -> Iterator[_Batch]:
+        """Those of ``attempts`` that succeeded, one per label."""
+        labels = set()
+        for batch in attempts:
+            if batch.label not in labels and filesystem.exists(self.spark, f"{batch.folder}/_SUCCESS"):
+                labels.add(batch.label)
+                yield batch
+
+    def _live_batches(self, without: str | None = None) -> Iterator[_Batch]:
+        for batch in self._finished(batch for batch in self._attempts() if batch.label != without):
+            yield batch
+            if batch.is_snapshot:
+                return
+
+    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> _Batch:
+        folder = f"{self.path}/{number:010d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         writer = rows.select(*self.schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return _Batch(number, label, folder)
+        return _Batch(number, kind == "snapshot", label, folder)
 
-    def _load(self, batches: Sequence[_Batch]) -> DataFrame:
-        if not batches:
+    def _load(self, batches: Iterable[_Batch]) -> DataFrame:
+        folders = [batch.folder for batch in batches]
+        if not folders:
             # The limit tells Catalyst that there are no rows, so it prunes the joins and unions they feed.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(batch.folder for batch in batches))
-
-
-def _since_snapshot(batches: Sequence[_Batch]) -> Sequence[_Batch]:
-    snapshots = [batch for batch in batches if batch.label == _SNAPSHOT]
-    if not snapshots:
-        return batches
-    return [snapshots[-1], *(batch for batch in batches if batch.number > snapshots[-1].number)]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class KeyedTable(BatchTable):
     """A table of upserts: each batch holds at most one row per key, and the last batch to write a key wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        super().__init__(spark, path, f"{columns}, batch_number bigint")
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, batch_number bigint")
         self.keys = list(keys)
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
-        last = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_number").alias("last"))
-        return last.select(*self.keys, "last.*").select(*self.schema.names)
+        last = rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch_number").alias(name) for name in values))
+        return last.select(*self.schema.names)
 
-    def read(self) -> DataFrame:
-        return super().read().drop("batch_number")
+    def read(self, without: str | None = None) -> DataFrame:
+        return super().read(without).drop("batch_number")
 
     def lookup(self, keys: DataFrame, without: str | None = None) -> DataFrame:
         """The present rows of the given keys only, which are picked out before anything is resolved."""
         return self.resolve(self.rows(without).join(keys, self.keys, "left_semi")).drop("batch_number")
 
-    def _write(self, rows: DataFrame, number: int, label: str) -> _Batch:
-        return super()._write(rows.withColumn("batch_number", F.lit(number).cast("bigint")), number, label)
+    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> _Batch:
+        return super()._write(rows.withColumn("batch_number", F.lit(number).cast("bigint")), number, kind, label)

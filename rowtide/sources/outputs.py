@@ -18,7 +18,8 @@ class Quarantine(BatchTable):
             # Lines of text files have no partition or offset, so the text is part of a message's identity.
             identity = [*MESSAGE, "message_value"]
             rejected = self.unseen(rejected.dropDuplicates(identity), identity)
-        self.append(rejected, label)
+        # Rejects are few, and would otherwise make a tiny file for every task that parsed the input.
+        self.append(rejected.hint("rebalance"), label)
 
 
 class AuditTable(BatchTable):

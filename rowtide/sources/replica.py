@@ -51,6 +51,8 @@ class Replica(BatchTable):
 class ArrivalOrderReplica(BatchTable):
     """The contract table as one plain consumer leaves it: the last write to arrive wins, even if it is older."""
 
+    resolved_batches = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ddl(KEY, *ARRIVAL, "is_deleted", *PAYLOAD))
 

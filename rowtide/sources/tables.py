@@ -2,14 +2,12 @@
 
 import math
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import filesystem
 from rowtide.schema import ARRIVAL, CONTRACT, RECORD, STATE, TOPIC, ddl
-from rowtide.scratch import scratch_root, store
+from rowtide.sources.batch_table import BatchTable
 
 TABLE_SCHEMAS = {
     "change_topic": ddl(*TOPIC),
@@ -22,8 +20,11 @@ TABLE_SCHEMAS = {
 }
 _REPLAY_ORDER = {"change_topic": ARRIVAL, "sent_contracts": ("sent_at", "send_id")}
 
-# Compressed bytes of JSON messages whose parsing is worth a task of its own.
-_BYTES_PER_TASK = 256 * 1024
+# Compressed bytes: the messages whose parsing is worth a task of its own, the smallest split that Spark makes of
+# a file, and the most that one core gets in a micro-batch of a replay.
+_WORTH_A_TASK = 256 * 1024
+_SMALLEST_SPLIT = 4 * 1024**2
+_BATCH_PER_CORE = 256 * 1024**2
 
 
 class Tables:
@@ -43,41 +44,42 @@ class Tables:
         Parsing costs far more than reading, so a topic too small to give each core a split is dealt out first.
         Any larger one is parsed where it is read.
         """
-        topic = self.read("change_topic")
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = self._worthwhile_tasks("change_topic")
-        smallest_split = 4 * 1024 * 1024
-        if 1 < tasks < cores * smallest_split / _BYTES_PER_TASK:
-            return topic.repartition(min(tasks, cores))
-        return topic
-
-    @contextmanager
-    def replay(self, name: str = "change_topic", batches: int = 3) -> Iterator[DataFrame]:
+        topic, size = self.read("change_topic"), self._size("change_topic")
+        tasks = self._tasks_for(size)
+        return topic.repartition(tasks) if tasks > 1 and size < tasks * _SMALLEST_SPLIT else topic
+
+    def replay(self, name: str, work_dir: str, batches: int = 3) -> DataFrame:
         """A table as a stream that takes ``batches`` or more micro-batches, given that many rows.
 
-        A table of enough files is streamed in place. Otherwise its rows are dealt, in time order, into
-        temporary files that last until the block ends.
+        A table of enough files is streamed in place. Any other is first split, in time order, into files under
+        ``work_dir``. That is done once, so a stream that restarts finds the files its checkpoint names.
         """
+        path, size = self._path(name), self._size(name)
+        batches = max(batches, math.ceil(size / (self._cores() * _BATCH_PER_CORE)))
         files = len(self.read(name).inputFiles())
-        if files >= batches:
-            yield self._stream(name, self._path(name), files // batches)
-            return
-        cores = self.spark.sparkContext.defaultParallelism
-        per_batch = min(math.ceil(self._worthwhile_tasks(name) / batches), cores)
-        with filesystem.temporary_folder(self.spark, scratch_root(self.spark)) as folder:
-            dealt = self.read(name).repartitionByRange(per_batch * batches, *_REPLAY_ORDER[name])
-            paths = sorted(store(dealt, f"{folder}/{name}").inputFiles())
-            now = int(time.time())
-            for turn, path in enumerate(paths):
-                filesystem.set_modification_time(self.spark, path, 1000 * (now - len(paths) + turn))
-            yield self._stream(name, f"{folder}/{name}", max(1, len(paths) // batches))
+        if files < batches:
+            path, files = self._split(name, f"{work_dir}/replayed_{name}", batches * self._tasks_for(size // batches))
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(path)
+
+    def _split(self, name: str, path: str, files: int) -> tuple[str, int]:
+        """Copy a table into at most ``files`` files that a stream reads in time order; give their folder and number."""
+        copy = BatchTable(self.spark, path, TABLE_SCHEMAS[name])
+        copy.append(self.read(name).repartitionByRange(files, *_REPLAY_ORDER[name]), "split")
+        (folder,) = copy.folders()
+        parts = [part for part in filesystem.list_names(self.spark, folder) if part.endswith(".parquet")]
+        for second, part in enumerate(parts, int(time.time()) - len(parts)):
+            filesystem.set_modification_time(self.spark, f"{folder}/{part}", 1000 * second)
+        return folder, len(parts)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _worthwhile_tasks(self, name: str) -> int:
-        return max(1, filesystem.size_in_bytes(self.spark, self._path(name)) // _BYTES_PER_TASK)
+    def _size(self, name: str) -> int:
+        return filesystem.size_in_bytes(self.spark, self._path(name))
 
-    def _stream(self, name: str, path: str, files_per_batch: int) -> DataFrame:
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _tasks_for(self, size: int) -> int:
+        return min(size // _WORTH_A_TASK + 1, self._cores())

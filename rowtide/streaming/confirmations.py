@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.times import is_within, time_slot
-from rowtide.operators.decode import valid_changes
+from rowtide.operators.decode import changes_of_type
 from rowtide.operators.ordered import following, scan_in_order
 from rowtide.schema import KEY
 from rowtide.sources.batch_table import BatchTable
@@ -42,7 +42,7 @@ class SendConfirmations:
         self, sends: DataFrame, messages: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Start checking a stream of the sender's log against a stream of the topic."""
-        inserts = valid_changes(messages, payload=()).where("event_type = 'insert'")
+        inserts = changes_of_type(messages, "insert", payload=())
         events = sends.selectExpr(*_SEND, "sent_at AS moment", "false AS is_insert").unionByName(
             inserts.selectExpr(KEY, "arrived_at AS moment", "true AS is_insert"), allowMissingColumns=True
         )

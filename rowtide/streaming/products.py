@@ -53,7 +53,7 @@ class ProductCounts:
             .agg(F.sum("step").alias("step"))
             .where("step != 0")
         )
-        moved = steps.join(self.counts.resolve(self.counts.rows(without=label)), "product_id", "left")
+        moved = steps.join(self.counts.read(without=label), "product_id", "left")
         self.counts.append(moved.withColumn("live_contracts", F.expr("ifnull(live_contracts, 0) + step")), label)
 
     def read(self) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.session import settings
 from rowtide.sources.batch_table import BatchTable
 
 log = logging.getLogger(__name__)
@@ -38,22 +38,24 @@ def start_stream(
     """
     stream_id: Future[str] = Future()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _default_settings(rows.sparkSession):
-        query = (
-            rows.writeStream.foreachBatch(lambda batch, number: handle_batch(batch, f"{stream_id.result()}-{number}"))
-            .outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+    query = (
+        rows.writeStream.foreachBatch(lambda batch, number: handle_batch(batch, f"{stream_id.result()}-{number}"))
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
     stream_id.set_result(str(query.id))
     return query
 
 
-def store_stream(
-    rows: DataFrame, table: BatchTable, checkpoint: str, interval: str | None = None, output_mode: str = "update"
+def start_stateful_stream(
+    rows: DataFrame, table: BatchTable, checkpoint: str, interval: str | None = None, state_stores: int | None = None
 ) -> StreamingQuery:
-    """Append what each micro-batch of a stateful stream emits to ``table``, exactly once."""
+    """Append the rows that each micro-batch of a stateful stream adds or changes to ``table``, exactly once.
+
+    The state is split over ``state_stores`` partitions, by default the session's number of shuffle partitions.
+    """
 
     def append(batch: DataFrame, label: str) -> None:
         if table.holds(label):
@@ -62,7 +64,13 @@ def store_stream(
         else:
             table.append(batch, label)
 
-    return start_stream(rows, append, checkpoint, interval, output_mode)
+    spark = rows.sparkSession
+    values = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if state_stores:
+        values["spark.sql.shuffle.partitions"] = str(state_stores)
+    # A stream takes its own copy of the session as it starts, so the settings need to hold only that long.
+    with settings(spark, values):
+        return start_stream(rows, append, checkpoint, interval, "update")
 
 
 def run_with_restarts(start: Callable[[], StreamingQuery], retries: int = 5, pause_seconds: float = 1.0) -> None:
@@ -86,16 +94,3 @@ def run_with_restarts(start: Callable[[], StreamingQuery], retries: int = 5, pau
             failures += 1
             log.warning("The stream failed; restart %d of %d in %.0f s. %s", failures, retries, pause, error)
             time.sleep(pause)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings while a stream starts. The stream takes its own copy of the session."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -13,7 +13,7 @@ from rowtide.operators.traffic import error_rates
 from rowtide.operators.updates import pairing_status
 from rowtide.schema import RECORD, ddl
 from rowtide.sources.batch_table import BatchTable, KeyedTable
-from rowtide.streaming.runtime import store_stream
+from rowtide.streaming.runtime import start_stateful_stream
 
 
 class CleanFeed(BatchTable):
@@ -31,9 +31,9 @@ class CleanFeed(BatchTable):
                 yield chunk.take(pc.index_in(pc.unique(fingerprints), fingerprints))
 
         records = valid_changes(messages).select(*RECORD, fingerprint(RECORD).alias("fingerprint"))
-        # Streaming deduplication has no map-side step, so a storm of resends would all be shuffled to one task.
+        # Streaming deduplication has no map-side step, so a flood of resends would all be shuffled to one task.
         thinned = records.mapInArrow(drop_copies, records.schema)
-        return store_stream(thinned.dropDuplicates(["fingerprint"]), self, checkpoint, interval, "append")
+        return start_stateful_stream(thinned.dropDuplicates(["fingerprint"]), self, checkpoint, interval)
 
 
 class ErrorRates(KeyedTable):
@@ -45,7 +45,9 @@ class ErrorRates(KeyedTable):
 
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start keeping the metrics current. Each batch writes the windows it touched, however old."""
-        return store_stream(error_rates(classify_messages(messages, payload=())), self, checkpoint, interval)
+        rates = error_rates(classify_messages(messages, payload=()))
+        # The state gains 96 rows a day whatever the volume, which does not call for a store per shuffle partition.
+        return start_stateful_stream(rates, self, checkpoint, interval, state_stores=4)
 
 
 class UpdatePairs(KeyedTable):
@@ -58,4 +60,4 @@ class UpdatePairs(KeyedTable):
 
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start pairing images, which may come in any order, partition or batch."""
-        return store_stream(pairing_status(valid_changes(messages)), self, checkpoint, interval)
+        return start_stateful_stream(pairing_status(valid_changes(messages)), self, checkpoint, interval)

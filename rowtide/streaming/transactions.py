@@ -42,7 +42,7 @@ class TransactionGate:
         earlier = self.held.rows(without=label).join(due, _KEYS, "left_semi")
         pool = placed.unionByName(earlier)
 
-        clocks = new.select(F.unix_seconds("arrived_at").alias("topic_clock")).union(last_verdicts.select("topic_clock"))
+        clocks = last_verdicts.select("topic_clock").union(new.select(F.unix_seconds("arrived_at")))
         topic_clock = clocks.agg(F.max("topic_clock")).first()[0]
         verdicts = self.ledger.append(self._judge(pool, self.ledger.lookup(due, without=label), topic_clock), label)
 

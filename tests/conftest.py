@@ -5,9 +5,8 @@ import os
 import pytest
 
 from rowtide.operators.ordered import ROWS_PER_SLICE_SETTING
-from rowtide.session import build_session
+from rowtide.session import build_session, settings
 from tests.hostile import write_empty_tables, write_hostile_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

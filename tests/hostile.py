@@ -17,6 +17,8 @@ TEXTS = [None, "", "\0", "x", 'say "hi"\r\n', "\uff5f", "\U0001f600", "{}", " {}
 SEQUENCES = [None, -1, 0, 7, 2_000_000_000, 2_000_000_001, 3_000_000_000, 4_000_000_000, 4_500_000_000]
 SEQUENCES += [4_500_000_001, 4_600_000_000, 5_000_000_000, 5_000_000_001]
 EVENT_NUMBERS = [None, 0, 1, 1, 1, 2, 2, 2, 3, 4, 2**31 - 1, -(2**31)]
+TYPES = [*EVENT_TYPES * 6, None, "INSERT", " Delete ", "\tinsert", "\u0130NSERT", "truncate"]
+SPELLINGS = ["7", "-007", 7.0, -0.0, 7.5, "7.0", "", " 7", "7\n", "\u0667", True, [7], 2**31, "9" * 20]
 FLAGS = [None, "", "{}", '{"ContractOperations":{}}', '{"ContractOperations":[]}', '{"ContractOperations":{"A":"tr']
 FLAGS += ['{"ContractOperations":{"A":"true","a":"TRUE","":null}}', '{"ContractOperations":{"B":"false"},"x":1}']
 
@@ -64,7 +66,7 @@ class Generator:
             "server_id": self.pick([1, 2, 2, 3, 3, 3, 3, 3, 3, None]),
             **self.position(),
             "epoch_seconds": self.pick([None, 0, -5, 1, 1_740_787_000, 2**31 - 1, 2**31]),
-            "event_type": self.pick([*EVENT_TYPES * 6, None, "INSERT", " Delete ", "\tinsert", "\u0130NSERT", "truncate"]),
+            "event_type": self.pick(TYPES),
             "contract_id": self.pick([*IDS, None]),
             **self.payload(),
         }
@@ -84,7 +86,7 @@ class Generator:
         if self.random.random() < 0.75:
             return self.pick([plain, plain, as_json(change, Extra=self.pick(TEXTS), contract_id="x"), f"\r\n{plain}\t"])
         number = self.pick(["sequence", "event_number", "timestamp", "domain"])
-        spelling = self.pick(["7", "-007", 7.0, -0.0, 7.5, "7.0", "", " 7", "7\n", "\u0667", True, [7], 2**31, "9" * 20])
+        spelling = self.pick(SPELLINGS)
         damaged = [plain[:-9], plain * 2, f"{plain},{plain}", f"{plain},", f"[{plain}]", f"{plain} ack 3", f"{plain}}}"]
         others = [None, "", " null\n", "NULL", "\u00a0", "{}", "42", '"ping"', "relay gave up", f"\ufeff{plain}x"]
         pretty = json.dumps(json.loads(plain), indent=1, sort_keys=True, ensure_ascii=False)
@@ -124,30 +126,31 @@ class Generator:
             "committed_at": self.moment() - timedelta(days=self.pick([0, 0, 0, 3])),
         }
 
+    def stored_row(self):
+        is_deleted = self.pick([False, False, True])
+        return {"contract_id": self.pick(IDS), **self.payload(), **self.position(), "is_deleted": is_deleted}
+
+    def send(self, number):
+        contract_id = self.pick([*IDS, "lost"])
+        return {"send_id": number, "run_id": number // 9, "contract_id": contract_id, "sent_at": self.moment()}
+
+    def request(self, number):
+        contract_id = self.pick([*IDS, None, "unknown"])
+        return {"request_id": number, "contract_id": contract_id, "as_of_sequence": self.pick(SEQUENCES)}
+
 
 def write_hostile_tables(folder, seed=1):
     make = Generator(seed)
-    state = [
-        {"contract_id": make.pick(IDS), **make.payload(), **make.position(), "is_deleted": make.pick([False, False, True])}
-        for _ in range(70)
-    ]
-    sends = [
-        {"send_id": number, "run_id": number // 9, "contract_id": make.pick([*IDS, "lost"]), "sent_at": make.moment()}
-        for number in range(150)
-    ]
-    requests = [
-        {"request_id": number, "contract_id": make.pick([*IDS, None, "unknown"]), "as_of_sequence": make.pick(SEQUENCES)}
-        for number in range(-5, 120)
-    ]
+    day_without_writes = {"file_day": START.date() + timedelta(days=5)}
+    archive = [{**change, "file_day": make.moment().date()} for change in make.records(250)]
     return write_tables(
         folder,
         change_topic=make.topic(),
-        change_records=[{**change, "file_day": make.moment().date()} for change in make.records(250)]
-        + [{"file_day": START.date() + timedelta(days=5)}],
-        replica_state=make.with_repeats(state),
+        change_records=[*archive, day_without_writes],
+        replica_state=make.with_repeats([make.stored_row() for _ in range(70)]),
         source_contracts=[{"contract_id": key, **make.payload()} for key in [*sorted(set(IDS))[:-4], "only here"]],
-        sent_contracts=make.with_repeats(sends),
-        lookup_requests=make.with_repeats(requests),
+        sent_contracts=make.with_repeats([make.send(number) for number in range(150)]),
+        lookup_requests=make.with_repeats([make.request(number) for number in range(-5, 120)]),
         offset_commits=make.with_repeats([make.commit() for _ in range(60)]),
     )
 

@@ -42,8 +42,9 @@ def test_replicate_into_a_database(spark, tmp_path, feed):
 
 
 def test_replicate_files_and_compact(spark, tmp_path, feed):
+    lenient = f"--on-error quarantine --quarantine {tmp_path}/rejected"
     for _ in range(3):
-        run(f"replicate-files {feed} --target {tmp_path}/replica --on-error quarantine --quarantine {tmp_path}/rejected")
+        run(f"replicate-files {feed} --target {tmp_path}/replica {lenient}")
     run(f"compact {tmp_path}/replica")
     replica = Replica(spark, f"{tmp_path}/replica")
     assert tags_by_id(replica.current()) == {"A": "x"} and replica.rows().count() == 2

@@ -56,7 +56,7 @@ OUTCOMES = [
     (as_json(record("insert", "")), "inserted"),
     (as_json(record("insert", "C1", 2**63 - 1, None)), "inserted"),
     (as_json(record("insert", "C1", product_ids='"{broken'), damage="x", items=[1]), "inserted"),
-    (r'{"event_type": "insert", "Contract_ID": "C1"}', "inserted"),
+    (r'{"event_type": "i\u006Esert", "Contract\u005fID": "C1"}', "inserted"),
 ]
 
 
@@ -76,14 +76,23 @@ def test_skipping_keeps_everything_but_control_messages(spark):
     assert kept == {text for text, outcome in OUTCOMES if outcome != "skipped"}
 
 
+def test_picking_one_event_type_finds_it_however_it_is_escaped(spark):
+    topic = frame(spark, "change_topic", deliveries(*(text for text, _ in OUTCOMES), record("delete", "insert")))
+    picked = {row["message_value"] for row in dicts(decode.changes_of_type(topic, "insert"))}
+    assert picked == {text for text, outcome in OUTCOMES if outcome == "inserted"}
+
+
 def test_every_field_is_decoded_unchanged(spark):
-    values = [0, 1, 2**40, 3, -5, "insert", " C1", '{"ProductIDs":[]}', None, "\0", "", 'a"\\\n', "\U0001f600", "x" * 10**6]
-    change = dict(zip(RECORD, values, strict=True))
+    payload = ['{"ProductIDs":[]}', None, "\0", "", 'a"\\\n', "\U0001f600", "x" * 10**6]
+    change = dict(zip(RECORD, [0, 1, 2**40, 3, -5, "insert", " C1", *payload], strict=True))
     assert dicts(decode.decoded_records(classified(spark, change)).select(*RECORD)) == [change]
 
 
 def test_identifiers_spell_out_missing_and_negative_numbers(spark):
-    records = [record("insert", "C1", 7, epoch_seconds=1_700_000_000), record("delete", "", None, None, epoch_seconds=-5)]
+    records = [
+        record("insert", "C1", 7, epoch_seconds=1_700_000_000),
+        record("delete", "", None, None, epoch_seconds=-5),
+    ]
     tagged = decode.tag_changes(frame(spark, "change_records", records))
     assert [tuple(row) for row in tagged.select("change_key", "process_id", "event_name").collect()] == [
         ("7-1-1700000000-insert-C1", "insert-C1", "insert"),

@@ -96,7 +96,8 @@ def test_auditing_adds_only_new_messages(spark, tmp_path):
 
 def test_merging_stores_only_what_is_new(spark, tmp_path):
     old, shared, new = (record("insert", key) for key in ("old", "shared", "new"))
-    archive, topic = frame(spark, "change_records", [old, shared]), frame(spark, "change_topic", deliveries(shared, new))
+    archive = frame(spark, "change_records", [old, shared])
+    topic = frame(spark, "change_topic", deliveries(shared, new))
     merged = intake.MergedLog(spark, str(tmp_path))
     merged.merge(archive, topic.limit(0))
     merged.merge(archive.limit(0), topic)
@@ -153,11 +154,11 @@ def test_resuming_records_offsets_only_after_the_write(spark, tmp_path, replica,
 
 
 def test_verification_fails_when_a_sent_id_is_missing(spark, tmp_path, replica):
-    replica.apply(frame(spark, "change_records", [record("delete", "deleted since", 11)]))
-    dump = frame(spark, "source_contracts", [{"contract_id": "A", "product_ids": '"{'}, {"contract_id": "deleted since"}])
+    replica.apply(frame(spark, "change_records", [record("delete", "gone", 11)]))
+    dump = frame(spark, "source_contracts", [{"contract_id": "A", "product_ids": '"{'}, {"contract_id": "gone"}])
     feed = Feed("text", str(tmp_path / "feed"))
     outcome = verification.send_and_verify(dump, DumpPoint(10, 0), feed, replica, f"{tmp_path}/report")
-    assert mapping(outcome.verdicts, "contract_id", "found") == {"A": True, "deleted since": False}
+    assert mapping(outcome.verdicts, "contract_id", "found") == {"A": True, "gone": False}
     summary = spark.read.parquet(f"{tmp_path}/report/summary")
     assert dicts(summary) == [{"expected": 2, "found": 1, "missing": 1, "failed": True}]
     assert outcome.failed
@@ -165,8 +166,8 @@ def test_verification_fails_when_a_sent_id_is_missing(spark, tmp_path, replica):
 
 def test_a_resync_levels_the_replica_with_the_dump(spark, hostile_tables, tmp_path):
     tables = Tables(spark, hostile_tables)
-    replica, dump = Replica.copy_of(tables.read("replica_state"), f"{tmp_path}/replica"), tables.read("source_contracts")
-    feed = Feed("text", f"{tmp_path}/feed")
+    replica = Replica.copy_of(tables.read("replica_state"), f"{tmp_path}/replica")
+    dump, feed = tables.read("source_contracts"), Feed("text", f"{tmp_path}/feed")
     resync = verification.resync_replica(dump, DumpPoint(2**40, 0), feed, replica, f"{tmp_path}/report")
     assert resync.changes.columns == list(RECORD) and resync.still_different == 0
     assert bag(replica.current()) == bag(dump)
@@ -184,7 +185,8 @@ def test_compaction_and_purging_do_not_change_what_a_replay_gives(spark, hostile
     assert bag(current_table(with_changes(purged.rows(), replayable))) == expected
     assert set(bag(maintenance.compact_into(compacted.rows(), again), "rows_dropped")) == {(0,)}
     assert set(verdicts.values()) == {True, False}
-    assert set(tags_by_id(compacted.rows())) - set(tags_by_id(purged.rows())) == {key for key in verdicts if verdicts[key]}
+    dropped = set(tags_by_id(compacted.rows())) - set(tags_by_id(purged.rows()))
+    assert dropped == {key for key in verdicts if verdicts[key]}
 
 
 def test_retiring_removes_orphans_but_not_a_reused_id(spark, tmp_path, replica):

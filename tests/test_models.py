@@ -92,7 +92,8 @@ def test_held_out_labels_do_not_reach_the_stored_model(spark, tmp_path):
     scores = []
     for flipped in ("false", "crc32(binary(contract_id)) % 5 = 0"):
         labelled = contracts.selectExpr("*", f"(tags <=> 'trial') != ({flipped}) AS deleted")
-        scores.append(mapping(deletion.train_and_evaluate(labelled, f"{tmp_path}/{len(scores)}"), "contract_id", "score"))
+        scored = deletion.train_and_evaluate(labelled, f"{tmp_path}/{len(scores)}")
+        scores.append(mapping(scored, "contract_id", "score"))
     assert scores[0] == pytest.approx(scores[1]) and len(set(scores[0].values())) <= len(payloads)
 
     model = PipelineModel.load(f"{tmp_path}/0/model")
@@ -108,7 +109,7 @@ def test_broken_payloads_get_scores(spark, hostile_tables):
 def test_messages_with_one_fault_form_one_cluster(spark):
     def sound(number, **changed):
         kind = ["insert", "delete"][number % 2]
-        return as_json({**record(kind, f"C{number}", number, tags='}"{' + "ab" * number**3), **changed})
+        return as_json({**record(kind, f"C{number}", number, tags='}"{ab' * number**3), **changed})
 
     makers = {
         "prose": lambda n: f"relay {'xyz'[n % 3] * n} gave up after {n} tries",

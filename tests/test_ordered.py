@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators import ordered
-from tests.support import bag, dicts, settings
+from rowtide.session import settings
+from tests.support import bag, dicts, final_plan
 
 SCHEMA = "key string, major long, minor int, value long, weight long"
 
@@ -71,7 +72,17 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         scanned = ordered.scan_in_order(rows, ["key"], ["id"], {"place": ordered.sum_before(F.lit(1))})
         in_tasks = scanned.withColumn("task", F.spark_partition_id()).where("key = -1")
-        tasks = dicts(in_tasks.groupBy("task").agg(F.count("*").alias("rows"), F.expr("every(place * 3 = id) AS right")))
-    assert all(task["right"] for task in tasks)
+        tasks = dicts(in_tasks.groupBy("task").agg(F.count("*").alias("rows"), F.expr("every(place * 3 = id) AS ok")))
+    assert all(task["ok"] for task in tasks)
     assert sum(task["rows"] for task in tasks) == 300_000
     assert max(task["rows"] for task in tasks) < 150_000
+
+
+def test_the_plan_stays_small_with_the_cuts_of_a_large_cluster(spark, tiny_slices):
+    rows = spark.range(200_000).selectExpr("id % 2 AS key", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        scanned = ordered.scan_in_order(rows, ["key"], ["id"], {"previous": ordered.previous(F.col("id"))})
+    out_of_step = scanned.where("NOT (previous <=> id - 2)")
+    assert bag(out_of_step, "id") == Counter([(0,), (1,)])
+    assert 20 < final_plan(out_of_step).count("<= _place") < 40
+    assert len(final_plan(out_of_step)) < 30_000

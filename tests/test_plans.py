@@ -8,8 +8,9 @@ from rowtide.operators.apply import current_table, to_state
 from rowtide.operators.decode import valid_changes
 from rowtide.operators.traffic import pending_messages
 from rowtide.plans.catalog import named_queries
+from rowtide.session import settings
 from rowtide.sources.tables import Tables
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 
 def shuffles(plan):
