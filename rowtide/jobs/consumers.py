@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.jobs.replication import Replicator
 from rowtide.operators.decode import accepted_records, classify_messages, drop_accepted_text, rejected_rows
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.traffic import pending_messages
 from rowtide.schema import MESSAGE, WRITE_OUTCOMES
 from rowtide.scratch import cached, materialize
@@ -18,6 +19,8 @@ _OFFSET_COLUMNS = "topic_partition bigint, next_offset bigint"
 class OffsetTable(KeyedTable):
     """Per partition, the first offset that has not been processed."""
 
+    resolved_batches = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _OFFSET_COLUMNS, ["topic_partition"])
 
@@ -57,19 +60,18 @@ def replicate_until_error(messages: DataFrame, target: Target, progress: StrictP
             rejected_rows(classified).groupBy("topic_partition").agg(first_invalid).select("topic_partition", "first.*")
         )
         stops = blockers.selectExpr("topic_partition", "topic_offset AS stop_offset", "reason", "message_value")
-        judged = classified.join(stops.select("topic_partition", "stop_offset"), "topic_partition", "left").withColumn(
-            "is_consumed", F.expr("stop_offset IS NULL OR topic_offset < stop_offset")
-        )
-        target.apply(accepted_records(judged.where("is_consumed")))
+        limited = join_lookup(classified, stops.select("topic_partition", "stop_offset"), ["topic_partition"], "left")
+        marked = limited.withColumn("is_consumed", F.expr("stop_offset IS NULL OR topic_offset < stop_offset"))
+        target.apply(accepted_records(marked.where("is_consumed")))
         errors.add(blockers)
-        progress.append(_advance(so_far, judged, stops))
+        progress.append(_advance(so_far, marked, stops))
 
 
-def _advance(so_far: DataFrame, judged: DataFrame, stops: DataFrame) -> DataFrame:
+def _advance(so_far: DataFrame, marked: DataFrame, stops: DataFrame) -> DataFrame:
     """The new progress rows of the partitions that had unread messages."""
     is_consumed = F.col("is_consumed")
     counts = (
-        judged.select(*MESSAGE, "is_consumed", F.col("outcome").isin(*WRITE_OUTCOMES).alias("is_write"))
+        marked.select(*MESSAGE, "is_consumed", F.col("outcome").isin(*WRITE_OUTCOMES).alias("is_write"))
         .distinct()
         .groupBy("topic_partition")
         .agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rowtide.operators.apply import compact_state, judge_tombstones, newest_rows, tombstones_at
+from rowtide.operators.apply import assess_tombstones, compact_state, newest_rows, tombstones_at
 from rowtide.operators.updates import orphaned_rows
 from rowtide.schema import KEY
 from rowtide.scratch import store
@@ -25,7 +25,7 @@ def purge_into(state: DataFrame, replayable: DataFrame, destination: Replica, re
 
     Stores and returns the verdict on each tombstone.
     """
-    verdicts = store(judge_tombstones(state, replayable), report)
+    verdicts = store(assess_tombstones(state, replayable), report)
     destination.append(newest_rows(state).join(verdicts.where("purged"), KEY, "left_anti"))
     return verdicts
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.transactions import summarize_transactions
 from rowtide.schema import TRANSACTION
 
@@ -70,5 +71,6 @@ def _rarity(measure: str, learnt: Sequence[Row]) -> Column:
 
 def split_by_verdict(records: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records that may be applied, and those of unusual transactions. ``verdicts`` should be a stored table."""
-    unusual = verdicts.where("is_unusual").select(*TRANSACTION)
-    return records.join(unusual, list(TRANSACTION), "left_anti"), records.join(unusual, list(TRANSACTION), "left_semi")
+    unusual = verdicts.where("is_unusual").select(*TRANSACTION, "is_unusual")
+    marked = join_lookup(records, unusual, TRANSACTION, "left")
+    return tuple(marked.where(side).select(*records.columns) for side in ("is_unusual IS NULL", "is_unusual"))

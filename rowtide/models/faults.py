@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.graphs import connected_components
+from rowtide.operators.joins import join_lookup
 from rowtide.schema import ARRIVAL, CONTRACT, EVENT_TYPES, NUMBER_FIELDS, RECORD_FIELDS
 from rowtide.scratch import materialize
 
@@ -55,7 +56,7 @@ def assign_faults(rejected: DataFrame, min_likeness: float = 0.7) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("template"), F.lit(r'[\p{L}\p{N}_]++|[^\s":]'), 0))
     templates = messages.select("template_id", "reason", "template").distinct().withColumn("words", words)
     components = connected_components(_similar_templates(templates, min_likeness))
-    return messages.join(components.toDF("template_id", "component"), "template_id", "left").select(
+    return join_lookup(messages, components.toDF("template_id", "component"), ["template_id"], "left").select(
         *rejected.columns, "template", F.coalesce("component", "template_id").alias("fault_id")
     )
 

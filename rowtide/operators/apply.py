@@ -119,7 +119,7 @@ def apply_partial_images(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_tombstones(state: DataFrame, replayable: DataFrame) -> DataFrame:
+def assess_tombstones(state: DataFrame, replayable: DataFrame) -> DataFrame:
     """Each deleted contract's tombstone position, and whether it can be ``purged``.
 
     A tombstone is needed for as long as ``replayable`` holds an insert or update that it suppresses.

@@ -3,11 +3,13 @@
 Every pass is written to shared scratch storage, so plans stay short and a lost executor costs only its tasks.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.joins import join_lookup
 from rowtide.scratch import materialize, temporary_tables
 
 
@@ -21,22 +23,24 @@ def follow_chains(links: DataFrame) -> DataFrame:
     with temporary_tables(links.sparkSession) as keep:
         finished = []
         current = keep(links.withColumn("hops", F.lit(1).cast("bigint")))
+        nodes = current.count()
         while True:
             finished.append(current.where("successor IS NULL"))
             unfinished = current.where("successor IS NOT NULL")
             if unfinished.isEmpty():
                 return materialize(reduce(DataFrame.union, finished).drop("successor"))
-            current = keep(_skip_ahead(unfinished, reduce(DataFrame.union, finished, unfinished)))
+            current = keep(_skip_ahead(unfinished, reduce(DataFrame.union, finished, unfinished), nodes))
 
 
-def _skip_ahead(unfinished: DataFrame, all_nodes: DataFrame) -> DataFrame:
+def _skip_ahead(unfinished: DataFrame, all_nodes: DataFrame, size: int) -> DataFrame:
     ahead = all_nodes.selectExpr("node AS successor", "struct(successor, end_value, hops) AS ahead")
     reached = {
         "successor": F.col("ahead.successor"),
         "end_value": F.col("ahead.end_value"),
         "hops": F.col("hops") + F.col("ahead.hops"),
     }
-    return unfinished.join(ahead, "successor").withColumns(reached).select(*unfinished.columns)
+    joined = join_lookup(unfinished, ahead, ["successor"], lookup_size=size)
+    return joined.withColumns(reached).select(*unfinished.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,13 +51,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     loses a constant share of its nodes per pass whether it is a star or a long path. The result is materialized.
     """
     with temporary_tables(edges.sparkSession) as keep:
-        merges = []
-        remaining = keep(edges.select("a", "b"))
-        while not merges or not remaining.isEmpty():
-            merges.append(keep(_choose_representatives(remaining, seed=len(merges))))
-            remaining = keep(_contract(remaining, merges[-1]))
-        # Going from the last pass to the first, each join is only as large as that pass's graph.
-        return materialize(reduce(_relabel, reversed(merges)))
+        return materialize(_components(keep(edges.select("a", "b")), keep, depth=0)[0])
+
+
+def _components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame], depth: int) -> tuple[DataFrame, int]:
+    """The labels of a stored graph, found by labelling its contraction, and a bound on how many there are."""
+    most_nodes = 2 * edges.count()
+    if most_nodes == 0:
+        return edges.toDF("node", "component"), 0
+    merged = keep(_choose_representatives(edges, seed=depth))
+    labels, labelled = _components(keep(_contract(edges, merged, most_nodes)), keep, depth + 1)
+    relabelled = join_lookup(merged, labels.toDF("component", "label"), ["component"], "left", labelled)
+    return relabelled.selectExpr("node", "ifnull(label, component) AS component"), most_nodes
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -65,16 +74,8 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
-    return (
-        edges.join(representatives.toDF("a", "new_a"), "a")
-        .join(representatives.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
-
-
-def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    merged_on = earlier.join(later.toDF("component", "merged_into"), "component", "left")
-    return merged_on.selectExpr("node", "coalesce(merged_into, component) AS component")
+def _contract(edges: DataFrame, representatives: DataFrame, most_nodes: int) -> DataFrame:
+    for end in ("a", "b"):
+        edges = join_lookup(edges, representatives.toDF(end, f"new_{end}"), [end], lookup_size=most_nodes)
+    between_groups = edges.where("new_a != new_b")
+    return between_groups.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

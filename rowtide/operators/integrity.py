@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.records import differing_columns, fingerprint, has_full_position, is_valid, is_write
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.ordered import previous, scan_in_order
 from rowtide.schema import KEY, PAYLOAD, POSITION
 from rowtide.scratch import materialize
@@ -84,7 +85,7 @@ def suspect_ids(records: DataFrame, max_length: int = 30) -> DataFrame:
     )
     families = ids.groupBy("folded_id").agg((F.count("*") - 1).alias("lookalikes")).where("lookalikes > 0")
     return (
-        ids.join(materialize(families), "folded_id", "left")
+        join_lookup(ids, materialize(families), ["folded_id"], "left")
         .selectExpr(
             KEY,
             "folded_id",

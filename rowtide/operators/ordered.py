@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE_SETTING = "spark.rowtide.minRowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 100
+from rowtide.session import MIN_ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
 # With these two, a key is cut once it has about half as many rows as an average shuffle partition.
 _CUTS_PER_SHUFFLE_PARTITION = 8
@@ -135,9 +134,8 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Rows are dealt by hash into a fixed number of lots, and one point is drawn from each lot. So a key gets points
     in proportion to its size, and they fall where its rows are dense.
     """
-    conf = rows.sparkSession.conf
-    rows_per_slice = int(conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
-    lots = min(_CUTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS)
+    rows_per_slice = MIN_ROWS_PER_SLICE.get(rows.sparkSession)
+    lots = min(_CUTS_PER_SHUFFLE_PARTITION * SHUFFLE_PARTITIONS.get(rows.sparkSession), _MAX_CUTS)
     return (
         rows.select(F.xxhash64(*keys, *order).alias("_draw"), *keys, F.struct(*order).alias("_cut"))
         .where(f"_draw % {rows_per_slice} = 0")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.records import fingerprint, is_write, position
 from rowtide.functions.times import utc_day
 from rowtide.operators.decode import distinct_messages, is_rejected
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.ordered import max_before, previous, scan_in_order
 from rowtide.schema import ARRIVAL, KEY, RECORD
 from rowtide.scratch import materialize
@@ -42,9 +43,9 @@ def latest_commits(commits: DataFrame, consumer_group: str) -> DataFrame:
 
 def pending_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages from their partition's ``next_offset`` on; all of them where ``offsets`` has no row."""
-    starts = materialize(offsets.select("topic_partition", "next_offset"))
+    starts = offsets.select("topic_partition", "next_offset")
     return (
-        messages.join(starts, "topic_partition", "left")
+        join_lookup(messages, starts, ["topic_partition"], "left")
         .where("next_offset IS NULL OR topic_offset >= next_offset")
         .drop("next_offset")
     )

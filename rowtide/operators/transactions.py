@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.records import in_transaction, is_valid
 from rowtide.operators.graphs import connected_components
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.ordered import following, previous, scan_in_order, sum_before
 from rowtide.schema import KEY, TRANSACTION
 from rowtide.scratch import materialize
@@ -70,12 +71,12 @@ def replay_groups(records: DataFrame) -> DataFrame:
         .where("anchor != highest")
         .drop("highest")
     )
-    links = members.join(anchors, list(TRANSACTION)).selectExpr("anchor AS a", f"{KEY} AS b").where("a != b")
+    links = join_lookup(members, anchors, TRANSACTION).selectExpr("anchor AS a", f"{KEY} AS b").where("a != b")
     linked = connected_components(links.distinct())
     groups = materialize(linked.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size")))
     return (
         valid.select(KEY)
         .distinct()
-        .join(linked.join(groups, "component").withColumnRenamed("node", KEY), KEY, "left")
+        .join(join_lookup(linked, groups, ["component"]).withColumnRenamed("node", KEY), KEY, "left")
         .selectExpr(KEY, f"ifnull(lowest, {KEY}) AS group_id", "ifnull(size, 1) AS group_size")
     )

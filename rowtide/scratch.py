@@ -39,12 +39,7 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into scratch storage, cutting their lineage.
-
-    This is also how to prepare the one-row-per-key side of a join whose other side may have a hot key.
-    Spark sees the true size of a stored table, so it broadcasts it only below its size threshold. Above it
-    both sides are plain shuffles, the one shape in which adaptive execution can split a skewed partition.
-    """
+    """Compute ``rows`` once into scratch storage, cutting their lineage, for plans that read them several times."""
     return store(rows, work_folder(rows.sparkSession))
 
 

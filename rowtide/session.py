@@ -1,11 +1,30 @@
-"""A Spark session with the settings these jobs run best under. Any other session gives the same results."""
+"""Session settings: those the jobs run best under, and those they read. No setting changes a result."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+
+class Setting(NamedTuple):
+    """A whole number in the session's configuration."""
+
+    name: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        """The session's value, or else the default."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+# A hot key is not split into parts smaller than this, on average.
+MIN_ROWS_PER_SLICE = Setting("spark.rowtide.minRowsPerSlice", 100)
+# The largest table of ids and numbers that is broadcast; about 25 MB at the default.
+MAX_BROADCAST_ROWS = Setting("spark.rowtide.maxBroadcastRows", 250_000)
+
+RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,7 +38,7 @@ SETTINGS = {
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("rowtide").config(map={**SETTINGS, **(overrides or {})})
+    builder = SparkSession.builder.appName("rowtide").config(map={**RECOMMENDED, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.times import is_within, time_slot
 from rowtide.operators.decode import changes_of_type
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.ordered import following, scan_in_order
 from rowtide.schema import KEY
 from rowtide.sources.batch_table import BatchTable
@@ -66,7 +67,7 @@ class SendConfirmations:
 
     def _stored_near(self, new: DataFrame, label: str) -> DataFrame:
         """Earlier batches' events of the same contract in the same or an adjacent slot. Other files are skipped."""
-        first_slot, last_slot = new.selectExpr("min(slot) - 1", "max(slot) + 1").first()
+        first_slot, last_slot, events = new.selectExpr("min(slot) - 1", "max(slot) + 1", "count(*)").first()
         around = new.selectExpr(KEY, "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
         stored = self.events.rows(without=label).where(F.col("slot").between(first_slot, last_slot))
-        return stored.join(around, [KEY, "slot"], "left_semi")
+        return join_lookup(stored, around, [KEY, "slot"], "left_semi", lookup_size=3 * events)

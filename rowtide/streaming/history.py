@@ -8,8 +8,10 @@ from rowtide.functions.records import position
 from rowtide.operators.apply import greatest_rows
 from rowtide.operators.decode import valid_changes
 from rowtide.operators.history import as_versions, placed_writes
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.ordered import following, scan_in_order
 from rowtide.schema import KEY, PAYLOAD, POSITION, RECORD, STATE, ddl
+from rowtide.scratch import temporary_tables
 from rowtide.sources.batch_table import BatchTable
 from rowtide.streaming.runtime import start_stream
 
@@ -47,15 +49,22 @@ class VersionHistory:
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Merge change records into the history, storing the links that lead to or from them."""
         new = self.writes.append(placed_writes(changes), label).select(*_VERSION)
-        earliest = new.groupBy(KEY).agg(F.min(position()).alias("earliest"))
-        within_reach = self.links.rows(without=label).join(earliest, KEY).where("ends IS NULL OR ends > earliest")
-        chain = new.selectExpr("*", "true AS is_new").union(within_reach.selectExpr(*_VERSION, "false"))
-        chain = chain.groupBy(*_VERSION).agg(F.bool_and("is_new").alias("is_new"))
-
         successor = following(F.struct(position().alias("ends"), "is_new"))
-        linked = scan_in_order(chain, [KEY], POSITION, {"next": successor})
-        self.links.append(linked.where("is_new OR next.is_new").select(*_VERSION, "next.ends"), label)
+        with temporary_tables(self.links.spark) as keep:
+            linked = scan_in_order(keep(self._with_neighbours(new, label)), [KEY], POSITION, {"next": successor})
+            self.links.append(linked.where("is_new OR next.is_new").select(*_VERSION, "next.ends"), label)
 
     def read(self) -> DataFrame:
         """Every version with the stretch of the log in which it was valid."""
         return as_versions(self.writes.read().join(self.links.read(), _VERSION))
+
+    def _with_neighbours(self, new: DataFrame, label: str | None) -> DataFrame:
+        """The batch's positions, and the stored ones of its contracts that had not ended before the batch's first."""
+        earliest = new.groupBy(KEY).agg(F.min(position()).alias("earliest"))
+        stored = join_lookup(self.links.rows(without=label), earliest, [KEY], lookup_size=new.count())
+        return (
+            new.selectExpr(*_VERSION, "true AS is_new")
+            .union(stored.where("ends IS NULL OR ends > earliest").selectExpr(*_VERSION, "false"))
+            .groupBy(*_VERSION)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )

@@ -5,7 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.joins import join_lookup
 from rowtide.schema import RECORD, TRANSACTION, ddl
+from rowtide.scratch import temporary_tables
 from rowtide.sources.batch_table import BatchTable, KeyedTable
 from rowtide.sources.replica import Target
 
@@ -34,33 +36,37 @@ class TransactionGate:
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Take in decoded messages and release what is complete. ``changes`` is read several times."""
-        new = changes.select(*RECORD, "arrived_at")
-        placed = new.where(_HAS_PLACE)
-        last_verdicts = self.ledger.latest(without=label)
-        # Settling transactions are judged again in every batch, so the last batch lists them all.
-        due = placed.select(*_KEYS).union(last_verdicts.where("status = 'settling'").select(*_KEYS)).distinct()
-        earlier = self.held.rows(without=label).join(due, _KEYS, "left_semi")
-        pool = placed.unionByName(earlier)
+        new = changes.selectExpr(*RECORD, "arrived_at", "true AS is_new")
+        candidates = new.where(_HAS_PLACE).union(self.held.rows(without=label).selectExpr("*", "false"))
+        verdicts = self._update_ledger(new, candidates, label)
 
-        clocks = last_verdicts.select("topic_clock").union(new.select(F.unix_seconds("arrived_at")))
-        topic_clock = clocks.agg(F.max("topic_clock")).first()[0]
-        verdicts = self.ledger.append(self._judge(pool, self.ledger.lookup(due, without=label), topic_clock), label)
-
-        limits = verdicts.select(*_KEYS, "released_through")
-        released = pool.join(limits, _KEYS).where("event_number <= released_through").drop("released_through")
-        self.target.apply(released.unionByName(new.where(f"NOT ({_HAS_PLACE})")), label)
-        self.held.append(placed.join(limits, _KEYS).where("event_number > released_through"), label)
+        marked = join_lookup(candidates, verdicts.select(*_KEYS, "released_through"), _KEYS)
+        released = marked.where("event_number <= released_through").select(*RECORD)
+        self.target.apply(released.union(new.where(f"NOT ({_HAS_PLACE})").select(*RECORD)), label)
+        self.held.append(marked.where("is_new AND event_number > released_through"), label)
 
     def read(self) -> DataFrame:
         """The state of every transaction seen so far."""
         return self.ledger.read().drop("released_through", "topic_clock")
 
-    def _judge(self, pool: DataFrame, known: DataFrame, topic_clock: int | None) -> DataFrame:
-        """A new ledger row for each transaction in ``pool``, given its ``known`` row if it has one."""
-        events = (
-            pool.join(known.select(*_KEYS, "released_through"), _KEYS, "left")
-            .groupBy(*_KEYS, F.expr("ifnull(released_through, 0) AS released_before"), "event_number")
-            .agg(F.expr("every(event_type = 'update_before') AS is_half"), F.min("arrived_at").alias("arrived_at"))
+    def _update_ledger(self, new: DataFrame, candidates: DataFrame, label: str) -> DataFrame:
+        """Store and return a verdict on each transaction that got an event or was settling."""
+        # Settling transactions are assessed again in every batch, so the last batch lists them all.
+        last_verdicts = self.ledger.latest(without=label)
+        settling = last_verdicts.where("status = 'settling'")
+        due = new.where(_HAS_PLACE).select(*_KEYS).union(settling.select(*_KEYS)).distinct()
+        clocks = last_verdicts.select("topic_clock").union(new.select(F.unix_seconds("arrived_at")))
+        topic_clock = clocks.agg(F.max("topic_clock")).first()[0]
+
+        known = due.join(self.ledger.lookup(due, without=label), _KEYS, "left")
+        with temporary_tables(self.ledger.spark) as keep:
+            starts = keep(known.selectExpr(*_KEYS, "ifnull(released_through, 0) AS released_before"))
+            return self.ledger.append(self._assess(join_lookup(candidates, starts, _KEYS), topic_clock), label)
+
+    def _assess(self, changes: DataFrame, topic_clock: int | None) -> DataFrame:
+        """A ledger row for each transaction, given its changes and the last event that was ``released_before``."""
+        events = changes.groupBy(*_KEYS, "released_before", "event_number").agg(
+            F.expr("every(event_type = 'update_before') AS is_half"), F.min("arrived_at").alias("arrived_at")
         )
         tallies = events.groupBy(*_KEYS, "released_before").agg(
             F.expr("greatest(max(event_number), released_before) AS highest_event"),

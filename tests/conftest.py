@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from rowtide.operators.ordered import ROWS_PER_SLICE_SETTING
-from rowtide.session import build_session, settings
+from rowtide.session import MAX_BROADCAST_ROWS, MIN_ROWS_PER_SLICE, build_session, settings
 from tests.hostile import write_empty_tables, write_hostile_tables
 
 
@@ -47,7 +46,7 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    """Make a key of a few rows count as hot, so that ordered scans cut it as they would at scale."""
-    with settings(spark, {ROWS_PER_SLICE_SETTING: "3"}):
+def as_if_large(spark):
+    """Make a key of a few rows count as hot and no table as small, so that plans take the shape they have at scale."""
+    with settings(spark, {MIN_ROWS_PER_SLICE.name: "2", MAX_BROADCAST_ROWS.name: "0"}):
         yield

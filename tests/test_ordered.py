@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators import ordered
-from rowtide.session import settings
+from rowtide.session import MIN_ROWS_PER_SLICE, settings
 from tests.support import bag, dicts, final_plan
 
 SCHEMA = "key string, major long, minor int, value long, weight long"
@@ -56,12 +56,12 @@ def by_loop(rows, keyed):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_results_do_not_depend_on_the_cuts(spark, keys, rows_per_slice):
     rows = skewed_rows()
-    with settings(spark, {ordered.ROWS_PER_SLICE_SETTING: str(rows_per_slice)}):
+    with settings(spark, {MIN_ROWS_PER_SLICE.name: str(rows_per_slice)}):
         scanned = ordered.scan_in_order(spark.createDataFrame(rows, SCHEMA), keys, ["major", "minor"], scans())
         assert bag(scanned) == by_loop(rows, keyed=bool(keys))
 
 
-def test_ties_order_rows_inside_a_slice(spark, tiny_slices):
+def test_ties_order_rows_inside_a_slice(spark, as_if_large):
     rows = skewed_rows()
     scanned = ordered.scan_in_order(spark.createDataFrame(rows, SCHEMA), ["key"], ["major"], scans(), ties=["minor"])
     assert bag(scanned) == by_loop(rows, keyed=True)
@@ -78,7 +78,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(task["rows"] for task in tasks) < 150_000
 
 
-def test_the_plan_stays_small_with_the_cuts_of_a_large_cluster(spark, tiny_slices):
+def test_the_plan_stays_small_with_the_cuts_of_a_large_cluster(spark, as_if_large):
     rows = spark.range(200_000).selectExpr("id % 2 AS key", "id")
     with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
         scanned = ordered.scan_in_order(rows, ["key"], ["id"], {"previous": ordered.previous(F.col("id"))})

@@ -6,7 +6,6 @@ import pytest
 
 from rowtide.operators.apply import current_table, to_state
 from rowtide.operators.decode import valid_changes
-from rowtide.operators.traffic import pending_messages
 from rowtide.plans.catalog import named_queries
 from rowtide.session import settings
 from rowtide.sources.tables import Tables
@@ -54,18 +53,3 @@ def test_queries_on_positions_read_no_payload(spark, small_tables, name):
 def test_routing_filters_in_the_scan(spark, small_tables):
     plan = final_plan(named_queries()["route_changes"](spark, small_tables))
     assert "PushedFilters: [IsNotNull(contract_id), In(event_type" in plan
-
-
-def test_a_lookup_is_broadcast_when_small_and_else_splits_its_hot_key(spark):
-    messages = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 997) AS topic_partition", "id AS topic_offset")
-    offsets = messages.groupBy("topic_partition").max("topic_offset").toDF("topic_partition", "next_offset")
-    assert shuffles(final_plan(pending_messages(messages, offsets))) == 0
-
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with settings(spark, as_if_large):
-        assert "skew=true" in final_plan(pending_messages(messages, offsets))

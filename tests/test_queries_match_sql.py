@@ -24,7 +24,7 @@ def test_on_the_sample_tables(spark, small_tables, name):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_hostile_tables_with_hot_keys_sliced(spark, hostile_tables, tiny_slices, name):
+def test_on_hostile_tables_with_hot_keys_split(spark, hostile_tables, as_if_large, name):
     assert assert_matches_sql(spark, name, hostile_tables).num_rows > 0
 
 
