@@ -13,10 +13,11 @@ from rowtide.operators.apply import DumpPoint
 from rowtide.plans.catalog import named_queries
 from rowtide.schema import CONTRACT, ddl
 from rowtide.session import build_session
+from rowtide.sources.catalog_table import CatalogReplica
 from rowtide.sources.database import DatabaseReplica
 from rowtide.sources.feed import FEED_FORMATS, Feed
 from rowtide.sources.outputs import AuditTable, Quarantine, ResultTable
-from rowtide.sources.replica import Replica
+from rowtide.sources.replica import ReadableTarget, Replica
 from rowtide.streaming.replication import start_replication
 from rowtide.streaming.runtime import run_with_restarts
 from rowtide.streaming.transactions import TransactionGate
@@ -90,10 +91,12 @@ def _feed(args: argparse.Namespace) -> Feed:
     return Feed(args.feed_format, args.feed, dict(args.feed_option))
 
 
-def _replica(spark: SparkSession, args: argparse.Namespace) -> Replica | DatabaseReplica:
-    if not args.target.startswith("jdbc:"):
-        return Replica(spark, args.target)
-    return DatabaseReplica(spark, args.target, args.database_table, dict(args.database_property), args.text_type)
+def _replica(spark: SparkSession, args: argparse.Namespace) -> ReadableTarget:
+    if args.target.startswith("jdbc:"):
+        return DatabaseReplica(spark, args.target, args.database_table, dict(args.database_property), args.text_type)
+    if args.target.startswith("table:"):
+        return CatalogReplica(spark, args.target.removeprefix("table:"))
+    return Replica(spark, args.target)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -108,7 +111,7 @@ def _add_feed_and_target(command: argparse.ArgumentParser) -> None:
     command.add_argument("--feed", required=True, help="a topic name, or a folder")
     command.add_argument("--feed-format", choices=FEED_FORMATS, default="text")
     command.add_argument("--feed-option", help="an option of Spark's reader or writer", **settings)
-    command.add_argument("--target", required=True, help="the replica's folder, or a JDBC address")
+    command.add_argument("--target", required=True, help="the replica: a folder, a JDBC address, or table:NAME")
     command.add_argument("--database-table", default="contracts")
     command.add_argument("--database-property", help="a property of the JDBC connection", **settings)
     command.add_argument("--text-type", default="CLOB", help="the database's type for text of any length")
@@ -136,7 +139,7 @@ def _build_parser() -> argparse.ArgumentParser:
     command.add_argument("--results", help="a folder for every processed record")
     command.add_argument("--whole-transactions", help="a folder in which to hold back incomplete transactions")
     command.add_argument("--interval", help="run for ever, with a batch every '30 seconds' or the like")
-    command.add_argument("--retries", type=int, default=0, help="how often to restart a stream that keeps failing")
+    command.add_argument("--retries", type=int, default=0, help="restarts in a row before giving up; -1 never does")
 
     command = add_command("replicate-files", _replicate_files)
     command.add_argument("folder")

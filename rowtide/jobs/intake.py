@@ -11,14 +11,13 @@ from rowtide.operators.decode import (
     audit_rows,
     classify_messages,
     classify_records,
-    decoded_records,
     distinct_messages,
-    drop_accepted_text,
     rejected_rows,
     repair_messages,
+    skip_control_messages,
     valid_changes,
 )
-from rowtide.schema import MESSAGE, RECORD, TOPIC, ddl
+from rowtide.schema import ARRIVAL, MESSAGE, RECORD, TOPIC, ddl
 from rowtide.scratch import cached, store
 from rowtide.sources.batch_table import BatchTable
 from rowtide.sources.outputs import AuditTable, Quarantine
@@ -47,10 +46,17 @@ def land_messages(deliveries: DataFrame, landing: str) -> DataFrame:
 
 
 def decode_messages(deliveries: DataFrame, output: str, quarantine: Quarantine) -> DataFrame:
-    """Store each well-formed message as a typed record at ``output``, and quarantine the malformed ones."""
-    with cached(drop_accepted_text(classify_messages(distinct_messages(deliveries)))) as classified:
-        quarantine.add(rejected_rows(classified).where("reason = 'malformed'"))
-        return store(decoded_records(classified).select(*MESSAGE, *RECORD), output)
+    """Store each well-formed message as a typed record under ``output``, and quarantine the malformed ones.
+
+    Both kinds are written in one pass, to a subfolder each, so nothing is cached or parsed twice.
+    """
+    classified = classify_messages(distinct_messages(skip_control_messages(deliveries)))
+    both_kinds = classified.selectExpr(
+        *ARRIVAL, "record.*", "if(record IS NULL, message_value, NULL) AS message_value", "record IS NULL AS malformed"
+    )
+    stored = store(both_kinds, output, partition_by=["malformed"])
+    quarantine.add(stored.where("malformed").selectExpr(*ARRIVAL, "message_value", "'malformed' AS reason"))
+    return stored.where("NOT malformed").select(*MESSAGE, *RECORD)
 
 
 def validate_records(records: DataFrame, quarantine: str | None = None) -> DataFrame:

@@ -11,9 +11,8 @@ from rowtide.operators.compare import diff_to_dump, repair_feed
 from rowtide.operators.decode import classify_messages
 from rowtide.operators.lookups import check_presence, summarize_presence
 from rowtide.scratch import store
-from rowtide.sources.database import DatabaseReplica
 from rowtide.sources.feed import Feed
-from rowtide.sources.replica import Replica
+from rowtide.sources.replica import ReadableTarget, Replica
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +44,7 @@ def reconcile(ids: DataFrame, live: DataFrame, report: str) -> Reconciliation:
 
 
 def send_and_verify(
-    contracts: DataFrame, taken_at: DumpPoint, feed: Feed, replica: Replica | DatabaseReplica, report: str
+    contracts: DataFrame, taken_at: DumpPoint, feed: Feed, replica: ReadableTarget, report: str
 ) -> Reconciliation:
     """Load a table end to end: publish its rows as inserts, replicate the feed, and look up every id sent."""
     _send_through(rows_to_inserts(contracts, taken_at), feed, replica)
@@ -65,6 +64,6 @@ def resync_replica(dump: DataFrame, taken_at: DumpPoint, feed: Feed, replica: Re
     return Resync(changes, still_different)
 
 
-def _send_through(records: DataFrame, feed: Feed, replica: Replica | DatabaseReplica) -> None:
+def _send_through(records: DataFrame, feed: Feed, replica: ReadableTarget) -> None:
     feed.publish(records)
-    Replicator(replica).process(classify_messages(feed.read(replica.spark)))
+    Replicator(replica).process(classify_messages(feed.read(records.sparkSession)))

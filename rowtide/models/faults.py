@@ -26,6 +26,14 @@ _SOUND_MEMBER = (
     r"\s*+(?=[,}])"
 )
 
+# What is left is masked, in this order: event types in any spelling, words with a digit, and separators.
+_MASKS = {
+    rf"(?i) ?(?:{_TYPES}) ?": "<type>",
+    r"-?\b(?=[A-Za-z_]*+\d)\w++": "0",
+    r"[\s,]++": " ",
+    r" ?([{}\[\]:]) ?": "$1",
+}
+
 # Twenty bands of three hashes bring together 99.9% of the pairs that share 70% of their words.
 _BANDS = 20
 _HASHES_PER_BAND = 3
@@ -36,9 +44,8 @@ def fault_template(text: Column) -> Column:
     brackets = F.regexp_replace(text, rf'{_STRING_BODY}"?|[^"{{}}]++', "")
     is_cut_off = F.regexp_count(brackets, F.lit(r"\{")) > F.regexp_count(brackets, F.lit(r"\}"))
     residue = F.regexp_replace(text, _SOUND_MEMBER, "")
-    for pattern, mask in ((rf"(?i)\s*+(?:{_TYPES})\s*+", "<type>"), (r"-?\d++", "0"), (r"[\s,]++", " ")):
+    for pattern, mask in _MASKS.items():
         residue = F.regexp_replace(residue, pattern, mask)
-    residue = F.regexp_replace(residue, r" ?([{}\[\]:]) ?", "$1")
     return F.when(is_cut_off, "{<cut off>").otherwise(F.trim(residue))
 
 

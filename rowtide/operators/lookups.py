@@ -1,11 +1,15 @@
 """Fetching contracts by id, in bulk."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.apply import current_table, greatest_rows
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.ordered import previous, scan_in_order
 from rowtide.schema import KEY, PAYLOAD
+from rowtide.scratch import materialize
 
 _END_OF_LOG = 2**63 - 1
 
@@ -21,16 +25,22 @@ def check_presence(ids: DataFrame, live: DataFrame) -> DataFrame:
     return ids.select(KEY).distinct().join(found, KEY, "left").fillna({"found": False})
 
 
-def summarize_presence(verdicts: DataFrame) -> DataFrame:
-    """One row: how many ids were ``expected``, ``found`` and ``missing``, and whether the check ``failed``."""
-    return verdicts.selectExpr(
-        "count(*) AS expected",
-        "count_if(found) AS found",
-        "count_if(NOT found) AS missing",
-        "count_if(NOT found) > 0 AS failed",
+def summarize_presence(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many ids were ``expected``, ``found`` and ``missing``, and whether the check ``failed``."""
+    return verdicts.groupBy(*by).agg(
+        F.expr("count(*) AS expected"),
+        F.expr("count_if(found) AS found"),
+        F.expr("count_if(NOT found) AS missing"),
+        F.expr("count_if(NOT found) > 0 AS failed"),
     )
 
 
+def presence_by_run(sends: DataFrame, live: DataFrame) -> DataFrame:
+    """:func:`summarize_presence` for each run of the sender. An id counts once in every run that sent it."""
+    sent = sends.select("run_id", KEY).distinct()
+    return summarize_presence(join_lookup(sent, materialize(check_presence(sends, live)), [KEY]), by=["run_id"])
+
+
 def lookup_as_of(state: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request with its contract as of ``as_of_sequence``; null asks for the present.
 

@@ -2,19 +2,24 @@
 
 import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
-_FOLDER = Path(__file__).parent
+from rowtide import plans
+
+
+def _areas() -> list[str]:
+    return [module.name for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.") if module.ispkg]
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every ``queries`` module."""
     found = {}
-    for path in sorted(_FOLDER.glob("*/queries.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
+    for area in _areas():
+        module = importlib.import_module(f"{area}.queries")
         for name, member in vars(module).items():
             if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = member
@@ -23,10 +28,11 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def expected_sql() -> dict[str, str]:
     """For each query that SQL can state, one DuckDB statement over the input tables."""
-    return {path.stem: with_shared_terms(path.read_text()) for path in sorted(_FOLDER.glob("*/*.sql"))}
+    files = [file for area in _areas() for file in resources.files(area).iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): with_shared_terms(file.read_text()) for file in sorted(files, key=str)}
 
 
 def with_shared_terms(query: str, topic: str = "SELECT * FROM change_topic") -> str:
     """``query`` as a statement in which the names of ``shared_terms.sql`` are defined over the ``topic`` query."""
-    terms = (_FOLDER / "shared_terms.sql").read_text()
+    terms = resources.files(plans).joinpath("shared_terms.sql").read_text()
     return f"WITH topic AS ({topic}),\n{terms}\nSELECT * FROM (\n{query}) AS result"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs import verification
-from rowtide.operators import compare, integrity
+from rowtide.operators import compare, integrity, lookups
 from rowtide.operators.apply import DumpPoint, current_table, live_ids, with_changes, writes_of
 from rowtide.operators.decode import valid_changes
 from rowtide.plans.defaults import DUMP_POINT
@@ -18,6 +18,10 @@ def _caught_up(tables: Tables) -> DataFrame:
     return with_changes(tables.read("replica_state"), tables.read("change_records"))
 
 
+def _live_on_topic(tables: Tables) -> DataFrame:
+    return live_ids(writes_of(valid_changes(tables.messages(), payload=())))
+
+
 def send_and_verify(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, taken_at: DumpPoint = DUMP_POINT
 ) -> DataFrame:
@@ -31,9 +35,14 @@ def send_and_verify(
 def reconcile_replica(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tell for each id in the sender's log whether the topic leaves it live, and store the totals."""
     tables = Tables(spark, data_dir)
-    live = live_ids(writes_of(valid_changes(tables.messages(), payload=())))
     report = f"{work_folder(spark, work_dir)}/reconciliation"
-    return verification.reconcile(tables.read("sent_contracts"), live, report).verdicts
+    return verification.reconcile(tables.read("sent_contracts"), _live_on_topic(tables), report).verdicts
+
+
+def reconcile_send_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which runs of the sender have to be repeated: per run, its ids that the topic leaves live or missing."""
+    tables = Tables(spark, data_dir)
+    return lookups.presence_by_run(tables.read("sent_contracts"), _live_on_topic(tables))
 
 
 def diff_replica_to_source(spark: SparkSession, data_dir: str) -> DataFrame:

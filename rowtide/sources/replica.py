@@ -17,7 +17,14 @@ class Target(Protocol):
     """Anything that replication can write to."""
 
     def apply(self, changes: DataFrame, label: str | None = None) -> object:
-        """Take in a batch of change records. Applying the same batch again must change nothing."""
+        """Take in a batch of change records. Taking it in again under the same ``label`` must change nothing."""
+
+
+class ReadableTarget(Target, Protocol):
+    """A target whose contracts can be read back."""
+
+    def current(self) -> DataFrame:
+        """The contracts that exist now."""
 
 
 class Replica(BatchTable):

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.session import settings
+from rowtide.scratch import runs_in_one_process
+from rowtide.session import SHUFFLE_PARTITIONS, settings
 from rowtide.sources.batch_table import BatchTable
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,7 @@ def start_stateful_stream(
     """Append the rows that each micro-batch of a stateful stream adds or changes to ``table``, exactly once.
 
     The state is split over ``state_stores`` partitions, by default the session's number of shuffle partitions.
+    A local session gets no more than it has cores, since each store adds a cost to every batch.
     """
 
     def append(batch: DataFrame, label: str) -> None:
@@ -65,9 +67,11 @@ def start_stateful_stream(
             table.append(batch, label)
 
     spark = rows.sparkSession
+    stores = state_stores or SHUFFLE_PARTITIONS.get(spark)
+    if runs_in_one_process(spark):
+        stores = min(stores, spark.sparkContext.defaultParallelism)
     values = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    if state_stores:
-        values["spark.sql.shuffle.partitions"] = str(state_stores)
+    values[SHUFFLE_PARTITIONS.name] = str(stores)
     # A stream takes its own copy of the session as it starts, so the settings need to hold only that long.
     with settings(spark, values):
         return start_stream(rows, append, checkpoint, interval, "update")
@@ -76,10 +80,10 @@ def start_stateful_stream(
 def run_with_restarts(start: Callable[[], StreamingQuery], retries: int = 5, pause_seconds: float = 1.0) -> None:
     """Run a stream to its end, starting it again from its checkpoint whenever it fails.
 
-    The pause doubles with each failure. The error is raised once ``retries`` restarts in a row have finished no
-    batch, which tells a lasting fault from an outage.
+    The pause doubles with each failure, up to five minutes. The error is raised once ``retries`` restarts in a row
+    have finished no batch, which tells a lasting fault from an outage. With ``retries=-1`` it is never raised.
     """
-    failures = 0
+    failures, pause = 0, pause_seconds
     while True:
         query = start()
         try:
@@ -87,10 +91,9 @@ def run_with_restarts(start: Callable[[], StreamingQuery], retries: int = 5, pau
             return
         except StreamingQueryException as error:
             if any(progress.numInputRows for progress in query.recentProgress):
-                failures = 0
+                failures, pause = 0, pause_seconds
             if failures == retries:
                 raise
-            pause = min(pause_seconds * 2**failures, _LONGEST_PAUSE_SECONDS)
-            failures += 1
-            log.warning("The stream failed; restart %d of %d in %.0f s. %s", failures, retries, pause, error)
+            log.warning("The stream failed and will be restarted in %.0f s. %s", pause, error)
             time.sleep(pause)
+            failures, pause = failures + 1, min(2 * pause, _LONGEST_PAUSE_SECONDS)

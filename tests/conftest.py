@@ -9,14 +9,16 @@ from tests.hostile import write_empty_tables, write_hostile_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """A local session that, like a cluster, retries a failed task."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone with an odd offset shows up any calendar arithmetic that is not done in UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

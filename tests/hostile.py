@@ -28,7 +28,7 @@ def id_lists(name):
         return json.dumps({name: [{"ID": listed} for listed in ids]})
 
     sound = [listing(), listing("P1"), listing("P1", "P2", "P1"), listing("", None, "p1"), listing("P3", "P2")]
-    odd = [None, "", "{}", f'"{listing("P9")}"', listing("P9")[:-1], listing("P9") * 2, f"[{listing('P9')}]"]
+    odd = [None, "", "{}", f'"{listing("P9")}"', listing("P9")[:-2], listing("P9") * 2, f"[{listing('P9')}]"]
     odd += [json.dumps({name: value}) for value in (None, {"ID": "P9"}, [{}, None, {"id": "P9"}, {"ID": "P4"}])]
     return sound * 3 + odd
 

@@ -24,6 +24,7 @@ OUTCOMES = [
     ("[]", "malformed"),
     (f"[{INSERT}]", "malformed"),
     (INSERT[:-1], "malformed"),
+    (INSERT[:-1] + ', "other": [1', "malformed"),
     (INSERT + INSERT, "malformed"),
     (f"{INSERT},{INSERT}", "malformed"),
     (f"{INSERT},", "malformed"),

@@ -4,13 +4,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
 
 from rowtide.jobs import consumers, intake, maintenance, verification
 from rowtide.jobs.replication import InvalidChangeError, Replicator, replicate_files, split_by_day
-from rowtide.operators.apply import DumpPoint, current_table, with_changes
+from rowtide.operators.apply import DumpPoint, current_table, to_state, with_changes
+from rowtide.operators.decode import classify_messages, valid_changes
 from rowtide.plans.intake import queries as intake_queries
 from rowtide.plans.verification.queries import bucket_checksums
-from rowtide.schema import RECORD
+from rowtide.schema import MESSAGE, RECORD
 from rowtide.sources.feed import Feed
 from rowtide.sources.outputs import AuditTable, Quarantine
 from rowtide.sources.replica import Replica
@@ -50,6 +52,19 @@ def test_a_lenient_file_run_can_be_repeated(spark, lines, replica, quarantine):
         assert mapping(quarantine.read(), "message_value", "reason") == {"prose": "malformed"}
 
 
+def test_tasks_lost_halfway_change_nothing(spark, hostile_tables, tmp_path, replica, quarantine):
+    def die_once_after_the_last_row(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is lost")
+
+    topic, audit = Tables(spark, hostile_tables).read("change_topic"), AuditTable(spark, f"{tmp_path}/audit")
+    unreliable = topic.repartition(3).mapInArrow(die_once_after_the_last_row, topic.schema)
+    Replicator(replica, "quarantine", quarantine, audit).process(classify_messages(unreliable))
+    assert bag(replica.current()) == bag(current_table(to_state(valid_changes(topic))))
+    assert bag(audit.read(), *MESSAGE) == bag(topic, *MESSAGE)
+
+
 @pytest.mark.parametrize("on_error", ["quarantine", "ignore"])
 def test_invalid_messages_cannot_be_dropped_silently(replica, on_error):
     with pytest.raises(ValueError, match=on_error):
