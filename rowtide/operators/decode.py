@@ -13,9 +13,13 @@ from rowtide.schema import KEY, MESSAGE, NUMBER_FIELDS, PAYLOAD, RECORD, REJECT_
 
 
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    """One row per message. The broker's repeated deliveries of a message are equal, so any one stands for all."""
+    """One row per message. The broker's repeated deliveries of a message are equal, so any one stands for all.
+
+    Lines of a text feed have no offsets and would all count as one message, so they raise an error instead.
+    """
+    offset = F.coalesce("topic_offset", F.raise_error("Messages without offsets cannot be told apart."))
     # The offset goes first because Spark's sort is fastest when the leading column tells rows apart.
-    return deliveries.dropDuplicates(["topic_offset", "topic_partition"])
+    return deliveries.withColumn("topic_offset", offset).dropDuplicates(["topic_offset", "topic_partition"])
 
 
 def skip_control_messages(messages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 
 from rowtide.jobs import consumers, intake, maintenance, verification
 from rowtide.jobs.replication import InvalidChangeError, Replicator, replicate_files, split_by_day
@@ -109,6 +110,11 @@ def test_auditing_adds_only_new_messages(spark, tmp_path):
     assert mapping(audit.read(), "topic_offset", "outcome") == {0: "inserted", 1: "malformed", 2: "skipped"}
 
 
+def test_lines_without_offsets_are_refused_rather_than_collapsed(spark, lines, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="without offsets"):
+        intake.audit_messages(Feed("text", lines).read(spark), AuditTable(spark, f"{tmp_path}/audit"))
+
+
 def test_merging_stores_only_what_is_new(spark, tmp_path):
     old, shared, new = (record("insert", key) for key in ("old", "shared", "new"))
     archive = frame(spark, "change_records", [old, shared])
