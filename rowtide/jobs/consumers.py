@@ -1,5 +1,7 @@
 """Consuming a landed topic by offset, with progress kept per partition."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from rowtide.sources.batch_table import KeyedTable
 from rowtide.sources.outputs import Quarantine
 from rowtide.sources.replica import Target
 
+log = logging.getLogger(__name__)
+
 _OFFSET_COLUMNS = "topic_partition bigint, next_offset bigint"
 
 
@@ -65,6 +69,8 @@ def replicate_until_error(messages: DataFrame, target: Target, progress: StrictP
         target.apply(accepted_records(marked.where("is_consumed")))
         errors.add(blockers)
         progress.append(_advance(so_far, marked, stops))
+    if blocked := blockers.count():
+        log.error("%d partitions are blocked by an invalid message; the texts are in %s.", blocked, errors.path)
 
 
 def _advance(so_far: DataFrame, marked: DataFrame, stops: DataFrame) -> DataFrame:

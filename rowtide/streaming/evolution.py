@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ _SPARK_TYPES = {
 _KNOWN_COLUMNS = {known.json_name: known.column for known in RECORD_FIELDS}
 
 
-@dataclass
+@dataclass(eq=False)
 class Alias:
     """A JSON name, and the arrival times (epoch microseconds) during which it meant one particular column."""
 
@@ -50,7 +50,7 @@ class SourceColumn:
 
     real_type: str
     length: int | None
-    aliases: list[Alias] = field(default_factory=list)
+    aliases: list[Alias]
 
     @property
     def name(self) -> str:
@@ -61,7 +61,7 @@ def trace_columns(versions: Iterable[tuple[int, Sequence[Row]]]) -> list[SourceC
     """The source's present columns, given each announced column list with its arrival time, oldest first.
 
     Announcements do not say what was renamed. A new name counts as a rename when it takes the place, type and
-    length of a name that vanishes in the same step. A name that comes back after a drop or rename starts afresh.
+    length of a name that vanishes in the same step. A name that passes to another column starts afresh.
     """
     columns: list[SourceColumn] = []
     last_use: dict[str, Alias] = {}
@@ -75,16 +75,15 @@ def trace_columns(versions: Iterable[tuple[int, Sequence[Row]]]) -> list[SourceC
         }
         columns = []
         for place, (name, real_type, length) in enumerate(announced):
-            if name in by_name:
-                aliases = by_name[name].aliases
-            else:
-                alias = Alias(name)
-                if name in last_use:
-                    last_use[name].until = alias.since = arrival
-                last_use[name] = alias
-                renamed = vanished.get((place, real_type, length))
-                aliases = [alias, *(renamed.aliases if renamed else [])]
-            columns.append(SourceColumn(real_type, length, aliases))
+            earlier = by_name.get(name) or vanished.get((place, real_type, length))
+            aliases = earlier.aliases if earlier else []
+            if name not in last_use:
+                last_use[name] = Alias(name)
+            elif last_use[name] not in aliases:
+                last_use[name].until = arrival
+                last_use[name] = Alias(name, since=arrival)
+            others = [alias for alias in aliases if alias is not last_use[name]]
+            columns.append(SourceColumn(real_type, length, [last_use[name], *others]))
     return columns
 
 

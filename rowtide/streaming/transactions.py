@@ -12,6 +12,7 @@ from rowtide.sources.batch_table import BatchTable, KeyedTable
 from rowtide.sources.replica import Target
 
 _KEYS = list(TRANSACTION)
+_CHANGE = (*RECORD, "arrived_at")
 _HAS_PLACE = "server_id IS NOT NULL AND log_sequence IS NOT NULL AND ifnull(event_number, 0) > 0"
 
 
@@ -24,26 +25,34 @@ class TransactionGate:
     with no place in a transaction pass straight through, as do repeats of events that were released.
 
     The ``ledger`` has a row per transaction, whose status is ``released``, ``settling`` (whole, but too recent)
-    or ``incomplete``. One that lost an event stays incomplete until that event is sent again.
+    or ``incomplete``. One that lost an event stays incomplete until that event is sent again. With short
+    batches nearly every change has to settle, so those are handed from each batch to the next; only the few
+    changes of incomplete transactions go to a table that is searched as a whole.
     """
 
     def __init__(self, spark: SparkSession, path: str, target: Target, quiet: timedelta = timedelta(minutes=10)):
         progress = {"status": "string", "highest_event": "int", "missing_events": "bigint", "released_through": "int"}
         self.ledger = KeyedTable(spark, f"{path}/ledger", ddl(*_KEYS, **progress, topic_clock="bigint"), _KEYS)
-        self.held = BatchTable(spark, f"{path}/held", ddl(*RECORD, "arrived_at"))
+        self.settling = BatchTable(spark, f"{path}/settling", ddl(*_CHANGE))
+        self.incomplete = BatchTable(spark, f"{path}/incomplete", ddl(*_CHANGE))
         self.target = target
         self.quiet = quiet
 
     def apply(self, changes: DataFrame, label: str) -> None:
         """Take in decoded messages and release what is complete. ``changes`` is read several times."""
-        new = changes.selectExpr(*RECORD, "arrived_at", "true AS is_new")
-        candidates = new.where(_HAS_PLACE).union(self.held.rows(without=label).selectExpr("*", "false"))
+        new = changes.select(*_CHANGE)
+        in_hand = new.where(_HAS_PLACE).union(self.settling.latest(without=label))
+        set_aside = self.incomplete.rows(without=label)
+        candidates = in_hand.selectExpr("*", "true AS in_hand").union(set_aside.selectExpr("*", "false"))
         verdicts = self._update_ledger(new, candidates, label)
 
-        marked = join_lookup(candidates, verdicts.select(*_KEYS, "released_through"), _KEYS)
-        released = marked.where("event_number <= released_through").select(*RECORD)
-        self.target.apply(released.union(new.where(f"NOT ({_HAS_PLACE})").select(*RECORD)), label)
-        self.held.append(marked.where("is_new AND event_number > released_through"), label)
+        marked = join_lookup(candidates, verdicts.select(*_KEYS, "status", "released_through"), _KEYS)
+        released = marked.where("event_number <= released_through").select(*_CHANGE)
+        self.target.apply(released.union(new.where(f"NOT ({_HAS_PLACE})")), label)
+
+        waiting = marked.where("in_hand AND event_number > released_through")
+        self.settling.append(waiting.where("status = 'settling'").hint("rebalance"), label)
+        self.incomplete.append(waiting.where("status = 'incomplete'").hint("rebalance"), label)
 
     def read(self) -> DataFrame:
         """The state of every transaction seen so far."""

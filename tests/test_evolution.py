@@ -7,7 +7,18 @@ from rowtide.plans.catalog import expected_sql
 from rowtide.plans.replication.queries import evolve_replica_schema
 from rowtide.schema import CONTRACT
 from rowtide.streaming.evolution import EvolvingReplica, trace_columns
-from tests.support import Inbox, announcement, as_json, bag, deliveries, dicts, mapping, record, run_sql
+from tests.support import (
+    Inbox,
+    announcement,
+    as_json,
+    bag,
+    deliveries,
+    dicts,
+    forget_last_progress,
+    mapping,
+    record,
+    run_sql,
+)
 
 Announced = Row("name", "real_type", "length")
 
@@ -27,6 +38,11 @@ def test_a_rename_keeps_place_type_and_length(later, names):
     assert [[alias.name for alias in column.aliases] for column in columns] == names
 
 
+def test_renaming_back_and_forth_does_not_pile_up_names():
+    (column,) = trace_columns((turn, [Announced("AB"[turn % 2], "int", 4)]) for turn in range(101))
+    assert [vars(alias) for alias in column.aliases] == [{"name": name, "since": None, "until": None} for name in "AB"]
+
+
 def test_columns_are_added_retyped_renamed_dropped_and_added_afresh(spark, tmp_path):
     replica, inbox = EvolvingReplica(spark, f"{tmp_path}/replica"), Inbox(spark, tmp_path / "topic")
     offsets = iter(range(0, 100, 10))
@@ -34,6 +50,7 @@ def test_columns_are_added_retyped_renamed_dropped_and_added_afresh(spark, tmp_p
     def after(*contents):
         inbox.put(deliveries(*contents, first_offset=next(offsets)))
         replica.follow(inbox.stream(), f"{tmp_path}/checkpoint").awaitTermination()
+        forget_last_progress(tmp_path / "checkpoint")
         return {row.pop("contract_id"): row for row in dicts(replica.current())}
 
     def table(*columns):
