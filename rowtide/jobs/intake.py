@@ -48,13 +48,13 @@ def land_messages(deliveries: DataFrame, landing: str) -> DataFrame:
 def decode_messages(deliveries: DataFrame, output: str, quarantine: Quarantine) -> DataFrame:
     """Store each well-formed message as a typed record under ``output``, and quarantine the malformed ones.
 
-    Both kinds are written in one pass, to a subfolder each, so nothing is cached or parsed twice.
+    Both kinds go to ``output``, told apart by ``malformed``, so nothing is cached or parsed twice.
     """
     classified = classify_messages(distinct_messages(skip_control_messages(deliveries)))
     both_kinds = classified.selectExpr(
         *ARRIVAL, "record.*", "if(record IS NULL, message_value, NULL) AS message_value", "record IS NULL AS malformed"
     )
-    stored = store(both_kinds, output, partition_by=["malformed"])
+    stored = store(both_kinds, output)
     quarantine.add(stored.where("malformed").selectExpr(*ARRIVAL, "message_value", "'malformed' AS reason"))
     return stored.where("NOT malformed").select(*MESSAGE, *RECORD)
 

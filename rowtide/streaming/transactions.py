@@ -43,14 +43,15 @@ class TransactionGate:
         new = changes.select(*_CHANGE)
         in_hand = new.where(_HAS_PLACE).union(self.settling.latest(without=label))
         set_aside = self.incomplete.rows(without=label)
-        candidates = in_hand.selectExpr("*", "true AS in_hand").union(set_aside.selectExpr("*", "false"))
-        verdicts = self._update_ledger(new, candidates, label)
+        verdicts = self._update_ledger(new, in_hand.union(set_aside), label)
 
-        marked = join_lookup(candidates, verdicts.select(*_KEYS, "status", "released_through"), _KEYS)
-        released = marked.where("event_number <= released_through").select(*_CHANGE)
-        self.target.apply(released.union(new.where(f"NOT ({_HAS_PLACE})")), label)
+        blocked = verdicts.where("status != 'released'").select(*_KEYS, "status", "released_through")
+        marked = join_lookup(in_hand, blocked, _KEYS, "left")
+        passed = marked.where("status IS NULL OR event_number <= released_through").select(*_CHANGE)
+        freed = join_lookup(set_aside, verdicts.where("status = 'released'").select(*_KEYS), _KEYS, "left_semi")
+        self.target.apply(passed.unionByName(freed).union(new.where(f"NOT ({_HAS_PLACE})")), label)
 
-        waiting = marked.where("in_hand AND event_number > released_through")
+        waiting = marked.where("event_number > released_through")
         self.settling.append(waiting.where("status = 'settling'").hint("rebalance"), label)
         self.incomplete.append(waiting.where("status = 'incomplete'").hint("rebalance"), label)
 
