@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute and given its scheme, so that it means the same on every machine."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what is in ``folder``; none if it does not exist."""
     system, located = _locate(spark, folder)

@@ -1,10 +1,12 @@
 """Joining rows that may have a hot key to a table with one row per key."""
 
+import json
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rowtide.session import MAX_BROADCAST_ROWS, MIN_ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
@@ -51,7 +53,8 @@ def _busiest_keys(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_rows"))
         .where(f"_rows > {rows_per_salt}")
         .orderBy(F.desc("_rows"))
-        .limit(partitions)
         .selectExpr("_key", f"int(least(ceil(_rows / {rows_per_salt}), {partitions})) AS _salts")
     )
-    return spark.createDataFrame(busiest.toArrow())
+    # As a literal the keys are found once, and both sides of the join are sure to see the same ones.
+    listed = json.dumps([row.asDict() for row in busiest.take(partitions)])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), ArrayType(busiest.schema))))
