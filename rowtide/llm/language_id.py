@@ -1,7 +1,7 @@
 """Language identification: the mean of hashed subword embeddings, and a linear softmax (Joulin et al., 2016).
 
 The model is fitted by stochastic gradient descent on a bounded sample, and then applied to whole texts. Its scores
-are calibrated on rows that the fit did not see, and predictions below a threshold chosen there are rejected.
+are calibrated, by length, on rows that the fit did not see, so that one threshold rejects the doubtful at any length.
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,8 +40,6 @@ class Training:
     dimensions: int = 16
     steps_per_language: int = 2500
     learning_rate: float = 0.5
-    # The share of accepted predictions that must be right, on calibration texts from one word long upwards.
-    target_precision: float = 0.99
     seed: int = 0
 
 
@@ -56,7 +54,6 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     sharpness: float = 1.0
     half_evidence: float = 1.0
-    threshold: float = 0.5
 
     def probabilities(self, logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
         """The calibrated probability of each language, for texts with these logits and numbers of subwords."""
@@ -78,15 +75,15 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
         for number, example in enumerate((example for example in examples if example[1] == label), 1):
             (fitting if number % 5 else held_back).append(example)
     model = _descend(languages, fitting, training, random)
-    return _calibrate(model, held_back, training.target_precision, random) if held_back else model
+    return _calibrate(model, held_back, random) if held_back else model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, max_error: float = 0.1) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the likeliest language of its whole text, and how sure that is.
 
-    ``score`` is the calibrated probability of ``lang_pred``, and ``accepted`` tells whether it reaches the model's
-    threshold. Of equally likely languages the first in alphabetical order wins. A text that is null or has no
-    letter is ``und`` with score 0, and so is every text if the model was fitted on nothing.
+    ``score`` is the calibrated probability of ``lang_pred``, which is ``accepted`` if its chance of being wrong is
+    at most ``max_error``. Of equally likely languages the first in alphabetical order wins. A text that is null or
+    has no letter is ``und`` with score 0, and so is every text if the model was fitted on nothing.
     """
     # Mean and linear layer commute, so each subword's embedding is multiplied out once and for all.
     subword_logits = docs.sparkSession.sparkContext.broadcast((model.embeddings @ model.weights).T.copy())
@@ -111,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.concat_arrays([predict(portion, alphabet) for _, portion in portions(texts)])
 
     predictions = docs.select("doc_id", classify(whole_text()).alias("guess")).select("doc_id", "guess.*")
-    return predictions.withColumn("accepted", F.col("score") >= model.threshold)
+    return predictions.withColumn("accepted", F.col("score") >= 1 - max_error)
 
 
 def _sample(labelled: DataFrame, training: Training) -> dict[str, list[str]]:
@@ -184,9 +181,9 @@ def _descend(
 
 
 def _calibrate(
-    model: LanguageModel, examples: list[tuple[np.ndarray, int]], precision: float, random: np.random.Generator
+    model: LanguageModel, examples: list[tuple[np.ndarray, int]], random: np.random.Generator
 ) -> LanguageModel:
-    """Choose the scaling with the least log loss, then the lowest threshold from 1/2 up that reaches ``precision``."""
+    """Choose the scaling with the least log loss on windows of every length, from part of a word upwards."""
     windows = list(_windows(examples, _CALIBRATION_WINDOWS, (_LONGEST_SUBWORD, _STRETCHES * _STRETCH_LENGTH), random))
     if not windows:
         return model
@@ -197,12 +194,7 @@ def _calibrate(
         return -np.log(candidate.probabilities(logits, sizes)[np.arange(len(labels)), labels] + 1e-12).mean()
 
     grid = product(np.geomspace(0.25, 16, 13).tolist(), np.geomspace(1, 256, 9).tolist())
-    model = min((model._replace(sharpness=sharp, half_evidence=half) for sharp, half in grid), key=loss)
-    chances = model.probabilities(logits, sizes)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    right_so_far = np.cumsum((chances.argmax(axis=1) == labels)[surest_first]) / np.arange(1, len(labels) + 1)
-    acceptable = chances.max(axis=1)[surest_first][right_so_far >= precision]
-    return model._replace(threshold=max(float(acceptable.min(initial=1.0)), 0.5))
+    return min((model._replace(sharpness=sharp, half_evidence=half) for sharp, half in grid), key=loss)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
