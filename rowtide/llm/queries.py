@@ -5,6 +5,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 """
 
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from rowtide.scratch import work_folder
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
+# The result of archived_pages, as a DuckDB statement.
+ARCHIVED_PAGES_SQL = resources.files(__package__).joinpath("archived_pages.sql").read_text()
+
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back, and describe each record. Fresh archives must have no gaps."""
