@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asking for the class by its whole name takes one call to the JVM, rather than one per package.
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -31,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    system, located = _locate(spark, path)
+    system.createNewFile(located)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, located = _locate(spark, path)
@@ -43,6 +50,15 @@ def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) ->
     system.setTimes(located, epoch_millis, -1)
 
 
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside ``parent``. That folder alone is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+    return path
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name inside ``parent``, and remove that folder alone on leaving."""

@@ -4,30 +4,37 @@ import json
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rowtide.session import MAX_BROADCAST_ROWS, MIN_ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
+
+# Each value that a filter names is compared with every row that is read.
+_MAX_NAMED_VALUES = 100
+
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-    lookup_size: int | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinKind = "inner", lookup_size: int | None = None
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, without ever sending all rows of a hot key to one task.
 
     ``lookup`` must be narrow. It is counted, unless ``lookup_size`` bounds its rows, and broadcast if they are few.
-    Otherwise the busiest keys of ``rows`` are salted. Adaptive execution alone would not do: it leaves a skewed
-    join whole when an aggregation before or after shares its partitioning. Either side may be read twice.
+    Otherwise this is :func:`join_salted`. Either side may be read twice.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    if (lookup.count() if lookup_size is None else lookup_size) <= MAX_BROADCAST_ROWS.get(spark):
-        return rows.join(F.broadcast(lookup), keys, how)
+    if (lookup.count() if lookup_size is None else lookup_size) <= MAX_BROADCAST_ROWS.get(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+    """``rows.join(lookup, keys, how)`` with the busiest keys of ``rows`` salted. ``rows`` is read twice.
+
+    Adaptive execution alone would not do: it leaves a skewed join whole when an aggregation before or after shares
+    its partitioning.
+    """
     # Keys are told apart by hash here, so that the null key is salted like any other.
     left, right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
     hot_keys = F.broadcast(_busiest_keys(left))
@@ -37,6 +44,27 @@ def join_lookup(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def skipping_filter(keys: DataFrame, column: str) -> Column:
+    """A condition that each non-null ``column`` of ``keys`` meets, by which a scan skips most of a table sorted by it.
+
+    It names the lowest values one by one, and lets everything above those through if there are more. That suits
+    log sequences, of which a batch has a few stragglers and then a dense run of new ones.
+    """
+    distinct = keys.select(column).dropna().distinct()
+    lowest = [value for (value,) in distinct.orderBy(column).take(_MAX_NAMED_VALUES + 1)]
+    stored = F.col(column)
+    # Parquet skips by each of several equalities, but only by the two ends of an IN list.
+    tests = [stored == value for value in lowest[:_MAX_NAMED_VALUES]]
+    return _any_of(tests + [stored >= value for value in lowest[_MAX_NAMED_VALUES:]])
+
+
+def _any_of(tests: Sequence[Column]) -> Column:
+    """The tests joined by OR, as a balanced tree that keeps the optimiser's recursion shallow."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return _any_of(tests[: len(tests) // 2]) | _any_of(tests[len(tests) // 2 :])
+
+
 def _with_salt(side: DataFrame, hot_keys: DataFrame, salt: str) -> DataFrame:
     return side.join(hot_keys, "_key", "left").withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 

@@ -35,12 +35,14 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it as read back. An existing table is never replaced."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into scratch storage, cutting their lineage, for plans that read them several times."""
-    return store(rows, work_folder(rows.sparkSession))
+    """Compute ``rows`` once into scratch storage, cutting their lineage. The table lasts as long as the application."""
+    spark = rows.sparkSession
+    return store(rows, f"{filesystem.folder_until_exit(spark, scratch_root(spark))}/table")
 
 
 @contextmanager
@@ -50,6 +52,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached` for rows of any number: they are written to a table that is removed when the block ends."""
+    with temporary_tables(rows.sparkSession) as keep:
+        yield keep(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them. Lost blocks are recomputed."""

@@ -33,6 +33,8 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of each expression costs milliseconds, and streams build plans in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream can need more than the default of 100 compiled classes, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

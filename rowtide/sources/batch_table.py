@@ -2,12 +2,17 @@
 
 Each write goes to a new subfolder and counts once Spark has put its ``_SUCCESS`` marker there. So readers see
 a batch completely or not at all, and nothing is ever overwritten or deleted. A table has one writer at a time.
+
+A table compacts itself: every 16 batches are merged into a snapshot, every 16 of those into a larger one, and so
+on. The folders that are listed and read, and the times that a row is rewritten, grow with the logarithm of its age.
 """
 
+import math
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide import filesystem
+from rowtide.operators.joins import skipping_filter
 
+_BATCHES_PER_GROUP = 16
+_ROWS_PER_CLUSTERED_PAGE = 1024
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
-_FOLDER_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>batch|snapshot)-(?P<label>{_LABEL.pattern})-[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"(?P<first>\d+)-(?P<last>\d+)-(?P<label>{_LABEL.pattern})-[0-9a-f]+")
+
 
+class _Write(NamedTuple):
+    """A folder that holds the batches numbered from ``first`` to ``last``: one batch, or a snapshot of several."""
 
-class _Batch(NamedTuple):
-    number: int
-    is_snapshot: bool
+    first: int
+    last: int
     label: str
     folder: str
 
@@ -32,6 +42,8 @@ class BatchTable:
 
     # Whether every batch is resolved in itself, so that a table of one batch can be read without a shuffle.
     resolved_batches = False
+    # The column by which files are sorted, so that :meth:`rows_near` can skip most of them.
+    cluster_by: str | None = None
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -39,45 +51,60 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored rows to those that count, keeping the table's columns."""
+        """Reduce the rows of any run of consecutive batches to rows, with the same columns, that can stand for them."""
         return rows
 
     def read(self, without: str | None = None) -> DataFrame:
-        """The table's contents. A batch passes its own label as ``without`` to see what came before it."""
-        batches = list(self._live_batches(without))
-        rows = self._load(batches)
-        return rows if self.resolved_batches and len(batches) == 1 else self.resolve(rows)
+        """The table's contents. The last batch passes its own label as ``without`` to see what came before it."""
+        writes = list(self._live(without))
+        rows = self._load(writes)
+        return rows if self.resolved_batches and len(writes) == 1 else self.resolve(rows)
 
     def rows(self, without: str | None = None) -> DataFrame:
         """Like :meth:`read`, but the rows as stored, unresolved."""
-        return self._load(self._live_batches(without))
+        return self._load(self._live(without))
+
+    def rows_near(self, keys: DataFrame, without: str | None = None) -> DataFrame:
+        """Those of :meth:`rows` that share their ``cluster_by`` value with a row of ``keys``, and maybe others."""
+        writes = list(self._live(without))
+        return self._load(writes).where(skipping_filter(keys, self.cluster_by)) if writes else self._load([])
 
     def latest(self, without: str | None = None) -> DataFrame:
         """The rows of the last batch alone."""
-        batches = (batch for batch in self._attempts() if not batch.is_snapshot and batch.label != without)
-        return self._load(islice(self._finished(batches), 1))
+        return self._load(islice(self._live(without, snapshots=False), 1))
+
+    def settled(self) -> DataFrame:
+        """The stored rows of all batches but the last, which is the only one that a stream can still replay."""
+        return self._load(islice(self._live(), 1, None))
 
     def folders(self) -> list[str]:
-        """The folders that hold the table's rows, newest first. No other folder under its path is read."""
-        return [batch.folder for batch in self._live_batches()]
+        """The folders that hold the table's rows, newest first."""
+        return [write.folder for write in self._live()]
 
     def is_new(self) -> bool:
         """Whether no batch has been written yet."""
-        return not any(self._live_batches())
+        return not any(self._live())
 
     def holds(self, label: str) -> bool:
-        """Whether the batch with this label has been written."""
-        return any(self._finished(batch for batch in self._attempts() if batch.label == label))
+        """Whether a batch with this label has been written lately: within the last 16 batches, at the least."""
+        return any(self._is_finished(write) for write in self._recent_attempts() if write.label == label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Store ``rows`` as one batch, unless one with this ``label`` is there already. Returns the stored batch."""
+        """Store ``rows`` as one batch, unless the table :meth:`holds` this ``label``. Returns the stored batch."""
         label = label or uuid.uuid4().hex
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A batch label holds only letters, digits, '_' and '-', unlike {label!r}.")
-        attempts = self._attempts()
-        written = list(self._finished(batch for batch in attempts if batch.label == label))
-        number = attempts[0].number + 1 if attempts else 0
-        return self._load(written or [self._write(rows, number, "batch", label)])
+        recent = self._recent_attempts()
+        batch = next((write for write in recent if write.label == label and self._is_finished(write)), None)
+        if batch is None:
+            number = next((write.last + 1 for write in recent if self._is_finished(write)), 0)
+            batch = self._write(rows, number, number, label)
+            span = 1
+            while number and number % (span * _BATCHES_PER_GROUP) == 0:
+                span *= _BATCHES_PER_GROUP
+            if span > 1:
+                self.compact(since=number - span)
+        return self._load([batch])
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``keys`` are not stored yet; null equals null."""
@@ -86,46 +113,70 @@ class BatchTable:
         stored = self.rows().select(*keys).distinct()
         return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
-    def compact(self) -> None:
-        """Write one resolved snapshot that readers use in place of all batches but the last.
+    def compact(self, since: int = 0) -> None:
+        """Write one resolved snapshot that readers use in place of all batches from number ``since`` but the last.
 
         The last is left out because a stream may still replay it, so compacting beside a running stream is safe.
         """
-        settled = list(self._live_batches())[1:]
+        settled = list(takewhile(lambda write: write.first >= since, islice(self._live(), 1, None)))
         if len(settled) > 1:
-            self._write(self.resolve(self._load(settled)), settled[0].number, "snapshot", uuid.uuid4().hex)
-
-    def _attempts(self) -> list[_Batch]:
-        """Every write that was begun, newest first. A snapshot comes before the batches that it covers."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
-        attempts = (
-            _Batch(int(name["number"]), name["kind"] == "snapshot", name["label"], f"{self.path}/{name[0]}")
-            for name in names
-        )
-        return sorted(attempts, reverse=True)
-
-    def _finished(self, attempts: Iterable[_Batch]) -> Iterator[_Batch]:
-        """Those of ``attempts`` that succeeded, one per label."""
-        labels = set()
-        for batch in attempts:
-            if batch.label not in labels and filesystem.exists(self.spark, f"{batch.folder}/_SUCCESS"):
-                labels.add(batch.label)
-                yield batch
-
-    def _live_batches(self, without: str | None = None) -> Iterator[_Batch]:
-        for batch in self._finished(batch for batch in self._attempts() if batch.label != without):
-            yield batch
-            if batch.is_snapshot:
-                return
-
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> _Batch:
-        folder = f"{self.path}/{number:010d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
-        writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return _Batch(number, kind == "snapshot", label, folder)
-
-    def _load(self, batches: Iterable[_Batch]) -> DataFrame:
-        folders = [batch.folder for batch in batches]
+            self._write(self.resolve(self._load(settled)), settled[-1].first, settled[0].last, uuid.uuid4().hex)
+
+    def _group(self, number: int) -> str:
+        """The folder of a group of batches. A snapshot lies in the group of its last batch."""
+        return f"{self.path}/{number:08d}"
+
+    def _last_group(self) -> int:
+        """Groups are numbered without gaps, so the last is found by bisection rather than by listing them all."""
+
+        def is_absent(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._group(number))
+
+        present, absent = -1, 0
+        while not is_absent(absent):
+            present, absent = absent, 2 * absent + 1
+        return bisect_left(range(absent), True, lo=present + 1, key=is_absent) - 1
+
+    def _attempts(self, group: int) -> list[_Write]:
+        """Every write that was begun in a group, newest first. A snapshot comes before what it covers."""
+        folder = self._group(group)
+        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, folder)))
+        writes = (_Write(int(name["first"]), int(name["last"]), name["label"], f"{folder}/{name[0]}") for name in names)
+        return sorted(writes, key=lambda write: (-write.last, write.first))
+
+    def _recent_attempts(self) -> list[_Write]:
+        last = self._last_group()
+        return [write for group in (last, last - 1) if group >= 0 for write in self._attempts(group)]
+
+    def _is_finished(self, write: _Write) -> bool:
+        return filesystem.exists(self.spark, f"{write.folder}/_SUCCESS")
+
+    def _live(self, without: str | None = None, snapshots: bool = True) -> Iterator[_Write]:
+        """Finished writes that hold each batch once, newest first. Groups that a snapshot spans are not listed."""
+        group, covered_from = self._last_group(), math.inf
+        while group >= 0:
+            for write in self._attempts(group):
+                if write.last < covered_from and (snapshots or write.first == write.last) and self._is_finished(write):
+                    covered_from = write.first
+                    if write.label != without:
+                        yield write
+            group = (min(covered_from, group * _BATCHES_PER_GROUP) - 1) // _BATCHES_PER_GROUP
+
+    def _write(self, rows: DataFrame, first: int, last: int, label: str) -> _Write:
+        folder = f"{self._group(last // _BATCHES_PER_GROUP)}/{first}-{last}-{label}-{uuid.uuid4().hex[:8]}"
+        write = _Write(first, last, label, folder)
+        self._save(rows, write)
+        return write
+
+    def _save(self, rows: DataFrame, write: _Write) -> None:
+        rows, options = rows.select(*self.schema.names), {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.cluster_by:
+            rows = (rows.sort if write.first < write.last else rows.sortWithinPartitions)(self.cluster_by)
+            options["parquet.page.row.count.limit"] = str(_ROWS_PER_CLUSTERED_PAGE)
+        rows.write.options(**options).parquet(write.folder)
+
+    def _load(self, writes: Iterable[_Write]) -> DataFrame:
+        folders = [write.folder for write in writes]
         if not folders:
             # The limit tells Catalyst that there are no rows, so it prunes the joins and unions they feed.
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -149,7 +200,8 @@ class KeyedTable(BatchTable):
 
     def lookup(self, keys: DataFrame, without: str | None = None) -> DataFrame:
         """The present rows of the given keys only, which are picked out before anything is resolved."""
-        return self.resolve(self.rows(without).join(keys, self.keys, "left_semi")).drop("batch_number")
+        rows = self.rows_near(keys, without) if self.cluster_by else self.rows(without)
+        return self.resolve(rows.join(keys, self.keys, "left_semi")).drop("batch_number")
 
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> _Batch:
-        return super()._write(rows.withColumn("batch_number", F.lit(number).cast("bigint")), number, kind, label)
+    def _save(self, rows: DataFrame, write: _Write) -> None:
+        super()._save(rows.withColumn("batch_number", F.lit(write.last).cast("bigint")), write)

@@ -40,6 +40,10 @@ class CatalogReplica:
         """One row per contract, tombstones included."""
         return self.spark.table(self.table).select(*STATE)
 
+    def rows(self) -> DataFrame:
+        """The rows as stored, which here are resolved already."""
+        return self.read()
+
     def current(self) -> DataFrame:
         """The contracts that exist now."""
         return project_contracts(self.read().where("NOT is_deleted"))

@@ -23,6 +23,9 @@ class Target(Protocol):
 class ReadableTarget(Target, Protocol):
     """A target whose contracts can be read back."""
 
+    def rows(self) -> DataFrame:
+        """The stored rows and tombstones, of which the newest per contract counts."""
+
     def current(self) -> DataFrame:
         """The contracts that exist now."""
 
@@ -40,7 +43,8 @@ class Replica(BatchTable):
     def copy_of(cls, state: DataFrame, path: str) -> Self:
         """A replica at ``path`` that starts from the rows of ``state``. They are copied only once."""
         replica = cls(state.sparkSession, path)
-        replica.append(state, "initial-state")
+        if replica.is_new():
+            replica.append(state, "initial-state")
         return replica
 
     def resolve(self, rows: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ class ChangeBursts(KeyedTable):
         super().__init__(spark, path, ddl(KEY, **_BURST), [KEY, "first_arrival"])
         self.gap = gap
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        return super().resolve(rows).where("writes > 0")
+    def read(self, without: str | None = None) -> DataFrame:
+        return super().read(without).where("writes > 0")
 
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start keeping the bursts current, open ones included."""
@@ -68,7 +68,7 @@ class ChangeBursts(KeyedTable):
         """
         earliest = pieces.select(F.unix_seconds(F.min("first_arrival") - F.lit(self.gap))).first()[0]
         recent = self.rows(without=label).where(F.col("last_arrival") >= F.timestamp_seconds(F.lit(earliest)))
-        return self.resolve(recent.join(pieces, KEY, "left_semi")).drop("batch_number")
+        return self.resolve(recent.join(pieces, KEY, "left_semi")).where("writes > 0").drop("batch_number")
 
     def _fuse(self, rows: DataFrame) -> DataFrame:
         """The bursts that gained writes, and an empty row for each stored burst that is now part of another."""

@@ -14,6 +14,13 @@ from rowtide.sources.batch_table import BatchTable
 from rowtide.streaming.runtime import start_stream
 
 
+class _Summaries(BatchTable):
+    """Each batch's summary replaces the one before, so there is nothing to compact."""
+
+    def compact(self, since: int = 0) -> None:
+        return None
+
+
 class HotContracts:
     """The contracts that have at least ``share`` of all valid deliveries.
 
@@ -22,7 +29,7 @@ class HotContracts:
     """
 
     def __init__(self, spark: SparkSession, path: str, share: float = 0.002):
-        self.summaries = BatchTable(spark, path, ddl(KEY, load="bigint", slack="bigint", total_load="bigint"))
+        self.summaries = _Summaries(spark, path, ddl(KEY, load="bigint", slack="bigint", total_load="bigint"))
         self.share = share
         self.counters = math.ceil(4 / share)
 
