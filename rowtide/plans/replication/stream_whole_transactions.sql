@@ -1,20 +1,22 @@
 WITH events AS (
-    SELECT server_id, log_sequence, event_number,
-           bool_and(event_type = 'update_before') AS is_half, min(floor(epoch(arrived_at))) AS arrival
+    SELECT DISTINCT log_sequence, event_number
     FROM topic_valid
-    WHERE server_id IS NOT NULL AND log_sequence IS NOT NULL AND event_number > 0
-    GROUP BY ALL
+    WHERE log_sequence IS NOT NULL AND (log_domain IS NOT NULL OR server_id IS NOT NULL)
+), markers AS (
+    SELECT DISTINCT log_sequence, event_count FROM commit_markers
 ), tallies AS (
-    SELECT server_id, log_sequence, max(event_number) AS highest_event, max(event_number) - count(*) AS missing_events,
-           arg_max(is_half, event_number) AS ends_in_half, max(arrival) AS last_arrival
-    FROM events
-    GROUP BY ALL
+    SELECT log_sequence, event_count, max(event_number) AS highest_event,
+           greatest(coalesce(event_count, max(event_number)), 0)
+               - count(*) FILTER (event_number BETWEEN 1 AND coalesce(event_count, event_number)) AS missing_events
+    FROM events FULL JOIN markers USING (log_sequence)
+    GROUP BY log_sequence, event_count
 )
-SELECT server_id, log_sequence,
+SELECT log_sequence,
        CASE
-           WHEN missing_events > 0 OR ends_in_half THEN 'incomplete'
-           WHEN (SELECT max(floor(epoch(arrived_at))) FROM topic_valid) - last_arrival < 600 THEN 'settling'
+           WHEN event_count IS NULL THEN 'unmarked'
+           WHEN missing_events > 0 THEN 'incomplete'
+           WHEN highest_event > event_count THEN 'partly_released'
            ELSE 'released'
        END AS status,
-       highest_event, missing_events
+       event_count, highest_event, missing_events
 FROM tallies

@@ -17,8 +17,15 @@ TABLE_SCHEMAS = {
     "sent_contracts": "send_id bigint, run_id bigint, contract_id string, sent_at timestamp",
     "lookup_requests": "request_id bigint, contract_id string, as_of_sequence bigint",
     "offset_commits": "topic_partition bigint, consumer_group string, next_offset bigint, committed_at timestamp",
+    "commit_markers": "log_sequence bigint, event_count int, arrived_at timestamp",
+    "evolving_topic": ddl(*TOPIC),
+}
+_REPLAY_ORDER = {
+    "change_topic": ARRIVAL,
+    "evolving_topic": ARRIVAL,
+    "sent_contracts": ("sent_at", "send_id"),
+    "commit_markers": ("arrived_at", "log_sequence"),
 }
-_REPLAY_ORDER = {"change_topic": ARRIVAL, "sent_contracts": ("sent_at", "send_id")}
 
 # Compressed bytes: the messages whose parsing is worth a task of its own, the smallest split that Spark makes of
 # a file, and the most that one core gets in a micro-batch of a replay.
@@ -49,16 +56,14 @@ class Tables:
         return topic.repartition(tasks) if tasks > 1 and size < tasks * _SMALLEST_SPLIT else topic
 
     def replay(self, name: str, work_dir: str, batches: int = 3) -> DataFrame:
-        """A table as a stream that takes ``batches`` or more micro-batches, given that many rows.
+        """A table as a stream in time order, which takes ``batches`` or more micro-batches, given that many rows.
 
-        A table of enough files is streamed in place. Any other is first split, in time order, into files under
-        ``work_dir``. That is done once, so a stream that restarts finds the files its checkpoint names.
+        However the table is laid out, it is first sorted into files under ``work_dir``. That is done once, so a
+        stream that restarts finds the files its checkpoint names.
         """
-        path, size = self._path(name), self._size(name)
+        size = self._size(name)
         batches = max(batches, math.ceil(size / (self._cores() * _BATCH_PER_CORE)))
-        files = len(self.read(name).inputFiles())
-        if files < batches:
-            path, files = self._split(name, f"{work_dir}/replayed_{name}", batches * self._tasks_for(size // batches))
+        path, files = self._split(name, f"{work_dir}/replayed_{name}", batches * self._tasks_for(size // batches))
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(path)
 

@@ -1,100 +1,142 @@
 """Replication that shows readers whole source transactions only."""
 
-from datetime import timedelta
+from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.jobs.replication import Replicator
+from rowtide.operators.decode import classify_messages
 from rowtide.operators.joins import join_lookup
-from rowtide.schema import RECORD, TRANSACTION, ddl
+from rowtide.schema import RECORD, ddl
 from rowtide.scratch import temporary_tables
 from rowtide.sources.batch_table import BatchTable, KeyedTable
 from rowtide.sources.replica import Target
+from rowtide.streaming.runtime import start_stream
 
-_KEYS = list(TRANSACTION)
-_CHANGE = (*RECORD, "arrived_at")
-_HAS_PLACE = "server_id IS NOT NULL AND log_sequence IS NOT NULL AND ifnull(event_number, 0) > 0"
+_SEQUENCE = "log_sequence"
+_FROM_SOURCE = "(log_domain IS NOT NULL OR server_id IS NOT NULL)"
+_IS_RELEASED = "status IN ('released', 'partly_released')"
+_PASSES = "ifnull(ifnull(event_number, 0) <= released_events, false)"
+
+
+class _Ledger(KeyedTable):
+    """What is known of each transaction."""
+
+    cluster_by = _SEQUENCE
+
+    def __init__(self, spark: SparkSession, path: str):
+        columns = ddl(_SEQUENCE, status="string", event_count="int", highest_event="int", missing_events="bigint")
+        super().__init__(spark, path, columns, [_SEQUENCE])
+
+
+class _HeldChanges(BatchTable):
+    """Changes that had to wait. Compaction drops those that have been released for good."""
+
+    cluster_by = _SEQUENCE
+
+    def __init__(self, spark: SparkSession, path: str, ledger: _Ledger):
+        super().__init__(spark, path, ddl(*RECORD))
+        self.ledger = ledger
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return _split(rows, self.ledger.settled())[1]
 
 
 class TransactionGate:
-    """A replication target that holds changes back until their transaction is complete, then passes them on together.
+    """Holds changes back until their transaction's commit marker and all events that it counts have arrived.
+
+    No clock plays a part, so what is released depends only on what has arrived, never on its order or batching.
+    Each transaction has one of these statuses:
 
-    The log has no commit marker. A transaction counts as complete when its event numbers run from 1 without a
-    hole, the last is not a lone before image, and the topic has moved on by ``quiet`` since its last event first
-    arrived. An event that turns up after even that is treated as a continuation under the same rule. Changes
-    with no place in a transaction pass straight through, as do repeats of events that were released.
+    ``unmarked``         its marker has not arrived, so it may have further events
+    ``incomplete``       some of the events that its marker counts are missing
+    ``released``         all of them have been applied, in one batch
+    ``partly_released``  so have they here, but the topic holds events beyond the marker's count, which are held
 
-    The ``ledger`` has a row per transaction, whose status is ``released``, ``settling`` (whole, but too recent)
-    or ``incomplete``. One that lost an event stays incomplete until that event is sent again. With short
-    batches nearly every change has to settle, so those are handed from each batch to the next; only the few
-    changes of incomplete transactions go to a table that is searched as a whole.
+    A transaction waits until what it lacks is sent again. Changes with neither domain nor server come from a bulk
+    sender, which has no transactions, and pass straight through. Source changes without a sequence are held.
+    The stored tables are sorted by sequence, and a batch reads them only around its own transactions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, target: Target, quiet: timedelta = timedelta(minutes=10)):
-        progress = {"status": "string", "highest_event": "int", "missing_events": "bigint", "released_through": "int"}
-        self.ledger = KeyedTable(spark, f"{path}/ledger", ddl(*_KEYS, **progress, topic_clock="bigint"), _KEYS)
-        self.settling = BatchTable(spark, f"{path}/settling", ddl(*_CHANGE))
-        self.incomplete = BatchTable(spark, f"{path}/incomplete", ddl(*_CHANGE))
-        self.target = target
-        self.quiet = quiet
-
-    def apply(self, changes: DataFrame, label: str) -> None:
-        """Take in decoded messages and release what is complete. ``changes`` is read several times."""
-        new = changes.select(*_CHANGE)
-        in_hand = new.where(_HAS_PLACE).union(self.settling.latest(without=label))
-        set_aside = self.incomplete.rows(without=label)
-        verdicts = self._update_ledger(new, in_hand.union(set_aside), label)
-
-        blocked = verdicts.where("status != 'released'").select(*_KEYS, "status", "released_through")
-        marked = join_lookup(in_hand, blocked, _KEYS, "left")
-        passed = marked.where("status IS NULL OR event_number <= released_through").select(*_CHANGE)
-        freed = join_lookup(set_aside, verdicts.where("status = 'released'").select(*_KEYS), _KEYS, "left_semi")
-        self.target.apply(passed.unionByName(freed).union(new.where(f"NOT ({_HAS_PLACE})")), label)
-
-        waiting = marked.where("event_number > released_through")
-        self.settling.append(waiting.where("status = 'settling'").hint("rebalance"), label)
-        self.incomplete.append(waiting.where("status = 'incomplete'").hint("rebalance"), label)
+    def __init__(self, spark: SparkSession, path: str):
+        self.ledger = _Ledger(spark, f"{path}/ledger")
+        self.held = _HeldChanges(spark, f"{path}/held", self.ledger)
+
+    def follow(
+        self,
+        messages: DataFrame,
+        markers: DataFrame,
+        replicator: Replicator,
+        checkpoint: str,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Start ``replicator`` on a stream of ``messages``, gated by a stream of ``markers``."""
+
+        def process(batch: DataFrame, label: str) -> None:
+            new_markers = batch.where("marker IS NOT NULL").select("marker.*")
+            gated = SimpleNamespace(apply=partial(self.release, replicator.target, new_markers))
+            replace(replicator, target=gated).process(classify_messages(batch.where("marker IS NULL")), label)
+
+        wrapped = markers.select(F.struct(_SEQUENCE, "event_count").alias("marker"))
+        return start_stream(messages.unionByName(wrapped, allowMissingColumns=True), process, checkpoint, interval)
+
+    def release(self, target: Target, markers: DataFrame, changes: DataFrame, label: str) -> None:
+        """Take in a batch and apply to ``target`` whatever it completes. ``changes`` is read several times."""
+        new = changes.where(_FROM_SOURCE).select(*RECORD)
+        news = new.selectExpr(_SEQUENCE, "event_number AS highest_event").unionByName(markers, allowMissingColumns=True)
+        with temporary_tables(self.ledger.spark) as keep:
+            due = keep(_merge_facts(news.dropna(subset=_SEQUENCE).withColumn("was_released", F.lit(False))))
+            size = due.count()
+            known = keep(self.ledger.lookup(due, without=label).withColumn("was_released", F.expr(_IS_RELEASED)))
+            blocked = known.where("NOT was_released").select(_SEQUENCE)
+            waiting = join_lookup(self.held.rows_near(blocked, without=label), blocked, [_SEQUENCE], "left_semi", size)
+            facts = _merge_facts(due.unionByName(known.select(*due.columns)))
+            verdicts = self.ledger.append(_assess(facts, new.unionByName(waiting), size), label)
+
+            passing, _ = _split(new.unionByName(waiting), verdicts, size)
+            target.apply(passing.union(changes.where(f"NOT {_FROM_SOURCE}").select(*RECORD)), label)
+        self.held.append(_split(new, verdicts, size)[1].hint("rebalance"), label)
 
     def read(self) -> DataFrame:
-        """The state of every transaction seen so far."""
-        return self.ledger.read().drop("released_through", "topic_clock")
-
-    def _update_ledger(self, new: DataFrame, candidates: DataFrame, label: str) -> DataFrame:
-        """Store and return a verdict on each transaction that got an event or was settling."""
-        # Settling transactions are assessed again in every batch, so the last batch lists them all.
-        last_verdicts = self.ledger.latest(without=label)
-        settling = last_verdicts.where("status = 'settling'")
-        due = new.where(_HAS_PLACE).select(*_KEYS).union(settling.select(*_KEYS)).distinct()
-        clocks = last_verdicts.select("topic_clock").union(new.select(F.unix_seconds("arrived_at")))
-        topic_clock = clocks.agg(F.max("topic_clock")).first()[0]
-
-        known = due.join(self.ledger.lookup(due, without=label), _KEYS, "left")
-        with temporary_tables(self.ledger.spark) as keep:
-            starts = keep(known.selectExpr(*_KEYS, "ifnull(released_through, 0) AS released_before"))
-            return self.ledger.append(self._assess(join_lookup(candidates, starts, _KEYS), topic_clock), label)
-
-    def _assess(self, changes: DataFrame, topic_clock: int | None) -> DataFrame:
-        """A ledger row for each transaction, given its changes and the last event that was ``released_before``."""
-        events = changes.groupBy(*_KEYS, "released_before", "event_number").agg(
-            F.expr("every(event_type = 'update_before') AS is_half"), F.min("arrived_at").alias("arrived_at")
-        )
-        tallies = events.groupBy(*_KEYS, "released_before").agg(
-            F.expr("greatest(max(event_number), released_before) AS highest_event"),
-            F.expr("count_if(event_number > released_before) AS waiting_events"),
-            F.expr("max_by(is_half, event_number) AS ends_in_half"),
-            F.expr("unix_seconds(max(arrived_at) FILTER (WHERE event_number > released_before)) AS last_arrival"),
-        )
-        status = f"""
-            CASE
-                WHEN waiting_events = 0 THEN 'released'
-                WHEN missing_events > 0 OR ends_in_half THEN 'incomplete'
-                WHEN topic_clock - last_arrival < {self.quiet.total_seconds()} THEN 'settling'
-                ELSE 'released'
-            END
-        """
-        return (
-            tallies.withColumn("topic_clock", F.lit(topic_clock).cast("bigint"))
-            .withColumn("missing_events", F.expr("highest_event - released_before - waiting_events"))
-            .withColumn("status", F.expr(status))
-            .withColumn("released_through", F.expr("if(status = 'released', highest_event, released_before)"))
-        )
+        """Every transaction seen so far, with its status, its marker's count and its highest and missing events."""
+        return self.ledger.read()
+
+    def waiting(self) -> DataFrame:
+        """The changes that are held now."""
+        return _split(self.held.rows(), self.ledger.rows())[1]
+
+
+def _merge_facts(facts: DataFrame) -> DataFrame:
+    names = ("event_count", "highest_event", "was_released")
+    return facts.groupBy(_SEQUENCE).agg(*(F.max(name).alias(name) for name in names))
+
+
+def _assess(facts: DataFrame, changes: DataFrame, size: int) -> DataFrame:
+    """A ledger row for each transaction of ``facts``, given all changes of those that were not released before."""
+    facts = facts.withColumn("expected", F.expr("greatest(ifnull(event_count, highest_event), 0)"))
+    events = join_lookup(changes.select(_SEQUENCE, "event_number"), facts, [_SEQUENCE], lookup_size=size)
+    present = events.where("event_number BETWEEN 1 AND expected").groupBy(_SEQUENCE)
+    status = """
+        CASE
+            WHEN event_count IS NULL THEN 'unmarked'
+            WHEN missing_events > 0 THEN 'incomplete'
+            WHEN highest_event > event_count THEN 'partly_released'
+            ELSE 'released'
+        END
+    """
+    return (
+        facts.join(present.agg(F.count_distinct("event_number").alias("present")), _SEQUENCE, "left")
+        .withColumn("missing_events", F.expr("if(was_released, 0, expected - ifnull(present, 0))"))
+        .withColumn("status", F.expr(status))
+    )
+
+
+def _split(changes: DataFrame, verdicts: DataFrame, size: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The ``changes`` that the ledger rows ``verdicts`` release, and the others."""
+    released = verdicts.where(_IS_RELEASED).selectExpr(_SEQUENCE, "event_count AS released_events").distinct()
+    marked = join_lookup(changes, released, [_SEQUENCE], "left", size)
+    return marked.where(_PASSES).select(*RECORD), marked.where(f"NOT {_PASSES}").select(*RECORD)

@@ -6,6 +6,19 @@ import pytest
 
 from rowtide.session import MAX_BROADCAST_ROWS, MIN_ROWS_PER_SLICE, build_session, settings
 from tests.hostile import write_empty_tables, write_hostile_tables
+from tests.support import EventLog
+
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
+# The tests look only at the ends of tasks, and these would make up most of the event log.
+UNLOGGED_EVENTS = [
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +31,17 @@ def spark(tmp_path_factory):
             # A zone with an odd offset shows up any calendar arithmetic that is not done in UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimising compiler, or from a class loader per stream.
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,13 +51,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def event_log(spark):
+    return EventLog(spark)
+
+
+@pytest.fixture(scope="session")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_tables(sample_data):
+    return os.path.join(sample_data, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_tables(sample_data):
+    return os.path.join(sample_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import random
 from datetime import timedelta
 
 from rowtide.schema import ANNOUNCEMENT_PREFIX, EVENT_TYPES
-from tests.support import START, announcement, as_json, delivery, write_tables
+from tests.support import START, announcement, as_json, delivery, marker, write_tables
 
 # U+FF5F and U+1F600 sort one way by UTF-8 bytes and the other way by UTF-16 units.
 IDS = ["HOT"] * 12 + ["A", "a", " A", "A ", "", " ", "é", "É", "\uff5f", "\U0001f600", "L" * 31, "\U0001f600" * 30]
@@ -126,6 +126,11 @@ class Generator:
             "committed_at": self.moment() - timedelta(days=self.pick([0, 0, 0, 3])),
         }
 
+    def markers(self):
+        """Markers that count too few, too many or just the right number of events. Some transactions have none."""
+        sequences = [*SEQUENCES[2:], *range(4_700_000_003, 4_700_000_030)]
+        return [marker(number, self.pick([0, 1, 2, 2, 2, 5])) | {"arrived_at": self.moment()} for number in sequences]
+
     def stored_row(self):
         is_deleted = self.pick([False, False, True])
         return {"contract_id": self.pick(IDS), **self.payload(), **self.position(), "is_deleted": is_deleted}
@@ -152,6 +157,8 @@ def write_hostile_tables(folder, seed=1):
         sent_contracts=make.with_repeats([make.send(number) for number in range(150)]),
         lookup_requests=make.with_repeats([make.request(number) for number in range(-5, 120)]),
         offset_commits=make.with_repeats([make.commit() for _ in range(60)]),
+        commit_markers=make.with_repeats(make.markers()),
+        evolving_topic=make.topic(),
     )
 
 

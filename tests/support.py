@@ -38,11 +38,17 @@ def as_json(change, **extra_fields):
     return json.dumps({**fields, **extra_fields})
 
 
-def announcement(*columns):
-    """The text that announces columns given as (name, real type, length)."""
+def announcement(*columns, sequence=None):
+    """The text that announces columns given as (name, real type, length), and maybe the name they had before."""
     fields = [{"name": "sequence", "type": "int"}]
-    fields += [{"name": name, "type": "string", "real_type": kind, "length": length} for name, kind, length in columns]
-    return f"{ANNOUNCEMENT_PREFIX} {json.dumps(fields)}}}"
+    fields += [dict(zip(("name", "real_type", "length", "renamed_from"), column), type="string") for column in columns]
+    place = "" if sequence is None else f', "sequence": {sequence}'
+    return f"{ANNOUNCEMENT_PREFIX} {json.dumps(fields)}{place}}}"
+
+
+def marker(log_sequence, event_count):
+    """The commit marker of a transaction."""
+    return {"log_sequence": log_sequence, "event_count": event_count, "arrived_at": START}
 
 
 def delivery(content, offset, partition=0, seconds=None):
@@ -165,3 +171,29 @@ def final_plan(rows):
     """The text of the physical plan that computing ``rows`` ends up using."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class EventLog:
+    """What the session's tasks did, according to its event log."""
+
+    def __init__(self, spark):
+        self.spark = spark
+        (self.file,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    def tasks_of(self, action):
+        """The stage and the metrics of each task that runs during ``action``."""
+        start = self._size()
+        action()
+        with self.file.open("rb") as log:
+            log.seek(start)
+            lines = log.read(self._size() - start).splitlines()
+        ends = [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+        return [(end["Stage ID"], end["Task Metrics"]) for end in ends if "Task Metrics" in end]
+
+    def rows_read(self, action):
+        """The rows that ``action`` reads from files."""
+        return sum(metrics["Input Metrics"]["Records Read"] for _, metrics in self.tasks_of(action))
+
+    def _size(self):
+        self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return self.file.stat().st_size
