@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rowtide.schema import EVENT_TYPES, KEY, OUTCOME_OF_TYPE, PAYLOAD, POSITION, WRITE_TYPES
 
+WRITE_RANK_LENGTH = 27
+
 
 def is_valid() -> Column:
     """Whether the record has an id and a known event type. Nothing else about a record is checked."""
@@ -33,6 +35,19 @@ def position() -> Column:
     return F.struct(*POSITION)
 
 
+def write_rank() -> Column:
+    """The position and ``is_deleted`` as text of ``WRITE_RANK_LENGTH`` that sorts as they do, nulls lowest.
+
+    Flipping the sign bit makes negative numbers sort first in hexadecimal.
+    """
+    return F.expr("""
+        concat(
+            if(log_sequence IS NULL, repeat('0', 17), '1' || lpad(hex(log_sequence ^ shiftleft(1L, 63)), 16, '0')),
+            if(event_number IS NULL, repeat('0', 9), '1' || lpad(hex(event_number + shiftleft(1L, 31)), 8, '0')),
+            if(is_deleted, '1', '0'))
+    """)
+
+
 def outcome_of(event_type: Column, contract_id: Column) -> Column:
     """Why a record is rejected, or else what replication does with it."""
     action = F.create_map(*(F.lit(word) for pair in OUTCOME_OF_TYPE.items() for word in pair))[event_type]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import evaluated_once
@@ -14,44 +14,52 @@ from rowtide.operators.ordered import following, scan_in_order
 from rowtide.schema import CONTRACT, KEY, POSITION
 from rowtide.scratch import materialize
 
+UPDATE = ("log_sequence", "before_event")
 
-def match_images(records: DataFrame, columns: Sequence[str] = CONTRACT) -> DataFrame:
-    """Per update, its ``before`` and ``after`` image as structs of ``columns``; either may be missing.
 
-    Both images are grouped under the before image's event number, so this is one aggregation rather than a
-    self-join, and it runs on streams too. Of rival images the greatest counts. ``columns`` must be leading
-    columns of the contract, because those alone decide that comparison for themselves.
+def update_images(records: DataFrame, columns: Sequence[str] = CONTRACT) -> DataFrame:
+    """Each image as a struct of ``columns`` in ``before`` or ``after``, under its update's ``before_event``.
+
+    ``columns`` must be leading columns of the contract, because those alone decide which of two images is greater.
     """
     is_before, image = F.col("event_type") == "update_before", F.struct(*columns)
-    before_event = F.col("event_number").cast("bigint") - F.when(is_before, 0).otherwise(1)
-    return (
-        records.where(f"{KEY} IS NOT NULL AND event_type IN ('update_before', 'update_after')")
-        .where(has_full_position())
-        .groupBy("log_sequence", before_event.alias("before_event"))
-        .agg(F.max(F.when(is_before, image)).alias("before"), F.max(F.when(~is_before, image)).alias("after"))
+    images = records.where(f"{KEY} IS NOT NULL AND event_type IN ('update_before', 'update_after')")
+    return images.where(has_full_position()).select(
+        "log_sequence",
+        (F.col("event_number").cast("bigint") - F.when(is_before, 0).otherwise(1)).alias("before_event"),
+        F.when(is_before, image).alias("before"),
+        F.when(~is_before, image).alias("after"),
     )
 
 
+def greatest_images(images: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per update, its greatest ``before`` and ``after`` image, either of which may be missing, and any ``aggregates``.
+
+    This is one aggregation rather than a self-join, and it runs on streams too.
+    """
+    return images.groupBy(*UPDATE).agg(F.max("before").alias("before"), F.max("after").alias("after"), *aggregates)
+
+
 def update_pairs(records: DataFrame, columns: Sequence[str] = CONTRACT) -> DataFrame:
     """The updates that have both images, at the before image's position."""
     return (
-        match_images(records, columns)
+        greatest_images(update_images(records, columns))
         .where("before IS NOT NULL AND after IS NOT NULL")
         .selectExpr("log_sequence", "try_cast(before_event AS int) AS event_number", "before", "after")
     )
 
 
-def pairing_status(records: DataFrame) -> DataFrame:
-    """Each update as ``paired``, with the columns it changed, or as ``before_only`` or ``after_only``."""
+def pairing_status(updates: DataFrame, *kept: str) -> DataFrame:
+    """Rows of :func:`greatest_images` as ``paired``, with the columns changed, or ``before_only`` or ``after_only``."""
     before, after = F.col("before"), F.col("after")
     status = F.when(after.isNull(), "before_only").when(before.isNull(), "after_only").otherwise("paired")
-    return match_images(records).select(
-        "log_sequence",
-        "before_event",
+    return updates.select(
+        *UPDATE,
         status.alias("status"),
         before[KEY].alias("old_id"),
         after[KEY].alias("new_id"),
         F.when(status == "paired", differing_columns("before", "after")).alias("changed_columns"),
+        *kept,
     )
 
 

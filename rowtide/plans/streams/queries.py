@@ -11,8 +11,9 @@ from rowtide.streaming.bursts import ChangeBursts
 from rowtide.streaming.confirmations import SendConfirmations
 from rowtide.streaming.history import VersionHistory
 from rowtide.streaming.hot_keys import HotContracts
+from rowtide.streaming.pairs import UpdatePairs
 from rowtide.streaming.products import ProductCounts
-from rowtide.streaming.stateful import CleanFeed, ErrorRates, UpdatePairs
+from rowtide.streaming.stateful import CleanFeed, ErrorRates
 
 
 def _follow_topic(table_class: type, spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:

@@ -25,21 +25,34 @@ class _PlacedWrites(BatchTable):
         return greatest_rows(rows, _VERSION, ["is_deleted", *PAYLOAD])
 
 
+class _Heads(BatchTable):
+    """The position of each contract's newest write, which nothing ends yet."""
+
+    cluster_by = KEY
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return greatest_rows(rows, [KEY], POSITION)
+
+
 class _Links(BatchTable):
-    """The position that ``ends`` each write. A late write can only bring that forward, so the lowest counts."""
+    """The position that ``ends`` each older write. A late write can only bring that forward, so the lowest counts."""
+
+    cluster_by = KEY
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_VERSION).agg(F.min("ends").alias("ends"))
 
 
 class VersionHistory:
-    """Versions in two tables: the ``writes`` with their payloads, and narrow ``links`` to the write that ends each.
+    """Versions in three tables: the ``writes`` with their payloads, and narrow ``heads`` and ``links`` that order them.
 
-    Splicing in a late change adds two links. Stored payloads are neither read nor written again.
+    A write that comes in order only closes its contract's head. Links are read for late writes alone, and only
+    those of their contracts that end after them. Stored payloads are neither read nor written again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.writes = _PlacedWrites(spark, f"{path}/writes", ddl(*STATE))
+        self.heads = _Heads(spark, f"{path}/heads", ddl(*_VERSION))
         self.links = _Links(spark, f"{path}/links", ddl(*_VERSION, ends=f"struct<{ddl(*POSITION)}>"))
 
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -49,22 +62,25 @@ class VersionHistory:
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Merge change records into the history, storing the links that lead to or from them."""
         new = self.writes.append(placed_writes(changes), label).select(*_VERSION)
-        successor = following(F.struct(position().alias("ends"), "is_new"))
+        size, successor = new.count(), following(F.struct(position().alias("ends"), "is_new"))
         with temporary_tables(self.links.spark) as keep:
-            linked = scan_in_order(keep(self._with_neighbours(new, label)), [KEY], POSITION, {"next": successor})
+            earliest = new.groupBy(KEY).agg(F.min(position()).alias("earliest"))
+            stored_heads = join_lookup(self.heads.rows_near(new, without=label), earliest, [KEY], lookup_size=size)
+            heads = keep(greatest_rows(stored_heads, [KEY, "earliest"], POSITION))
+            neighbours = heads.select(*_VERSION).union(self._overtaking(heads, size, label))
+            marked = new.withColumn("is_new", F.lit(True)).union(neighbours.withColumn("is_new", F.lit(False)))
+            positions = keep(marked.groupBy(*_VERSION).agg(F.bool_and("is_new").alias("is_new")))
+            linked = scan_in_order(positions, [KEY], POSITION, {"next": successor}).where("next IS NOT NULL")
             self.links.append(linked.where("is_new OR next.is_new").select(*_VERSION, "next.ends"), label)
+        self.heads.append(self.heads.resolve(new), label)
 
     def read(self) -> DataFrame:
         """Every version with the stretch of the log in which it was valid."""
-        return as_versions(self.writes.read().join(self.links.read(), _VERSION))
-
-    def _with_neighbours(self, new: DataFrame, label: str | None) -> DataFrame:
-        """The batch's positions, and the stored ones of its contracts that had not ended before the batch's first."""
-        earliest = new.groupBy(KEY).agg(F.min(position()).alias("earliest"))
-        stored = join_lookup(self.links.rows(without=label), earliest, [KEY], lookup_size=new.count())
-        return (
-            new.selectExpr(*_VERSION, "true AS is_new")
-            .union(stored.where("ends IS NULL OR ends > earliest").selectExpr(*_VERSION, "false"))
-            .groupBy(*_VERSION)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
+        return as_versions(self.writes.read().join(self.links.read(), _VERSION, "left"))
+
+    def _overtaking(self, heads: DataFrame, size: int, label: str | None) -> DataFrame:
+        """For contracts with a late write, the stored positions that had not ended before the ``earliest`` new one."""
+        late = heads.where(F.col("earliest") < position()).select(KEY, "earliest")
+        (since,) = late.select(F.min("earliest.log_sequence")).first()
+        recent = self.links.rows_near(late, without=label).where(F.col("ends.log_sequence") >= F.lit(since))
+        return join_lookup(recent, late, [KEY], lookup_size=size).where("ends > earliest").select(*_VERSION)

@@ -1,61 +1,72 @@
 """A live count of contracts per product."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowtide.functions.payloads import listed_products
-from rowtide.operators.apply import greatest_rows, writes_of
+from rowtide.functions.records import WRITE_RANK_LENGTH, write_rank
+from rowtide.operators.apply import writes_of
 from rowtide.operators.decode import valid_changes
-from rowtide.schema import KEY, POSITION, ddl
-from rowtide.sources.batch_table import BatchTable, KeyedTable
-from rowtide.streaming.runtime import start_stream
-
-# The product list leads the payload, so the other payload columns cannot change which list wins.
-_RANK = [*POSITION, "is_deleted", "product_ids"]
-
-
-class _ProductLists(BatchTable):
-    """A replica of the product column alone."""
-
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        return greatest_rows(rows, [KEY], _RANK)
+from rowtide.schema import KEY
+from rowtide.sources.batch_table import BatchTable
+from rowtide.streaming.runtime import append_or_compute, start_stateful_stream
 
 
-class ProductCounts:
+class ProductCounts(BatchTable):
     """How many live contracts list each product.
 
-    When a batch outranks a contract's stored write, the old list is taken back and the new one counted. Before
-    images are not used for this, since they may be lost, late or repeated.
+    Spark's state store holds each contract's winning write. When a batch outranks it, the old list is taken back
+    and the new one counted; before images are not used for this, since they may be lost, late or repeated. A batch
+    stores only how far it moves each count, so it reads nothing but the state of its own contracts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.lists = _ProductLists(spark, f"{path}/lists", ddl(KEY, *_RANK))
-        self.counts = KeyedTable(spark, f"{path}/counts", "product_id string, live_contracts bigint", ["product_id"])
+        super().__init__(spark, path, "product_id string, live_contracts bigint")
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("product_id").agg(F.sum("live_contracts").alias("live_contracts"))
+        return totals.where("live_contracts != 0")
 
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start keeping the counts current."""
-        changes = valid_changes(messages, payload=["product_ids"]).select(KEY, *POSITION, "event_type", "product_ids")
-        return start_stream(changes, self.apply, checkpoint, interval)
+        # The product list leads the payload, so the other payload columns cannot change which list wins.
+        write = F.concat(write_rank(), F.expr("if(is_deleted, '', ifnull(product_ids, ''))"))
+        writes = writes_of(valid_changes(messages, payload=["product_ids"])).select(KEY, write.alias("write"))
+        return start_stateful_stream(_replacements(writes), self._count, checkpoint, interval)
 
-    def apply(self, changes: DataFrame, label: str) -> None:
-        """Take in a batch of change records, storing the new count of every product it moved."""
-        new = self.lists.append(self.lists.resolve(writes_of(changes)), label)
-        old = self.lists.resolve(self.lists.rows(without=label).join(new, KEY, "left_semi"))
+    def _count(self, replacements: DataFrame, label: str) -> None:
+        products = F.array_distinct(listed_products("product_ids"))
         steps = (
-            new.select(KEY, F.struct(*_RANK).alias("new"))
-            .join(old.select(KEY, F.struct(*_RANK).alias("old")), KEY, "left")
-            .where("old IS NULL OR new > old")
-            .selectExpr("stack(2, new, 1, old, -1) AS (write, step)")
-            .where("NOT write.is_deleted")
-            .select(F.explode(F.array_distinct(listed_products("write.product_ids"))).alias("product_id"), "step")
-            .groupBy("product_id")
-            .agg(F.sum("step").alias("step"))
-            .where("step != 0")
+            replacements.selectExpr("stack(2, new, 1, old, -1) AS (write, live_contracts)")
+            .withColumn("product_ids", F.expr(f"substr(write, {WRITE_RANK_LENGTH + 1})"))
+            .select(F.explode(products).alias("product_id"), "live_contracts")
         )
-        moved = steps.join(self.counts.read(without=label), "product_id", "left")
-        self.counts.append(moved.withColumn("live_contracts", F.expr("ifnull(live_contracts, 0) + step")), label)
+        append_or_compute(self, self.resolve(steps), label)
+
+
+def _replacements(writes: DataFrame) -> DataFrame:
+    """For each contract whose greatest ``write`` a batch raises, the ``new`` one and the ``old``, or empty text."""
+
+    def greatest_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            greatest = pa.table(chunk).group_by(KEY, use_threads=False).aggregate([("write", "max")])
+            yield from greatest.select([KEY, "write_max"]).rename_columns(chunk.column_names).to_batches()
+
+    def replace_winner(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (old,) = state.getOption or ("",)
+        new = max(max(chunk["write"].array) for chunk in chunks)
+        if new > old:
+            state.update((new,))
+            yield pd.DataFrame({"new": [new], "old": [old]})
 
-    def read(self) -> DataFrame:
-        """The products that some live contract lists, with the number of those contracts."""
-        return self.counts.read().where("live_contracts > 0")
+    # A stateful operator has no map-side step, so a hot contract would otherwise send all its writes to one task.
+    thinned = writes.mapInArrow(greatest_per_chunk, f"{KEY} string, write string")
+    return thinned.groupBy(KEY).applyInPandasWithState(
+        replace_winner, "new string, old string", "write string", "update", GroupStateTimeout.NoTimeout
+    )

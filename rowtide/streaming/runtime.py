@@ -51,21 +51,18 @@ def start_stream(
 
 
 def start_stateful_stream(
-    rows: DataFrame, table: BatchTable, checkpoint: str, interval: str | None = None, state_stores: int | None = None
+    rows: DataFrame,
+    handle_batch: Callable[[DataFrame, str], object],
+    checkpoint: str,
+    interval: str | None = None,
+    state_stores: int | None = None,
 ) -> StreamingQuery:
-    """Append the rows that each micro-batch of a stateful stream adds or changes to ``table``, exactly once.
+    """Like :func:`start_stream`, for the rows that each micro-batch of a stateful stream adds or changes.
 
+    Spark's state advances only if ``handle_batch`` computes the whole batch, even one that it has stored already.
     The state is split over ``state_stores`` partitions, by default the session's number of shuffle partitions.
     A local session gets no more than it has cores, since each store adds a cost to every batch.
     """
-
-    def append(batch: DataFrame, label: str) -> None:
-        if table.holds(label):
-            # Spark's state advances only when the batch is computed, even if its output is stored already.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, label)
-
     spark = rows.sparkSession
     stores = state_stores or SHUFFLE_PARTITIONS.get(spark)
     if runs_in_one_process(spark):
@@ -74,7 +71,15 @@ def start_stateful_stream(
     values[SHUFFLE_PARTITIONS.name] = str(stores)
     # A stream takes its own copy of the session as it starts, so the settings need to hold only that long.
     with settings(spark, values):
-        return start_stream(rows, append, checkpoint, interval, "update")
+        return start_stream(rows, handle_batch, checkpoint, interval, "update")
+
+
+def append_or_compute(table: BatchTable, batch: DataFrame, label: str) -> None:
+    """Append a batch of a stateful stream to ``table`` exactly once. A replayed batch is only computed."""
+    if table.holds(label):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.append(batch, label)
 
 
 def run_with_restarts(start: Callable[[], StreamingQuery], retries: int = 5, pause_seconds: float = 1.0) -> None:

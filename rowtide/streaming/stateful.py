@@ -1,19 +1,21 @@
-"""Streams that keep their memory in Spark's state store: deduplication, error rates and update pairs."""
+"""Streams that keep their memory in Spark's state store: deduplication and error rates."""
 
-from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.functions.json_text import evaluated_once
 from rowtide.functions.records import fingerprint
 from rowtide.operators.decode import classify_messages, valid_changes
 from rowtide.operators.traffic import error_rates
-from rowtide.operators.updates import pairing_status
 from rowtide.schema import RECORD, ddl
 from rowtide.sources.batch_table import BatchTable, KeyedTable
-from rowtide.streaming.runtime import start_stateful_stream
+from rowtide.streaming.runtime import append_or_compute, start_stateful_stream
 
 
 class CleanFeed(BatchTable):
@@ -25,15 +27,15 @@ class CleanFeed(BatchTable):
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start filling the feed. The state is a 32-byte fingerprint per record, not the record."""
 
-        def drop_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks:
-                fingerprints = chunk["fingerprint"]
-                yield chunk.take(pc.index_in(pc.unique(fingerprints), fingerprints))
+        @F.arrow_udf("boolean")
+        def is_first_in_chunk(fingerprints: pa.Array) -> pa.Array:
+            return pc.equal(pc.index_in(fingerprints, fingerprints), np.arange(len(fingerprints)))
 
-        records = valid_changes(messages).select(*RECORD, fingerprint(RECORD).alias("fingerprint"))
+        records = valid_changes(messages).select(*RECORD, evaluated_once(fingerprint(RECORD)).alias("fingerprint"))
         # Streaming deduplication has no map-side step, so a flood of resends would all be shuffled to one task.
-        thinned = records.mapInArrow(drop_copies, records.schema)
-        return start_stateful_stream(thinned.dropDuplicates(["fingerprint"]), self, checkpoint, interval)
+        thinned = records.where(is_first_in_chunk.asNondeterministic()("fingerprint"))
+        fresh = thinned.dropDuplicates(["fingerprint"])
+        return start_stateful_stream(fresh, partial(append_or_compute, self), checkpoint, interval)
 
 
 class ErrorRates(KeyedTable):
@@ -47,17 +49,4 @@ class ErrorRates(KeyedTable):
         """Start keeping the metrics current. Each batch writes the windows it touched, however old."""
         rates = error_rates(classify_messages(messages, payload=()))
         # The state gains 96 rows a day whatever the volume, which does not call for a store per shuffle partition.
-        return start_stateful_stream(rates, self, checkpoint, interval, state_stores=4)
-
-
-class UpdatePairs(KeyedTable):
-    """Every update of the topic, either paired or still waiting for one of its images."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        outcome = "status string, old_id string, new_id string, changed_columns string"
-        keys = ["log_sequence", "before_event"]
-        super().__init__(spark, path, f"log_sequence bigint, before_event bigint, {outcome}", keys)
-
-    def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Start pairing images, which may come in any order, partition or batch."""
-        return start_stateful_stream(pairing_status(valid_changes(messages)), self, checkpoint, interval)
+        return start_stateful_stream(rates, partial(append_or_compute, self), checkpoint, interval, state_stores=4)
