@@ -8,29 +8,40 @@ from rowtide.functions.messages import extra_fields, is_announcement
 from rowtide.operators.apply import newest_messages, writes_of
 from rowtide.operators.decode import classify_messages, decoded_records, distinct_messages, valid_changes
 from rowtide.operators.ordered import previous, scan_in_order
-from rowtide.schema import ARRIVAL, KEY, MESSAGE
+from rowtide.schema import ARRIVAL, KEY, MESSAGE, ddl
 
-ANNOUNCED_COLUMNS_TYPE = "array<struct<name string, real_type string, length bigint>>"
+ANNOUNCEMENT_COLUMNS = ddl(
+    *ARRIVAL,
+    sequence="bigint",
+    columns="array<struct<name string, real_type string, length bigint>>",
+    renamed_from="array<string>",
+)
 
 
 def announcements(messages: DataFrame) -> DataFrame:
     """Each readable announcement with the table ``columns`` it lists, in order.
 
-    Envelope fields have no ``real_type`` and are left out. Of a repeated name the first counts.
+    Envelope fields have no ``real_type`` and are left out. Of a repeated name the first counts. Some sources also
+    give the log ``sequence`` from which the list holds, and for each column the name that it was ``renamed_from``.
     """
-    fields = parse_object("message_value", "struct<fields array<variant>>")["fields"]
+    parsed = parse_object("message_value", "struct<fields array<variant>, sequence variant>")
+    sequence = r"try_cast(regexp_extract(to_json(parsed.sequence), r'^-?[0-9]+\z', 0) AS bigint) AS sequence"
     described = """
-        transform(fields, field -> struct(
+        filter(transform(parsed.fields, field -> struct(
             try_variant_get(field, '$.name', 'string') AS name,
             try_variant_get(field, '$.real_type', 'string') AS real_type,
-            try_variant_get(field, '$.length', 'bigint') AS length))
+            try_variant_get(field, '$.length', 'bigint') AS length,
+            try_variant_get(field, '$.renamed_from', 'string') AS renamed_from)
+        ), c -> c.name IS NOT NULL AND c.real_type IS NOT NULL) AS listed
     """
+    columns = "transform(listed, c -> struct(c.name AS name, c.real_type AS real_type, c.length AS length)) AS columns"
     return (
         distinct_messages(messages.where(is_announcement()))
-        .select(*ARRIVAL, evaluated_once(fields).alias("fields"))
-        .where("fields IS NOT NULL")
-        .selectExpr(*ARRIVAL, f"filter({described}, c -> c.name IS NOT NULL AND c.real_type IS NOT NULL) AS listed")
-        .selectExpr(*ARRIVAL, "filter(listed, (c, i) -> array_position(listed.name, c.name) = i + 1) AS columns")
+        .select(*ARRIVAL, evaluated_once(parsed).alias("parsed"))
+        .where("parsed.fields IS NOT NULL")
+        .selectExpr(*ARRIVAL, sequence, described)
+        .withColumn("listed", F.expr("filter(listed, (c, i) -> array_position(listed.name, c.name) = i + 1)"))
+        .selectExpr(*ARRIVAL, "sequence", columns, "listed.renamed_from AS renamed_from")
     )
 
 

@@ -1,90 +1,30 @@
 """A replica whose columns follow the source's schema announcements."""
 
+import logging
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.json_text import evaluated_once
 from rowtide.functions.messages import message_fields
-from rowtide.operators.apply import newest_messages, project_contracts, writes_of
+from rowtide.operators.apply import greatest_rows, newest_messages, project_contracts, writes_of
 from rowtide.operators.decode import accepted_records, classify_messages, rejected_rows
-from rowtide.operators.schemas import ANNOUNCED_COLUMNS_TYPE, announcements, schema_versions
+from rowtide.operators.lineage import Announced, Lineage, trace_columns
+from rowtide.operators.schemas import ANNOUNCEMENT_COLUMNS, announcements, schema_versions
 from rowtide.schema import ARRIVAL, KEY, PRECEDENCE, RECORD_FIELDS, ddl
 from rowtide.scratch import cached
 from rowtide.sources.batch_table import BatchTable
 from rowtide.sources.outputs import Quarantine
 from rowtide.streaming.runtime import start_stream
 
-# Source column types that have a lossless Spark type. All others, decimals among them, stay text.
-_SPARK_TYPES = {
-    "tinyint": "bigint",
-    "smallint": "bigint",
-    "mediumint": "bigint",
-    "int": "bigint",
-    "bigint": "decimal(20, 0)",
-    "float": "double",
-    "double": "double",
-    "date": "date",
-    "datetime": "timestamp_ntz",
-    "timestamp": "timestamp_ntz",
-}
-_KNOWN_COLUMNS = {known.json_name: known.column for known in RECORD_FIELDS}
-
-
-@dataclass(eq=False)
-class Alias:
-    """A JSON name, and the arrival times (epoch microseconds) during which it meant one particular column."""
-
-    name: str
-    since: int | None = None
-    until: int | None = None
-
-
-@dataclass
-class SourceColumn:
-    """A column of the source table with all names it has had, the present one first."""
-
-    real_type: str
-    length: int | None
-    aliases: list[Alias]
-
-    @property
-    def name(self) -> str:
-        return self.aliases[0].name
-
+log = logging.getLogger(__name__)
 
-def trace_columns(versions: Iterable[tuple[int, Sequence[Row]]]) -> list[SourceColumn]:
-    """The source's present columns, given each announced column list with its arrival time, oldest first.
-
-    Announcements do not say what was renamed. A new name counts as a rename when it takes the place, type and
-    length of a name that vanishes in the same step. A name that passes to another column starts afresh.
-    """
-    columns: list[SourceColumn] = []
-    last_use: dict[str, Alias] = {}
-    for arrival, announced in versions:
-        by_name = {column.name: column for column in columns}
-        names = {entry["name"] for entry in announced}
-        vanished = {
-            (place, column.real_type, column.length): column
-            for place, column in enumerate(columns)
-            if column.name not in names
-        }
-        columns = []
-        for place, (name, real_type, length) in enumerate(announced):
-            earlier = by_name.get(name) or vanished.get((place, real_type, length))
-            aliases = earlier.aliases if earlier else []
-            if name not in last_use:
-                last_use[name] = Alias(name)
-            elif last_use[name] not in aliases:
-                last_use[name].until = arrival
-                last_use[name] = Alias(name, since=arrival)
-            others = [alias for alias in aliases if alias is not last_use[name]]
-            columns.append(SourceColumn(real_type, length, [last_use[name], *others]))
-    return columns
+# The versions decide the result's columns, so they are read into one process. More than these raise an error.
+_MAX_VERSIONS = 10_000
+_KNOWN_COLUMNS = {known.json_name: known.column for known in RECORD_FIELDS}
 
 
 class _NewestMessages(BatchTable):
@@ -99,12 +39,16 @@ class EvolvingReplica:
 
     Rows are stored as the messages that wrote them and are shaped when read. Adding, retyping, renaming or
     dropping a column therefore rewrites no data, and works even if rows overtake their announcement.
+
+    Values follow a column to a new name only if the rename is declared: by ``renamed_from`` in the announcement,
+    or in ``renames``, which maps old names to new ones for sources that announce none.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, renames: Mapping[str, str] | None = None):
         self.rows = _NewestMessages(spark, f"{path}/rows", ddl(KEY, *PRECEDENCE, *ARRIVAL, "message_value"))
-        self.announced = BatchTable(spark, f"{path}/announcements", ddl(*ARRIVAL, columns=ANNOUNCED_COLUMNS_TYPE))
+        self.announced = BatchTable(spark, f"{path}/announcements", ANNOUNCEMENT_COLUMNS)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
+        self.renames = renames or {}
 
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start replicating rows and announcements. Invalid messages are quarantined."""
@@ -117,23 +61,59 @@ class EvolvingReplica:
             self.announced.append(announcements(batch), label)
             self.rows.append(newest_messages(writes_of(accepted_records(batch))), label)
 
-    def columns(self) -> list[SourceColumn]:
-        """The source's present columns. Only the announcements that changed something leave the cluster."""
-        versions = schema_versions(self.announced.rows().distinct()).orderBy(*ARRIVAL)
-        return trace_columns(versions.select(F.unix_micros("arrived_at"), "columns").toLocalIterator())
-
-    def current(self) -> DataFrame:
-        """The live contracts. A value that does not fit its column's present type reads as null."""
+    def lineage(self) -> Lineage:
+        """The source's present columns with their past. Steps that may have been renames are logged.
+
+        If any announcement names the ``sequence`` from which it holds, those that do are the versions, in that
+        order. Otherwise the versions are the announcements that changed something, in order of arrival.
+        """
+        announced = self.announced.rows().distinct()
+        placed = announced.where("sequence IS NOT NULL")
+        if in_log_order := not placed.isEmpty():
+            versions = greatest_rows(placed, ["sequence"], [*ARRIVAL, "columns", "renamed_from"])
+        else:
+            versions = schema_versions(announced).withColumn("sequence", F.unix_micros("arrived_at"))
+        listed = versions.select("sequence", "columns", "renamed_from").orderBy("sequence", *ARRIVAL)
+        if len(rows := listed.take(_MAX_VERSIONS + 1)) > _MAX_VERSIONS:
+            raise ValueError(f"Over {_MAX_VERSIONS} schema versions; start a new replica from a dump.")
+        steps = [
+            (start, [Announced(*column, former) for column, former in zip(columns, formers, strict=True)])
+            for start, columns, formers in rows
+        ]
+        lineage = trace_columns(steps, in_log_order, self.renames)
+        for old, new in lineage.doubtful_steps:
+            log.warning("%s took the place, type and length of %s. If that was a rename, declare it.", new, old)
+        return lineage
+
+    def current(self, lineage: Lineage | None = None) -> DataFrame:
+        """The live contracts. A value that did not fit one of its column's types is null; see :meth:`unfit_values`."""
+        lineage = lineage or self.lineage()
+        if not lineage.columns:
+            return project_contracts(self.rows.read().where("NOT is_deleted"))
+        values = (value.alias(name) for name, (_, value) in _cells(lineage).items())
+        return self._live_fields().select(KEY, *values)
+
+    def unfit_values(self, lineage: Lineage | None = None) -> DataFrame:
+        """Each live contract's ``written_value`` that reads as null in ``column_name``, since a type refused it."""
+        cells = [
+            F.when(written.isNotNull() & value.isNull(), F.struct(F.lit(name).alias("name"), written.alias("written")))
+            for name, (written, value) in _cells(lineage or self.lineage()).items()
+        ]
+        unfit = F.array(*cells).cast("array<struct<column_name string, written_value string>>")
+        return self._live_fields().select(KEY, F.inline(F.array_compact(unfit)))
+
+    def _live_fields(self) -> DataFrame:
         live = self.rows.read().where("NOT is_deleted")
-        columns = self.columns()
-        if not columns:
-            return project_contracts(live)
-        values = {KEY: F.col(KEY)}
-        for column in columns:
-            if _KNOWN_COLUMNS.get(column.name) != KEY:
-                values[_column_name(column.name, taken=values)] = _value_of(column)
-        parsed = live.select(KEY, "arrived_at", evaluated_once(message_fields()).alias("fields"))
-        return parsed.select(*(value.alias(name) for name, value in values.items()))
+        return live.select(KEY, "log_sequence", "arrived_at", evaluated_once(message_fields()).alias("fields"))
+
+
+def _cells(lineage: Lineage) -> dict[str, tuple[Column, Column]]:
+    """By the name that it has in the replica, each column's text as written and its value now."""
+    cells = {}
+    for column in lineage.columns:
+        if _KNOWN_COLUMNS.get(column.name) != KEY:
+            cells[_column_name(column.name, [KEY, *cells])] = lineage.written(column), lineage.value(column)
+    return cells
 
 
 def _column_name(json_name: str, taken: Iterable[str]) -> str:
@@ -142,15 +122,3 @@ def _column_name(json_name: str, taken: Iterable[str]) -> str:
     while not name or name in taken:
         name += "_"
     return name
-
-
-def _value_of(column: SourceColumn) -> Column:
-    arrival, candidates = F.unix_micros("arrived_at"), []
-    for alias in column.aliases:
-        value = F.col("fields")[alias.name]
-        if alias.since is not None:
-            value = F.when(arrival >= alias.since, value)
-        if alias.until is not None:
-            value = F.when(arrival < alias.until, value)
-        candidates.append(value)
-    return F.coalesce(*candidates).try_cast(_SPARK_TYPES.get(column.real_type.lower(), "string"))

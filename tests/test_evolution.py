@@ -1,12 +1,19 @@
 """A replica that follows the source's schema."""
 
+import json
+import re
+from collections import Counter
+from contextlib import suppress
+from datetime import date
+
 import pytest
-from pyspark.sql import Row
 
-from rowtide.plans.catalog import expected_sql
-from rowtide.plans.replication.queries import evolve_replica_schema
+from rowtide.operators.lineage import Announced, trace_columns
+from rowtide.plans.catalog import expected_sql, with_shared_terms
+from rowtide.plans.replication.queries import evolve_replica_schema, replicate_migrating_source
 from rowtide.schema import CONTRACT
-from rowtide.streaming.evolution import EvolvingReplica, trace_columns
+from rowtide.sources.results import read_result
+from rowtide.streaming.evolution import EvolvingReplica
 from tests.support import (
     Inbox,
     announcement,
@@ -18,34 +25,39 @@ from tests.support import (
     mapping,
     record,
     run_sql,
+    write_tables,
 )
 
-Announced = Row("name", "real_type", "length")
+
+def table(*columns, sequence=None):
+    return announcement(("Contract_ID", "varchar", 30), *columns, sequence=sequence)
+
+
+def insert(key, log_sequence=1, **fields):
+    return as_json(record("insert", key, log_sequence), **fields)
 
 
 @pytest.mark.parametrize(
-    ("later", "names"),
+    ("later", "renames", "names", "doubtful"),
     [
-        ([("A", "int", 4), ("C", "int", 4)], [["A"], ["C", "B"]]),
-        ([("A", "int", 4), ("C", "text", 4)], [["A"], ["C"]]),
-        ([("C", "int", 4), ("A", "int", 4)], [["C"], ["A"]]),
-        ([("B", "int", 4), ("A", "text", 9)], [["B"], ["A"]]),
+        ([("A", "int", 4), ("C", "int", 4)], {}, ["A", "C"], [("B", "C")]),
+        ([("A", "int", 4), ("C", "int", 4)], {"B": "C"}, ["A", "BC"], []),
+        ([("C", "text", 9, "B"), ("B", "int", 4)], {}, ["BC", "B"], []),
+        ([("B", "int", 4, "A"), ("A", "int", 4, "B")], {}, ["AB", "BA"], []),
+        ([("A", "int", 4), ("C", "text", 4)], {"A": "C"}, ["A", "C"], []),
+        ([("B", "int", 4), ("A", "text", 9)], {}, ["B", "AA"], []),
     ],
 )
-def test_a_rename_keeps_place_type_and_length(later, names):
-    versions = [[("A", "int", 4), ("B", "int", 4)], later]
-    columns = trace_columns((turn, [Announced(*column) for column in version]) for turn, version in enumerate(versions))
-    assert [[alias.name for alias in column.aliases] for column in columns] == names
-
+def test_only_a_declared_rename_continues_a_column(later, renames, names, doubtful):
+    versions = [[Announced(*column) for column in version] for version in ([("A", "int", 4), ("B", "int", 4)], later)]
+    lineage = trace_columns(enumerate(versions), True, renames)
+    assert ["".join(era.name for era in column.eras) for column in lineage.columns] == names
+    assert lineage.doubtful_steps == doubtful
 
-def test_renaming_back_and_forth_does_not_pile_up_names():
-    (column,) = trace_columns((turn, [Announced("AB"[turn % 2], "int", 4)]) for turn in range(101))
-    assert [vars(alias) for alias in column.aliases] == [{"name": name, "since": None, "until": None} for name in "AB"]
 
-
-def test_columns_are_added_retyped_renamed_dropped_and_added_afresh(spark, tmp_path):
-    replica, inbox = EvolvingReplica(spark, f"{tmp_path}/replica"), Inbox(spark, tmp_path / "topic")
-    offsets = iter(range(0, 100, 10))
+def test_columns_are_added_retyped_renamed_replaced_dropped_and_added_afresh(spark, tmp_path):
+    replica = EvolvingReplica(spark, f"{tmp_path}/replica", renames={"RiskBand": "Grade"})
+    inbox, offsets = Inbox(spark, tmp_path / "topic"), iter(range(0, 100, 10))
 
     def after(*contents):
         inbox.put(deliveries(*contents, first_offset=next(offsets)))
@@ -53,23 +65,75 @@ def test_columns_are_added_retyped_renamed_dropped_and_added_afresh(spark, tmp_p
         forget_last_progress(tmp_path / "checkpoint")
         return {row.pop("contract_id"): row for row in dicts(replica.current())}
 
-    def table(*columns):
-        return announcement(("Contract_ID", "varchar", 30), *columns)
-
-    def insert(key, **fields):
-        return as_json(record("insert", key), **fields)
-
     assert list(after(insert("A", RiskBand="7"))["A"]) == list(CONTRACT[1:])
     added = after(table(("RiskBand", "varchar", 8)), insert("B", RiskBand="high"))
     assert added == {"A": {"risk_band": "7"}, "B": {"risk_band": "high"}}
     assert after(table(("RiskBand", "int", 4))) == {"A": {"risk_band": 7}, "B": {"risk_band": None}}
+    assert list(bag(replica.unfit_values())) == [("B", "risk_band", "high")]
     renamed = after(table(("Grade", "int", 4)), record("delete", "B"), insert("C", Grade=2))
     assert renamed == {"A": {"grade": 7}, "C": {"grade": 2}}
+    assert after(table(("Floor", "int", 4))) == {"A": {"floor": None}, "C": {"floor": None}}
+    assert replica.lineage().doubtful_steps == [("Grade", "Floor")]
     assert after(table()) == {"A": {}, "C": {}}
     afresh = after(table(("Grade", "int", 4)), insert("D", Grade=5))
     assert afresh == {"A": {"grade": None}, "C": {"grade": None}, "D": {"grade": 5}}
 
 
+def test_a_write_has_the_columns_of_its_place_in_the_log_whenever_it_arrives(spark, tmp_path):
+    topic = deliveries(
+        table(("Term", "varchar", 9), ("Old", "varchar", 9), sequence=30),
+        insert("after all", 30, Term="007", Old="new"),
+        table(("Term", "bigint", -1, "Old"), sequence=20),
+        table(("Old", "varchar", 9), sequence=10),
+        insert("padded", 19, Old="007", Term="unannounced"),
+        insert("unfit", 5, Old=" 7"),
+        insert("unplaced", None, Old="-0"),
+        insert("number", 20, Term=8, Old="unannounced"),
+    )
+    contracts = replicate_migrating_source(spark, write_tables(tmp_path, evolving_topic=topic))
+    assert set(bag(contracts, "contract_id", "term", "old")) == {
+        ("after all", "007", "new"),
+        ("padded", "7", None),
+        ("unfit", None, None),
+        ("unplaced", "0", None),
+        ("number", "8", None),
+    }
+
+
+def stored_as(value, real_type):
+    if value is None or real_type not in ("bigint", "date"):
+        return None if value is None else str(value)
+    form, parse = (r"-?\d{1,18}", int) if real_type == "bigint" else (r"\d{4}-\d\d-\d\d", date.fromisoformat)
+    with suppress(ValueError):
+        return parse(str(value)) if re.fullmatch(form, str(value), re.ASCII) else None
+
+
+def migrate(row, columns, former_names):
+    """A row of (value as written, value now) by name, moved into the given columns."""
+    moved = {new: row.pop(old) for new, old in former_names.items() if old}
+    cells = [(column, *(row | moved).get(column["name"], (None, None))) for column in columns]
+    return {column["name"]: (written, stored_as(value, column["real_type"])) for column, written, value in cells}
+
+
+def test_the_migrating_sample_equals_migrating_each_row_version_by_version(spark, medium_tables, tmp_path):
+    def texts(query):
+        found = run_sql(with_shared_terms(query, "SELECT * FROM evolving_topic"), medium_tables)
+        return [json.loads(row["message_value"]) for row in dicts(found)]
+
+    announced = texts("SELECT message_value FROM messages WHERE is_announcement AND json_valid(message_value)")
+    versions = sorted({version["sequence"]: version["fields"][6:] for version in announced}.items())
+    expected, unfit = Counter(), 0
+    for write in texts("SELECT message_value FROM topic_newest WHERE NOT is_deleted"):
+        own = max(sum(start <= (write.get("sequence") or 0) for start, _ in versions) - 1, 0)
+        row = migrate({name: (value, value) for name, value in write.items()}, versions[own][1], {})
+        for _, columns in versions[own + 1 :]:
+            row = migrate(row, columns, {column["name"]: column.get("renamed_from") for column in columns})
+        expected[tuple(value for _, value in row.values())] += 1
+        unfit += sum(written is not None and value is None for written, value in row.values())
+    assert bag(replicate_migrating_source(spark, medium_tables, str(tmp_path))) == expected
+    assert read_result(spark, f"{tmp_path}/unfit_values").count() == unfit > 0
+
+
 def test_the_sample_topic_gives_the_plain_replica_plus_its_added_column(spark, small_tables):
     evolved = evolve_replica_schema(spark, small_tables)
     added = dicts(run_sql(expected_sql()["recover_added_columns"], small_tables))
