@@ -1,5 +1,7 @@
 """Strict reading of JSON text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
+# A text that knew the name of the array around it could close that array and open another in its place.
+_ITEMS = f"items_{secrets.token_hex(8)}"
 
 
 def parse_object(text: Column | str, sql_type: str) -> Column:
@@ -16,20 +20,23 @@ def parse_object(text: Column | str, sql_type: str) -> Column:
 
     On its own ``from_json`` stops after the first value, so it accepts trailing text and silently loses the
     second of two glued records. Inside an array the parser must read on, which exposes both in the same pass.
+    Text that does not open with a brace never reaches the parser.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit("]}"))
-    parsed = F.from_json(wrapped, f"items array<{sql_type}>, damage string", _STANDARD_JSON)
+    text = F.col(text) if isinstance(text, str) else text
+    opens_object = text.startswith("{") | text.rlike(r"^[ \t\r\n]++\{")
+    wrapped = F.when(opens_object, F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit("]}")))
+    parsed = F.from_json(wrapped, f"{_ITEMS} array<{sql_type}>, damage string", _STANDARD_JSON)
     return F.transform(F.array(parsed), _only_item)[0]
 
 
 def _only_item(parsed: Column) -> Column:
-    items = parsed["items"]
+    items = parsed[_ITEMS]
     return F.when(parsed["damage"].isNull() & (F.size(items) == 1), items[0])
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object, whatever it holds. Plain prose never reaches the parser."""
-    return parse_object(F.when(text.rlike(r"^\s*\{"), text), "struct<any_field string>").isNotNull()
+    """Whether ``text`` is exactly one JSON object, whatever it holds."""
+    return parse_object(text, "struct<any_field string>").isNotNull()
 
 
 def evaluated_once(value: Column) -> Column:

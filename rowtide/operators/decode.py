@@ -7,19 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import evaluated_once
-from rowtide.functions.messages import decode_loosely, decode_record, is_control_message, may_have_type
+from rowtide.functions.messages import decode_loosely, decode_record, is_announcement, is_control_message, may_have_type
 from rowtide.functions.records import change_key, is_valid, outcome_of, process_id
 from rowtide.schema import KEY, MESSAGE, NUMBER_FIELDS, PAYLOAD, RECORD, REJECT_REASONS, VALID_OUTCOMES, Field
 
 
-def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    """One row per message. The broker's repeated deliveries of a message are equal, so any one stands for all.
-
-    Lines of a text feed have no offsets and would all count as one message, so they raise an error instead.
-    """
+def with_offsets(deliveries: DataFrame) -> DataFrame:
+    """The same rows. Lines of text have no offsets and would all count as one message, so they raise an error."""
     offset = F.coalesce("topic_offset", F.raise_error("Messages without offsets cannot be told apart."))
+    return deliveries.withColumn("topic_offset", offset)
+
+
+def distinct_messages(deliveries: DataFrame) -> DataFrame:
+    """One row per message. The broker's repeated deliveries of a message are equal, so any one stands for all."""
     # The offset goes first because Spark's sort is fastest when the leading column tells rows apart.
-    return deliveries.withColumn("topic_offset", offset).dropDuplicates(["topic_offset", "topic_partition"])
+    return with_offsets(deliveries).dropDuplicates(["topic_offset", "topic_partition"])
 
 
 def skip_control_messages(messages: DataFrame) -> DataFrame:
@@ -34,11 +36,10 @@ def classify_messages(messages: DataFrame, payload: Sequence[str] = PAYLOAD) ->
     otherwise the action: ``ignored``, ``inserted``, ``updated`` or ``deleted``. ``payload`` names the payload
     columns to decode.
     """
-    control = is_control_message()
-    record = decode_record(F.when(~control, F.col("message_value")), payload)
+    record = F.when(~is_announcement(), decode_record("message_value", payload))
     outcome = (
         F.when(F.col("record").isNotNull(), outcome_of(F.col("record.event_type"), F.col(f"record.{KEY}")))
-        .when(control, "skipped")
+        .when(is_control_message(), "skipped")
         .otherwise("malformed")
     )
     return messages.select("*", evaluated_once(record).alias("record")).withColumn("outcome", outcome)

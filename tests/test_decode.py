@@ -31,6 +31,8 @@ OUTCOMES = [
     (f'{INSERT}, "more": 1', "malformed"),
     (f"{INSERT} ack 7", "malformed"),
     (f"{INSERT}] and more", "malformed"),
+    (f'],"items":[{INSERT}', "malformed"),
+    (f'{INSERT},{INSERT}],"items":[{INSERT}', "malformed"),
     (f"\ufeff{INSERT}", "malformed"),
     (INSERT[:-1] + ",}", "malformed"),
     (INSERT[:-1] + ', "other": NaN}', "malformed"),
