@@ -10,7 +10,7 @@ from rowtide.operators.decode import accepted_records, classify_messages, drop_a
 from rowtide.operators.joins import join_lookup
 from rowtide.operators.traffic import pending_messages
 from rowtide.schema import MESSAGE, WRITE_OUTCOMES
-from rowtide.scratch import cached, materialize
+from rowtide.scratch import materialize, spooled
 from rowtide.sources.batch_table import KeyedTable
 from rowtide.sources.outputs import Quarantine
 from rowtide.sources.replica import Target
@@ -44,7 +44,8 @@ def resume_from_offsets(messages: DataFrame, start: DataFrame, replicator: Repli
     ``start`` holds that consumer's ``next_offset`` per partition. It seeds ``progress`` on the first run; later
     runs go on from their own record.
     """
-    progress.append(start, "start")
+    if progress.is_new():
+        progress.append(start)
     pending = pending_messages(messages, progress.read())
     replicator.process(classify_messages(pending))
     progress.append(pending.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset")))
@@ -58,7 +59,7 @@ def replicate_until_error(messages: DataFrame, target: Target, progress: StrictP
     """
     so_far = progress.read()
     unread = messages if progress.is_new() else pending_messages(messages, so_far)
-    with cached(drop_accepted_text(classify_messages(unread))) as classified:
+    with spooled(drop_accepted_text(classify_messages(unread))) as classified:
         first_invalid = F.min(F.struct("topic_offset", "arrived_at", "reason", "message_value")).alias("first")
         blockers = materialize(
             rejected_rows(classified).groupBy("topic_partition").agg(first_invalid).select("topic_partition", "first.*")

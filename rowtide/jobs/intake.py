@@ -16,11 +16,15 @@ from rowtide.operators.decode import (
     repair_messages,
     skip_control_messages,
     valid_changes,
+    with_offsets,
 )
 from rowtide.schema import ARRIVAL, MESSAGE, RECORD, TOPIC, ddl
-from rowtide.scratch import cached, store
+from rowtide.scratch import cached
 from rowtide.sources.batch_table import BatchTable
 from rowtide.sources.outputs import AuditTable, Quarantine
+from rowtide.sources.results import save_result
+
+_ROWS_PER_SLICE = 1_000_000
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
@@ -31,17 +35,32 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
 def land_messages(deliveries: DataFrame, landing: str) -> DataFrame:
     """Keep each message once under ``landing``, in a folder per UTC day. Returns all that is landed.
 
-    Only the days that the input spans are checked for messages that are there already.
+    The texts are shuffled once, into slices of days, which brings copies together and makes few files. Only the
+    days that the input spans are checked for messages that are there already.
     """
     spark = deliveries.sparkSession
-    dated = deliveries.select(*TOPIC, utc_day("arrived_at").alias("arrival_day"))
-    fresh = distinct_messages(dated)
+    fresh = deliveries.select(*TOPIC, utc_day("arrived_at").alias("arrival_day"))
+    first_day, last_day, busiest_day, most_copies = (
+        fresh.groupBy("arrival_day", *MESSAGE)
+        .count()
+        .groupBy("arrival_day")
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("copies"))
+        .selectExpr("min(arrival_day)", "max(arrival_day)", "ifnull(max(rows), 0)", "ifnull(max(copies), 0)")
+        .first()
+    )
+    if most_copies > _ROWS_PER_SLICE:
+        # A flood of one message would swamp its slice, so it is worth a shuffle that combines copies as it reads.
+        fresh = distinct_messages(fresh)
+    key = ["topic_offset", "topic_partition", "arrival_day", "slice"]
+    slice_of_day = F.pmod(F.xxhash64(*MESSAGE), F.lit(busiest_day // _ROWS_PER_SLICE + 1))
+    sliced = with_offsets(fresh).withColumns({"slice": slice_of_day, "is_landed": F.lit(False)})
     if filesystem.exists(spark, landing):
-        first_day, last_day = dated.select(F.min("arrival_day"), F.max("arrival_day")).first()
         landed = read_landed(spark, landing).where(F.col("arrival_day").between(first_day, last_day))
-        fresh = fresh.join(landed, list(MESSAGE), "left_anti")
-    # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-    fresh.hint("rebalance", "arrival_day").write.parquet(landing, mode="append", partitionBy="arrival_day")
+        marks = landed.withColumn("slice", slice_of_day).selectExpr(*key, "true AS is_landed")
+        sliced = sliced.unionByName(marks, allowMissingColumns=True)
+    merged = (F.max(name).alias(name) for name in sliced.columns if name not in key)
+    distinct = sliced.repartition("arrival_day", "slice").groupBy(*key).agg(*merged).where("NOT is_landed")
+    distinct.select(*TOPIC, "arrival_day").write.parquet(landing, mode="append", partitionBy="arrival_day")
     return read_landed(spark, landing)
 
 
@@ -54,7 +73,7 @@ def decode_messages(deliveries: DataFrame, output: str, quarantine: Quarantine)
     both_kinds = classified.selectExpr(
         *ARRIVAL, "record.*", "if(record IS NULL, message_value, NULL) AS message_value", "record IS NULL AS malformed"
     )
-    stored = store(both_kinds, output)
+    stored = save_result(both_kinds, output)
     quarantine.add(stored.where("malformed").selectExpr(*ARRIVAL, "message_value", "'malformed' AS reason"))
     return stored.where("NOT malformed").select(*MESSAGE, *RECORD)
 
@@ -66,7 +85,7 @@ def validate_records(records: DataFrame, quarantine: str | None = None) -> DataF
     """
     rejected = rejected_rows(classify_records(records))
     if quarantine:
-        store(rejected.hint("rebalance"), quarantine)
+        save_result(rejected.hint("rebalance"), quarantine)
     else:
         fail_on_any(rejected)
     return records.where(is_valid())
@@ -81,7 +100,7 @@ def recover_messages(rejected: DataFrame, output: str, still_invalid: Quarantine
     """Store the records that can be won back from ``rejected`` messages at ``output``, and quarantine the rest."""
     with cached(repair_messages(distinct_messages(rejected))) as repaired:
         still_invalid.add(repaired.where("record IS NULL"))
-        return store(repaired.where("record IS NOT NULL").select(*MESSAGE, "record.*"), output)
+        return save_result(repaired.where("record IS NOT NULL").select(*MESSAGE, "record.*"), output)
 
 
 class MergedLog(BatchTable):

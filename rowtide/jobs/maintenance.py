@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from rowtide.operators.apply import assess_tombstones, compact_state, newest_rows, tombstones_at
 from rowtide.operators.updates import orphaned_rows
 from rowtide.schema import KEY
-from rowtide.scratch import store
 from rowtide.sources.batch_table import BatchTable
 from rowtide.sources.replica import Replica
+from rowtide.sources.results import save_result
 
 
 def compact_into(state: DataFrame, destination: Replica) -> DataFrame:
@@ -25,16 +25,17 @@ def purge_into(state: DataFrame, replayable: DataFrame, destination: Replica, re
 
     Stores and returns the verdict on each tombstone.
     """
-    verdicts = store(assess_tombstones(state, replayable), report)
+    verdicts = save_result(assess_tombstones(state, replayable), report)
     destination.append(newest_rows(state).join(verdicts.where("purged"), KEY, "left_anti"))
     return verdicts
 
 
-def retire_orphans(replica: Replica, records: DataFrame, report: str) -> DataFrame:
+def retire_orphans(replica: Replica, records: DataFrame, report: str, label: str | None = None) -> DataFrame:
     """Delete the rows that key changes in ``records`` left behind. Stores and returns the list of them.
 
-    Each tombstone sits at the move's position, so a later reuse of the old id still wins.
+    Each tombstone sits at the move's position, so a later reuse of the old id still wins. Run again under the
+    ``label`` of the replica's last batch, it lists the same rows and writes nothing more.
     """
-    orphans = store(orphaned_rows(replica.rows(), records), report)
-    replica.append(tombstones_at(orphans))
+    orphans = save_result(orphaned_rows(replica.rows(without=label), records), report)
+    replica.append(tombstones_at(orphans), label)
     return orphans

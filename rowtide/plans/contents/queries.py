@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import payloads, schemas
 from rowtide.operators.apply import current_table, with_changes
-from rowtide.scratch import materialize, store, work_folder
+from rowtide.scratch import materialize, work_folder
+from rowtide.sources.results import save_result
 from rowtide.sources.tables import Tables
 
 
@@ -25,7 +26,7 @@ def unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_added_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store, as a side table of the replica, the current values of the fields that the fixed record drops."""
     values = schemas.added_column_values(Tables(spark, data_dir).messages())
-    return store(values, f"{work_folder(spark, work_dir)}/added_columns")
+    return save_result(values, f"{work_folder(spark, work_dir)}/added_columns")
 
 
 def profile_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def profile_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_products_and_services(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a link table by which the caught-up replica's contracts can be found by product or service."""
     links = payloads.unpack_lists(_current_contracts(Tables(spark, data_dir)))
-    return store(links, f"{work_folder(spark, work_dir)}/contract_links")
+    return save_result(links, f"{work_folder(spark, work_dir)}/contract_links")
 
 
 def unpack_operation_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.operators import compare, history, transactions, updates
 from rowtide.operators.apply import to_state, with_changes
 from rowtide.plans.defaults import RESTORE_SEQUENCES, ROLLBACK_SEQUENCE
-from rowtide.scratch import store, work_folder
+from rowtide.scratch import work_folder
+from rowtide.sources.results import save_result
 from rowtide.sources.tables import Tables
 
 
 def contract_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every archived version of every contract with the stretch of the log in which it was valid."""
     versions = history.contract_history(Tables(spark, data_dir).read("change_records"))
-    return store(versions, f"{work_folder(spark, work_dir)}/history")
+    return save_result(versions, f"{work_folder(spark, work_dir)}/history")
 
 
 def table_as_of_position(
@@ -24,7 +25,7 @@ def table_as_of_position(
     tables = Tables(spark, data_dir)
     writes = with_changes(tables.read("replica_state"), tables.read("change_records"))
     restored = history.tables_as_of(writes, sequences)
-    return store(restored, f"{work_folder(spark, work_dir)}/restored", partition_by=["as_of_sequence"])
+    return save_result(restored, f"{work_folder(spark, work_dir)}/restored", partition_by=["as_of_sequence"])
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def undo_changes(
 ) -> DataFrame:
     """Store the inverse feed that rolls the archive back to ``rollback_sequence``, newest change first."""
     inverse = history.inverse_feed(Tables(spark, data_dir).read("change_records"), rollback_sequence)
-    return store(inverse, f"{work_folder(spark, work_dir)}/inverse_feed")
+    return save_result(inverse, f"{work_folder(spark, work_dir)}/inverse_feed")
 
 
 def daily_table_size(spark: SparkSession, data_dir: str) -> DataFrame:

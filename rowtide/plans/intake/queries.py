@@ -11,6 +11,7 @@ from rowtide.schema import KEY, MESSAGE, POSITION, RECORD
 from rowtide.scratch import work_folder
 from rowtide.sources.feed import Feed
 from rowtide.sources.outputs import AuditTable, Quarantine
+from rowtide.sources.results import new_run
 from rowtide.sources.tables import Tables
 
 
@@ -64,8 +65,9 @@ def rows_to_inserts(spark: SparkSession, data_dir: str, taken_at: DumpPoint = DU
 
 def publish_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the archive's valid records as JSON lines, and return each message as replication decodes it."""
-    feed = Feed("text", f"{work_folder(spark, work_dir)}/feed")
-    feed.publish(Tables(spark, data_dir).read("change_records").where(is_valid()))
+    with new_run(spark, f"{work_folder(spark, work_dir)}/feed") as folder:
+        feed = Feed("text", folder)
+        feed.publish(Tables(spark, data_dir).read("change_records").where(is_valid()))
     return decode.decoded_records(decode.classify_messages(feed.read(spark))).select(*RECORD, "message_value")
 
 

@@ -7,8 +7,9 @@ from rowtide.operators.apply import DumpPoint
 from rowtide.operators.decode import changes_of_type, classify_messages, distinct_messages, rejected_rows, valid_changes
 from rowtide.plans.defaults import DUMP_POINT
 from rowtide.schema import RECORD
-from rowtide.scratch import materialize, store, work_folder
+from rowtide.scratch import materialize, work_folder
 from rowtide.sources.replica import Replica
+from rowtide.sources.results import save_result
 from rowtide.sources.tables import Tables
 
 
@@ -32,7 +33,7 @@ def cluster_rejected_messages(spark: SparkSession, data_dir: str, work_dir: str
     """The few faults behind the topic's invalid messages, each with a size and an example. Members are stored."""
     rejected = rejected_rows(classify_messages(Tables(spark, data_dir).messages(), payload=()))
     assigned = faults.assign_faults(distinct_messages(rejected))
-    return faults.summarize_faults(store(assigned, f"{work_folder(spark, work_dir)}/messages_by_fault"))
+    return faults.summarize_faults(save_result(assigned, f"{work_folder(spark, work_dir)}/messages_by_fault"))
 
 
 def flag_unusual_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -41,10 +42,10 @@ def flag_unusual_transactions(spark: SparkSession, data_dir: str, work_dir: str
     The usual ones are applied to a replica. The changes of the others are stored apart until someone clears them.
     """
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    model = store(anomalies.fit_size_model(tables.read("change_records")), f"{folder}/size_model")
+    model = save_result(anomalies.fit_size_model(tables.read("change_records")), f"{folder}/size_model")
     changes = materialize(valid_changes(tables.messages()).select(*RECORD))
-    verdicts = store(anomalies.flag_transactions(changes, model), f"{folder}/verdicts")
+    verdicts = save_result(anomalies.flag_transactions(changes, model), f"{folder}/verdicts")
     usual, unusual = anomalies.split_by_verdict(changes, verdicts)
-    store(unusual, f"{folder}/held_changes")
+    save_result(unusual, f"{folder}/held_changes")
     Replica(spark, f"{folder}/replica").apply(usual)
     return verdicts

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import sketches, traffic
 from rowtide.operators.decode import valid_changes
-from rowtide.scratch import store, work_folder
+from rowtide.scratch import work_folder
+from rowtide.sources.results import save_result
 from rowtide.sources.tables import Tables
 
 
@@ -37,4 +38,4 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_changed_contracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a sketch of each day's written ids, and estimate from those the contracts per day, week and overall."""
     daily = sketches.daily_id_sketches(valid_changes(Tables(spark, data_dir).messages(), payload=()))
-    return sketches.estimate_changed_contracts(store(daily, f"{work_folder(spark, work_dir)}/daily_sketches"))
+    return sketches.estimate_changed_contracts(save_result(daily, f"{work_folder(spark, work_dir)}/daily_sketches"))

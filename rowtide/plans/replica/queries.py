@@ -8,8 +8,9 @@ from rowtide.jobs.intake import validate_records
 from rowtide.jobs.replication import split_by_day
 from rowtide.operators import apply, lookups, sketches
 from rowtide.operators.compare import effects_of
-from rowtide.scratch import materialize, store, work_folder
+from rowtide.scratch import materialize, work_folder
 from rowtide.sources.replica import Replica
+from rowtide.sources.results import save_result
 from rowtide.sources.tables import Tables
 
 
@@ -20,8 +21,7 @@ def _of_type(tables: Tables, event_type: str) -> DataFrame:
 def _upsert_and_compare(spark: SparkSession, data_dir: str, work_dir: str | None, event_type: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     replica = Replica.copy_of(tables.read("replica_state"), f"{work_folder(spark, work_dir)}/replica")
-    before = replica.rows()
-    return effects_of(before, replica.apply(_of_type(tables, event_type)))
+    return effects_of(tables.read("replica_state"), replica.apply(_of_type(tables, event_type)))
 
 
 def apply_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -88,8 +88,8 @@ def retire_orphaned_rows(spark: SparkSession, data_dir: str, work_dir: str | Non
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
     records = tables.read("change_records")
     replica = Replica.copy_of(tables.read("replica_state"), f"{folder}/replica")
-    replica.apply(records)
-    return maintenance.retire_orphans(replica, records, f"{folder}/orphans")
+    replica.apply(records, "archive")
+    return maintenance.retire_orphans(replica, records, f"{folder}/orphans", "retirement")
 
 
 def lookup_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,5 +109,5 @@ def approx_membership_filter(spark: SparkSession, data_dir: str, work_dir: str |
     """Store a Bloom filter of the live ids, and tell from it alone which requested ids are worth looking up."""
     tables = Tables(spark, data_dir)
     live = materialize(apply.live_ids(tables.read("replica_state")))
-    bloom = store(sketches.build_membership_filter(live), f"{work_folder(spark, work_dir)}/membership_filter")
+    bloom = save_result(sketches.build_membership_filter(live), f"{work_folder(spark, work_dir)}/membership_filter")
     return sketches.probe_membership_filter(bloom, tables.read("lookup_requests"))

@@ -1,5 +1,7 @@
 """Replicating the topic, in each of its modes. Run again with the same ``work_dir``, each goes on where it stopped."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from rowtide.scratch import work_folder
 from rowtide.sources.database import DatabaseReplica, embedded_database_url
 from rowtide.sources.outputs import AuditTable, Quarantine, ResultTable
 from rowtide.sources.replica import ArrivalOrderReplica, Replica, Target
+from rowtide.sources.results import save_result
 from rowtide.sources.tables import Tables
 from rowtide.streaming.evolution import EvolvingReplica
 from rowtide.streaming.replication import run_recovery_drill, start_replication
@@ -86,20 +89,37 @@ def replicate_broker_to_database(
 
 
 def stream_whole_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replicate whole source transactions only, and tell of each whether it was released or why it is held."""
-    folder = work_folder(spark, work_dir)
-    gate = TransactionGate(spark, f"{folder}/transactions", Replica(spark, f"{folder}/replica"))
-    _stream_topic(Tables(spark, data_dir), folder, gate)
+    """Replicate only transactions that their commit markers show to be whole, and tell of each how it stands."""
+    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
+    gate = TransactionGate(spark, f"{folder}/transactions")
+    replicator = _lenient(spark, folder, Replica(spark, f"{folder}/replica"))
+    messages, markers = tables.replay("change_topic", folder), tables.replay("commit_markers", folder)
+    gate.follow(messages, markers, replicator, f"{folder}/checkpoint").awaitTermination()
     return gate.read()
 
 
-def evolve_replica_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replicate the topic while following its announcements; return the live contracts in the latest columns."""
+def evolve_replica_schema(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    renames: Mapping[str, str] | None = None,
+    topic: str = "change_topic",
+) -> DataFrame:
+    """Replicate the topic while following its announcements; return the live contracts in the latest columns.
+
+    ``renames`` maps old column names to new ones. Values that a column's type refuses are stored as ``unfit_values``.
+    """
     folder = work_folder(spark, work_dir)
-    replica = EvolvingReplica(spark, f"{folder}/evolving_replica")
-    source = Tables(spark, data_dir).replay("change_topic", folder)
-    replica.follow(source, f"{folder}/checkpoint").awaitTermination()
-    return replica.current()
+    replica = EvolvingReplica(spark, f"{folder}/evolving_replica", renames)
+    replica.follow(Tables(spark, data_dir).replay(topic, folder), f"{folder}/checkpoint").awaitTermination()
+    lineage = replica.lineage()
+    save_result(replica.unfit_values(lineage), f"{folder}/unfit_values")
+    return replica.current(lineage)
+
+
+def replicate_migrating_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Follow the source whose announcements place each migration in the log; return its contracts as they are now."""
+    return evolve_replica_schema(spark, data_dir, work_dir, topic="evolving_topic")
 
 
 def replicate_in_arrival_order(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

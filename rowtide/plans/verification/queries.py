@@ -57,8 +57,8 @@ def resync_from_dump(
     """Derive, publish and apply the changes that bring the stale replica level with the dump, and return them."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
     replica = Replica.copy_of(tables.read("replica_state"), f"{folder}/replica")
-    feed, report = Feed("text", f"{folder}/feed"), f"{folder}/resync"
-    resync = verification.resync_replica(tables.read("source_contracts"), taken_at, feed, replica, report)
+    feed, report, label = Feed("text", f"{folder}/feed"), f"{folder}/resync", f"resync-{taken_at.log_sequence}"
+    resync = verification.resync_replica(tables.read("source_contracts"), taken_at, feed, replica, report, label)
     return resync.changes.select(*POSITION, "event_type", *CONTRACT)
 
 

@@ -51,20 +51,25 @@ class Feed:
 
     def publish(self, records: DataFrame) -> None:
         """Append change records as JSON messages without a key."""
+        self.publish_texts(records.select(encode_record()))
+
+    def publish_texts(self, texts: DataFrame) -> None:
+        """Append each value of the one column of ``texts`` as a message without a key."""
         if self.format == "parquet":
             raise ValueError("A landed topic is read-only; publish to a kafka or text feed.")
-        writer = records.select(encode_record().alias("value")).write.format(self.format).mode("append")
+        writer = texts.toDF("value").write.format(self.format).mode("append")
         if self.format == "kafka":
             writer.options(**{"kafka.acks": "all", **self.options, "topic": self.location}).save()
         else:
             writer.options(**self.options).save(self.location)
 
     def as_messages(self, source_rows: DataFrame) -> DataFrame:
-        """Rows in this format's own columns, renamed and cast to the topic's."""
+        """Rows in this format's own columns, renamed and cast to the topic's. Lines also get their ``source_file``."""
         sources = _SOURCE_COLUMNS[self.format]
-        return source_rows.selectExpr(
-            *(f"CAST({sources.get(name, 'NULL')} AS {COLUMN_TYPES[name]}) AS {name}" for name in TOPIC)
-        )
+        columns = [f"CAST({sources.get(name, 'NULL')} AS {COLUMN_TYPES[name]}) AS {name}" for name in TOPIC]
+        if self.format == "text":
+            columns.append("_metadata.file_path AS source_file")
+        return source_rows.selectExpr(*columns)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.format(self.format).options(**self.options)

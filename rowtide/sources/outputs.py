@@ -1,23 +1,32 @@
 """The tables that replication keeps beside the replica."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.schema import ARRIVAL, KEY, MESSAGE, RECORD, ddl
 from rowtide.sources.batch_table import BatchTable
 
 
 class Quarantine(BatchTable):
-    """Invalid messages, with their original text and the reason for rejecting them."""
+    """Invalid messages, with their original text, the reason for rejecting them, and their number of ``copies``.
+
+    Lines of text files have no partition or offset. They are known by their ``source_file`` and text instead.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ddl(*ARRIVAL, "message_value", reason="string"))
+        columns = ddl(*ARRIVAL, "message_value", reason="string", source_file="string", copies="bigint")
+        super().__init__(spark, path, columns)
 
     def add(self, rejected: DataFrame, label: str | None = None) -> None:
         """Store a stream's batch once under its ``label``; without one, store the messages that are not there yet."""
+        if "source_file" not in rejected.columns:
+            rejected = rejected.withColumn("source_file", F.lit(None).cast("string"))
         if label is None:
-            # Lines of text files have no partition or offset, so the text is part of a message's identity.
-            identity = [*MESSAGE, "message_value"]
-            rejected = self.unseen(rejected.dropDuplicates(identity), identity)
+            identity = [*MESSAGE, "source_file", "message_value"]
+            counted = rejected.groupBy(*identity, "arrived_at", "reason").agg(F.count("*").alias("copies"))
+            rejected = self.unseen(counted, identity)
+        else:
+            rejected = rejected.withColumn("copies", F.lit(1).cast("bigint"))
         # Rejects are few, and would otherwise make a tiny file for every task that parsed the input.
         self.append(rejected.hint("rebalance"), label)
 

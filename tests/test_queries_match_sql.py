@@ -1,4 +1,6 @@
-"""Every query whose result SQL can state gives exactly that result."""
+"""Every query whose result SQL can state gives exactly that result, and any query can be run again."""
+
+import inspect
 
 import pytest
 
@@ -7,10 +9,11 @@ from tests.support import bag, run_sql
 
 QUERIES = named_queries()
 SQL = expected_sql()
+STORING = [name for name, query in QUERIES.items() if "work_dir" in inspect.signature(query).parameters]
 
 
-def assert_matches_sql(spark, name, data_dir):
-    actual = QUERIES[name](spark, data_dir).toArrow()
+def assert_matches_sql(spark, name, data_dir, *work_dir):
+    actual = QUERIES[name](spark, data_dir, *work_dir).toArrow()
     expected = run_sql(SQL[name], data_dir)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
@@ -18,11 +21,18 @@ def assert_matches_sql(spark, name, data_dir):
     return actual
 
 
-@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("name", [name for name in SQL if name not in STORING])
 def test_on_the_sample_tables(spark, small_tables, name):
     assert_matches_sql(spark, name, small_tables)
 
 
+@pytest.mark.parametrize("name", STORING)
+def test_twice_on_the_sample_tables_in_one_work_folder(spark, small_tables, tmp_path, name):
+    places = small_tables, str(tmp_path)
+    first = assert_matches_sql(spark, name, *places) if name in SQL else QUERIES[name](spark, *places).toArrow()
+    assert bag(QUERIES[name](spark, *places)) == bag(first)
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_on_hostile_tables_with_hot_keys_split(spark, hostile_tables, as_if_large, name):
     assert assert_matches_sql(spark, name, hostile_tables).num_rows > 0
