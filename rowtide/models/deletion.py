@@ -1,26 +1,31 @@
-"""Predicting from a contract's payload whether it will be deleted."""
+"""Predicting from a contract's payload whether it will be deleted.
+
+The model adds up a weight per token into log-odds. It is a table, fitted by one aggregation and applied by a join,
+so it has room for every token of every payload.
+"""
 
 import logging
+import math
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.ordered import scan_in_order, sum_before
 from rowtide.schema import KEY, PAYLOAD
-from rowtide.scratch import materialize, store
+from rowtide.scratch import materialize
+from rowtide.sources.results import save_result
 
 log = logging.getLogger(__name__)
 
 # A token is a JSON flag together with its value, or else a word.
 _TOKEN = r'\w++"\s*+:\s*+"(?:true|false)|[\p{L}\p{N}_]++'
-_MAX_TOKENS = 512
-# Among many thousands of unrelated tokens, few reach this many standard errors from the base rate by chance.
-_MIN_EVIDENCE = 3.5
-_MIN_CONTRACTS = 20
+# The intercept is kept as the weight of a token that every contract has.
+_INTERCEPT = "intercept"
+# The lasso penalty, in standard errors of a token's effect.
+_PENALTY = 2.5
+# Decimals add up alike in any order, so equal payloads get equal scores.
+_WEIGHT_TYPE = "decimal(18, 9)"
 
 
 def label_deletions(dump: DataFrame, deletes: DataFrame, dump_sequence: int) -> DataFrame:
@@ -40,25 +45,29 @@ def payload_tokens() -> Column:
     return F.concat(*(tokens_of(name) for name in PAYLOAD))
 
 
-def fit_deletion_model(examples: DataFrame) -> PipelineModel:
-    """A logistic regression from ``tokens`` to ``deleted``, over the tokens that tell the two labels apart.
+def fit_deletion_model(examples: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``token``, learnt from rows of ``tokens`` and ``deleted``. Zero weights are not listed.
 
-    Contracts that share those tokens are merged into one weighted row, so the solver iterates over little data.
+    A weight is the first Newton step of a logistic regression on that token, shrunk towards zero by a lasso penalty.
     """
-    vocabulary = _telling_tokens(examples) or ["none"]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    patterns = examples.groupBy(
-        F.sort_array(F.filter("tokens", lambda token: token.isin(vocabulary))).alias("tokens"), "deleted"
-    ).agg(F.count("*").alias("weight"))
     # Laplace's prior of one outcome of each kind keeps the fit finite when a label is absent.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array()", "id = 1", "1")
-    training = vectorizer.transform(patterns.union(prior)).withColumn("label", F.col("deleted").cast("double"))
-    return PipelineModel([vectorizer, LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30).fit(training)])
+    (rate,) = examples.selectExpr("(count_if(deleted) + 1) / (count(*) + 2)").first()
+    excess, information = F.count_if("deleted") - F.count("*") * rate, F.count("*") * rate * (1 - rate)
+    shrunk = F.signum(excess) * F.greatest(F.abs(excess) - _PENALTY * F.sqrt(information), F.lit(0))
+    tokens = examples.select(F.explode("tokens").alias("token"), "deleted")
+    weights = tokens.groupBy("token").agg((shrunk / (information + 1)).alias("weight")).where("weight != 0")
+    log_odds = F.lit(math.log(rate / (1 - rate)))
+    intercept = examples.sparkSession.range(1, numPartitions=1).select(F.lit(_INTERCEPT), log_odds)
+    return weights.union(intercept).withColumn("weight", F.col("weight").cast(_WEIGHT_TYPE))
 
 
-def score_contracts(model: PipelineModel, contracts: DataFrame) -> DataFrame:
-    """Add the ``score``, the estimated chance of deletion, to rows that have :func:`payload_tokens` as ``tokens``."""
-    return model.transform(contracts).select(*contracts.columns, vector_to_array("probability")[1].alias("score"))
+def score_contracts(model: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Rows with a contract's :func:`payload_tokens` as ``tokens``, with the chance of deletion as ``score`` instead."""
+    kept = [name for name in contracts.columns if name != "tokens"]
+    digests = F.transform(F.array_append("tokens", _INTERCEPT), lambda token: F.md5(token))
+    tokens = contracts.select(*kept, F.explode(digests).alias("digest"))
+    weighted = join_lookup(tokens, model.select(F.md5("token").alias("digest"), "weight"), ["digest"])
+    return weighted.groupBy(*kept).agg(F.expr("1 / (1 + exp(-sum(weight))) AS score"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -80,25 +89,7 @@ def train_and_evaluate(labelled: DataFrame, output: str, folds: int = 5) -> Data
     """
     held_out = F.crc32(F.col(KEY).cast("binary")) % folds == 0
     examples = materialize(labelled.select(KEY, "deleted", payload_tokens().alias("tokens")))
-    model = fit_deletion_model(examples.where(~held_out))
-    model.save(f"{output}/model")
-    scores = store(score_contracts(model, examples.where(held_out)).drop("tokens"), f"{output}/scores")
-    log.info("Held-out quality: %s", store(ranking_quality(scores), f"{output}/quality").first())
+    model = save_result(fit_deletion_model(examples.where(~held_out)), f"{output}/model")
+    scores = save_result(score_contracts(model, examples.where(held_out)), f"{output}/scores")
+    log.info("Held-out quality: %s", save_result(ranking_quality(scores), f"{output}/quality").first())
     return scores
-
-
-def _telling_tokens(examples: DataFrame) -> list[str]:
-    """The tokens whose contracts are deleted at a rate furthest from the base rate; at most ``_MAX_TOKENS``."""
-    rate = examples.selectExpr("avg(int(deleted))").first()[0]
-    if rate in (None, 0, 1):
-        return []
-    contracts = F.count("*")
-    evidence = F.abs(F.count_if("deleted") - contracts * rate) / F.sqrt(contracts * rate * (1 - rate))
-    strongest = (
-        examples.select(F.explode("tokens").alias("token"), "deleted")
-        .groupBy("token")
-        .agg(contracts.alias("contracts"), evidence.alias("evidence"))
-        .where(f"contracts >= {_MIN_CONTRACTS} AND evidence >= {_MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "token")
-    )
-    return [row["token"] for row in strongest.take(_MAX_TOKENS)]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.graphs import connected_components
-from rowtide.operators.joins import join_lookup
+from rowtide.operators.joins import join_lookup, join_salted
 from rowtide.schema import ARRIVAL, CONTRACT, EVENT_TYPES, NUMBER_FIELDS, RECORD_FIELDS
 from rowtide.scratch import materialize
 
@@ -62,7 +62,7 @@ def assign_faults(rejected: DataFrame, min_likeness: float = 0.7) -> DataFrame:
     )
     words = F.array_distinct(F.regexp_extract_all(F.lower("template"), F.lit(r'[\p{L}\p{N}_]++|[^\s":]'), 0))
     templates = messages.select("template_id", "reason", "template").distinct().withColumn("words", words)
-    components = connected_components(_similar_templates(templates, min_likeness))
+    components = connected_components(similar_templates(materialize(templates), min_likeness))
     return join_lookup(messages, components.toDF("template_id", "component"), ["template_id"], "left").select(
         *rejected.columns, "template", F.coalesce("component", "template_id").alias("fault_id")
     )
@@ -97,20 +97,18 @@ def summarize_faults(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _similar_templates(templates: DataFrame, min_likeness: float) -> DataFrame:
+def similar_templates(templates: DataFrame, min_likeness: float) -> DataFrame:
+    """Links from the first template ``a`` of each MinHash bucket to the members ``b`` that are like it."""
     buckets = f"""
         explode(transform(sequence(1, {_BANDS}), band -> xxhash64(reason, band,
             transform(sequence(1, {_HASHES_PER_BAND}), i -> array_min(transform(words, w -> xxhash64(band, i, w)))))))
         AS bucket
     """
-    members = templates.selectExpr("template_id", "words", buckets)
-    leaders = members.groupBy("bucket").agg(
-        F.min(F.struct("template_id", "words")).alias("leader"), F.count("*").alias("size")
-    )
-    likeness = "try_divide(size(array_intersect(words, leader.words)), size(array_union(words, leader.words)))"
-    return (
-        members.join(materialize(leaders.where("size > 1")), "bucket")
-        .where(f"template_id != leader.template_id AND {likeness} >= {min_likeness}")
-        .selectExpr("leader.template_id AS a", "template_id AS b")
-        .distinct()
-    )
+    members = materialize(templates.selectExpr("template_id AS b", buckets))
+    leaders = members.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("size")).where("size > 1")
+    # The variants of one fault share their buckets by design, so both a bucket and its leader can be hot.
+    led = join_lookup(members, materialize(leaders), ["bucket"]).where("a != b").select("a", "b").distinct()
+    pairs = materialize(led.join(templates.selectExpr("template_id AS b", "words"), "b"))
+    likeness = "try_divide(size(array_intersect(words, leader_words)), size(array_union(words, leader_words)))"
+    compared = join_salted(pairs, templates.selectExpr("template_id AS a", "words AS leader_words"), ["a"])
+    return compared.where(f"{likeness} >= {min_likeness}").select("a", "b")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import time_slot
 from rowtide.schema import MESSAGE
-from rowtide.scratch import materialize, store
+from rowtide.scratch import materialize
+from rowtide.sources.results import save_result
 
 WEEK_HOURS = 168
 
-# How much lower another method's error must be before it is trusted over the plain mean.
-_REQUIRED_GAIN = 0.02
-_METHODS = ("mean", "median", "pooled")
+# The most by which a forecast departs from the mean, and so the most by which its error can exceed the mean's.
+_LEEWAY = 0.49
 
 
 def hourly_volume(deliveries: DataFrame) -> tuple[DataFrame, range]:
@@ -29,18 +29,12 @@ def hourly_volume(deliveries: DataFrame) -> tuple[DataFrame, range]:
 
 
 def fit_profile(volume: DataFrame, hours: range) -> DataFrame:
-    """The ``predicted`` volume for each ``hour_of_week``, learnt from ``hours`` by the ``method`` that suits them.
+    """The ``predicted`` volume for each ``hour_of_week``, learnt from ``hours``.
 
-    Outages leave empty hours and then a spike, which distort a mean. So the mean competes with two robust
-    methods, each fitted without the last week of ``hours`` and scored on it.
+    It is that hour's ``mean``, moved a bounded step towards a ``robust`` estimate, which outages do not distort.
     """
-    method = "mean"
-    if len(hours) >= 3 * WEEK_HOURS:
-        trial = _during(volume, hours[-WEEK_HOURS:]).join(_profiles(volume, hours[:-WEEK_HOURS]), "hour_of_week")
-        errors = trial.selectExpr(*(f"avg(abs(actual - {name})) AS {name}" for name in _METHODS)).first().asDict()
-        errors["mean"] *= 1 - _REQUIRED_GAIN
-        method = min(_METHODS, key=errors.get)
-    return _profiles(volume, hours).selectExpr("hour_of_week", f"{method} AS predicted", f"'{method}' AS method")
+    predicted = f"least(greatest(robust, mean - {_LEEWAY}), mean + {_LEEWAY}) AS predicted"
+    return _profiles(volume, hours).selectExpr("hour_of_week", "mean", "robust", predicted)
 
 
 def forecast_last_week(deliveries: DataFrame, model_path: str) -> DataFrame:
@@ -48,7 +42,7 @@ def forecast_last_week(deliveries: DataFrame, model_path: str) -> DataFrame:
     volume, hours = hourly_volume(deliveries)
     if len(hours) < 2 * WEEK_HOURS:
         hours = range(0)
-    profile = store(fit_profile(volume, hours[:-WEEK_HOURS]), model_path)
+    profile = save_result(fit_profile(volume, hours[:-WEEK_HOURS]), model_path)
     forecast = _during(volume, hours[-WEEK_HOURS:]).join(profile, "hour_of_week")
     return forecast.selectExpr("timestamp_seconds(hour * 3600) AS hour_start", "actual", "predicted")
 
@@ -59,9 +53,9 @@ def _during(volume: DataFrame, hours: range) -> DataFrame:
 
 
 def _profiles(volume: DataFrame, hours: range) -> DataFrame:
-    """One row per hour of the week, with a column per method.
+    """One row per hour of the week, with its estimates.
 
-    ``pooled`` averages the median with its day's level times its hour's share of a day, which borrows strength
+    ``robust`` averages the median with its day's level times its hour's share of a day, which borrows strength
     from the other days where counts are noisy.
     """
     same_day = Window.partitionBy(F.expr("hour_of_week DIV 24"))
@@ -72,5 +66,5 @@ def _profiles(volume: DataFrame, hours: range) -> DataFrame:
         .agg(F.avg("actual").alias("mean"), F.median("actual").alias("median"))
         .withColumn("day_total", F.sum("median").over(same_day))
         .withColumn("hour_share", F.try_divide(F.sum("median").over(same_hour), F.sum("day_total").over(same_hour)))
-        .withColumn("pooled", F.expr("(median + day_total * ifnull(hour_share, 0)) / 2"))
+        .withColumn("robust", F.expr("(median + day_total * ifnull(hour_share, 0)) / 2"))
     )

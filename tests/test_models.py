@@ -6,13 +6,14 @@ from datetime import timedelta
 from statistics import fmean
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from rowtide.models import anomalies, deletion, faults, volume
 from rowtide.operators.decode import classify_messages, rejected_rows
 from rowtide.plans.catalog import with_shared_terms
 from rowtide.plans.learning import queries
+from rowtide.session import settings
 from rowtide.sources.replica import Replica
+from rowtide.sources.results import read_result
 from tests.support import (
     START,
     as_json,
@@ -51,14 +52,21 @@ def test_the_forecast_beats_the_weekly_mean_on_the_sample_topic(spark, medium_ta
     assert fmean(abs(row["actual"] - row["predicted"]) for row in rows) < mean_error
 
 
-def test_the_forecast_ignores_an_outage_and_the_held_out_week(spark, tmp_path):
-    training = [1 + hour % 24 // 8 for hour in range(5 * WEEK)]
+def test_the_forecast_leans_away_from_an_outage_and_ignores_the_held_out_week(spark, tmp_path):
+    usual = [1 + hour % 24 // 8 for hour in range(WEEK)]
+    training = usual * 5
     training[200:210] = [0] * 9 + [60]
     rows = forecast(spark, tmp_path / "model", training + [0] * (WEEK - 1) + [40])
-    expected = {START + timedelta(hours=hour): 1 + hour % 24 // 8 for hour in range(5 * WEEK, 6 * WEEK)}
-    assert mapping(rows, "hour_start", "predicted") == pytest.approx(expected)
+    means = [fmean(training[hour::WEEK]) for hour in range(WEEK)]
+    expected = [min(max(count, mean - 0.49), mean + 0.49) for count, mean in zip(usual, means)]
+    assert [value for _, value in sorted(bag(rows, "hour_start", "predicted"))] == pytest.approx(expected)
     assert bag(rows, "actual") == Counter({(0,): WEEK - 1, (40,): 1})
-    assert spark.read.parquet(str(tmp_path / "model")).count() == WEEK
+    assert read_result(spark, str(tmp_path / "model")).count() == WEEK
+
+
+def test_the_forecast_stays_near_the_mean_where_the_median_would_mislead(spark, tmp_path):
+    rows = dicts(forecast(spark, tmp_path / "model", [level for level in (10, 10, 40, 10, 20) for _ in range(WEEK)]))
+    assert fmean(abs(row["actual"] - row["predicted"]) for row in rows) <= 0.5 + abs(20 - fmean([10, 10, 40, 10]))
 
 
 @pytest.mark.parametrize(("hours", "rows"), [(2 * WEEK - 1, 0), (2 * WEEK, WEEK)])
@@ -83,7 +91,7 @@ def test_deletion_scores_rank_held_out_contracts(spark, medium_tables, tmp_path)
     deleted, kept = ([row["score"] for row in dicts(scored) if row["deleted"] == label] for label in (True, False))
     area = fmean((high > low) + (high == low) / 2 for high in deleted for low in kept)
     assert area > 0.64 and 0 < min(deleted + kept) <= max(deleted + kept) < 1
-    assert spark.read.parquet(f"{tmp_path}/deletion/quality").first()["area_under_roc"] == pytest.approx(area)
+    assert read_result(spark, f"{tmp_path}/deletion/quality").first()["area_under_roc"] == pytest.approx(area)
 
 
 def test_held_out_labels_do_not_reach_the_stored_model(spark, tmp_path):
@@ -96,11 +104,17 @@ def test_held_out_labels_do_not_reach_the_stored_model(spark, tmp_path):
         scores.append(mapping(scored, "contract_id", "score"))
     assert scores[0] == pytest.approx(scores[1]) and len(set(scores[0].values())) <= len(payloads)
 
-    model = PipelineModel.load(f"{tmp_path}/0/model")
+    model = read_result(spark, f"{tmp_path}/0/model")
     rescored = deletion.score_contracts(model, contracts.withColumn("tokens", deletion.payload_tokens()))
     assert all((row["score"] > 0.5) == (row["tags"] == "trial") for row in dicts(rescored))
 
 
+def test_every_one_of_thousands_of_telling_tokens_is_used(spark):
+    examples = spark.range(40_000).selectExpr("id", "id % 2 = 0 AS deleted", "array(string(id % 2000)) AS tokens")
+    scored = dicts(deletion.score_contracts(deletion.fit_deletion_model(examples), examples.where("id < 2000")))
+    assert len(scored) == 2000 and all(row["score"] > 0.6 if row["deleted"] else row["score"] < 0.4 for row in scored)
+
+
 def test_broken_payloads_get_scores(spark, hostile_tables):
     scores = [row["score"] for row in dicts(queries.predict_contract_deletion(spark, hostile_tables))]
     assert scores and all(0 <= score <= 1 for score in scores)
@@ -132,6 +146,21 @@ def test_messages_with_one_fault_form_one_cluster(spark):
     assert sorted(map(sorted, clusters.values())) == [[fault] for fault in sorted(makers)]
 
 
+def test_the_variants_of_one_fault_are_spread_over_tasks(spark, event_log, as_if_large):
+    words = "array_append(transform(sequence(1, 60), n -> string(-n)), string(id)) AS words"
+    templates = spark.range(2000, numPartitions=32).selectExpr("md5(string(id)) AS template_id", "'' AS reason", words)
+    links = []
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain | {"spark.sql.shuffle.partitions": "64", "spark.sql.files.minPartitionNum": "32"}):
+        tasks = event_log.tasks_of(lambda: links.extend(faults.similar_templates(templates, 0.7).collect()))
+    assert len({end for link in links for end in link}) == 2000
+
+    loads = defaultdict(list)
+    for stage, metrics in tasks:
+        loads[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+    assert all(max(rows) < 0.15 * sum(rows) and max(rows) < 1900 for rows in loads.values() if sum(rows) > 1900)
+
+
 @pytest.mark.parametrize(("tables", "most_faults"), [("medium_tables", 25), ("hostile_tables", 80)])
 def test_the_faults_cover_every_invalid_message(spark, request, tables, most_faults):
     folder = request.getfixturevalue(tables)
@@ -157,7 +186,7 @@ def test_a_mass_delete_is_held_even_if_the_archive_has_seen_one(spark, tmp_path)
     assert mapping(verdicts, "log_sequence", "is_unusual") == {2000: False, 2001: False, 2002: True}
     assert verdicts.where("is_unusual").first()["rarest_measure"] == "deletes"
     assert set(tags_by_id(Replica(spark, f"{tmp_path}/work/replica").current())) == {"C1", "loose"}
-    assert spark.read.parquet(f"{tmp_path}/work/held_changes").count() == 39
+    assert read_result(spark, f"{tmp_path}/work/held_changes").count() == 39
 
 
 def test_few_sample_transactions_are_flagged_and_all_mass_deletes_are(spark, medium_tables):
