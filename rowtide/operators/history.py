@@ -9,6 +9,7 @@ from rowtide.functions.records import has_full_position, is_valid, is_write, pos
 from rowtide.operators.apply import greatest_rows, to_state
 from rowtide.operators.ordered import following, scan_in_order, sum_after, sum_before
 from rowtide.schema import CONTRACT, KEY, PAYLOAD, POSITION, PRECEDENCE
+from rowtide.scratch import materialize
 
 _INVERSE_TYPE = {
     "insert": "delete",
@@ -40,7 +41,7 @@ def as_versions(writes: DataFrame, *kept: str) -> DataFrame:
 def contract_history(records: DataFrame) -> DataFrame:
     """Every version of every contract, numbered, with the stretch of the log in which it was valid."""
     scans = {"ends": following(position()), "earlier_versions": sum_before(F.expr("int(NOT is_deleted)"))}
-    writes = scan_in_order(placed_writes(records), [KEY], POSITION, scans)
+    writes = scan_in_order(materialize(placed_writes(records)), [KEY], POSITION, scans)
     return as_versions(writes.withColumn("version_number", F.col("earlier_versions") + 1), "version_number")
 
 
@@ -68,13 +69,26 @@ def tables_as_of(state: DataFrame, sequences: Sequence[int]) -> DataFrame:
 
 
 def inverse_feed(records: DataFrame, rollback_sequence: int) -> DataFrame:
-    """The changes after ``rollback_sequence`` with their types inverted, numbered newest first in ``undo_order``."""
+    """The changes after ``rollback_sequence`` with their types inverted, numbered newest first in ``undo_order``.
+
+    They form one new transaction after all ``records``, so they win when applied in log order. The position that
+    each one undoes is in ``undone_sequence`` and ``undone_event``.
+    """
     order = [*POSITION, "event_type", KEY]
     undone = records.where(is_valid() & (F.col("log_sequence") > rollback_sequence))
-    distinct = undone.select(*order, *PAYLOAD).distinct()
+    distinct = materialize(undone.select(*order, *PAYLOAD).distinct())
+    (next_sequence,) = records.selectExpr("ifnull(max(log_sequence), 0) + 1").first()
     return (
         scan_in_order(distinct, [], order, {"later_changes": sum_after(F.lit(1))}, ties=PAYLOAD)
-        .selectExpr("later_changes + 1 AS undo_order", *POSITION, "event_type", *CONTRACT)
+        .selectExpr(
+            "later_changes + 1 AS undo_order",
+            f"{next_sequence}L AS log_sequence",
+            "int(later_changes + 1) AS event_number",
+            "event_type",
+            *CONTRACT,
+            "log_sequence AS undone_sequence",
+            "event_number AS undone_event",
+        )
         .replace(_INVERSE_TYPE, subset="event_type")
     )
 

@@ -30,7 +30,7 @@ def before_image_mismatches(records: DataFrame) -> DataFrame:
     write = F.when(F.expr("deleted_row IS NOT NULL OR written_row IS NOT NULL"), F.struct(*POSITION, row_left))
     old_images = "stack(2, 'update_before', before_image, 'delete', deleted_row) AS (event_type, image)"
     return (
-        scan_in_order(steps, [KEY], POSITION, {"prior": previous(write)})
+        scan_in_order(materialize(steps), [KEY], POSITION, {"prior": previous(write)})
         .selectExpr(KEY, *POSITION, old_images, *_PREVIOUS_POSITION, "prior.row_left")
         .where("image != row_left")
         .withColumn("differing_columns", differing_columns("image", "row_left"))

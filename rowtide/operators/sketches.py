@@ -1,6 +1,8 @@
 """Small summaries that answer questions about contract ids approximately."""
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ _IDS_PER_BLOCK = 16
 _BLOCK_WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BITS_PER_WORD = 2
 _MIN_BLOCKS_PER_FILE = 4096
+_MAX_BROADCAST_BLOCKS = 2**19
 
 
 def daily_id_sketches(changes: DataFrame) -> DataFrame:
@@ -46,36 +49,48 @@ def _bits_in(word: str) -> Column:
     return F.expr(" | ".join(bits))
 
 
+def _filter_blocks(ids: DataFrame, blocks: int) -> DataFrame:
+    words = (F.bit_or(_bits_in(word)).alias(word) for word in _BLOCK_WORDS)
+    return ids.groupBy(_block_of(blocks).alias("block")).agg(*words)
+
+
+def _has_all_bits() -> Column:
+    return reduce(and_, (F.col(word).bitwiseAND(_bits_in(word)).eqNullSafe(_bits_in(word)) for word in _BLOCK_WORDS))
+
+
 def build_membership_filter(ids: DataFrame) -> DataFrame:
     """A blocked Bloom filter over distinct ``ids``, at 2.5 bytes per id. ``ids`` is read twice.
 
     The filter is a table of 256-bit blocks, so no machine has to hold all of it to build or probe it.
     """
     blocks = max(1, math.ceil(ids.count() / _IDS_PER_BLOCK))
-    return (
-        ids.groupBy(_block_of(blocks).alias("block"))
-        .agg(*(F.bit_or(_bits_in(word)).alias(word) for word in _BLOCK_WORDS))
-        .withColumn("blocks", F.lit(blocks).cast("bigint"))
-        .coalesce(math.ceil(blocks / _MIN_BLOCKS_PER_FILE))
-    )
+    bloom = _filter_blocks(ids, blocks).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    return bloom.coalesce(math.ceil(blocks / _MIN_BLOCKS_PER_FILE))
 
 
 def probe_membership_filter(bloom: DataFrame, ids: DataFrame) -> DataFrame:
     """Each distinct id with ``maybe_present``, which is false only for ids that are certainly not in the filter."""
     header = bloom.select("blocks").first()
-    all_set = F.lit(True)
-    for word in _BLOCK_WORDS:
-        all_set &= F.col(word).bitwiseAND(_bits_in(word)).eqNullSafe(_bits_in(word))
     return (
         ids.select(KEY)
         .dropna()
         .distinct()
         .withColumn("block", _block_of(header["blocks"] if header else 1))
         .join(bloom, "block", "left")
-        .select(KEY, all_set.alias("maybe_present"))
+        .select(KEY, _has_all_bits().alias("maybe_present"))
     )
 
 
+def prefilter_by_ids(rows: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
+    """The ``rows`` whose id is among ``ids``, and few others, without shuffling any row.
+
+    The Bloom filter that is broadcast has a bounded size, so beyond 8 million ids it lets more of the others through.
+    """
+    blocks = min(id_count // _IDS_PER_BLOCK + 1, _MAX_BROADCAST_BLOCKS)
+    probed = rows.withColumn("block", _block_of(blocks)).join(F.broadcast(_filter_blocks(ids, blocks)), "block")
+    return probed.where(_has_all_bits()).select(*rows.columns)
+
+
 def merge_load_summary(summary: DataFrame, loads: DataFrame, counters: int) -> DataFrame:
     """Add exact per-contract ``loads`` to a summary of the heaviest contracts. ``loads`` is read twice.
 

@@ -4,9 +4,14 @@ import re
 
 import pytest
 
+from rowtide.jobs.intake import land_messages
 from rowtide.operators.apply import current_table, to_state
 from rowtide.operators.decode import valid_changes
+from rowtide.operators.history import contract_history
+from rowtide.operators.integrity import before_image_mismatches
+from rowtide.operators.lookups import lookup_contracts
 from rowtide.plans.catalog import named_queries
+from rowtide.schema import PAYLOAD
 from rowtide.session import settings
 from rowtide.sources.tables import Tables
 from tests.support import final_plan
@@ -53,3 +58,29 @@ def test_queries_on_positions_read_no_payload(spark, small_tables, name):
 def test_routing_filters_in_the_scan(spark, small_tables):
     plan = final_plan(named_queries()["route_changes"](spark, small_tables))
     assert "PushedFilters: [IsNotNull(contract_id), In(event_type" in plan
+
+
+@pytest.mark.parametrize("operator", [contract_history, before_image_mismatches])
+def test_sliced_windows_do_not_repeat_the_work_on_their_input(spark, small_tables, as_if_large, operator):
+    result = operator(Tables(spark, small_tables).read("change_records"))
+    assert not any("change_records" in file for file in result.inputFiles())
+
+
+def shuffled(event_log, action, unit):
+    return sum(metrics["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for _, metrics in event_log.tasks_of(action))
+
+
+def test_a_lookup_of_too_many_ids_to_broadcast_shuffles_few_other_rows(spark, event_log, as_if_large):
+    columns = ["string(id) AS contract_id", "id AS log_sequence", "1 AS event_number", "false AS is_deleted"]
+    state = spark.range(200_000).selectExpr(*columns, *(f"'' AS {name}" for name in PAYLOAD))
+    ids, found = state.where("id < 200"), []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = shuffled(event_log, lambda: found.extend(lookup_contracts(state, ids).collect()), "Records")
+    assert len(found) == 200 and rows < 4000
+
+
+def test_landing_shuffles_the_texts_once(spark, event_log, tmp_path):
+    noise = "array_join(transform(sequence(1, 100), n -> md5(string(100 * id + n))), '') AS message_value"
+    columns = ["0L AS topic_partition", "id AS topic_offset", "timestamp_seconds(id) AS arrived_at"]
+    topic = spark.range(500).selectExpr(*columns, "'' AS message_key", noise)
+    assert shuffled(event_log, lambda: land_messages(topic, f"{tmp_path}/landing"), "Bytes") < 1.2 * 500 * 3200
