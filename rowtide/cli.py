@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from rowtide.jobs.replication import ERROR_MODES, replicate_files
-from rowtide.jobs.verification import send_and_verify
+from rowtide.jobs.replication import ERROR_MODES, Replicator, replicate_files
+from rowtide.jobs.verification import Watch, send_and_verify, verify_running_replication
 from rowtide.operators.apply import DumpPoint
 from rowtide.plans.catalog import named_queries
 from rowtide.schema import CONTRACT, ddl
@@ -18,6 +19,7 @@ from rowtide.sources.database import DatabaseReplica
 from rowtide.sources.feed import FEED_FORMATS, Feed
 from rowtide.sources.outputs import AuditTable, Quarantine, ResultTable
 from rowtide.sources.replica import ReadableTarget, Replica
+from rowtide.sources.tables import TABLE_SCHEMAS
 from rowtide.streaming.replication import start_replication
 from rowtide.streaming.runtime import run_with_restarts
 from rowtide.streaming.transactions import TransactionGate
@@ -29,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if getattr(args, "on_error", None) == "quarantine" and not args.quarantine:
         parser.error("--on-error quarantine needs --quarantine")
+    if getattr(args, "whole_transactions", None) and not args.commit_markers:
+        parser.error("--whole-transactions needs --commit-markers")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
     return args.run(args) or 0
@@ -37,19 +41,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _replicate(args: argparse.Namespace) -> None:
     """Keep a replica current from a stream of change messages."""
     spark = build_session()
-    source = _feed(args).stream(spark)
-    target = _replica(spark, args)
-    if args.whole_transactions:
-        target = TransactionGate(spark, args.whole_transactions, target)
+    source, target = _feed(args).stream(spark), _replica(spark, args)
     outputs = {
-        "quarantine": Quarantine(spark, args.quarantine) if args.quarantine else None,
+        "quarantine": _quarantine(spark, args),
         "audit": AuditTable(spark, args.audit) if args.audit else None,
         "results": ResultTable(spark, args.results) if args.results else None,
     }
-    run_with_restarts(
-        lambda: start_replication(source, target, args.checkpoint, args.on_error, interval=args.interval, **outputs),
-        args.retries,
-    )
+    if args.whole_transactions:
+        gate, replicator = TransactionGate(spark, args.whole_transactions), Replicator(target, args.on_error, **outputs)
+        markers = spark.readStream.schema(TABLE_SCHEMAS["commit_markers"]).parquet(args.commit_markers)
+        start = partial(gate.follow, source, markers, replicator, args.checkpoint)
+    else:
+        start = partial(start_replication, source, target, args.checkpoint, args.on_error, **outputs)
+    run_with_restarts(lambda: start(interval=args.interval), args.retries)
 
 
 def _replicate_files(args: argparse.Namespace) -> None:
@@ -58,11 +62,21 @@ def _replicate_files(args: argparse.Namespace) -> None:
 
 
 def _send_and_verify(args: argparse.Namespace) -> int:
-    """Publish a table as inserts, replicate them, and fail unless every id arrived."""
+    """Publish a table as inserts, have them replicated, and fail unless every id arrived."""
     spark = build_session()
     contracts = spark.read.schema(ddl(*CONTRACT)).parquet(args.table)
     taken_at = DumpPoint(args.log_sequence, args.epoch_seconds)
-    return int(send_and_verify(contracts, taken_at, _feed(args), _replica(spark, args), args.report).failed)
+    places = _feed(args), _replica(spark, args), args.report
+    watch = None if args.watch is None else Watch(args.watch)
+    return int(send_and_verify(contracts, taken_at, *places, args.on_error, _quarantine(spark, args), watch).failed)
+
+
+def _verify_running(args: argparse.Namespace) -> int:
+    """Send a running replication a malformed message and inserts, and fail unless every id reaches its replica."""
+    spark = build_session()
+    sends = spark.read.schema(TABLE_SCHEMAS["sent_contracts"]).parquet(args.sends)
+    outcome = verify_running_replication(sends, _feed(args), _replica(spark, args), args.report, Watch(args.watch))
+    return int(outcome.failed)
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -91,6 +105,10 @@ def _feed(args: argparse.Namespace) -> Feed:
     return Feed(args.feed_format, args.feed, dict(args.feed_option))
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> Quarantine | None:
+    return Quarantine(spark, args.quarantine) if args.quarantine else None
+
+
 def _replica(spark: SparkSession, args: argparse.Namespace) -> ReadableTarget:
     if args.target.startswith("jdbc:"):
         return DatabaseReplica(spark, args.target, args.database_table, dict(args.database_property), args.text_type)
@@ -138,6 +156,7 @@ def _build_parser() -> argparse.ArgumentParser:
     command.add_argument("--audit", help="a folder for the outcome of every message")
     command.add_argument("--results", help="a folder for every processed record")
     command.add_argument("--whole-transactions", help="a folder in which to hold back incomplete transactions")
+    command.add_argument("--commit-markers", help="the folder of Parquet files in which the source's markers land")
     command.add_argument("--interval", help="run for ever, with a batch every '30 seconds' or the like")
     command.add_argument("--retries", type=int, default=0, help="restarts in a row before giving up; -1 never does")
 
@@ -151,7 +170,15 @@ def _build_parser() -> argparse.ArgumentParser:
     _add_feed_and_target(command)
     command.add_argument("--log-sequence", type=int, required=True, help="where in the log the dump was taken")
     command.add_argument("--epoch-seconds", type=int, required=True, help="when the dump was taken")
-    command.add_argument("--report", required=True, help="a new folder for the verdicts and their summary")
+    command.add_argument("--report", required=True, help="a folder for the verdicts and their summary")
+    command.add_argument("--watch", type=int, help="leave the feed to a running replication, and recheck so often")
+    _add_error_mode(command)
+
+    command = add_command("verify-running", _verify_running)
+    command.add_argument("sends", help="a Parquet table with a send_id, run_id and contract_id per insert")
+    _add_feed_and_target(command)
+    command.add_argument("--report", required=True, help="a folder for the verdicts and their summary")
+    command.add_argument("--watch", type=int, default=Watch().rechecks, help="rechecks, a second apart, of missing ids")
 
     add_command("compact", _compact).add_argument("target", help="the replica's folder")
 

@@ -1,21 +1,31 @@
 """Proving that a replica holds what it should, and repairing it when it does not."""
 
 import logging
+import time
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.jobs.replication import Replicator
-from rowtide.operators.apply import DumpPoint, rows_to_inserts
+from rowtide.jobs.replication import ErrorMode, Replicator
+from rowtide.operators.apply import DumpPoint, newest_positions, rows_to_inserts
 from rowtide.operators.compare import diff_to_dump, repair_feed
 from rowtide.operators.decode import classify_messages
-from rowtide.operators.lookups import check_presence, summarize_presence
-from rowtide.scratch import store
+from rowtide.operators.joins import join_lookup
+from rowtide.operators.lookups import check_presence, rows_of_contracts, summarize_presence
+from rowtide.operators.ordered import scan_in_order, sum_before
+from rowtide.schema import COLUMN_TYPES, KEY, POSITION, RECORD
+from rowtide.scratch import materialize
 from rowtide.sources.feed import Feed
+from rowtide.sources.outputs import Quarantine
 from rowtide.sources.replica import ReadableTarget, Replica
+from rowtide.sources.results import save_result
 
 log = logging.getLogger(__name__)
 
+MALFORMED_PROBE = "This message is malformed on purpose, to show that replication sets it aside and goes on."
+
 
 class Reconciliation(NamedTuple):
     """A verdict per id, and their totals."""
@@ -34,36 +44,103 @@ class Resync(NamedTuple):
     still_different: int
 
 
+class Watch(NamedTuple):
+    """How a sender waits for a replication that runs elsewhere.
+
+    It looks for its missing ids again after each pause, at most ``rechecks`` times. ``is_consumed`` may tell that
+    the replication has consumed everything sent, after which nothing more can arrive.
+    """
+
+    rechecks: int = 120
+    pause_seconds: float = 1.0
+    is_consumed: Callable[[], bool] = lambda: False
+
+
 def reconcile(ids: DataFrame, live: DataFrame, report: str) -> Reconciliation:
     """Check that every id is among the ``live`` contracts. Stores ``verdicts`` and ``summary`` under ``report``."""
-    verdicts = store(check_presence(ids, live), f"{report}/verdicts")
-    outcome = Reconciliation(verdicts, *store(summarize_presence(verdicts), f"{report}/summary").first())
+    verdicts = save_result(check_presence(ids, live), f"{report}/verdicts")
+    outcome = Reconciliation(verdicts, *save_result(summarize_presence(verdicts), f"{report}/summary").first())
     level = logging.ERROR if outcome.failed else logging.INFO
     log.log(level, "Expected %d contracts: %d found, %d missing.", outcome.expected, outcome.found, outcome.missing)
     return outcome
 
 
 def send_and_verify(
-    contracts: DataFrame, taken_at: DumpPoint, feed: Feed, replica: ReadableTarget, report: str
+    contracts: DataFrame,
+    taken_at: DumpPoint,
+    feed: Feed,
+    replica: ReadableTarget,
+    report: str,
+    on_error: ErrorMode = "fail",
+    quarantine: Quarantine | None = None,
+    watch: Watch | None = None,
 ) -> Reconciliation:
-    """Load a table end to end: publish its rows as inserts, replicate the feed, and look up every id sent."""
-    _send_through(rows_to_inserts(contracts, taken_at), feed, replica)
+    """Load a table end to end: publish its rows as inserts, have the feed replicated, and look up every id sent.
+
+    With a ``watch`` the feed is left to a replication that is already running. Otherwise it is replicated here,
+    with invalid messages treated as ``on_error`` says.
+    """
+    replicator = Replicator(replica, on_error, quarantine)
+    feed.publish(rows_to_inserts(contracts, taken_at))
+    if watch:
+        _await_arrival(contracts.select(KEY), replica, watch)
+    else:
+        replicator.process(classify_messages(feed.read(contracts.sparkSession)))
     return reconcile(contracts, replica.current(), report)
 
 
-def resync_replica(dump: DataFrame, taken_at: DumpPoint, feed: Feed, replica: Replica, report: str) -> Resync:
+def verify_running_replication(
+    sends: DataFrame, feed: Feed, replica: ReadableTarget, report: str, watch: Watch = Watch()
+) -> Reconciliation:
+    """Test a replication from outside: publish a malformed message and then inserts, and watch its ``replica``.
+
+    ``sends`` has a ``send_id``, ``run_id`` and ``contract_id`` per insert. The inserts of a run are placed at
+    (0, 0), (1, 1) and so on, in order of ``send_id``. The feed is never read, and no change is applied. The totals
+    count distinct ids; the verdicts are per send, with its ``sent_sequence`` and the replica's ``stored_sequence``.
+    """
+    distinct = sends.select("send_id", "run_id", KEY).distinct()
+    numbered = materialize(scan_in_order(distinct, ["run_id"], ["send_id"], {"sent_sequence": sum_before(F.lit(1))}))
+    values = {**dict.fromkeys(POSITION, "sent_sequence"), "event_type": "'insert'", KEY: KEY}
+    inserts = [f"CAST({values.get(name, 'NULL')} AS {COLUMN_TYPES[name]}) AS {name}" for name in RECORD]
+    feed.publish_texts(sends.sparkSession.range(1, numPartitions=1).select(F.lit(MALFORMED_PROBE)))
+    feed.publish(numbered.selectExpr(*inserts))
+
+    _await_arrival(numbered.select(KEY), replica, watch)
+    outcome = reconcile(numbered, _stored_sequences(numbered, replica), report)
+    per_send = join_lookup(numbered, outcome.verdicts, [KEY], lookup_size=outcome.expected)
+    return outcome._replace(verdicts=per_send.select(*numbered.columns, "found", "stored_sequence"))
+
+
+def resync_replica(
+    dump: DataFrame, taken_at: DumpPoint, feed: Feed, replica: Replica, report: str, label: str | None = None
+) -> Resync:
     """Bring a stale replica level with a dump by publishing and applying their difference.
 
     Stores the ``changes`` and what is ``still_different`` under ``report``. Contracts go on differing only where
-    the replica holds a write that is newer than the dump.
+    the replica holds a write that is newer than the dump. Run again under the ``label`` of the replica's last
+    batch, it finds and publishes the same changes, which is harmless.
     """
-    changes = store(repair_feed(replica.rows(), dump, taken_at), f"{report}/changes")
-    _send_through(changes, feed, replica)
-    still_different = store(diff_to_dump(replica.rows(), dump), f"{report}/still_different").count()
+    changes = save_result(repair_feed(replica.rows(without=label), dump, taken_at), f"{report}/changes")
+    feed.publish(changes)
+    replica.apply(changes, label)
+    still_different = save_result(diff_to_dump(replica.rows(), dump), f"{report}/still_different").count()
     log.log(logging.WARNING if still_different else logging.INFO, "%d contracts still differ.", still_different)
     return Resync(changes, still_different)
 
 
-def _send_through(records: DataFrame, feed: Feed, replica: ReadableTarget) -> None:
-    feed.publish(records)
-    Replicator(replica).process(classify_messages(feed.read(records.sparkSession)))
+def _stored_sequences(ids: DataFrame, replica: ReadableTarget) -> DataFrame:
+    """Those of ``ids`` that are live in the replica, each with the ``stored_sequence`` of its newest write."""
+    newest = newest_positions(rows_of_contracts(replica.rows(), ids))
+    return newest.where("NOT is_deleted").selectExpr(KEY, "log_sequence AS stored_sequence")
+
+
+def _await_arrival(ids: DataFrame, replica: ReadableTarget, watch: Watch) -> None:
+    """Return when every id has been seen in the replica, or waiting longer is pointless or not allowed."""
+    missing = ids.distinct()
+    for _ in range(watch.rechecks):
+        if watch.is_consumed():
+            return
+        missing = materialize(missing.join(_stored_sequences(missing, replica), KEY, "left_anti"))
+        if missing.isEmpty():
+            return
+        time.sleep(watch.pause_seconds)

@@ -7,7 +7,7 @@ from rowtide.plans.catalog import named_queries
 from rowtide.sources.database import DatabaseReplica, embedded_database_url
 from rowtide.sources.outputs import AuditTable
 from rowtide.sources.replica import Replica
-from tests.support import as_json, frame, record, tags_by_id, write_tables
+from tests.support import Inbox, as_json, frame, marker, record, tags_by_id, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +41,20 @@ def test_replicate_into_a_database(spark, tmp_path, feed):
     assert tags_by_id(DatabaseReplica(spark, url, "copies").current()) == {"A": "x"}
 
 
+def test_replicate_whole_transactions(spark, tmp_path, feed):
+    (feed / "changes.txt").write_text("\n".join(as_json(record("insert", key, n)) for n, key in enumerate("AB")))
+    markers = Inbox(spark, tmp_path / "markers", "commit_markers").put([marker(0, 1), marker(1, 2)])
+    gate = f"--whole-transactions {tmp_path}/gate --commit-markers {markers.folder}"
+    run(f"replicate --feed {feed} --target {tmp_path}/replica --checkpoint {tmp_path}/checkpoint {gate}")
+    assert set(tags_by_id(Replica(spark, f"{tmp_path}/replica").current())) == {"A"}
+
+
+def test_verify_running_reports_a_missing_id_in_its_status(tmp_path, feed):
+    tables = write_tables(tmp_path / "tables", sent_contracts=[{"send_id": 1, "run_id": 1, "contract_id": "A"}])
+    places = f"--feed {feed} --target {tmp_path}/replica --report {tmp_path}/report"
+    assert run(f"verify-running {tables}/sent_contracts.parquet {places} --watch 0") == 1
+
+
 def test_replicate_files_and_compact(spark, tmp_path, feed):
     lenient = f"--on-error quarantine --quarantine {tmp_path}/rejected"
     for _ in range(3):

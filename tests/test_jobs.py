@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -17,7 +18,9 @@ from rowtide.schema import MESSAGE, RECORD
 from rowtide.sources.feed import Feed
 from rowtide.sources.outputs import AuditTable, Quarantine
 from rowtide.sources.replica import Replica
+from rowtide.sources.results import read_result
 from rowtide.sources.tables import Tables
+from rowtide.streaming.replication import start_replication
 from tests.support import announcement, as_json, bag, deliveries, delivery, dicts, frame, mapping, record, tags_by_id
 
 
@@ -53,6 +56,14 @@ def test_a_lenient_file_run_can_be_repeated(spark, lines, replica, quarantine):
         assert mapping(quarantine.read(), "message_value", "reason") == {"prose": "malformed"}
 
 
+def test_equal_invalid_lines_are_counted_per_file(spark, lines, replica, quarantine):
+    Path(lines, "c.txt").write_text("prose\n" * 50)
+    for _ in range(2):
+        replicate_files(spark, lines, replica.path, "quarantine", quarantine.path)
+    copies = mapping(quarantine.read(), "source_file", "copies")
+    assert {Path(file).name: count for file, count in copies.items()} == {"a.txt": 1, "c.txt": 50}
+
+
 def test_tasks_lost_halfway_change_nothing(spark, hostile_tables, tmp_path, replica, quarantine):
     def die_once_after_the_last_row(chunks):
         yield from chunks
@@ -75,7 +86,7 @@ def test_invalid_messages_cannot_be_dropped_silently(replica, on_error):
 def test_valid_and_quarantined_records_make_up_the_archive(spark, hostile_tables, tmp_path):
     archive = Tables(spark, hostile_tables).read("change_records")
     valid = intake.validate_records(archive, str(tmp_path / "rejected"))
-    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    rejected = read_result(spark, str(tmp_path / "rejected"))
     assert bag(valid) + bag(rejected.drop("reason")) == bag(archive)
     assert set(bag(rejected, "reason")) == {("bad_event_type",), ("null_key",)}
 
@@ -93,7 +104,9 @@ def test_day_batches_cover_the_archive_once(spark, hostile_tables):
     assert len(batches) == 3 and all(batches) and sum(batches, Counter()) == bag(archive)
 
 
-def test_landing_adds_only_new_messages_in_a_folder_per_day(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_slice", [1, 1000])
+def test_landing_adds_only_new_messages_in_a_folder_per_day(spark, tmp_path, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(intake, "_ROWS_PER_SLICE", rows_per_slice)
     rows = [delivery("same", 0, seconds=-1), delivery("same", 1), delivery(None, 2), delivery("", 3, seconds=86_400)]
     landing = tmp_path / "landing"
     for part in (rows[:2] * 2, rows[1:], rows):
@@ -180,11 +193,42 @@ def test_verification_fails_when_a_sent_id_is_missing(spark, tmp_path, replica):
     feed = Feed("text", str(tmp_path / "feed"))
     outcome = verification.send_and_verify(dump, DumpPoint(10, 0), feed, replica, f"{tmp_path}/report")
     assert mapping(outcome.verdicts, "contract_id", "found") == {"A": True, "gone": False}
-    summary = spark.read.parquet(f"{tmp_path}/report/summary")
+    summary = read_result(spark, f"{tmp_path}/report/summary")
     assert dicts(summary) == [{"expected": 2, "found": 1, "missing": 1, "failed": True}]
     assert outcome.failed
 
 
+def test_a_lenient_verification_passes_despite_an_old_malformed_line(spark, tmp_path, lines, replica, quarantine):
+    load = frame(spark, "source_contracts", [{"contract_id": "new"}]), DumpPoint(10, 0), Feed("text", lines), replica
+    with pytest.raises(InvalidChangeError):
+        verification.send_and_verify(*load, f"{tmp_path}/report")
+    assert not verification.send_and_verify(*load, f"{tmp_path}/report", "quarantine", quarantine).failed
+
+
+def test_senders_wait_for_a_replica_that_a_running_stream_fills(spark, tmp_path, lines, replica, quarantine):
+    feed, report, probe = Feed("text", lines), f"{tmp_path}/report", verification.MALFORMED_PROBE
+    sends = [{"send_id": 9 - number, "run_id": number // 2, "contract_id": key} for number, key in enumerate("XYZ")]
+    log, dump = frame(spark, "sent_contracts", sends * 2), frame(spark, "source_contracts", [{"contract_id": "dumped"}])
+    running = start_replication(
+        feed.stream(spark), replica, f"{tmp_path}/progress", "quarantine", quarantine, interval="200 milliseconds"
+    )
+    try:
+        probed = verification.verify_running_replication(log, feed, replica, report)
+        loaded = verification.send_and_verify(dump, DumpPoint(10, 0), feed, replica, report, watch=verification.Watch())
+    finally:
+        running.stop()
+    assert probed[1:] == (3, 3, 0, False) and loaded[1:] == (1, 1, 0, False)
+    assert mapping(probed.verdicts, "contract_id", "stored_sequence") == {"Y": 0, "X": 1, "Z": 0}
+    assert mapping(quarantine.read(), "message_value", "reason") == {"prose": "malformed", probe: "malformed"}
+
+
+def test_a_sender_fails_if_no_replication_is_running(spark, tmp_path, lines, replica):
+    sends = frame(spark, "sent_contracts", [{"send_id": 1, "run_id": 1, "contract_id": "A"}])
+    watch = verification.Watch(rechecks=2, pause_seconds=0)
+    outcome = verification.verify_running_replication(sends, Feed("text", lines), replica, f"{tmp_path}/report", watch)
+    assert outcome[1:] == (1, 0, 1, True) and replica.is_new()
+
+
 def test_a_resync_levels_the_replica_with_the_dump(spark, hostile_tables, tmp_path):
     tables = Tables(spark, hostile_tables)
     replica = Replica.copy_of(tables.read("replica_state"), f"{tmp_path}/replica")
