@@ -106,7 +106,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 
 
 def _seeds(texts: DataFrame, overlap: Overlap, known: Broadcast | None = None) -> DataFrame:
-    """For rows of a key and a ``text``, the seeds that pass the filter, each with its ``place`` and the ``words`` near."""
+    """For rows of a key and a ``text``, each seed that passes the filter, its ``place``, and the ``words`` near."""
     key = texts.schema[0]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,10 +117,14 @@ def _seeds(texts: DataFrame, overlap: Overlap, known: Broadcast | None = None) -
                 seeds, places = _spaced_seeds(words, overlap.masks, known.value if known else None)
                 holders = words.text_of(places)
                 lengths = np.diff(words.bounds)[holders]
-                columns = {"seed": seeds.view(np.int64), "place": places - words.bounds[holders], "text_length": lengths}
-                near = _words_near(words, places, overlap)
-                found = pa.record_batch({key.name: batch[key.name][rows].take(holders), **columns, "words": near})
-                yield found.filter(lengths >= overlap.min_words)
+                columns = {
+                    key.name: batch[key.name][rows].take(holders),
+                    "seed": seeds.view(np.int64),
+                    "place": places - words.bounds[holders],
+                    "text_length": lengths,
+                    "words": _words_near(words, places, overlap),
+                }
+                yield pa.record_batch(columns).filter(lengths >= overlap.min_words)
 
     schema = f"{key.name} {key.dataType.simpleString()}, seed bigint, place bigint, text_length bigint, words binary"
     return texts.mapInArrow(extract, schema)
@@ -154,7 +158,7 @@ def _verify(document_words: Column, item_words: Column, window: Column, overlap:
 
     @F.arrow_udf("struct<first: bigint, end: bigint>")
     def compare(ours: pa.Array, theirs: pa.Array, windows: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(side.to_pylist()), np.uint64).reshape(-1, width) for side in (ours, theirs))
+        left, right = np.frombuffer(b"".join(ours.to_pylist() + theirs.to_pylist()), np.uint64).reshape(2, -1, width)
         # A word outside either text costs more than any window may.
         cost = np.where((left == 0) | (right == 0), width, left != right)
         running = np.pad(cost.cumsum(axis=1), ((0, 0), (1, 0)))

@@ -42,7 +42,7 @@ DETECTORS = (
     Detector("service_token", r"\b((?:gh[pousr]_|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{20,})"),
     Detector("bearer", r"\bBearer +([A-Za-z0-9+/_.=~-]{20,})"),
     Detector("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", 6),
-    Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=\r\n]+)", 40),
+    Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[ \r\n]+([A-Za-z0-9+/=\r\n]+)", 40),
 )
 
 _CANDIDATES = pa.list_(

@@ -61,7 +61,8 @@ class _Window:
         if start >= end:
             return b""
         if start < self._start or end > self._start + len(self._buffer):
-            self._start, self._buffer = start, self._file.read_at(min(max(length, _READ_AHEAD), self.size - start), start)
+            self._start = start
+            self._buffer = self._file.read_at(min(max(length, _READ_AHEAD), self.size - start), start)
         return self._buffer[start - self._start : end - self._start]
 
 

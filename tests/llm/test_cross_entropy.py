@@ -37,7 +37,9 @@ def random_text(seed, vocabulary, words):
     return " ".join(random.Random(seed).choices(vocabulary.split(), k=words))
 
 
-@pytest.mark.parametrize(("order", "block_bytes", "target"), [(1, 10**6, {0, 4}), (2, 10**6, set()), (3, 150, {1, 2, 40})])
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "target"), [(1, 10**6, {0, 4}), (2, 10**6, set()), (3, 150, {1, 2, 40})]
+)
 def test_losses_equal_those_of_plain_models(spark, order, block_bytes, target):
     rows = numbered([*(random_text(seed, "a B b c, d e", 3 * seed) for seed in range(12)), "a " * 400, *ODD_TEXTS])
     rows += [rows[2], {"doc_id": None, "text": "a b c"}, {"doc_id": 4, "text": "c b a"}]
@@ -50,7 +52,8 @@ def test_losses_equal_those_of_plain_models(spark, order, block_bytes, target):
         others = rows[:place] + rows[place + 1 :]
         sides = ([other["text"] for other in others if (other["doc_id"] in target) == side] for side in (True, False))
         losses = [plain_loss(row["text"], texts, order, size) for texts in sides]
-        expected.append((row["doc_id"], row["doc_id"] in target, len(tokens_of(row["text"])), *losses, losses[0] - losses[1]))
+        facts = row["doc_id"], row["doc_id"] in target, len(tokens_of(row["text"]))
+        expected.append((*facts, *losses, losses[0] - losses[1]))
     actual = [tuple(score.values()) for score in scores]
     for ours, plain in zip(*(sorted(side, key=lambda row: str(row[:3])) for side in (actual, expected)), strict=True):
         assert ours == pytest.approx(plain)

@@ -51,7 +51,8 @@ def test_scores_of_short_texts_are_calibrated_and_the_doubtful_are_rejected(spar
 
 
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, medium_tables, model):
-    english, german = (" ".join(d["text"] for d in read_rows(medium_tables) if d["lang"] == lang) for lang in ("en", "de"))
+    docs = read_rows(medium_tables)
+    english, german = (" ".join(doc["text"] for doc in docs if doc["lang"] == lang) for lang in ("en", "de"))
     texts = [english[:30_000] + german, prose(1, 300, "абвгдежзиклмнопрст"), *ODD_TEXTS]
     rows = sorted(dicts(identify_languages(frame(spark, numbered(texts)), model)), key=lambda row: row["doc_id"])
     assert (rows[0]["lang_pred"], rows[0]["accepted"], rows[1]["accepted"]) == ("de", True, False)

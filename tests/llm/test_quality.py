@@ -44,14 +44,16 @@ def test_each_rule_catches_its_junk(spark):
         prose(1).upper(): ["shouting"],
         " ".join(prose(1, 900).replace(" ", "").split()): ["word_length"],
     }
-    assert mapping(assess_quality(frame(spark, numbered(junk))), "doc_id", "failed_rules") == dict(enumerate(junk.values()))
+    verdicts = assess_quality(frame(spark, numbered(junk)))
+    assert mapping(verdicts, "doc_id", "failed_rules") == dict(enumerate(junk.values()))
 
 
 def test_a_bad_record_condemns_a_host_but_a_bad_start_does_not(spark, as_if_large):
-    records = {f"good{n}.test": (40, n % 6) for n in range(20)} | {"spam.test": (90, 80), "new.test": (3, 2), None: (50, 49)}
+    records = {f"good{n}.test": (40, n % 6) for n in range(20)}
+    records |= {"spam.test": (90, 80), "new.test": (3, 2), None: (50, 49)}
     pages = [(host, page < failures) for host, (count, failures) in records.items() for page in range(count)]
     rows = [
-        {"doc_id": n, "text": "junk" if fails else prose(n), "source": host and [host, f"https://WWW.{host}/{n}"][n % 2]}
+        {"doc_id": n, "text": "junk" if fails else prose(n), "source": host and [host, f"http://WWW.{host}/a"][n % 2]}
         for n, (host, fails) in enumerate(pages)
     ]
     verdicts = dicts(assess_quality(frame(spark, rows)))

@@ -20,7 +20,8 @@ PER_DOCUMENT = [
     queries.near_duplicates,
 ]
 # The password is made up for the tests.
-DOCUMENTS = numbered([*ODD_TEXTS, *[f"{prose(1)} password=made-up All rights reserved"] * 2, prose(2, 30_000)], lang="en")
+COPIED = f"{prose(1)} password=made-up All rights reserved"
+DOCUMENTS = numbered([*ODD_TEXTS, COPIED, COPIED, prose(2, 30_000)], lang="en")
 DOCUMENTS += [DOCUMENTS[-2], DOCUMENTS[0], {"doc_id": None}, {"doc_id": None, "text": prose(1)}, {"doc_id": -(2**63)}]
 
 

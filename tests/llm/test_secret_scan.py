@@ -55,7 +55,8 @@ def corpus_of_owners():
 def test_many_owners_make_an_example_but_many_copies_do_not(spark, as_if_large):
     rows = dicts(scan_secrets(frame(spark, corpus_of_owners())))
     assert len(rows) == len(corpus_of_owners())
-    assert {(one["kind"], one["repositories"], one["owners"], one["verdict"]) for row in rows for one in row["secrets"]} == {
+    secrets = [secret for row in rows for secret in row["secrets"]]
+    assert {(one["kind"], one["repositories"], one["owners"], one["verdict"]) for one in secrets} == {
         ("access", 10, 5, "example"),
         ("assign", 40, 1, "live"),
         ("hex", 40, 1, "live"),

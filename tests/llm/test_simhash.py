@@ -81,4 +81,5 @@ def test_groups_equal_those_of_comparing_all_documents(spark, tmp_path):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     pairs = [(None, 1), (7, 1), (7, 1), (9, 1), (7, 2), (None, 3), (None, 3), (None, 4)]
     kept = drop_near_duplicates(frame(spark, [{"doc_id": doc_id, "text": prose(seed)} for doc_id, seed in pairs]))
-    assert bag(kept, "doc_id", "text") == {(doc_id, prose(seed)): 1 for doc_id, seed in [(7, 1), (7, 2), (None, 3), (None, 4)]}
+    firsts = [(7, 1), (7, 2), (None, 3), (None, 4)]
+    assert bag(kept, "doc_id", "text") == {(doc_id, prose(seed)): 1 for doc_id, seed in firsts}
