@@ -16,10 +16,11 @@ from rowtide.llm.decontamination import flag_contamination
 from rowtide.llm.language_id import identify_languages, train_language_model
 from rowtide.llm.licenses import scan_licenses
 from rowtide.llm.mixing import plan_mixture
+from rowtide.llm.pretokens import read_vocabulary
 from rowtide.llm.quality import assess_quality
 from rowtide.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from rowtide.llm.simhash import near_duplicate_groups
-from rowtide.llm.token_counts import count_tokens, read_vocabulary
+from rowtide.llm.token_counts import count_tokens
 from rowtide.llm.warc import read_archives, write_archives
 from rowtide.scratch import work_folder
 

@@ -5,55 +5,22 @@ pre-tokens, of frequency times pieces. The pieces of the commonest pre-tokens ar
 scan, which takes all hot keys and most rows. The other frequencies are shuffled to their pre-token and joined there.
 """
 
-import os
-from collections import Counter
-from collections.abc import Callable, Iterator
-from pathlib import Path
-from typing import NamedTuple
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import portions
 from rowtide.llm.corpus import whole_text
-
-# Ways to cut text for a SentencePiece model, finest first: before spaces and around letters, or only before spaces.
-_PIECE_CUTS = (r" *[\p{L}\p{M}]+| *[^ \p{L}\p{M}]+| +", r" *[^ ]+| +")
-# For the tokenizers library: before each space that follows anything but white space.
-_WORD_CUTS = r"(?s).+?(?:(?<=\S)(?= )|\Z)"
-# Text on which a tokenizer must show that its count is the sum over pre-tokens.
-_PROBE = " It's  two spaces,\ta tab;\n\n  a new line: 1,024 naïve 漢字 in the end. "
+from rowtide.llm.pretokens import Vocabulary
 
 # Longer pre-tokens are never broadcast, which bounds the broadcast in bytes.
 _LONGEST_COMMON = 32
-_DISTINCT_PER_TALLY = 500_000
-
-
-class Vocabulary(NamedTuple):
-    """A tokenizer, reduced to what counting needs. ``load`` gives a function from pre-tokens to their pieces."""
-
-    split: Callable[[str], list[str]]
-    load: Callable[[], Callable[[list[str]], list[int]]]
-
-
-def read_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a SentencePiece ``.model`` or a tokenizers ``.json`` from ``folder``, by default ``$TOKENIZER_DIR``.
-
-    A tokenizer whose pieces can cross pre-tokens is refused.
-    """
-    path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-    readers = {".model": _sentencepiece_vocabulary, ".json": _tokenizers_vocabulary}
-    if path.suffix not in readers:
-        raise ValueError(f"{name} is neither a .model nor a .json tokenizer.")
-    vocabulary, probe_tokens = readers[path.suffix](path.read_bytes())
-    if sum(vocabulary.load()(vocabulary.split(_PROBE))) != probe_tokens:
-        raise ValueError(f"The counts of {name} do not add up over pre-tokens.")
-    return vocabulary
+_PORTION_BYTES = 4 * 1024**2
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, broadcast_pretokens: int = 250_000) -> DataFrame:
@@ -79,28 +46,19 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, broadcast_pretokens: i
     )
 
 
-def _common_pieces(texts: DataFrame, vocabulary: Vocabulary, most: int) -> dict[str, int]:
-    """The pieces of at most ``most`` short pre-tokens, ranked by how often they recur within tasks."""
-
-    def recurring(seen: Counter) -> pa.RecordBatch:
-        kept = {token: count for token, count in seen.items() if count > 1 and len(token) <= _LONGEST_COMMON}
-        columns = [pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())]
-        return pa.record_batch(columns, ["pretoken", "frequency"])
+def _common_pieces(texts: DataFrame, vocabulary: Vocabulary, most: int) -> pa.Table:
+    """The ``pieces`` of at most ``most`` short pre-tokens, ranked by how often they recur within batches."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(vocabulary.split(text.as_py()))
-                if len(seen) > _DISTINCT_PER_TALLY:
-                    yield recurring(seen)
-                    seen.clear()
-        yield recurring(seen)
+            tokens = [vocabulary.split(portion).values for _, portion in portions(batch["text"])]
+            distinct, counts = pc.value_counts(pa.chunked_array(tokens)).flatten()
+            recurs = (counts.to_numpy() > 1) & (pc.utf8_length(distinct).to_numpy() <= _LONGEST_COMMON)
+            yield pa.record_batch({"pretoken": distinct.cast(pa.string()), "frequency": counts}).filter(recurs)
 
     tallies = texts.select("text").mapInArrow(tally, "pretoken string, frequency bigint")
     ranked = tallies.groupBy("pretoken").agg(F.sum("frequency").alias("total")).orderBy(F.desc("total"), "pretoken")
-    table = _join_pieces(ranked.limit(most).select("pretoken"), vocabulary).toArrow()
-    return dict(zip(table["pretoken"].to_pylist(), table["pieces"].to_pylist(), strict=True))
+    return _join_pieces(ranked.limit(most).select("pretoken"), vocabulary).toArrow().combine_chunks()
 
 
 def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast) -> DataFrame:
@@ -110,26 +68,30 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast) ->
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_of = common.value.get
         for batch in batches:
-            for rows, portion in portions(batch["text"]):
-                entries = []
-                for row, text in enumerate(portion, rows.start):
-                    known = 0
-                    for token, frequency in Counter(vocabulary.split(text)).items():
-                        if (pieces := pieces_of(token)) is None:
-                            entries.append((row, token, frequency, None))
-                        else:
-                            known += frequency * pieces
-                    entries.append((row, None, known, len(text.encode())))
-                holders, tokens, frequencies, sizes = zip(*entries, strict=True)
-                keys = batch.select(["doc_id", "checksum"]).take(list(holders))
-                columns = [pa.array(tokens, pa.string()), pa.array(frequencies), pa.array(sizes)]
-                yield pa.record_batch(keys.columns + columns, [*keys.column_names, "pretoken", "frequency", "n_bytes"])
+            for rows, portion in portions(batch["text"], _PORTION_BYTES):
+                lists, keys = vocabulary.split(portion), batch[rows].drop_columns("text")
+                coded = lists.values.dictionary_encode()
+                cells = lists.value_parent_indices().to_numpy() << 32 | coded.indices.to_numpy()
+                cells, frequencies = np.unique(cells, return_counts=True)
+                holders, codes, distinct = cells >> 32, cells & 0xFFFFFFFF, coded.dictionary.cast(pa.string())
+                pieces = common.value["pieces"].take(pc.index_in(distinct, common.value["pretoken"]))
+
+                rare = np.flatnonzero(pieces.is_null().to_numpy()[codes])
+                no_sizes = pa.nulls(len(rare), pa.int64())
+                yield _entries(keys.take(holders[rare]), distinct.take(codes[rare]), frequencies[rare], no_sizes)
+                known = np.bincount(holders, frequencies * pieces.fill_null(0).to_numpy()[codes], len(keys))
+                sizes = pc.binary_length(batch["text"][rows]).cast(pa.int64())
+                yield _entries(keys, pa.nulls(len(keys), pa.string()), known.astype(np.int64), sizes)
 
     return texts.mapInArrow(split, "doc_id bigint, checksum bigint, pretoken string, frequency bigint, n_bytes bigint")
 
 
+def _entries(keys: pa.RecordBatch, tokens: pa.Array, frequencies: np.ndarray, sizes: pa.Array) -> pa.RecordBatch:
+    names = [*keys.column_names, "pretoken", "frequency", "n_bytes"]
+    return pa.record_batch([*keys.columns, tokens, pa.array(frequencies), sizes], names)
+
+
 def _join_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``pieces`` of each ``pretoken``. Where equal ones lie together, each is tokenized once."""
 
@@ -141,40 +103,3 @@ def _join_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.array(count(coded.dictionary.to_pylist()), pa.int64()).take(coded.indices)
 
     return rows.withColumn("pieces", count_pieces("pretoken"))
-
-
-def _sentencepiece_vocabulary(model: bytes) -> tuple[Vocabulary, int]:
-    """The vocabulary, cut by the finest rule that splits none of its pieces, and its count of the probe."""
-    tokenizer = SentencePieceProcessor(model_proto=model)
-    special = (tokenizer.is_unknown, tokenizer.is_control, tokenizer.is_byte)
-    ordinary = (number for number in range(len(tokenizer)) if not any(test(number) for test in special))
-    pieces = [tokenizer.id_to_piece(number).replace("▁", " ") for number in ordinary]
-    rules = map(regex.compile, _PIECE_CUTS)
-    cuts = next((rule for rule in rules if all(len(rule.findall(piece)) == 1 for piece in pieces)), None)
-    if cuts is None or any("\n" in piece and len(piece) > 1 for piece in pieces):
-        raise ValueError("The model has pieces that cross words or lines.")
-
-    def split(text: str) -> list[str]:
-        # The model reads its own word mark as a space, and puts one before every text that is not empty.
-        return cuts.findall(" " + text.replace("▁", " ")) if text else []
-
-    def load() -> Callable[[list[str]], list[int]]:
-        encode = SentencePieceProcessor(model_proto=model).encode
-        # A line break merges with nothing, so it takes up the word mark that the model would add.
-        lead = len(encode("\n"))
-        return lambda tokens: [len(ids) - lead for ids in encode(["\n" + token for token in tokens], num_threads=1)]
-
-    return Vocabulary(split, load), len(tokenizer.encode(_PROBE))
-
-
-def _tokenizers_vocabulary(definition: bytes) -> tuple[Vocabulary, int]:
-    """The vocabulary, and its count of the probe."""
-
-    def load() -> Callable[[list[str]], list[int]]:
-        tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda tokens: [len(tokenizer.encode(token, add_special_tokens=False)) for token in tokens]
-
-    cuts = regex.compile(_WORD_CUTS)
-    return Vocabulary(lambda text: cuts.findall(text), load), load()([_PROBE])[0]

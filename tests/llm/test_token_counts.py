@@ -12,12 +12,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from rowtide.llm.pretokens import read_vocabulary
 from rowtide.llm.queries import TOKENIZER, document_token_counts
-from rowtide.llm.token_counts import count_tokens, read_vocabulary
+from rowtide.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, read_rows
 from tests.support import bag
 
-FRAGMENTS = [text for text in ODD_TEXTS if text] + ["the", "ing", "'s", ");", "\r", "\t", " " * 17, "<|endoftext|>", "हिन्दी"]
+FRAGMENTS = [text for text in ODD_TEXTS if text]
+FRAGMENTS += ["the", "ing", "'s", ");", "\r", "\t", " " * 17, "<|endoftext|>", "हिन्दी"]
 
 
 @cache
@@ -34,7 +36,7 @@ def whole_text_counter(name):
 def pretoken_counter(name):
     vocabulary = read_vocabulary(name)
     count = vocabulary.load()
-    return lambda text: sum(count(vocabulary.split(text)))
+    return lambda text: sum(count(vocabulary.split([text])[0].as_py()))
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -61,6 +63,7 @@ def test_the_sample_documents(spark, small_tables):
 
 def test_a_tokenizer_whose_counts_do_not_add_up_is_refused(tmp_path):
     definition = json.loads(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes())
-    (tmp_path / "prefixing.json").write_text(json.dumps({**definition, "normalizer": {"type": "Prepend", "prepend": "x"}}))
+    definition["normalizer"] = {"type": "Prepend", "prepend": "x"}
+    (tmp_path / "prefixing.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="add up"):
         read_vocabulary("prefixing.json", str(tmp_path))
