@@ -1,4 +1,4 @@
-"""The wordings by which licenses are recognised: their usual notices, and the terms of the short licenses."""
+"""The wordings by which licenses are recognised: their usual notices and tags, and the terms of the short ones."""
 
 from typing import NamedTuple
 
@@ -84,7 +84,7 @@ def _creative_commons(code: str, name: str, category: str, version: str) -> list
     ]
 
 
-TEMPLATES = (
+_WORDINGS = (
     Template("Apache-2.0", "permissive", "Apache 2.0", "licensed under the Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "Apache 2.0", _APACHE_HEADER),
     Template("BSD-2-Clause", "permissive", "BSD 2 Clause", "under the BSD 2-Clause License"),
@@ -106,3 +106,8 @@ TEMPLATES = (
         for template in _creative_commons(*entry, version)
     ),
 )
+_TAGS = {
+    name: Template(name, category, f"SPDX {name}", f"SPDX-License-Identifier: {name}")
+    for name, category, _, _ in _WORDINGS
+}
+TEMPLATES = (*_WORDINGS, *_TAGS.values())
