@@ -7,6 +7,7 @@
 ``streaming``  Structured Streaming jobs
 ``models``     forecasts, classifiers and clustering learnt from the feed
 ``plans``      named, ready-to-run queries over a folder of tables
+``llm``        preparing text corpora for training; optional, and imported by nothing else
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
