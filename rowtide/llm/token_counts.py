@@ -32,14 +32,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, broadcast_pretokens: i
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
     common = docs.sparkSession.sparkContext.broadcast(_common_pieces(texts, vocabulary, broadcast_pretokens))
-    frequencies = _frequencies(texts.withColumn("checksum", F.crc32("text")), vocabulary, common)
+    # Checksums do not compress, and would be a quarter of what is shuffled, so they are left out if ids are unique.
+    checksum = F.lit(0) if texts.groupBy("doc_id").count().where("count > 1").isEmpty() else F.xxhash64("text")
+    frequencies = _frequencies(texts.withColumn("checksum", checksum.cast("bigint")), vocabulary, common)
     # A long pre-token may be hot without being broadcast, so it stays with its document, as the totals do.
     salt = F.expr(f"if(length(pretoken) <= {_LONGEST_COMMON}, 0, xxhash64(doc_id, checksum))")
     joined = _join_pieces(frequencies.repartition("pretoken", salt).sortWithinPartitions("pretoken"), vocabulary)
     return (
         joined.selectExpr("doc_id", "checksum", "n_bytes", "frequency * ifnull(pieces, 1) AS tokens")
-        # A document's rare pre-tokens lie in different partitions, so a partial sum would find nothing to merge.
-        .repartition("doc_id", "checksum")
         .groupBy("doc_id", "checksum")
         .agg(F.max("n_bytes").alias("n_bytes"), F.count("n_bytes").alias("rows"), F.sum("tokens").alias("tokens"))
         .selectExpr("doc_id", "n_bytes", "explode(array_repeat(tokens DIV rows, int(rows))) AS n_tokens")
