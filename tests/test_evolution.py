@@ -123,7 +123,11 @@ def test_the_migrating_sample_equals_migrating_each_row_version_by_version(spark
     announced = texts("SELECT message_value FROM messages WHERE is_announcement AND json_valid(message_value)")
     versions = sorted({version["sequence"]: version["fields"][6:] for version in announced}.items())
     expected, unfit = Counter(), 0
-    for write in texts("SELECT message_value FROM topic_newest WHERE NOT is_deleted"):
+    newest = """
+        SELECT DISTINCT ON (contract_id) * FROM topic_writes
+        ORDER BY write_rank DESC, arrived_at DESC, topic_partition DESC, topic_offset DESC
+    """
+    for write in texts(f"SELECT message_value FROM ({newest}) WHERE NOT is_deleted"):
         own = max(sum(start <= (write.get("sequence") or 0) for start, _ in versions) - 1, 0)
         row = migrate({name: (value, value) for name, value in write.items()}, versions[own][1], {})
         for _, columns in versions[own + 1 :]:
