@@ -23,10 +23,8 @@ UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
 _SUBWORD_MULTIPLIER = np.uint32(0x9E3779B1)
-# A sampled text is learnt from so many stretches of so many characters, spread evenly over all of it.
-_STRETCHES, _STRETCH_LENGTH = 8, 128
-# A step of the descent sees a window of this many characters, as short ones teach the most.
-_TRAINING_WINDOW = (8, 128)
+# The characters of the windows that the descent sees, since short ones teach the most, and that calibration sees.
+_TRAINING_WIDTHS, _CALIBRATION_WIDTHS = (8, 128), (4, 1024)
 _CALIBRATION_WINDOWS = 3000
 
 
@@ -36,6 +34,8 @@ class Training:
 
     # The bound on the labelled rows that are collected. Languages share it equally, as far as their rows go.
     max_examples: int = 8000
+    # The bound on a row's size. A longer text gives so many windows, one at random from each equal part of it.
+    windows_per_example: int = 8
     bucket_bits: int = 17
     dimensions: int = 16
     steps_per_language: int = 2500
@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_error: float =
 
 
 def _sample(labelled: DataFrame, training: Training) -> dict[str, list[str]]:
-    """The ``lang`` and a bounded excerpt of the ``text`` of at most ``max_examples`` rows, chosen by hash."""
+    """The ``lang`` and the windows of the ``text`` of at most ``max_examples`` rows, chosen by hash."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.xxhash64(F.lit(training.seed), *identity(), "lang").alias("lot"), F.col("lang").cast("string"), "text"
     )
@@ -122,8 +122,10 @@ def _sample(labelled: DataFrame, training: Training) -> dict[str, list[str]]:
     sized = join_lookup(lots, lots.groupBy("language").count(), ["language"])
     drawn = sized.orderBy(rank, "lot").limit(training.max_examples).select("lot")
 
-    stride = F.greatest(F.lit(_STRETCH_LENGTH), F.floor(F.length("text") / _STRETCHES)).cast("int")
-    excerpt = F.concat(*(F.substr("text", stride * number + 1, F.lit(_STRETCH_LENGTH)) for number in range(_STRETCHES)))
+    width, parts = F.lit(max(_TRAINING_WIDTHS)), training.windows_per_example
+    stride = F.greatest(width, F.floor(F.length("text") / parts).cast("int"))
+    first = F.pmod("lot", stride - width + 1).cast("int") + 1
+    excerpt = F.concat(*(F.substr("text", first + stride * part, width) for part in range(parts)))
     excerpts = usable.join(F.broadcast(drawn), "lot", "left_semi").withColumn("text", excerpt).dropDuplicates(["lot"])
     return excerpts.toArrow().sort_by("lot").to_pydict()
 
@@ -168,7 +170,7 @@ def _descend(
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
     weights = random.standard_normal((training.dimensions, len(languages)), np.float32)
     steps = training.steps_per_language * len(languages)
-    for step, (subwords, label) in enumerate(_windows(examples, steps, _TRAINING_WINDOW, random) if steps else ()):
+    for step, (subwords, label) in enumerate(_windows(examples, steps, _TRAINING_WIDTHS, random) if steps else ()):
         buckets, counts = np.unique(subwords, return_counts=True)
         shares = (counts / len(subwords)).astype(np.float32)
         hidden = shares @ embeddings[buckets]
@@ -184,7 +186,7 @@ def _calibrate(
     model: LanguageModel, examples: list[tuple[np.ndarray, int]], random: np.random.Generator
 ) -> LanguageModel:
     """Choose the scaling with the least log loss on windows of every length, from part of a word upwards."""
-    windows = list(_windows(examples, _CALIBRATION_WINDOWS, (_LONGEST_SUBWORD, _STRETCHES * _STRETCH_LENGTH), random))
+    windows = list(_windows(examples, _CALIBRATION_WINDOWS, _CALIBRATION_WIDTHS, random))
     if not windows:
         return model
     logits = np.array([model.embeddings[subwords].mean(axis=0) for subwords, _ in windows], np.float64) @ model.weights
