@@ -130,8 +130,8 @@ def read_archives(archives: DataFrame, folder: str | None = None, max_record_byt
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    """Spark gives paths unescaped, while Arrow reads those that have a scheme as URIs."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    """Spark gives paths unescaped, while Arrow reads those that have a scheme as URIs, and calls ``s3a`` ``s3``."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
 def _fill_file(path: str, records: Iterable[bytes], file_bytes: int) -> int:
