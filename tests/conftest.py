@@ -1,6 +1,7 @@
 """The shared session and the folders of input tables."""
 
 import os
+import sys
 
 import pytest
 
@@ -9,6 +10,10 @@ from tests.hostile import write_empty_tables, write_hostile_tables
 from tests.support import EventLog
 
 JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for each local file that it makes.
+    JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+CHECKPOINT_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 # The tests look only at the ends of tasks, and these would make up most of the event log.
 UNLOGGED_EVENTS = [
@@ -34,6 +39,8 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs gain nothing from the optimising compiler, or from a class loader per stream.
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": CHECKPOINT_MANAGER,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
