@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.arrays import portions
 from rowtide.llm.corpus import whole_text
 from rowtide.llm.pretokens import Vocabulary
+from rowtide.scratch import materialize
 
 # Longer pre-tokens are never broadcast, which bounds the broadcast in bytes.
 _LONGEST_COMMON = 32
@@ -58,7 +59,8 @@ def _common_pieces(texts: DataFrame, vocabulary: Vocabulary, most: int) -> pa.Ta
 
     tallies = texts.select("text").mapInArrow(tally, "pretoken string, frequency bigint")
     ranked = tallies.groupBy("pretoken").agg(F.sum("frequency").alias("total")).orderBy(F.desc("total"), "pretoken")
-    return _join_pieces(ranked.limit(most).select("pretoken"), vocabulary).toArrow().combine_chunks()
+    # Unless the ranking is stored first, Catalyst moves the limit above the Python call, where the order is lost.
+    return _join_pieces(materialize(ranked.limit(most).select("pretoken")), vocabulary).toArrow().combine_chunks()
 
 
 def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast) -> DataFrame:

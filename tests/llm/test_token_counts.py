@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from rowtide.llm.pretokens import read_vocabulary
 from rowtide.llm.queries import TOKENIZER, document_token_counts
 from rowtide.llm.token_counts import count_tokens
+from rowtide.session import settings as session_settings
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, read_rows
 from tests.support import bag
 
@@ -55,6 +56,14 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, name, broadcast):
     assert bag(count_tokens(frame(spark, rows), read_vocabulary(name), broadcast)) == expected
 
 
+def test_the_commonest_pretokens_are_never_shuffled(spark, event_log):
+    docs = frame(spark, numbered(f"{prose(0, 200)} {prose(seed, 1)} {prose(seed, 1)}" for seed in range(1, 400)))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counts = count_tokens(docs, read_vocabulary(TOKENIZER), broadcast_pretokens=300)
+        tasks = event_log.tasks_of(counts.collect)
+    assert sum(metrics["Shuffle Write Metrics"]["Shuffle Records Written"] for _, metrics in tasks) < 400 * 6
+
+
 def test_the_sample_documents(spark, small_tables):
     counts = [(doc, whole_text_counter(TOKENIZER)(doc["text"])) for doc in read_rows(small_tables)]
     expected = Counter((doc["doc_id"], len(doc["text"].encode()), count, count > 4096) for doc, count in counts)
