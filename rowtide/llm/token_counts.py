@@ -104,4 +104,5 @@ def _join_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             coded = tokens.dictionary_encode()
             yield pa.array(count(coded.dictionary.to_pylist()), pa.int64()).take(coded.indices)
 
-    return rows.withColumn("pieces", count_pieces("pretoken"))
+    # Declared non-deterministic only so that Catalyst keeps a sort before it, on which no result depends.
+    return rows.withColumn("pieces", count_pieces.asNondeterministic()("pretoken"))

@@ -17,7 +17,7 @@ from rowtide.llm.queries import TOKENIZER, document_token_counts
 from rowtide.llm.token_counts import count_tokens
 from rowtide.session import settings as session_settings
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, read_rows
-from tests.support import bag
+from tests.support import bag, final_plan
 
 FRAGMENTS = [text for text in ODD_TEXTS if text]
 FRAGMENTS += ["the", "ing", "'s", ");", "\r", "\t", " " * 17, "<|endoftext|>", "हिन्दी"]
@@ -56,12 +56,13 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, name, broadcast):
     assert bag(count_tokens(frame(spark, rows), read_vocabulary(name), broadcast)) == expected
 
 
-def test_the_commonest_pretokens_are_never_shuffled(spark, event_log):
+def test_common_pretokens_are_never_shuffled_and_rare_ones_are_sorted_together(spark, event_log):
     docs = frame(spark, numbered(f"{prose(0, 200)} {prose(seed, 1)} {prose(seed, 1)}" for seed in range(1, 400)))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         counts = count_tokens(docs, read_vocabulary(TOKENIZER), broadcast_pretokens=300)
         tasks = event_log.tasks_of(counts.collect)
     assert sum(metrics["Shuffle Write Metrics"]["Shuffle Records Written"] for _, metrics in tasks) < 400 * 6
+    assert "Sort [pretoken" in final_plan(counts)
 
 
 def test_the_sample_documents(spark, small_tables):
