@@ -23,7 +23,7 @@ from rowtide.llm.corpus import whole_text
 # Stand-ins for hashes: the n-gram of no words, the token that ends a text, and the first context before a text.
 _EMPTY, _END, _START = 1, 2, 3
 
-_REQUESTS = "shard bigint, block bigint, keys array<bigint>, counts binary"
+_REQUESTS = "shard bigint, block bigint, size bigint, key_steps binary, counts binary"
 _ANSWERS = "block bigint, shard bigint, counts binary"
 _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
@@ -74,7 +74,7 @@ def cross_entropy_difference(
 
 
 def _measure(texts: DataFrame) -> tuple[int, int]:
-    """The size of the shared vocabulary, and the bytes of all texts."""
+    """The size of the shared vocabulary, and the bytes that all texts take in memory, empty ones included."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_words = WordHasher()
@@ -82,8 +82,7 @@ def _measure(texts: DataFrame) -> tuple[int, int]:
             found = [pc.unique(hash_words(portion).hashes.view(np.int64)) for _, portion in portions(batch["text"])]
             words = pc.unique(pa.chunked_array([pa.array([_END]), *found]))
             # The batch's bytes ride on its first word.
-            sizes = np.pad([pc.sum(pc.binary_length(batch["text"])).as_py()], (0, len(words) - 1))
-            yield pa.record_batch({"word": words, "bytes": sizes})
+            yield pa.record_batch({"word": words, "bytes": np.pad([batch.nbytes], (0, len(words) - 1))})
 
     words = texts.select("text").mapInArrow(distinct_words, "word bigint, bytes bigint")
     return words.selectExpr("count(DISTINCT word)", "ifnull(sum(bytes), 0)").first()
@@ -105,7 +104,7 @@ def _read_block(rows: pa.Table, order: int) -> _Block:
         contexts = np.roll(hashes[shorter], 1)
         contexts[offsets_of(sizes)[:-1]] = _START + shorter
         hashes[shorter + 1] = scramble(contexts * GOLDEN + tokens)
-    keys, places = np.unique(np.append(hashes, np.uint64(_EMPTY)), return_inverse=True)
+    keys, places = np.unique(np.append((hashes >> 1).view(np.int64), _EMPTY), return_inverse=True)
     grams = np.vstack([np.full(len(tokens), places[-1]), places[:-1].reshape(hashes.shape)], dtype=np.int32)
     return _Block(documents["doc_id"], in_target, sizes, keys, grams)
 
@@ -116,13 +115,18 @@ def _request_counts(rows: pa.Table, order: int, shards: int) -> pa.Table:
     in_background = np.repeat(~block.in_target, block.sizes)
     counts = np.bincount((2 * block.grams + in_background).ravel(), minlength=2 * len(block.keys))
     # A shard is a range of hashes, so the sorted keys fall into their shards in order.
-    homes = (block.keys >> 1).view(np.int64) // ((2**63 - 2) // shards + 1)
-    offsets = np.append(np.flatnonzero(np.diff(homes, prepend=-1)), len(homes))
+    homes = block.keys // ((2**63 - 2) // shards + 1)
+    starts = np.flatnonzero(np.diff(homes, prepend=-1))
+    offsets = np.append(starts, len(homes))
+    # After a request's first key, each is sent as the step from the one before, which takes fewer bytes.
+    steps = np.diff(block.keys, prepend=0)
+    steps[starts] = block.keys[starts]
     return pa.table(
         {
-            "shard": homes[offsets[:-1]],
-            "block": pa.repeat(rows["block"][0], len(offsets) - 1),
-            "keys": pa.ListArray.from_arrays(offsets, block.keys.view(np.int64)),
+            "shard": homes[starts],
+            "block": pa.repeat(rows["block"][0], len(starts)),
+            "size": np.diff(offsets),
+            "key_steps": varints.pack(steps, offsets),
             "counts": varints.pack(counts, 2 * offsets),
         }
     )
@@ -130,11 +134,12 @@ def _request_counts(rows: pa.Table, order: int, shards: int) -> pa.Table:
 
 def _total_counts(requests: pa.Table) -> pa.Table:
     """Answer each request to a shard with the corpus's counts of its n-grams, in the order in which it asked."""
-    keys, places = np.unique(pc.list_flatten(requests["keys"]).to_numpy(), return_inverse=True)
+    sizes, steps = requests["size"].to_numpy(), varints.unpack(requests["key_steps"])
+    offsets, sums = offsets_of(sizes), steps.cumsum()
+    keys, places = np.unique(sums - np.repeat((sums - steps)[offsets[:-1]], sizes), return_inverse=True)
     cells = (2 * places[:, None] + (0, 1)).ravel()
     totals = np.zeros(2 * len(keys), np.int64)
     np.add.at(totals, cells, varints.unpack(requests["counts"]))
-    offsets = offsets_of(pc.list_value_length(requests["keys"]).to_numpy())
     return requests.select(["block", "shard"]).append_column("counts", varints.pack(totals[cells], 2 * offsets))
 
 

@@ -1,30 +1,31 @@
-"""Lists of counts as binary columns, at seven bits a byte. Most counts are small, so this shrinks their shuffle."""
+"""Lists of numbers as binary columns, at seven bits a byte, which shrinks the shuffle of numbers that are small."""
 
 import numpy as np
 import pyarrow as pa
 
 from rowtide.llm.arrays import offsets_of
 
+_LONGEST = 9
 
-def pack(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """One binary value for each stretch of the non-negative ``counts`` between two ``offsets``."""
-    sizes = np.searchsorted(128 ** np.arange(1, 9), counts, "right") + 1
+
+def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of the non-negative ``numbers`` between two ``offsets``."""
+    sizes = np.searchsorted(128 ** np.arange(1, _LONGEST), numbers, "right") + 1
     starts = offsets_of(sizes)
-    data, unwritten = np.empty(starts[-1], np.uint8), np.arange(len(counts))
-    for byte in range(sizes.max(initial=0)):
-        goes_on = sizes[unwritten] > byte + 1
-        data[starts[unwritten] + byte] = (counts[unwritten] >> 7 * byte) & 127 | goes_on * 128
-        unwritten = unwritten[goes_on]
+    data = np.empty(starts[-1] + _LONGEST, np.uint8)
+    # High bytes go first, so that those beyond a number's size are overwritten by the numbers after it.
+    for byte in reversed(range(sizes.max(initial=0))):
+        data[byte:][starts[:-1]] = (numbers >> 7 * byte).astype(np.uint8) | 128
+    data[starts[1:] - 1] &= 127
     buffers = [None, pa.py_buffer(starts[offsets].astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The counts of all values that :func:`pack` made, one after another."""
-    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
-    ends = np.flatnonzero(data < 128)
-    sizes, counts = np.diff(ends, prepend=-1), data[ends].astype(np.int64)
-    for byte in range(1, sizes.max(initial=0)):
-        longer = np.flatnonzero(sizes > byte)
-        counts[longer] = counts[longer] << 7 | data[ends[longer] - byte] & 127
-    return counts
+    """The numbers of all values that :func:`pack` made, one after another."""
+    data = np.frombuffer(b"".join([*packed.to_pylist(), bytes(_LONGEST)]), np.uint8)
+    sizes = np.diff(np.flatnonzero(data[:-_LONGEST] < 128), prepend=-1).astype(np.uint8)
+    starts, numbers = offsets_of(sizes)[:-1], np.zeros(len(sizes), np.int64)
+    for byte in range(sizes.max(initial=0)):
+        numbers |= ((data[byte:].take(starts) & 127) * (sizes > byte)).astype(np.int64) << 7 * byte
+    return numbers
