@@ -1,4 +1,4 @@
-"""Joining rows that may have a hot key to a table with one row per key."""
+"""Joining rows that may have a hot key to a table with one row per key, and reading little of such a table."""
 
 import json
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from rowtide.session import MAX_BROADCAST_ROWS, MIN_ROWS_PER_SLICE, SHUFFLE_PART
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 # Each value that a filter names is compared with every row that is read.
-_MAX_NAMED_VALUES = 100
+MAX_NAMED_VALUES = 100
 
 
 def join_lookup(
@@ -51,18 +51,18 @@ def skipping_filter(keys: DataFrame, column: str) -> Column:
     log sequences, of which a batch has a few stragglers and then a dense run of new ones.
     """
     distinct = keys.select(column).dropna().distinct()
-    lowest = [value for (value,) in distinct.orderBy(column).take(_MAX_NAMED_VALUES + 1)]
+    lowest = [value for (value,) in distinct.orderBy(column).take(MAX_NAMED_VALUES + 1)]
     stored = F.col(column)
     # Parquet skips by each of several equalities, but only by the two ends of an IN list.
-    tests = [stored == value for value in lowest[:_MAX_NAMED_VALUES]]
-    return _any_of(tests + [stored >= value for value in lowest[_MAX_NAMED_VALUES:]])
+    tests = [stored == value for value in lowest[:MAX_NAMED_VALUES]]
+    return any_of(tests + [stored >= value for value in lowest[MAX_NAMED_VALUES:]])
 
 
-def _any_of(tests: Sequence[Column]) -> Column:
+def any_of(tests: Sequence[Column]) -> Column:
     """The tests joined by OR, as a balanced tree that keeps the optimiser's recursion shallow."""
     if len(tests) < 2:
         return tests[0] if tests else F.lit(False)
-    return _any_of(tests[: len(tests) // 2]) | _any_of(tests[len(tests) // 2 :])
+    return any_of(tests[: len(tests) // 2]) | any_of(tests[len(tests) // 2 :])
 
 
 def _with_salt(side: DataFrame, hot_keys: DataFrame, salt: str) -> DataFrame:

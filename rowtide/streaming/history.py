@@ -8,7 +8,7 @@ from rowtide.functions.records import position
 from rowtide.operators.apply import greatest_rows
 from rowtide.operators.decode import valid_changes
 from rowtide.operators.history import as_versions, placed_writes
-from rowtide.operators.joins import join_lookup
+from rowtide.operators.joins import MAX_NAMED_VALUES, any_of, join_lookup
 from rowtide.operators.ordered import following, scan_in_order
 from rowtide.schema import KEY, PAYLOAD, POSITION, RECORD, STATE, ddl
 from rowtide.scratch import temporary_tables
@@ -79,8 +79,13 @@ class VersionHistory:
         return as_versions(self.writes.read().join(self.links.read(), _VERSION, "left"))
 
     def _overtaking(self, heads: DataFrame, size: int, label: str | None) -> DataFrame:
-        """For contracts with a late write, the stored positions that had not ended before the ``earliest`` new one."""
-        late = heads.where(F.col("earliest") < position()).select(KEY, "earliest")
-        (since,) = late.select(F.min("earliest.log_sequence")).first()
-        recent = self.links.rows_near(late, without=label).where(F.col("ends.log_sequence") >= F.lit(since))
+        """For contracts with a late write, the stored positions that had not ended before the ``earliest`` new one.
+
+        The contracts that reach furthest back are looked up one by one, so that they do not drag the scan with them.
+        """
+        late, ends = heads.where(F.col("earliest") < position()).select(KEY, "earliest"), F.col("ends.log_sequence")
+        oldest = late.select(KEY, "earliest.log_sequence").orderBy("log_sequence").take(MAX_NAMED_VALUES + 1)
+        tests = [(F.col(KEY) == key) & (ends >= since) for key, since in oldest[:MAX_NAMED_VALUES]]
+        tests += [ends >= since for _, since in oldest[MAX_NAMED_VALUES:]]
+        recent = self.links.rows(without=label).where(any_of(tests))
         return join_lookup(recent, late, [KEY], lookup_size=size).where("ends > earliest").select(*_VERSION)

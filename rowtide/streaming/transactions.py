@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.jobs.replication import Replicator
 from rowtide.operators.decode import classify_messages
-from rowtide.operators.joins import join_lookup
+from rowtide.operators.joins import join_lookup, skipping_filter
 from rowtide.schema import RECORD, ddl
 from rowtide.scratch import temporary_tables
 from rowtide.sources.batch_table import BatchTable, KeyedTable
@@ -43,7 +43,7 @@ class _HeldChanges(BatchTable):
         self.ledger = ledger
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        return _split(rows, self.ledger.settled())[1]
+        return _split(rows, self.ledger.settled().where(skipping_filter(rows, _SEQUENCE)))[1]
 
 
 class TransactionGate:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.joins import join_lookup
+from rowtide.operators.joins import MAX_NAMED_VALUES, join_lookup, skipping_filter
 from rowtide.session import settings
 from tests.support import bag, final_plan
 
@@ -39,3 +39,9 @@ def test_with_a_large_lookup_no_task_gets_most_of_a_hot_key(spark, rows, lookup,
         loads = bag(joined.select("key", F.spark_partition_id()))
         assert "SortMergeJoin" in final_plan(joined)
     assert max(load for (key, _task), load in loads.items() if key == hot_key) < 1_500
+
+
+@pytest.mark.parametrize(("count", "extra"), [(0, 0), (MAX_NAMED_VALUES, 0), (150, 50)])
+def test_a_skipping_filter_keeps_every_key_and_only_gaps_above_the_named_ones(spark, count, extra):
+    kept = {row["id"] for row in spark.range(300).where(skipping_filter(spark.range(0, 2 * count, 2), "id")).collect()}
+    assert kept >= set(range(0, 2 * count, 2)) and len(kept) == count + extra
