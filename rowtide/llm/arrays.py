@@ -14,6 +14,9 @@ PORTION_BYTES = 128 * 1024
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Punctuation is mapped beyond all code points, which tells it from letters.
+_FIRST_MARK = 0x110000
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread each bit of unsigned 64-bit values over all bits, one to one."""
@@ -48,13 +51,16 @@ def portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[tuple[sli
 
 
 class Alphabet:
-    """Maps each character that can be part of a word to its lower case, and any other to zero."""
+    """Maps letters to lower case, ``digits`` and ``punctuation`` to values of their own if asked, and the rest to 0."""
 
-    def __init__(self, digits: bool):
+    def __init__(self, digits: bool, punctuation: bool = False):
         points = np.arange(0x110000, dtype=np.uint32)
         characters = points.view("U1")
         in_words = np.strings.isalnum(characters) if digits else np.strings.isalpha(characters)
         self._folded = np.where(in_words, points, 0)
+        if punctuation:
+            marks = ~in_words & ~np.strings.isspace(characters)
+            self._folded[marks] = points[marks] + _FIRST_MARK
         capitals = np.flatnonzero(in_words & np.strings.isupper(characters))
         self._folded[capitals] = [ord(chr(point).lower()[0]) for point in capitals]
 
@@ -78,18 +84,21 @@ class Words(NamedTuple):
 
 
 class WordHasher:
-    """Finds runs of letters and digits, and gives each a 64-bit hash that ignores case. Make one per task."""
+    """Finds runs of letters and digits, and gives each a 64-bit hash that ignores case. Make one per task.
+
+    With ``punctuation``, runs of any other characters but white space count as words too.
+    """
 
-    def __init__(self):
-        self._alphabet = Alphabet(digits=True)
+    def __init__(self, punctuation: bool = False):
+        self._alphabet = Alphabet(digits=True, punctuation=punctuation)
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
     def __call__(self, texts: Sequence[str]) -> Words:
         """The words of ``texts``, with starts and lengths in code points of their own text."""
         folded, edges = self._alphabet.fold(texts)
-        inside = folded != 0
-        changes = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        starts, ends = changes[0::2], changes[1::2]
+        inside, is_mark = folded != 0, folded >= _FIRST_MARK
+        changes = (inside[1:] != inside[:-1]) | (is_mark[1:] != is_mark[:-1])
+        starts, ends = np.flatnonzero(changes & inside[1:]) + 1, np.flatnonzero(changes & inside[:-1]) + 1
         self._reserve(len(folded))
         # A polynomial over all characters, cut at each word and shifted back so that its place does not count.
         sums = np.add.reduceat(folded * self._powers[: len(folded)], starts)

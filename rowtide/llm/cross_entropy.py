@@ -47,10 +47,10 @@ def cross_entropy_difference(
     background model from all others. ``target_loss`` and ``background_loss`` are bits per token, and ``score`` is
     their difference. A document's own counts are taken out before it is scored, so it cannot vouch for itself.
 
-    Tokens are runs of letters and digits in either case, and one more that ends the text; a null text has only that.
-    The vocabulary is every token of the corpus. Each order gives the share ``backoff`` to the one below, or all if
-    its context is unseen, down to the uniform distribution, which is all that a model without documents knows.
-    Repeated rows count as separate documents, and a null id is never in the target.
+    Tokens are runs of letters and digits in either case, runs of punctuation, and one more that ends the text; a null
+    text has only that. The vocabulary is every token of the corpus. Each order gives the share ``backoff`` to the one
+    below, or all if its context is unseen, down to the uniform distribution, which is all that a model without
+    documents knows. Repeated rows count as separate documents, and a null id is never in the target.
 
     ``block_bytes`` is the text that a task holds at once, at about 40 times that in memory. It does not change the
     result; larger blocks send fewer n-grams.
@@ -77,7 +77,7 @@ def _measure(texts: DataFrame) -> tuple[int, int]:
     """The size of the shared vocabulary, and the bytes that all texts take in memory, empty ones included."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hash_words = WordHasher()
+        hash_words = WordHasher(punctuation=True)
         for batch in batches:
             found = [pc.unique(hash_words(portion).hashes.view(np.int64)) for _, portion in portions(batch["text"])]
             words = pc.unique(pa.chunked_array([pa.array([_END]), *found]))
@@ -91,7 +91,7 @@ def _measure(texts: DataFrame) -> tuple[int, int]:
 def _read_block(rows: pa.Table, order: int) -> _Block:
     documents, marks = rows.filter(rows["text"].is_valid()), rows.filter(rows["text"].is_null())
     in_target = pc.is_in(documents["doc_id"], marks["doc_id"].combine_chunks()).to_numpy()
-    hash_words, tokens, sizes = WordHasher(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    hash_words, tokens, sizes = WordHasher(punctuation=True), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for _, portion in portions(documents["text"]):
         words = hash_words(portion)
         tokens.append(np.insert(words.hashes, words.bounds[1:], _END))

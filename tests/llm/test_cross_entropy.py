@@ -4,16 +4,19 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
 from rowtide.llm.cross_entropy import cross_entropy_difference
-from tests.llm.corpora import ODD_TEXTS, frame, numbered
+from rowtide.llm.queries import likeness_to_good_documents
+from tests.llm.corpora import ODD_TEXTS, frame, numbered, read_rows
 from tests.support import dicts, final_plan, mapping
 
 
 def tokens_of(text):
-    return ["".join(letter.lower()[0] for letter in word) for word in re.findall(r"[^\W_]+", text or "")] + ["</s>"]
+    tokens = re.findall(r"[^\W_]+|(?:[^\w\s]|_)+", text or "")
+    return ["".join(letter.lower()[0] for letter in token) for token in tokens] + ["</s>"]
 
 
 def grams_of(text, length):
@@ -66,3 +69,10 @@ def test_unlabelled_documents_like_the_target_score_lowest_and_texts_are_shuffle
     scores = mapping(scored, "doc_id", "score")
     assert max(scores[doc_id] for doc_id in range(4, 80, 8)) < 0 < min(scores[n] for n in scores if n % 4)
     assert "ReusedExchange" in final_plan(scored)
+
+
+def test_the_junk_of_the_sample_scores_above_its_good_documents(spark, medium_tables):
+    scores = mapping(likeness_to_good_documents(spark, medium_tables), "doc_id", "score")
+    labels = read_rows(medium_tables, "labels")
+    junk, good = ([scores[label["doc_id"]] for label in labels if label["quality"] == grade] for grade in (0, 1))
+    assert fmean(high > low for high in junk for low in good) > 0.8
