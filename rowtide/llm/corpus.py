@@ -36,14 +36,9 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
-def keyed(results: DataFrame) -> DataFrame:
-    """``results`` with their identity folded into one ``document`` column, which joins even if the id is null."""
-    return results.withColumn("document", F.struct("doc_id", "text_hash")).drop("doc_id", "text_hash")
-
-
 def discard(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, but for the documents that ``unwanted`` names."""
-    names = keyed(unwanted).select("document")
+    names = _keyed(unwanted).select("document")
     return join_lookup(_wrapped(docs), names, ["document"], "left_anti").select("row.*")
 
 
@@ -52,13 +47,25 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Those replace any columns of ``docs`` that have the same names.
     """
-    names = keyed(wanted)
+    names = _keyed(wanted)
     further = [name for name in names.columns if name != "document"]
     found = _wrapped(docs).dropDuplicates(["document"]).join(names, "document")
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in further]
     return found.select(*kept, *further)
 
 
+def _keyed(results: DataFrame) -> DataFrame:
+    return results.withColumn("document", _key("doc_id", "text_hash")).drop("doc_id", "text_hash")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Inside ``row``, the caller's columns cannot clash with working columns."""
-    return docs.select(F.struct(*identity()).alias("document"), F.struct("*").alias("row"))
+    return docs.select(_key(*identity()).alias("document"), F.struct("*").alias("row"))
+
+
+def _key(doc_id: Column | str, text_hash: Column | str) -> Column:
+    """An identity as one value, which joins even if the id is null.
+
+    Both sides get the same type here. A cast in the join's condition would cost the texts a second shuffle.
+    """
+    return F.struct(doc_id, text_hash).cast("struct<doc_id: bigint, text_hash: bigint>")
