@@ -75,20 +75,9 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     generated, else ``weak``. Secrets are listed by start, then in the order of ``DETECTORS``. Those of one kind do
     not overlap. A null text has none, and repeated rows get equal results without raising any count.
     """
-    # Declared non-deterministic only so that a filter on its result does not run it a second time.
-    propose = F.arrow_udf(_propose_candidates, from_arrow_type(_CANDIDATES)).asNondeterministic()
-    scanned = docs.select(F.struct("*").alias("document"), propose(whole_text()).alias("candidates"))
-    holders = materialize(scanned.where("size(candidates) > 0").withColumn("holder", F.monotonically_increasing_id()))
-    owner, repository = (F.col("document")[name] for name in (ownership.owner, ownership.repository))
-    found = holders.select("holder", owner.alias("owner"), repository.alias("repository"), F.inline("candidates"))
-
-    kind = F.lit([detector.kind for detector in DETECTORS])[F.col("rank")].alias("kind")
-    secret = F.struct("start", "rank", "end", kind, "digest", "repositories", "owners", _verdict(ownership))
-    in_order = F.transform(F.sort_array(F.collect_list(secret)), lambda entry: entry.dropFields("rank"))
-    counted = join_lookup(found, materialize(ownership_frequency(found)), ["digest"])
-    judged = holders.join(counted.groupBy("holder").agg(in_order.alias("secrets")), "holder")
+    judged, clean = _judge(docs, ownership)
     none = F.array().cast(judged.schema["secrets"].dataType.simpleString()).alias("secrets")
-    return judged.select("document", "secrets").union(scanned.where("size(candidates) = 0").select("document", none))
+    return judged.union(clean.select("document", none))
 
 
 def ownership_frequency(found: DataFrame) -> DataFrame:
@@ -111,12 +100,29 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), marker:
 
     document, changed = F.col("document"), F.size("owned") > 0
     owned = F.filter("secrets", lambda secret: secret["verdict"] != "example")
-    rows = scan_secrets(docs, ownership).withColumn("owned", owned)
-    rows = rows.withColumn("redacted", blank_out(F.when(changed, document["text"]).otherwise(""), "owned"))
+    judged, clean = _judge(docs, ownership)
+    rows = judged.withColumn("owned", owned).withColumn("redacted", blank_out(document["text"], "owned"))
     redacted = document.withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         redacted = redacted.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
-    return rows.select(F.when(changed, redacted).otherwise(document).alias("document")).select("document.*")
+    return clean.union(rows.select(F.when(changed, redacted).otherwise(document))).select("document.*")
+
+
+def _judge(docs: DataFrame, ownership: Ownership) -> tuple[DataFrame, DataFrame]:
+    """Each ``document`` that holds candidates with its ``secrets``, and each one that holds none."""
+    # Declared non-deterministic only so that a filter on its result does not run it a second time.
+    propose = F.arrow_udf(_propose_candidates, from_arrow_type(_CANDIDATES)).asNondeterministic()
+    scanned = docs.select(F.struct("*").alias("document"), propose(whole_text()).alias("candidates"))
+    holders = materialize(scanned.where("size(candidates) > 0").withColumn("holder", F.monotonically_increasing_id()))
+    owner, repository = (F.col("document")[name] for name in (ownership.owner, ownership.repository))
+    found = holders.select("holder", owner.alias("owner"), repository.alias("repository"), F.inline("candidates"))
+
+    kind = F.lit([detector.kind for detector in DETECTORS])[F.col("rank")].alias("kind")
+    secret = F.struct("start", "rank", "end", kind, "digest", "repositories", "owners", _verdict(ownership))
+    in_order = F.transform(F.sort_array(F.collect_list(secret)), lambda entry: entry.dropFields("rank"))
+    counted = join_lookup(found, materialize(ownership_frequency(found)), ["digest"])
+    judged = holders.join(counted.groupBy("holder").agg(in_order.alias("secrets")), "holder")
+    return judged.select("document", "secrets"), scanned.where("size(candidates) = 0").select("document")
 
 
 def _verdict(ownership: Ownership) -> Column:
