@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rowtide.operators.sketches import MOST_FILTERED_IDS, split_by_ids
 from rowtide.session import MAX_BROADCAST_ROWS, MIN_ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -29,6 +30,19 @@ def join_lookup(
     return join_salted(rows, lookup, keys, how)
 
 
+def join_sparse(rows: DataFrame, lookup: DataFrame, key: str, how: Literal["left", "left_anti"]) -> DataFrame:
+    """:func:`join_lookup` for wide ``rows``, most of which have no match.
+
+    Where ``lookup`` is too large to broadcast but a Bloom filter of its keys is not, only the rows that pass the
+    filter are shuffled. The others stay where they are read, at the price of one more scan.
+    """
+    size = lookup.count()
+    if not MAX_BROADCAST_ROWS.get(rows.sparkSession) < size <= MOST_FILTERED_IDS:
+        return join_lookup(rows, lookup, [key], how, size)
+    likely, unmatched = split_by_ids(rows, lookup, size, key)
+    return join_salted(likely, lookup, [key], how).unionByName(unmatched, allowMissingColumns=True)
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
     """``rows.join(lookup, keys, how)`` with the busiest keys of ``rows`` salted. ``rows`` is read twice.
 

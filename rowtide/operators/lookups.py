@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.operators.apply import current_table, greatest_rows
 from rowtide.operators.joins import join_lookup
 from rowtide.operators.ordered import previous, scan_in_order
-from rowtide.operators.sketches import prefilter_by_ids
+from rowtide.operators.sketches import split_by_ids
 from rowtide.schema import KEY, PAYLOAD
 from rowtide.scratch import materialize
 from rowtide.session import MAX_BROADCAST_ROWS
@@ -20,7 +20,7 @@ def rows_of_contracts(state: DataFrame, ids: DataFrame) -> DataFrame:
     """The stored rows of the contracts named in ``ids``. Nearly all others are dropped before any shuffle."""
     id_count = ids.count()
     if id_count > MAX_BROADCAST_ROWS.get(state.sparkSession):
-        state = prefilter_by_ids(state, ids, id_count)
+        state, _ = split_by_ids(state, ids, id_count)
     return join_lookup(state, ids.select(KEY).distinct(), [KEY], "left_semi", id_count)
 
 

@@ -20,6 +20,8 @@ _BLOCK_WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BITS_PER_WORD = 2
 _MIN_BLOCKS_PER_FILE = 4096
 _MAX_BROADCAST_BLOCKS = 2**19
+# With so many ids, the largest filter that is broadcast lets about a third of absent ids through.
+MOST_FILTERED_IDS = 4 * _IDS_PER_BLOCK * _MAX_BROADCAST_BLOCKS
 
 
 def daily_id_sketches(changes: DataFrame) -> DataFrame:
@@ -40,22 +42,23 @@ def estimate_changed_contracts(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _block_of(blocks: int) -> Column:
-    return F.pmod(F.xxhash64(KEY), F.lit(blocks))
+def _block_of(blocks: int, key: str = KEY) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _bits_in(word: str) -> Column:
-    bits = (f"shiftleft(1L, int(xxhash64({KEY}, '{word}', {bit}) & 63))" for bit in range(_BITS_PER_WORD))
+def _bits_in(word: str, key: str) -> Column:
+    bits = (f"shiftleft(1L, int(xxhash64({key}, '{word}', {bit}) & 63))" for bit in range(_BITS_PER_WORD))
     return F.expr(" | ".join(bits))
 
 
-def _filter_blocks(ids: DataFrame, blocks: int) -> DataFrame:
-    words = (F.bit_or(_bits_in(word)).alias(word) for word in _BLOCK_WORDS)
-    return ids.groupBy(_block_of(blocks).alias("block")).agg(*words)
+def _filter_blocks(ids: DataFrame, blocks: int, key: str = KEY) -> DataFrame:
+    words = (F.bit_or(_bits_in(word, key)).alias(word) for word in _BLOCK_WORDS)
+    return ids.groupBy(_block_of(blocks, key).alias("block")).agg(*words)
 
 
-def _has_all_bits() -> Column:
-    return reduce(and_, (F.col(word).bitwiseAND(_bits_in(word)).eqNullSafe(_bits_in(word)) for word in _BLOCK_WORDS))
+def _has_all_bits(key: str = KEY) -> Column:
+    wanted = {word: _bits_in(word, key) for word in _BLOCK_WORDS}
+    return reduce(and_, (F.col(word).bitwiseAND(bits).eqNullSafe(bits) for word, bits in wanted.items()))
 
 
 def build_membership_filter(ids: DataFrame) -> DataFrame:
@@ -81,14 +84,15 @@ def probe_membership_filter(bloom: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def prefilter_by_ids(rows: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
-    """The ``rows`` whose id is among ``ids``, and few others, without shuffling any row.
+def split_by_ids(rows: DataFrame, ids: DataFrame, id_count: int, key: str = KEY) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` is among ``ids`` together with few others, and all the rest. No row is shuffled.
 
     The Bloom filter that is broadcast has a bounded size, so beyond 8 million ids it lets more of the others through.
     """
     blocks = min(id_count // _IDS_PER_BLOCK + 1, _MAX_BROADCAST_BLOCKS)
-    probed = rows.withColumn("block", _block_of(blocks)).join(F.broadcast(_filter_blocks(ids, blocks)), "block")
-    return probed.where(_has_all_bits()).select(*rows.columns)
+    bloom, maybe_present = F.broadcast(_filter_blocks(ids, blocks, key)), _has_all_bits(key)
+    probed = rows.withColumn("block", _block_of(blocks, key)).join(bloom, "block", "left")
+    return probed.where(maybe_present).select(*rows.columns), probed.where(~maybe_present).select(*rows.columns)
 
 
 def merge_load_summary(summary: DataFrame, loads: DataFrame, counters: int) -> DataFrame:

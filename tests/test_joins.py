@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.joins import MAX_NAMED_VALUES, join_lookup, skipping_filter
+from rowtide.operators import sketches
+from rowtide.operators.joins import MAX_NAMED_VALUES, join_lookup, join_sparse, skipping_filter
 from rowtide.session import settings
 from tests.support import bag, final_plan
 
@@ -27,6 +28,26 @@ def test_salting_does_not_change_the_result(rows, lookup, as_if_large, how):
     assert bag(join_lookup(rows, lookup, ["key"], how)) == bag(rows.join(lookup, ["key"], how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("filter_blocks", [4, 1024], ids=["overfull_filter", "roomy_filter"])
+def test_a_sparse_join_gives_what_a_plain_one_does(rows, lookup, as_if_large, monkeypatch, how, filter_blocks):
+    monkeypatch.setattr(sketches, "_MAX_BROADCAST_BLOCKS", filter_blocks)
+    assert bag(join_sparse(rows, lookup, "key", how)) == bag(rows.join(lookup, ["key"], how))
+
+
+def test_a_sparse_join_leaves_rows_without_a_match_out_of_the_shuffle(spark, lookup, as_if_large, event_log):
+    text = "array_join(transform(sequence(1, 16), part -> sha2(concat(id, '-', part), 256)), '') AS text"
+    wide = spark.range(10_000).selectExpr("id AS key", text)
+
+    def bytes_shuffled(joined):
+        tasks = event_log.tasks_of(joined.write.format("noop").mode("append").save)
+        return sum(metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"] for _, metrics in tasks)
+
+    with settings(spark, NO_HELP_FROM_SPARK):
+        sparse, plain = join_sparse(wide, lookup, "key", "left"), join_lookup(wide, lookup, ["key"], "left")
+        assert 10 * bytes_shuffled(sparse) < bytes_shuffled(plain)
+
+
 def test_a_small_lookup_is_broadcast(spark, rows, lookup):
     with settings(spark, NO_HELP_FROM_SPARK):
         assert "hashpartitioning" not in final_plan(join_lookup(rows, lookup, ["key"]))
