@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide import filesystem
-from rowtide.operators.joins import join_lookup
+from rowtide.operators.joins import join_sparse
+from rowtide.session import SHUFFLE_PARTITIONS
 
 # A word, wherever punctuation counts as part of one: a run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -17,6 +18,8 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 _WORTH_A_TASK = 512 * 1024
 _SMALL_ROW_GROUP = 4 * 1024**2
 
+_REPEATS_AT_ONCE = 65_536
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The whole table ``NAME.parquet``. One too small to give each core a split is dealt out by its first column."""
@@ -39,7 +42,7 @@ def identity() -> list[Column]:
 def discard(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, but for the documents that ``unwanted`` names."""
     names = _keyed(unwanted).select("document")
-    return join_lookup(_wrapped(docs), names, ["document"], "left_anti").select("row.*")
+    return join_sparse(_wrapped(docs), names, "document", "left_anti").select("row.*")
 
 
 def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -54,6 +57,15 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select(*kept, *further)
 
 
+def expand_copies(results: DataFrame) -> DataFrame:
+    """Each row as often as its positive ``copies`` says, without that column. Many copies are made by many tasks."""
+    runs = results.withColumn("_made", F.expr(f"explode(sequence(0, copies - 1, {_REPEATS_AT_ONCE}))"))
+    # Given no number of partitions, adaptive execution would merge the runs again, since they take few bytes.
+    dealt = runs.repartition(SHUFFLE_PARTITIONS.get(results.sparkSession), F.spark_partition_id(), *runs.columns)
+    each = F.expr(f"explode(sequence(1, least(copies - _made, {_REPEATS_AT_ONCE})))")
+    return dealt.withColumn("_copy", each).drop("copies", "_made", "_copy")
+
+
 def _keyed(results: DataFrame) -> DataFrame:
     return results.withColumn("document", _key("doc_id", "text_hash")).drop("doc_id", "text_hash")
 

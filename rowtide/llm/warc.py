@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowtide import filesystem
 from rowtide.llm.warc_format import Gap, Record, digest_as_hex, encode_record, labelled_sha1, salvage
-from rowtide.operators.joins import join_lookup
+from rowtide.operators.joins import join_sparse
 from rowtide.scratch import materialize, store, work_folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -84,7 +84,7 @@ def write_archives(
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    planned = join_lookup(rows, originals, ["content"], "left").selectExpr(
+    planned = join_sparse(rows, originals, "content", "left").selectExpr(
         "page_id", "url", "payload", "unhex(sha1(payload)) AS digest", "nullif(original, page_id) AS refers_to"
     )
 
