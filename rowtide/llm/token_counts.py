@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import portions
-from rowtide.llm.corpus import whole_text
+from rowtide.llm.corpus import expand_copies, whole_text
 from rowtide.llm.pretokens import Vocabulary
 from rowtide.scratch import materialize
 
@@ -33,18 +33,20 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, broadcast_pretokens: i
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
     common = docs.sparkSession.sparkContext.broadcast(_common_pieces(texts, vocabulary, broadcast_pretokens))
+    ids_are_unique = texts.groupBy("doc_id").count().where("count > 1").isEmpty()
     # Checksums do not compress, and would be a quarter of what is shuffled, so they are left out if ids are unique.
-    checksum = F.lit(0) if texts.groupBy("doc_id").count().where("count > 1").isEmpty() else F.xxhash64("text")
+    checksum = F.lit(0) if ids_are_unique else F.xxhash64("text")
     frequencies = _frequencies(texts.withColumn("checksum", checksum.cast("bigint")), vocabulary, common)
-    # A long pre-token may be hot without being broadcast, so it stays with its document, as the totals do.
-    salt = F.expr(f"if(length(pretoken) <= {_LONGEST_COMMON}, 0, xxhash64(doc_id, checksum))")
+    # Long pre-tokens and the totals of a repeated row may be hot without being broadcast, so they are salted.
+    salt = F.expr(f"if(length(pretoken) <= {_LONGEST_COMMON}, 0, xxhash64(doc_id, checksum, spark_partition_id()))")
     joined = _join_pieces(frequencies.repartition("pretoken", salt).sortWithinPartitions("pretoken"), vocabulary)
-    return (
+    counts = (
         joined.selectExpr("doc_id", "checksum", "n_bytes", "frequency * ifnull(pieces, 1) AS tokens")
         .groupBy("doc_id", "checksum")
         .agg(F.max("n_bytes").alias("n_bytes"), F.count("n_bytes").alias("rows"), F.sum("tokens").alias("tokens"))
-        .selectExpr("doc_id", "n_bytes", "explode(array_repeat(tokens DIV rows, int(rows))) AS n_tokens")
+        .selectExpr("doc_id", "n_bytes", "tokens DIV rows AS n_tokens", "rows AS copies")
     )
+    return counts.drop("copies") if ids_are_unique else expand_copies(counts)
 
 
 def _common_pieces(texts: DataFrame, vocabulary: Vocabulary, most: int) -> pa.Table:
