@@ -18,20 +18,24 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import varints
 from rowtide.llm.arrays import GOLDEN, WordHasher, offsets_of, portions, scramble
-from rowtide.llm.corpus import whole_text
+from rowtide.llm.corpus import expand_copies, whole_text
+from rowtide.operators.joins import join_lookup
+from rowtide.scratch import materialize
+from rowtide.session import MIN_ROWS_PER_SLICE
 
 # Stand-ins for hashes: the n-gram of no words, the token that ends a text, and the first context before a text.
 _EMPTY, _END, _START = 1, 2, 3
 
 _REQUESTS = "shard bigint, block bigint, size bigint, key_steps binary, counts binary"
 _ANSWERS = "block bigint, shard bigint, counts binary"
-_SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
+_SCORES = "doc_id bigint, copies bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
 
 class _Block(NamedTuple):
     """Documents as n-grams. ``grams[k, i]`` is the place in ``keys`` of the k words that end at token ``i``."""
 
     doc_ids: pa.ChunkedArray
+    copies: np.ndarray
     in_target: np.ndarray
     sizes: np.ndarray
     keys: np.ndarray
@@ -53,7 +57,7 @@ def cross_entropy_difference(
     documents knows. Repeated rows count as separate documents, and a null id is never in the target.
 
     ``block_bytes`` is the text that a task holds at once, at about 40 times that in memory. It does not change the
-    result; larger blocks send fewer n-grams.
+    result; larger blocks send fewer n-grams. An id that many rows share, null or not, is spread over the blocks.
     """
     if order < 1 or not 0 < backoff < 1:
         raise ValueError("The order must be positive, and the backoff between 0 and 1.")
@@ -61,16 +65,39 @@ def cross_entropy_difference(
     vocabulary_size, total_bytes = _measure(texts)
     parts = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
-    # Target ids travel to their document's block as rows without text, which spares the texts a join.
-    marks = target_ids.selectExpr("bigint(doc_id)", "string(NULL)").where("doc_id IS NOT NULL").distinct()
-    block = F.expr(f"pmod(xxhash64(ifnull(doc_id, xxhash64(text))), {parts})")
-    blocks = texts.union(marks).withColumn("block", block).groupBy("block")
+    marks = target_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS marked").dropna().distinct()
+    hot_ids = texts.groupBy("doc_id").count().where(F.col("count") > MIN_ROWS_PER_SLICE.get(docs.sparkSession))
+    any_hot = not hot_ids.isEmpty()
+    dealt = _deal_around(hot_ids, texts, marks) if any_hot else _deal_by_id(texts, marks)
+    blocks = dealt.withColumn("block", F.pmod("lot", F.lit(parts))).drop("lot").groupBy("block")
     requests = blocks.applyInArrow(lambda rows: _request_counts(rows, order, parts), _REQUESTS)
     answers = requests.groupBy("shard").applyInArrow(_total_counts, _ANSWERS)
     losses = blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda rows, totals: _score(_read_block(rows, order), totals, vocabulary_size, backoff), _SCORES
     )
-    return losses.withColumn("score", F.expr("target_loss - background_loss"))
+    scores = losses.withColumn("score", F.expr("target_loss - background_loss"))
+    return expand_copies(scores) if any_hot else scores.drop("copies")
+
+
+def _deal_by_id(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each row with the ``lot`` that picks its block. Target ids go there as rows without text, which spares a join."""
+    documents = texts.selectExpr("doc_id", "text", "false AS marked", "1L AS copies")
+    return documents.unionByName(marks, allowMissingColumns=True).withColumn("lot", F.xxhash64("doc_id"))
+
+
+def _deal_around(hot_ids: DataFrame, texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Like :func:`_deal_by_id`, but each distinct text of a hot id has its own lot, mark and number of ``copies``."""
+    # Inside a struct, the null id joins like any other.
+    name = F.struct("doc_id").alias("name")
+    hot = materialize(hot_ids.join(marks, "doc_id", "left").select(name, F.expr("marked IS NOT NULL AS marked")))
+    named = texts.select(name, "*")
+    combined = (
+        join_lookup(named, hot, ["name"])
+        .groupBy("doc_id", "text", "marked")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("lot", F.xxhash64("doc_id", "text"))
+    )
+    return _deal_by_id(join_lookup(named, hot, ["name"], "left_anti"), marks).unionByName(combined)
 
 
 def _measure(texts: DataFrame) -> tuple[int, int]:
@@ -89,7 +116,7 @@ def _measure(texts: DataFrame) -> tuple[int, int]:
 
 
 def _read_block(rows: pa.Table, order: int) -> _Block:
-    documents, marks = rows.filter(rows["text"].is_valid()), rows.filter(rows["text"].is_null())
+    documents, marks = rows.filter(rows["text"].is_valid()), rows.filter(rows["marked"])
     in_target = pc.is_in(documents["doc_id"], marks["doc_id"].combine_chunks()).to_numpy()
     hash_words, tokens, sizes = WordHasher(punctuation=True), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for _, portion in portions(documents["text"]):
@@ -106,14 +133,15 @@ def _read_block(rows: pa.Table, order: int) -> _Block:
         hashes[shorter + 1] = scramble(contexts * GOLDEN + tokens)
     keys, places = np.unique(np.append((hashes >> 1).view(np.int64), _EMPTY), return_inverse=True)
     grams = np.vstack([np.full(len(tokens), places[-1]), places[:-1].reshape(hashes.shape)], dtype=np.int32)
-    return _Block(documents["doc_id"], in_target, sizes, keys, grams)
+    return _Block(documents["doc_id"], documents["copies"].to_numpy(), in_target, sizes, keys, grams)
 
 
 def _request_counts(rows: pa.Table, order: int, shards: int) -> pa.Table:
     """One row per shard that the block needs: its n-grams there, and their counts in target and background."""
     block = _read_block(rows, order)
     in_background = np.repeat(~block.in_target, block.sizes)
-    counts = np.bincount((2 * block.grams + in_background).ravel(), minlength=2 * len(block.keys))
+    weights = np.tile(np.repeat(block.copies.astype(float), block.sizes), len(block.grams))
+    counts = np.bincount((2 * block.grams + in_background).ravel(), weights, 2 * len(block.keys)).astype(np.int64)
     # A shard is a range of hashes, so the sorted keys fall into their shards in order.
     homes = block.keys // ((2**63 - 2) // shards + 1)
     starts = np.flatnonzero(np.diff(homes, prepend=-1))
@@ -148,7 +176,7 @@ def _score(block: _Block, answers: pa.Table, vocabulary_size: int, backoff: floa
     totals = varints.unpack(answers.sort_by("shard")["counts"]).reshape(-1, 2)
     bounds, holders = offsets_of(block.sizes), np.repeat(np.arange(len(block.sizes)), block.sizes)
     own = [block.sizes[holders], *(_occurrences(holders * len(block.keys) + grams) for grams in block.grams[1:])]
-    columns = {"doc_id": block.doc_ids, "in_target": block.in_target, "n_tokens": block.sizes}
+    columns = {"doc_id": block.doc_ids, "copies": block.copies, "in_target": block.in_target, "n_tokens": block.sizes}
     for side, (name, members) in enumerate([("target_loss", block.in_target), ("background_loss", ~block.in_target)]):
         counts = [totals[grams, side] - mine * members[holders] for grams, mine in zip(block.grams, own, strict=True)]
         chances = np.full(len(holders), 1 / max(vocabulary_size, 1))

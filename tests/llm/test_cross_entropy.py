@@ -10,9 +10,12 @@ import pytest
 
 from rowtide.llm.cross_entropy import cross_entropy_difference
 from rowtide.llm.queries import likeness_to_good_documents
+from rowtide.session import MIN_ROWS_PER_SLICE, settings
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, read_rows
 from tests.support import dicts, final_plan, mapping
 
+HOT_ROWS = MIN_ROWS_PER_SLICE.default + 1
+
 
 def tokens_of(text):
     tokens = re.findall(r"[^\W_]+|(?:[^\w\s]|_)+", text or "")
@@ -41,11 +44,13 @@ def random_text(seed, vocabulary, words):
 
 
 @pytest.mark.parametrize(
-    ("order", "block_bytes", "target"), [(1, 10**6, {0, 4}), (2, 10**6, set()), (3, 150, {1, 2, 40})]
+    ("order", "block_bytes", "target", "hot_ids"),
+    [(1, 10**6, {0, 4}, []), (2, 10**6, set(), []), (3, 150, {1, 2, 40}, []), (2, 500, {1, 2}, [2, 3, None])],
 )
-def test_losses_equal_those_of_plain_models(spark, order, block_bytes, target):
+def test_losses_equal_those_of_plain_models(spark, order, block_bytes, target, hot_ids):
     rows = numbered([*(random_text(seed, "a B b c, d e", 3 * seed) for seed in range(12)), "a " * 400, *ODD_TEXTS])
     rows += [rows[2], {"doc_id": None, "text": "a b c"}, {"doc_id": 4, "text": "c b a"}]
+    rows += [{"doc_id": doc_id, "text": "a d " * (n % 7)} for doc_id in hot_ids for n in range(HOT_ROWS)]
     marks = frame(spark, [{"doc_id": doc_id} for doc_id in [*target, *target, None]], "labels")
     scores = dicts(cross_entropy_difference(frame(spark, rows), marks, order, block_bytes=block_bytes))
 
@@ -58,7 +63,8 @@ def test_losses_equal_those_of_plain_models(spark, order, block_bytes, target):
         facts = row["doc_id"], row["doc_id"] in target, len(tokens_of(row["text"]))
         expected.append((*facts, *losses, losses[0] - losses[1]))
     actual = [tuple(score.values()) for score in scores]
-    for ours, plain in zip(*(sorted(side, key=lambda row: str(row[:3])) for side in (actual, expected)), strict=True):
+    in_order = (sorted(side, key=lambda row: (str(row[:3]), round(row[-1], 6))) for side in (actual, expected))
+    for ours, plain in zip(*in_order, strict=True):
         assert ours == pytest.approx(plain)
 
 
@@ -71,6 +77,15 @@ def test_unlabelled_documents_like_the_target_score_lowest_and_texts_are_shuffle
     assert "ReusedExchange" in final_plan(scored)
 
 
+@pytest.mark.parametrize("text", ["'one text'", "string(id)"], ids=["copies", "distinct_texts"])
+def test_no_task_gets_most_rows_of_a_hot_id(spark, event_log, text):
+    docs = spark.range(6_000, numPartitions=4).selectExpr("7L AS doc_id", f"{text} AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scored = cross_entropy_difference(docs, docs, block_bytes=4096)
+        tasks = event_log.tasks_of(scored.write.format("noop").mode("append").save)
+    assert max(metrics["Shuffle Read Metrics"]["Total Records Read"] for _, metrics in tasks) < 3_000
+
+
 def test_the_junk_of_the_sample_scores_above_its_good_documents(spark, medium_tables):
     scores = mapping(likeness_to_good_documents(spark, medium_tables), "doc_id", "score")
     labels = read_rows(medium_tables, "labels")
