@@ -1,8 +1,9 @@
 """Near duplicates by SimHash (Charikar, 2002): fingerprints that differ in a few bits link their documents.
 
 Only distinct fingerprints are searched, so copies cost nothing. Close fingerprints must agree on some choice of
-their bands (Manku, Jain and Das Sarma, 2007), which gives buckets; these are cut into tiles of bounded size and
-searched with bit-sliced counters. A task emits a spanning forest of what it finds, never the pairs themselves.
+their bands (Manku, Jain and Das Sarma, 2007), which gives buckets. Crowded ones are banded again on their other bits.
+Buckets are then cut into tiles of bounded size and searched with bit-sliced counters. A task emits a spanning forest
+of what it finds, never the pairs themselves.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from rowtide.scratch import materialize
 
 _HASH_SEED = 42
 _FINGERPRINTS_AT_ONCE = 500_000
+_BUCKET = ("bucket", "mask")
 
 
 def near_duplicate_groups(
@@ -89,16 +91,8 @@ def _fingerprint(text: str, shingle_words: int) -> int:
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect the distinct values of ``fingerprint`` just as all their links would."""
-    masks = bucket_masks(distinct.count(), max_distance, tile_size)
-    entries = distinct.select("fingerprint", F.explode(F.lit(masks)).alias("mask")).selectExpr(
-        "fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket"
-    )
-    crowded = materialize(
-        entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-    )
     tiles = (
-        join_lookup(entries, crowded, ["bucket"], "left")
-        .fillna({"tiles": 1})
+        fill_buckets(distinct, max_distance, tile_size)
         .groupBy("bucket", "tiles", F.expr("pmod(xxhash64(fingerprint), tiles) AS tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .where("tiles > 1 OR size(members) > 1")
@@ -106,7 +100,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, tile_size: int) ->
     # Each tile meets itself and every other tile of its bucket, and each meeting can go to another task.
     meetings = (
         tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .groupBy("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
+        .groupBy("bucket", "tiles", F.least("tile", "other"), F.greatest("tile", "other"))
         .agg(F.collect_list("members").alias("sides"))
         .selectExpr("flatten(sides) AS members", "if(size(sides) = 2, size(sides[0]), 0) AS second_side")
     )
@@ -119,6 +113,52 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, tile_size: int) ->
     return meetings.mapInArrow(search, "a bigint, b bigint")
 
 
+def fill_buckets(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Each ``fingerprint`` with every ``bucket`` that it is in, and that one's ``tiles``. Close ones share a bucket."""
+    masks = bucket_masks(distinct.count(), max_distance, tile_size)
+    everything = distinct.select("fingerprint", F.lit(0).alias("bucket"), F.lit(masks).alias("finer_masks"))
+    return _split_crowded(_subdivide(everything), max_distance, tile_size).select("fingerprint", "bucket", "tiles")
+
+
+def _subdivide(entries: DataFrame) -> DataFrame:
+    """Move each fingerprint from its bucket, now its ``parent``, to one bucket for each of its ``finer_masks``."""
+    masked = entries.selectExpr("fingerprint", "bucket AS parent", "explode(finer_masks) AS mask")
+    return masked.withColumn("bucket", F.expr("xxhash64(parent, mask, fingerprint & mask)"))
+
+
+def _split_crowded(entries: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Band crowded buckets again for as long as that pays, and count the ``tiles`` of every bucket that remains."""
+    sizes = entries.groupBy(*_BUCKET).count().withColumn("tiles", F.ceil(F.col("count") / tile_size))
+    crowded = materialize(sizes.where("tiles > 1"))
+    bound, most_tiles = crowded.selectExpr("count(*)", "ifnull(max(tiles), 1)").first()
+    tiled = join_lookup(entries, crowded, _BUCKET, "left", bound).fillna({"tiles": 1})
+    # Banding sends a fingerprint to one bucket per band, so it cannot halve the work of fewer tiles than this.
+    if most_tiles < 2 * (max_distance + 1):
+        return tiled
+    split = materialize(_worth_splitting(entries, crowded, max_distance, tile_size))
+    if split.isEmpty():
+        return tiled
+    finer = materialize(_subdivide(join_lookup(entries, split, _BUCKET, lookup_size=bound)))
+    whole = join_lookup(tiled, split, _BUCKET, "left_anti", bound)
+    return whole.unionByName(_split_crowded(finer, max_distance, tile_size))
+
+
+def _worth_splitting(entries: DataFrame, crowded: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """The crowded buckets whose work is at least halved by their ``finer_masks``.
+
+    Work is members times tiles, since each member is sent to every tile. Members differ only outside their bucket's
+    mask, and of ``max_distance + 1`` bands of those bits, two close ones leave one untouched.
+    """
+    free_bits = "filter(sequence(0, 63), bit -> getbit(bigint(mask), bit) = 0)"
+    finer_masks = f"""transform(sequence(0, {max_distance}), band -> aggregate(
+        filter({free_bits}, (bit, i) -> i % {max_distance + 1} = band),
+        bigint(mask), (finer, bit) -> finer | shiftleft(1L, bit)))"""
+    planned = crowded.withColumn("finer_masks", F.expr(finer_masks))
+    parts = _subdivide(join_lookup(entries, planned, _BUCKET)).groupBy("parent", "bucket").count()
+    work = parts.groupBy(F.col("parent").alias("bucket")).agg(F.expr(f"sum(count * ceil(count / {tile_size})) AS work"))
+    return planned.join(work, "bucket").where("2 * work <= count * tiles").select(*_BUCKET, "finer_masks")
+
+
 def bucket_masks(count: int, max_distance: int, tile_size: int) -> list[int]:
     """Signed bit masks, under at least one of which any two fingerprints within ``max_distance`` are equal.
 

@@ -9,7 +9,7 @@ import xxhash
 
 from rowtide.llm.bit_slices import close_pairs
 from rowtide.llm.queries import near_duplicates
-from rowtide.llm.simhash import bucket_masks, drop_near_duplicates, link_fingerprints
+from rowtide.llm.simhash import bucket_masks, drop_near_duplicates, fill_buckets, link_fingerprints
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, write_tables
 from tests.support import bag
 
@@ -63,6 +63,21 @@ def test_tiling_crowded_buckets_loses_no_link(spark, as_if_large):
     assert groups_of(values, bag(link_fingerprints(distinct, 3, tile_size=6))) == groups_of(values, close)
 
 
+def test_a_band_that_a_third_of_all_fingerprints_share_costs_linear_work_and_no_link(spark):
+    chance, shared = random.Random(3), bucket_masks(6000, 3, 16)[3] % 2**64
+    drawn = [chance.getrandbits(64) | (0 if number % 3 else shared) for number in range(3000)]
+    drawn += [value ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(3, 4))) for value in drawn]
+    prints = np.unique(np.array(drawn, np.uint64))
+    values = prints.view(np.int64).tolist()
+    distinct = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+
+    # In one bucket, the 1,400 that share the band would each be sent to about 90 tiles.
+    assert fill_buckets(distinct, 3, tile_size=16).selectExpr("sum(tiles)").first()[0] < 5 * len(values)
+    near = (np.flatnonzero(np.bitwise_count(prints ^ value) <= 3) for value in prints)
+    close = [(value, values[other]) for value, others in zip(values, near, strict=True) for other in others]
+    assert groups_of(values, bag(link_fingerprints(distinct, 3, tile_size=16))) == groups_of(values, close)
+
+
 def test_groups_equal_those_of_comparing_all_documents(spark, tmp_path):
     words, chain = prose(1, 400).split(), []
     for place in range(0, 400, 10):
