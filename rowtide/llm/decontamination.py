@@ -2,7 +2,8 @@
 
 A seed is the hash of the words that a mask picks from a stretch of text (Ma, Tromp and Li, 2002). Seeds of the
 benchmark are joined to those of the corpus, and the words around each hit are compared. A Bloom filter of bounded
-size first discards the corpus's seeds that cannot join, so that little more than true hits leaves the scan.
+size first discards the corpus's seeds that cannot join, so that little more than true hits leaves the scan. Words
+that many items share, such as their instructions, are compared once for all of them.
 """
 
 from collections.abc import Iterator
@@ -79,7 +80,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of ``docs``, unchanged, that overlap no item of the benchmark. Null texts stay."""
-    return discard(docs, materialize(find_overlaps(docs, benchmark, overlap).select("document.*").distinct()))
+    leaks = _verified_hits(docs, _item_seeds(benchmark, overlap), overlap)
+    return discard(docs, materialize(leaks.select("document.*").distinct()))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -88,23 +90,37 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in either case. The leaking
     windows lie from the document's ``first_word`` up to its ``end_word``, counting from 0.
     """
-    items = materialize(_seeds(benchmark.select("item_id", whole_text()).distinct(), overlap))
-    seed_count = items.count()
-    known = docs.sparkSession.sparkContext.broadcast(_build_filter(items, seed_count))
-    hits = materialize(_seeds(docs.select(F.struct(*identity()).alias("document"), whole_text()), overlap, known))
-
-    item_side = items.selectExpr("seed", "item_id", "place AS item_place", "words AS item_words", "text_length")
-    window = F.least("text_length", F.lit(overlap.window))
+    items = _item_seeds(benchmark, overlap)
+    leaks = materialize(_verified_hits(docs, items, overlap))
     return (
-        join_lookup(hits.drop("text_length"), item_side, ["seed"], lookup_size=seed_count)
-        .withColumn("leak", _verify(F.col("words"), F.col("item_words"), window, overlap))
+        join_lookup(leaks, items.selectExpr("context", "item_id", "place AS item_place"), ["context"])
         .groupBy("document", "item_id", F.expr("place - item_place AS alignment"))
         .agg(F.expr("min(place + leak.first) AS first_word"), F.expr("max(place + leak.end) AS end_word"))
-        .where("first_word IS NOT NULL")
         .drop("alignment")
     )
 
 
+def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The seeds of all items. Those that agree in their ``words`` and ``window`` too have the same ``context``."""
+    seeds = _seeds(benchmark.select("item_id", whole_text()).distinct(), overlap)
+    windowed = seeds.withColumn("window", F.least("text_length", F.lit(overlap.window)))
+    return materialize(windowed.withColumn("context", F.xxhash64("seed", "words", "window")))
+
+
+def _verified_hits(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``document`` and ``place`` at which a ``context`` of the items is hit, and the ``leak`` around it."""
+    contexts = materialize(items.selectExpr("seed", "context", "words AS item_words", "window").distinct())
+    context_count = contexts.count()
+    known = docs.sparkSession.sparkContext.broadcast(_build_filter(contexts, context_count))
+    hits = materialize(_seeds(docs.select(F.struct(*identity()).alias("document"), whole_text()), overlap, known))
+    return (
+        join_lookup(hits, contexts, ["seed"], lookup_size=context_count)
+        .withColumn("leak", _verify(F.col("words"), F.col("item_words"), F.col("window"), overlap))
+        .where("leak.first IS NOT NULL")
+        .select("document", "place", "context", "leak")
+    )
+
+
 def _seeds(texts: DataFrame, overlap: Overlap, known: Broadcast | None = None) -> DataFrame:
     """For rows of a key and a ``text``, each seed that passes the filter, its ``place``, and the ``words`` near."""
     key = texts.schema[0]
@@ -171,7 +187,8 @@ def _verify(document_words: Column, item_words: Column, window: Column, overlap:
         fields = [pa.array(edge - overlap.reach, mask=~leaks.any(axis=1)) for edge in extent]
         return pa.StructArray.from_arrays(fields, ["first", "end"])
 
-    return compare(document_words, item_words, window)
+    # Declared non-deterministic only so that a filter on its result does not run it a second time.
+    return compare.asNondeterministic()(document_words, item_words, window)
 
 
 def _build_filter(items: DataFrame, seed_count: int) -> np.ndarray:

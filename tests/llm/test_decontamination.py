@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from rowtide.llm.decontamination import Overlap, find_overlaps, flag_contamination
+from rowtide.llm.decontamination import Overlap, drop_contaminated, find_overlaps, flag_contamination
 from rowtide.llm.queries import benchmark_leaks
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, read_rows
 from tests.support import bag, mapping
@@ -57,6 +57,16 @@ def test_case_punctuation_and_distance_hide_nothing_and_neighbouring_texts_do_no
     }
 
 
+def test_words_that_many_items_share_leak_all_of_them_and_a_shared_phrase_none(spark, as_if_large):
+    instructions = prose("instructions", 25)
+    benchmark = items(spark, [f"{instructions} {prose(number, 15)}" for number in range(40)])
+    phrase = " ".join(instructions.split()[:9])
+    docs = frame(spark, numbered([f"{prose('before')} {instructions}", f"{phrase} {prose('after')}", prose(7, 15)]))
+    flags = flag_contamination(docs, benchmark)
+    assert mapping(flags, "doc_id", "item_ids") == {0: list(range(40)), 1: [], 2: [7]}
+    assert bag(drop_contaminated(docs, benchmark), "doc_id") == {(1,): 1}
+
+
 def test_masks_that_could_miss_a_leak_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Overlap(masks=("11111",))
