@@ -105,7 +105,7 @@ def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
 def read_archives(archives: DataFrame, folder: str | None = None, max_record_bytes: int = 256 * 1024**2) -> Salvage:
     """Salvage the file at each ``path`` of ``archives``, plain or gzipped, into a new table at ``folder``.
 
-    Damage never fails the job; it becomes a gap, as does a record or gzip member of over ``max_record_bytes``.
+    Damage never fails the job; it becomes a gap, as does a record of over ``max_record_bytes``.
     An empty file gives nothing, a null path is ignored, and a path that is listed twice is read once.
     """
 

@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,6 +36,11 @@ class Record(NamedTuple):
         is_http = self.fields.get("content-type", "").startswith("application/http")
         return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
 
+    def digest_algorithm(self) -> str | None:
+        """The algorithm of the block's digest, if it has one that can be checked."""
+        algorithm = self.fields.get("warc-block-digest", "").partition(":")[0].lower()
+        return algorithm if algorithm in _DIGESTS else None
+
 
 class Gap(NamedTuple):
     """Bytes of the file from which no record could be read, and the first check that failed there."""
@@ -51,7 +57,7 @@ class _FailedCheck(Exception):
 class _Window:
     """Reads any stretch of a file, through a buffer that makes small forward reads cheap."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: "pa.NativeFile | _Member"):
         self.size = file.size()
         self._file, self._start, self._buffer = file, 0, b""
 
@@ -66,6 +72,55 @@ class _Window:
         return self._buffer[start - self._start : end - self._start]
 
 
+class _Member:
+    """The content of the gzip member at ``start``, as far as the bytes before ``stop`` can be inflated.
+
+    It has an ``end`` in the file, or else a ``failure``. Content of over ``limit`` bytes must begin as a record does.
+    It is inflated once to be checked and again while it is read, and reads may go back by ``limit`` bytes at most.
+    """
+
+    def __init__(self, window: _Window, start: int, stop: int, limit: int):
+        self.end = self.failure = None
+        self._limit, self._size, self._start, self._held = limit, 0, 0, bytearray()
+        for piece in self._inflate(window, start, stop):
+            if self._size <= limit:
+                self._held += piece
+            self._size += len(piece)
+            if self._size > limit and not _VERSION_LINE.match(self._held):
+                self.failure = "too_large"
+                break
+        if self._size > limit:
+            self._held.clear()
+        self._pieces = self._inflate(window, start, stop)
+
+    def size(self) -> int:
+        """The bytes of content."""
+        return self._size
+
+    def read_at(self, length: int, start: int) -> bytes:
+        """``length`` bytes of content from ``start``, all of which must exist."""
+        while self._start + len(self._held) < start + length:
+            stale = min(max(start - self._limit - self._start, 0), len(self._held))
+            del self._held[:stale]
+            self._start += stale
+            self._held += next(self._pieces)
+        return bytes(self._held[start - self._start : start - self._start + length])
+
+    def _inflate(self, window: _Window, position: int, stop: int) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(_GZIP_WINDOW_BITS)
+        while not inflater.eof:
+            if not (compressed := window.read(position, min(_STEP, stop - position))):
+                self.failure = "truncated"
+                return
+            position += len(compressed)
+            try:
+                yield inflater.decompress(compressed)
+            except zlib.error:
+                self.failure = "bad_gzip"
+                return
+        self.end = position - len(inflater.unused_data)
+
+
 def labelled_sha1(digest: bytes) -> str:
     """A SHA-1 as the digest fields give it."""
     return f"sha1:{base64.b32encode(digest).decode()}"
@@ -95,8 +150,10 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
 
     A record must have a version line, a well-formed header, its declared length, the closing blank line and the
     right block digest; a gzip member must also have the right checksum. After a failed check, reading resumes at
-    the next member or version line that passes them all. One record or member is in memory at a time, and one of
-    over ``max_record_bytes`` is a gap.
+    the next member or version line that passes them all. A record of over ``max_record_bytes`` is a gap.
+
+    A member may hold any number of records, as when a whole archive was compressed at once. If a gap begins with
+    a broken one, its records are still given as far as their block digests vouch for them, with the gap's bytes.
     """
     window, position, gap = _Window(file), 0, None
     while position < window.size:
@@ -107,11 +164,20 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
             position = _next_start(window, position + 1)
             continue
         if gap:
-            yield gap._replace(end=position)
+            yield from _with_remains(window, gap._replace(end=position), max_record_bytes)
         yield from found
         position, gap = end, None
     if gap:
-        yield gap
+        yield from _with_remains(window, gap, max_record_bytes)
+
+
+def _with_remains(window: _Window, gap: Gap, limit: int) -> Iterator[Record | Gap]:
+    """The gap, and the records of a broken member at its start that can do without that member's checksum."""
+    yield gap
+    if gap.reason in ("truncated", "bad_gzip"):
+        for entry in _entries(_Member(window, gap.start, gap.end, limit), limit):
+            if isinstance(entry, Record) and entry.digest_algorithm():
+                yield entry._replace(start=gap.start, end=gap.end)
 
 
 def _next_start(window: _Window, position: int) -> int:
@@ -122,41 +188,33 @@ def _next_start(window: _Window, position: int) -> int:
     return window.size
 
 
-def _read_at(window: _Window, start: int, limit: int) -> tuple[list[Record | Gap], int]:
+def _read_at(window: _Window, start: int, limit: int) -> tuple[Iterable[Record | Gap], int]:
     """What the record or member at ``start`` holds, and where it ends."""
     if window.read(start, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
         record = _read_record(window, start, limit)
         return [record], record.end
 
-    # A member can hold several records, and they may have been damaged before it was compressed.
-    content, end = _inflate(window, start, limit)
-    inner, position, records, reasons = _Window(pa.BufferReader(content)), 0, [], []
-    while position < inner.size:
+    member = _Member(window, start, window.size, limit)
+    if member.failure:
+        raise _FailedCheck(member.failure)
+    entries = (entry._replace(start=start, end=member.end) for entry in _entries(member, limit))
+    opening = list(islice(entries, 2))
+    if not any(isinstance(entry, Record) for entry in opening):
+        raise _FailedCheck(opening[0].reason if opening else "empty_member")
+    return chain(opening, entries), member.end
+
+
+def _entries(member: _Member, limit: int) -> Iterator[Record | Gap]:
+    """The intact records of a member, and the first gap among them if they were damaged before it was compressed."""
+    content, position, damaged = _Window(member), 0, False
+    while position < content.size:
         try:
-            records.append(_read_record(inner, position, limit))
-            position = records[-1].end
+            entry = _read_record(content, position, limit)
         except _FailedCheck as failure:
-            reasons.append(str(failure))
-            position = _next_start(inner, position + 1)
-    if not records:
-        raise _FailedCheck(reasons[0] if reasons else "empty_member")
-    losses = [Gap(start, end, reason) for reason in reasons[:1]]
-    return [*losses, *(record._replace(start=start, end=end) for record in records)], end
-
-
-def _inflate(window: _Window, start: int, limit: int) -> tuple[bytes, int]:
-    inflater, content, position = zlib.decompressobj(_GZIP_WINDOW_BITS), bytearray(), start
-    while not inflater.eof:
-        if not (compressed := window.read(position, _STEP)):
-            raise _FailedCheck("truncated")
-        position += len(compressed)
-        try:
-            content += inflater.decompress(compressed, limit + 1 - len(content))
-        except zlib.error as error:
-            raise _FailedCheck("bad_gzip") from error
-        if len(content) > limit:
-            raise _FailedCheck("too_large")
-    return bytes(content), position - len(inflater.unused_data)
+            entry = Gap(position, _next_start(content, position + 1), str(failure))
+        if isinstance(entry, Record) or not damaged:
+            yield entry
+        position, damaged = entry.end, damaged or isinstance(entry, Gap)
 
 
 def _read_record(window: _Window, start: int, limit: int) -> Record:
@@ -172,11 +230,11 @@ def _read_record(window: _Window, start: int, limit: int) -> Record:
     block = window.read(block_start, length)
     if window.read(block_start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _FailedCheck("bad_length")
-    declared = fields.get("warc-block-digest", "")
-    algorithm = declared.partition(":")[0].lower()
-    if algorithm in _DIGESTS and hashlib.new(algorithm, block).hexdigest() != digest_as_hex(declared):
+    record = Record(start, end, fields, block)
+    algorithm = record.digest_algorithm()
+    if algorithm and hashlib.new(algorithm, block).hexdigest() != digest_as_hex(fields["warc-block-digest"]):
         raise _FailedCheck("bad_digest")
-    return Record(start, end, fields, block)
+    return record
 
 
 def _read_header(window: _Window, start: int) -> tuple[dict[str, str], int]:

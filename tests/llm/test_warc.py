@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import tracemalloc
 from datetime import UTC, datetime
 from itertools import accumulate
 from pathlib import Path
@@ -83,6 +84,32 @@ def test_damage_from_before_compression_is_salvaged_inside_the_member():
     assert read(member) == ([BLOCKS[0], BLOCKS[2]], [Gap(0, len(member), "bad_length")])
 
 
+def test_an_archive_that_was_compressed_at_once_is_streamed_whatever_its_size():
+    (record,) = encoded([bytes(90_000)], False)
+    member = gzip.compress(record * 500 + record[:-20] + record * 1000, compresslevel=1)
+    tracemalloc.start()
+    try:
+        kinds = [type(entry) for entry in salvage(pa.BufferReader(member), 100_000)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == [Record] * 500 + [Gap] + [Record] * 1000 and peak < 1500 * len(record) / 4
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_member_that_breaks_off_gives_each_earlier_record_once(level):
+    blocks = [prose(seed, 300).encode() for seed in range(20)]
+    member = gzip.compress(b"".join(encoded(blocks, False)), level)
+    found, gaps = read(member[:-500] + encoded(BLOCKS, True)[0])
+    assert found == blocks[:-1] + BLOCKS[:1] and gaps[0].start == 0
+
+
+def test_a_broken_member_gives_no_record_that_nothing_vouches_for():
+    unchecked = b"".join(encoded(BLOCKS, False)).replace(b"WARC-Block-Digest", b"Remark")
+    member = gzip.compress(unchecked)
+    assert read(member) == (BLOCKS, []) and read(member[:-50]) == ([], [Gap(0, len(member) - 50, "truncated")])
+
+
 def test_pages_come_back_although_every_task_is_lost_once(spark, tmp_path, as_if_large):
     def die_once_after_the_last_row(batches):
         yield from batches
