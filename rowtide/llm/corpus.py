@@ -30,13 +30,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """The column ``text``, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The column ``text``, with null read as empty, and bytes that are not UTF-8 as the replacement character."""
+    return F.make_valid_utf8(_stored_text()).alias("text")
 
 
 def identity() -> list[Column]:
     """The columns ``doc_id`` and ``text_hash``, by which results name a document."""
-    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
+    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(_stored_text()).alias("text_hash")]
 
 
 def discard(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -66,6 +66,10 @@ def expand_copies(results: DataFrame) -> DataFrame:
     return dealt.withColumn("_copy", each).drop("copies", "_made", "_copy")
 
 
+def _stored_text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def _keyed(results: DataFrame) -> DataFrame:
     return results.withColumn("document", _key("doc_id", "text_hash")).drop("doc_id", "text_hash")
 

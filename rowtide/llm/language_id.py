@@ -114,7 +114,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_error: float =
 def _sample(labelled: DataFrame, training: Training) -> dict[str, list[str]]:
     """The ``lang`` and the windows of the ``text`` of at most ``max_examples`` rows, chosen by hash."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.xxhash64(F.lit(training.seed), *identity(), "lang").alias("lot"), F.col("lang").cast("string"), "text"
+        F.xxhash64(F.lit(training.seed), *identity(), "lang").alias("lot"),
+        F.expr("make_valid_utf8(string(lang)) AS lang"),
+        whole_text(),
     )
     lots = materialize(usable.select("lot", F.xxhash64("lang").alias("language")).distinct())
     # A lot's rank within its language, as far as it can be told without sorting that language.

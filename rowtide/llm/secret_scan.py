@@ -101,7 +101,8 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), marker:
     document, changed = F.col("document"), F.size("owned") > 0
     owned = F.filter("secrets", lambda secret: secret["verdict"] != "example")
     judged, clean = _judge(docs, ownership)
-    rows = judged.withColumn("owned", owned).withColumn("redacted", blank_out(document["text"], "owned"))
+    text = F.make_valid_utf8(document["text"])
+    rows = judged.withColumn("owned", owned).withColumn("redacted", blank_out(text, "owned"))
     redacted = document.withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         redacted = redacted.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))

@@ -75,7 +75,7 @@ def write_archives(
     """
     target = filesystem.qualified(pages.sparkSession, folder)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "binary(ifnull(html, '')) AS payload")
+    rows = pages.selectExpr("bigint(page_id) AS page_id", "binary(url) AS url", "binary(ifnull(html, '')) AS payload")
     # Equal SHA-1s can be forged, so payloads are compared by SHA-256.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = materialize(

@@ -3,9 +3,12 @@
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rowtide.llm import queries
+from rowtide.llm.secret_scan import redact_secrets
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, write_tables
 from tests.support import bag
 
@@ -43,6 +46,32 @@ def test_every_odd_row_gets_one_result(spark, odd_tables, query):
     assert bag(query(spark, odd_tables), "doc_id") == Counter((doc["doc_id"],) for doc in DOCUMENTS)
 
 
+@pytest.fixture(scope="module")
+def miscoded_tables(tmp_path_factory):
+    """Parquet does not enforce UTF-8. These stray bytes are made up for the tests."""
+    folder = write_tables(tmp_path_factory.mktemp("miscoded"))
+    texts = pa.array([b"\xff" + COPIED.encode() + b" caf\xe9", b"\xed\xa0\x80 \xe2\x82"]).view(pa.string())
+    names = pa.array([b"\xe9"] * 2).view(pa.string())
+    tables = {
+        "documents": {"doc_id": [0, 1], "text": texts, "lang": names, "source": names},
+        "benchmark": {"item_id": [0, 1], "text": texts},
+        "pages": {"page_id": [0, 1], "url": names, "html": texts},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("query", [*PER_DOCUMENT, queries.source_mixture, queries.archived_pages])
+def test_bytes_that_are_not_utf8_fail_no_query(spark, miscoded_tables, query):
+    assert sorted(row[0] for row in query(spark, miscoded_tables).collect()) == [0, 1]
+
+
+def test_a_secret_among_bytes_that_are_not_utf8_is_redacted_in_its_place(spark, miscoded_tables):
+    redacted = redact_secrets(spark.read.parquet(f"{miscoded_tables}/documents.parquet")).where("doc_id = 0").first()
+    assert redacted.text == f"\ufffd{COPIED} caf\ufffd".replace("made-up", "[REDACTED]")
+
+
 def test_odd_rows_can_be_mixed(spark, odd_tables):
     assert set(bag(queries.source_mixture(spark, odd_tables), "source")) == {("site",), (None,)}
 
