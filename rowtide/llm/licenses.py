@@ -5,9 +5,10 @@ on both sides is kept, and the gaps between them are aligned in the same way, as
 template is aligned around every place of the whole text at which its first mark occurs. Nothing is shuffled.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,8 @@ from rowtide.llm.arrays import WordHasher, Words, portions
 from rowtide.llm.corpus import whole_text
 from rowtide.llm.license_templates import CATEGORIES, TEMPLATES, Template
 
-# A notice may have this many words of its own, such as names and addresses, per word of its template.
-_INSERTIONS_PER_WORD = 0.3
+# A notice may have words of its own, such as names and addresses. It ends where this many more align nothing further.
+_IDLE_WORDS = 40
 
 _NOTICES = pa.list_(
     pa.struct(
@@ -47,6 +48,14 @@ class _Notice(NamedTuple):
     coverage: float
 
 
+class _Reading(NamedTuple):
+    """A possible notice. Its ``score`` is its aligned words, less the logarithm of each run of words between them."""
+
+    notice: _Notice
+    template: Template
+    score: int
+
+
 class _Pattern(NamedTuple):
     """A template as hashed words. ``lead`` of them come before its first mark."""
 
@@ -55,14 +64,19 @@ class _Pattern(NamedTuple):
     marks: frozenset[int]
     lead: int
 
+    @property
+    def size(self) -> int:
+        """The number of its words."""
+        return len(self.words)
+
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its ``notices``, and the most restrictive one's license and category.
 
     A notice has a ``start`` and an exclusive ``end`` in code points, and the ``coverage`` of its template: the share
     of its words that are aligned. Case and punctuation are ignored. Of notices that overlap, the one with most
-    aligned words stays, then that with the best coverage, then the first by name. A text that is null or has no
-    notice gets an empty list and nulls. Repeated rows get equal results.
+    aligned words stays, less a cost for those inserted, then that with the best coverage, then the first by name.
+    A text that is null or has no notice gets an empty list and nulls. Repeated rows get equal results.
     """
     patterns = _compile(templates)
 
@@ -139,35 +153,68 @@ def _notices(words: Words, patterns: dict[int, list[_Pattern]], min_coverage: fl
     places = pc.indices_nonzero(pc.is_in(words.hashes, pa.array(patterns.keys(), pa.uint64()))).to_pylist()
     for place, holder in zip(places, words.text_of(places), strict=True):
         for pattern in patterns[int(words.hashes[place])]:
-            notice = _align_around(words, place, holder, pattern)
-            if notice and notice.coverage >= min_coverage:
-                found[holder].append(notice)
-    return [_without_overlaps(notices) for notices in found]
-
-
-def _align_around(words: Words, place: int, holder: int, pattern: _Pattern) -> _Notice | None:
-    """Align a pattern with the words within its reach of ``place``, short of the next occurrences of that word."""
-    slack = int(_INSERTIONS_PER_WORD * len(pattern.words))
-    low = max(place - pattern.lead - slack, words.bounds[holder])
-    high = min(place - pattern.lead + len(pattern.words) + slack, words.bounds[holder + 1])
-    rivals = low + np.flatnonzero(words.hashes[low:high] == words.hashes[place])
-    low, high = (rivals[rivals < place] + 1).max(initial=low), rivals[rivals > place].min(initial=high)
-    window = words.hashes[low:high].tolist()
-    if not pattern.marks.issubset(window):
-        return None
-    aligned = patience_align(window, pattern.words)
-    if not pattern.marks.issubset(window[here] for here, _ in aligned):
-        return None
-    first, last, template = low + aligned[0][0], low + aligned[-1][0], pattern.template
+            for aligned in _alignments_through(words, place, holder, pattern, pattern.lead):
+                if len(aligned) / pattern.size >= min_coverage:
+                    found[holder].append(_reading(words, pattern, aligned))
+    return [_without_overlaps(readings) for readings in found]
+
+
+def _alignments_through(
+    words: Words, place: int, holder: int, pattern: _Pattern, lead: int
+) -> Iterator[list[tuple[int, int]]]:
+    """Alignments, narrow and wide, that hold the pattern's marks and pair its word at ``lead`` with ``place``."""
+    before = _widening(words.hashes, place, int(words.bounds[holder]), pattern, range(lead))
+    after = _widening(words.hashes, place + 1, int(words.bounds[holder + 1]), pattern, range(lead + 1, pattern.size))
+    for left, right in product(before, after):
+        aligned = [*left, (place, lead), *right]
+        if pattern.marks.issubset(pattern.words[there] for _, there in aligned):
+            yield aligned
+
+
+def _widening(
+    hashes: np.ndarray, origin: int, edge: int, pattern: _Pattern, part: range
+) -> list[list[tuple[int, int]]]:
+    """Ever better alignments of ``part`` of a pattern, as a window grows from ``origin`` towards ``edge``.
+
+    Narrow windows come first, since a word that a wider one repeats is no longer an anchor.
+    """
+    wanted, room = pattern.words[part.start : part.stop], abs(edge - origin)
+    found, best, slack, enough = [[]], (0, 0), 0, _IDLE_WORDS
+    while True:
+        width = min(len(wanted) + slack, room)
+        low = origin - width if edge < origin else origin
+        aligned = patience_align(hashes[low : low + width].tolist(), wanted)
+        merit = len(pattern.marks.intersection(wanted[there] for _, there in aligned)), len(aligned)
+        if merit > best:
+            found.append([(low + here, part[there]) for here, there in aligned])
+            best, enough = merit, slack + _IDLE_WORDS
+        if len(aligned) == len(wanted) or width == room or slack == enough:
+            return found
+        slack = min(2 * slack or 1, enough)
+
+
+def _reading(words: Words, pattern: _Pattern, aligned: list[tuple[int, int]]) -> _Reading:
+    first, last, template = aligned[0][0], aligned[-1][0], pattern.template
     span = int(words.starts[first]), int(words.starts[last] + words.lengths[last])
-    return _Notice(*span, template.license, template.category, len(aligned), len(aligned) / len(pattern.words))
+    notice = _Notice(*span, template.license, template.category, len(aligned), len(aligned) / pattern.size)
+    cost = sum((later - here - 1).bit_length() for (here, _), (later, _) in pairwise(aligned))
+    return _Reading(notice, template, len(aligned) - cost)
 
 
-def _without_overlaps(notices: list[_Notice]) -> list[_Notice]:
-    """The best notices that do not overlap, by start."""
+def _without_overlaps(readings: list[_Reading]) -> list[_Notice]:
+    """The best notices that do not overlap, by start, each as complete as its neighbours leave room for."""
     kept = []
-    for notice in sorted(notices, key=lambda entry: (-entry.aligned_words, -entry.coverage, entry.license)):
-        at = bisect_left(kept, notice)
-        if all(other.end <= notice.start or notice.end <= other.start for other in kept[max(at - 1, 0) : at + 1]):
-            kept.insert(at, notice)
-    return kept
+
+    def overlapped(notice: _Notice) -> slice:
+        low = bisect_right(kept, notice.start, key=lambda other: other.notice.end)
+        return slice(low, bisect_left(kept, notice.end, key=lambda other: other.notice.start))
+
+    ranked = sorted(readings, key=lambda entry: (-entry.score, -entry.notice.coverage, entry.notice.license))
+    for reading in ranked:
+        if not kept[at := overlapped(reading.notice)]:
+            kept[at] = [reading]
+    for reading in ranked:
+        other, *more = kept[at := overlapped(reading.notice)] or [reading]
+        if not more and other.template == reading.template and other.notice.coverage < reading.notice.coverage:
+            kept[at] = [reading]
+    return [reading.notice for reading in kept]
