@@ -6,14 +6,16 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """One wording of a license.
 
-    ``marks`` are the words that tell it from its relatives, all of which must be aligned. The first also selects
-    the places at which to align, so it should be a rare word, and must occur only once in the ``text``.
+    ``marks`` are its most telling words. The first should be rare, and must occur only once in the ``text``.
+    A wording ``needs_marks``, all of them aligned, if nothing else tells it from that of another license, as with a
+    name and a version. The terms of a license are known by their coverage alone, whichever words are changed.
     """
 
     license: str
     category: str
     marks: str
     text: str
+    needs_marks: bool = True
 
 
 # From the least restrictive to the most.
@@ -69,11 +71,11 @@ _CREATIVE_COMMONS = (
 
 def _gnu(identifier: str, qualifier: str, version: str) -> list[Template]:
     name = f"GNU {qualifier} General Public License"
-    wordings = (
-        f"licensed under the {name}, version {version}",
-        f"under the terms of the {name} as published by the Free Software Foundation, either version {version}",
-    )
-    return [Template(identifier, "copyleft", f"GNU {qualifier} {version}", text) for text in wordings]
+    header = f"under the terms of the {name} as published by the Free Software Foundation, either version {version}"
+    return [
+        Template(identifier, "copyleft", f"GNU {qualifier} {version}", f"licensed under the {name}, version {version}"),
+        Template(identifier, "copyleft", f"{qualifier} {version}", header),
+    ]
 
 
 def _creative_commons(code: str, name: str, category: str, version: str) -> list[Template]:
@@ -88,13 +90,16 @@ _WORDINGS = (
     Template("Apache-2.0", "permissive", "Apache 2.0", "licensed under the Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "Apache 2.0", _APACHE_HEADER),
     Template("BSD-2-Clause", "permissive", "BSD 2 Clause", "under the BSD 2-Clause License"),
-    Template("BSD-2-Clause", "permissive", "retain reproduce", _BSD_CONDITIONS),
+    Template("BSD-2-Clause", "permissive", "retain reproduce", _BSD_CONDITIONS, needs_marks=False),
     Template("BSD-3-Clause", "permissive", "BSD 3 Clause", "under the BSD 3-Clause License"),
-    Template("BSD-3-Clause", "permissive", "endorse retain reproduce", _BSD_CONDITIONS + _BSD_ENDORSEMENT),
+    Template(
+        "BSD-3-Clause", "permissive", "endorse retain reproduce", _BSD_CONDITIONS + _BSD_ENDORSEMENT, needs_marks=False
+    ),
     Template("CC0-1.0", "public_domain", "CC0", "under CC0 1.0 Universal"),
-    Template("ISC", "permissive", "hereby fee appear", _ISC_TERMS),
+    Template("ISC", "permissive", "hereby fee appear", _ISC_TERMS, needs_marks=False),
     Template("MIT", "permissive", "MIT License", "released under the MIT License"),
-    Template("MIT", "permissive", "sublicense", _MIT_TERMS),
+    Template("MIT", "permissive", "MIT Licence", "released under the MIT Licence"),
+    Template("MIT", "permissive", "sublicense", _MIT_TERMS, needs_marks=False),
     Template("MPL-2.0", "copyleft", "Mozilla 2.0", _MOZILLA_HEADER),
     Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "proprietary", "reserved all rights", "All rights reserved."),
@@ -106,8 +111,5 @@ _WORDINGS = (
         for template in _creative_commons(*entry, version)
     ),
 )
-_TAGS = {
-    name: Template(name, category, f"SPDX {name}", f"SPDX-License-Identifier: {name}")
-    for name, category, _, _ in _WORDINGS
-}
+_TAGS = {name: Template(name, category, name, f"SPDX-License-Identifier: {name}") for name, category, *_ in _WORDINGS}
 TEMPLATES = (*_WORDINGS, *_TAGS.values())

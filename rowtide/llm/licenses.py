@@ -2,7 +2,8 @@
 
 Words that occur once in the text and once in a template are anchors. The longest run of anchors that is in order
 on both sides is kept, and the gaps between them are aligned in the same way, as words become unique there. A
-template is aligned around every place of the whole text at which its first mark occurs. Nothing is shuffled.
+template is aligned around every place of the whole text that holds one of its seeds: a mark that it cannot do
+without, or else more of its words than a notice may lack. Nothing is shuffled.
 """
 
 from bisect import bisect_left, bisect_right
@@ -38,6 +39,9 @@ _NOTICES = pa.list_(
     )
 )
 
+# By the hash of a word: the number of each pattern that has it for a seed, and its place there.
+_Seeds = dict[int, list[tuple[int, int]]]
+
 
 class _Notice(NamedTuple):
     start: int
@@ -57,12 +61,13 @@ class _Reading(NamedTuple):
 
 
 class _Pattern(NamedTuple):
-    """A template as hashed words. ``lead`` of them come before its first mark."""
+    """A template as hashed words. A notice must align ``needed`` of them, and among those all ``marks``."""
 
     template: Template
     words: list[int]
+    counts: Counter[int]
     marks: frozenset[int]
-    lead: int
+    needed: int
 
     @property
     def size(self) -> int:
@@ -78,13 +83,13 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     aligned words stays, less a cost for those inserted, then that with the best coverage, then the first by name.
     A text that is null or has no notice gets an empty list and nulls. Repeated rows get equal results.
     """
-    patterns = _compile(templates)
+    patterns, seeds = _compile(templates, min_coverage)
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
     def find_notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hash_words = WordHasher()
         for texts in batches:
-            found = (_notices(hash_words(portion), patterns, min_coverage) for _, portion in portions(texts))
+            found = (_notices(hash_words(portion), patterns, seeds) for _, portion in portions(texts))
             yield pa.array([notices for portion in found for notices in portion], _NOTICES)
 
     def ranked(notice):
@@ -109,8 +114,12 @@ def patience_align(text: Sequence[Hashable], template: Sequence[Hashable]) -> li
             # Every shared word is repeated, so only equal ends of the gap can be paired for certain.
             ends = ((low, template_low), (high - 1, template_high - 1))
             anchors = [(here, there) for here, there in ends if text[here] == template[there]][:1]
+        if not anchors:
+            common = _longest_common(text[low:high], template[template_low:template_high])
+            aligned += [(low + here, template_low + there) for here, there in common]
+            continue
         aligned += anchors
-        for here, there in [*anchors, (high, template_high)] if anchors else ():
+        for here, there in [*anchors, (high, template_high)]:
             if low < here and template_low < there:
                 gaps.append((low, here, template_low, there))
             low, template_low = here + 1, there + 1
@@ -122,6 +131,14 @@ def _unique_places(words: Sequence[Hashable], low: int, high: int) -> dict[Hasha
     return {words[place]: place for place in range(low, high) if counts[words[place]] == 1}
 
 
+def _longest_common(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[tuple[int, int]]:
+    """The places of a longest common subsequence. Each word's partners are listed falling, so it gets one at most."""
+    partners = defaultdict(list)
+    for there in reversed(range(len(template))):
+        partners[template[there]].append(there)
+    return _longest_increasing([(here, there) for here, word in enumerate(text) for there in partners.get(word, ())])
+
+
 def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """A longest subsequence of ``pairs`` whose second values rise, by patience sorting."""
     tops, chains = [], []
@@ -136,29 +153,57 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return longest[::-1]
 
 
-def _compile(templates: Sequence[Template]) -> dict[int, list[_Pattern]]:
-    """The templates, by the hash of their first mark."""
-    hash_words, patterns = WordHasher(), defaultdict(list)
-    for template in templates:
-        words, marks = (hash_words([text]).hashes.tolist() for text in (template.text, template.marks))
+def _compile(templates: Sequence[Template], min_coverage: float) -> tuple[list[_Pattern], _Seeds]:
+    """The templates as patterns, and seeds of which every notice that reaches ``min_coverage`` aligns one."""
+    hash_words, patterns, seeds = WordHasher(), [], defaultdict(list)
+    for number, template in enumerate(templates):
+        hashed = hash_words([template.text])
+        words, marks = hashed.hashes.tolist(), hash_words([template.marks]).hashes.tolist()
         if not marks or words.count(marks[0]) != 1 or not set(marks) <= set(words):
             raise ValueError(f"The marks of {template.license} must be among its words, the first of them once.")
-        patterns[marks[0]].append(_Pattern(template, words, frozenset(marks), words.index(marks[0])))
-    return dict(patterns)
-
-
-def _notices(words: Words, patterns: dict[int, list[_Pattern]], min_coverage: float) -> list[list[_Notice]]:
+        needed = sum(count / len(words) < min_coverage for count in range(len(words) + 1))
+        if template.needs_marks:
+            required, leads = marks, [words.index(marks[0])]
+        else:
+            # After the marks, the longest words are taken for the rarest.
+            by_rarity = np.lexsort((-hashed.lengths, [word not in marks for word in words])).tolist()
+            required, leads = [], by_rarity[: len(words) - needed + 1]
+        patterns.append(_Pattern(template, words, Counter(words), frozenset(required), needed))
+        for lead in leads:
+            seeds[words[lead]].append((number, lead))
+    return patterns, dict(seeds)
+
+
+def _notices(words: Words, patterns: list[_Pattern], seeds: _Seeds) -> list[list[_Notice]]:
     """The notices of each of the texts behind ``words``."""
-    found = [[] for _ in words.bounds[1:]]
-    places = pc.indices_nonzero(pc.is_in(words.hashes, pa.array(patterns.keys(), pa.uint64()))).to_pylist()
+    found, hits = [[] for _ in words.bounds[1:]], defaultdict(lambda: defaultdict(list))
+    places = pc.indices_nonzero(pc.is_in(words.hashes, pa.array(seeds.keys(), pa.uint64()))).to_pylist()
     for place, holder in zip(places, words.text_of(places), strict=True):
-        for pattern in patterns[int(words.hashes[place])]:
-            for aligned in _alignments_through(words, place, holder, pattern, pattern.lead):
-                if len(aligned) / pattern.size >= min_coverage:
-                    found[holder].append(_reading(words, pattern, aligned))
+        for number, lead in seeds[int(words.hashes[place])]:
+            hits[holder][number].append((place, lead))
+    for holder, by_pattern in hits.items():
+        held = Counter(words.hashes[words.bounds[holder] : words.bounds[holder + 1]].tolist())
+        for number, pairs in by_pattern.items():
+            pattern = patterns[number]
+            if held.keys() >= pattern.marks and (pattern.counts & held).total() >= pattern.needed:
+                found[holder] += _readings(words, holder, pattern, pairs)
     return [_without_overlaps(readings) for readings in found]
 
 
+def _readings(words: Words, holder: int, pattern: _Pattern, hits: list[tuple[int, int]]) -> Iterator[_Reading]:
+    """The possible notices through ``hits``, which pair places of a text with those of the pattern's seeds."""
+    settled = set()
+    for place, lead in hits:
+        if (place, lead) in settled:
+            continue
+        for aligned in _alignments_through(words, place, holder, pattern, lead):
+            if len(aligned) >= pattern.needed:
+                yield (reading := _reading(words, pattern, aligned))
+                # The other seeds of a verbatim notice can find nothing better.
+                if reading.score == pattern.size:
+                    settled.update(aligned)
+
+
 def _alignments_through(
     words: Words, place: int, holder: int, pattern: _Pattern, lead: int
 ) -> Iterator[list[tuple[int, int]]]:
