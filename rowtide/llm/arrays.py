@@ -17,6 +17,24 @@ _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133
 # Punctuation is mapped beyond all code points, which tells it from letters.
 _FIRST_MARK = 0x110000
 
+# Where the scripts that put no spaces between words begin and end, in rising order.
+_UNSPACED_EDGES = np.ravel(
+    [
+        (0x0E00, 0x0F00),  # Thai and Lao
+        (0x1000, 0x10A0),  # Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x1950, 0x1AB0),  # Tai scripts and Buginese
+        (0x1B00, 0x1B80),  # Balinese
+        (0x3000, 0x3130),  # Kana and Bopomofo
+        (0x31A0, 0x3200),  # Their extensions
+        (0x3400, 0xA4D0),  # Han and Yi
+        (0xA980, 0xAA00),  # Javanese
+        (0xF900, 0xFB00),  # Han compatibility forms
+        (0xFF66, 0xFFA0),  # Half-width kana
+        (0x20000, 0x40000),  # Rare Han
+    ]
+)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread each bit of unsigned 64-bit values over all bits, one to one."""
@@ -86,10 +104,12 @@ class Words(NamedTuple):
 class WordHasher:
     """Finds runs of letters and digits, and gives each a 64-bit hash that ignores case. Make one per task.
 
-    With ``punctuation``, runs of any other characters but white space count as words too.
+    With ``punctuation``, runs of any other characters but white space count as words too. With ``split_unspaced``,
+    each character of a script that is written without spaces, such as Chinese, is a word of its own.
     """
 
-    def __init__(self, punctuation: bool = False):
+    def __init__(self, punctuation: bool = False, split_unspaced: bool = False):
+        self._split_unspaced = split_unspaced
         self._alphabet = Alphabet(digits=True, punctuation=punctuation)
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
@@ -98,6 +118,10 @@ class WordHasher:
         folded, edges = self._alphabet.fold(texts)
         inside, is_mark = folded != 0, folded >= _FIRST_MARK
         changes = (inside[1:] != inside[:-1]) | (is_mark[1:] != is_mark[:-1])
+        if self._split_unspaced:
+            high = np.flatnonzero(folded >= int(_UNSPACED_EDGES[0]))
+            alone = high[np.searchsorted(_UNSPACED_EDGES, folded[high], "right") % 2 == 1]
+            changes[alone - 1] = changes[alone] = True
         starts, ends = np.flatnonzero(changes & inside[1:]) + 1, np.flatnonzero(changes & inside[:-1]) + 1
         self._reserve(len(folded))
         # A polynomial over all characters, cut at each word and shifted back so that its place does not count.

@@ -6,7 +6,8 @@ size first discards the corpus's seeds that cannot join, so that little more tha
 that many items share, such as their instructions, are compared once for all of them.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,6 +22,8 @@ from rowtide.llm.corpus import discard, identity, whole_text
 from rowtide.operators.joins import join_lookup
 from rowtide.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The filter has 64 bits per seed, up to 32 MB. With more seeds it lets more through, and the result is the same.
 _FILTER_BITS_PER_SEED = 64
 _FILTER_ADDRESS_BITS = (16, 28)
@@ -32,8 +35,8 @@ class Overlap:
     """What counts as a leak: ``window`` consecutive words of an item, of which at most ``substitutions`` differ.
 
     A shorter item must appear whole, with proportionally fewer substitutions. One of under ``min_words`` words
-    cannot be told from ordinary prose, and is not looked for. In a mask, 1 picks a word and 0 ignores it. The
-    masks must be such that one of them hits every leak, wherever its substitutions fall.
+    may have none, and all its words make its one seed. In a mask, 1 picks a word and 0 ignores it. The masks
+    must be such that one of them hits every other leak, wherever its substitutions fall.
     """
 
     window: int = 13
@@ -42,7 +45,7 @@ class Overlap:
     masks: tuple[str, ...] = ("101111", "1100111", "11101001", "110110001")
 
     def __post_init__(self):
-        for length in range(min(self.min_words, self.window), self.window + 1):
+        for length in range(self.exact_below, self.window + 1):
             placed = [int(mask, 2) << shift for mask in self.masks for shift in range(length - len(mask) + 1)]
             for changed in combinations([1 << place for place in range(length)], self.tolerance(length)):
                 if all(picked & sum(changed) for picked in placed):
@@ -50,7 +53,12 @@ class Overlap:
 
     def tolerance(self, length: int) -> int:
         """The substitutions allowed in a window of ``length`` words."""
-        return self.substitutions * length // self.window
+        return (length >= self.exact_below) * self.substitutions * length // self.window
+
+    @property
+    def exact_below(self) -> int:
+        """Items of fewer words than this must appear word for word."""
+        return min(self.min_words, self.window)
 
     @property
     def reach(self) -> int:
@@ -61,7 +69,7 @@ class Overlap:
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``contaminated``, the leaked ``item_ids``, and its ``overlaps``.
 
-    Those are its rows of :func:`find_overlaps`, in order. Null and short texts are clean, and so is everything if
+    Those are its rows of :func:`find_overlaps`, in order. Null and empty texts are clean, and so is everything if
     the benchmark is empty. Repeated rows get equal results.
     """
     listed = F.sort_array(F.collect_list(F.struct("first_word", "end_word", "item_id"))).alias("overlaps")
@@ -87,8 +95,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per ``document``, ``item_id`` and alignment of the two under which some window is a leak.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in either case. The leaking
-    windows lie from the document's ``first_word`` up to its ``end_word``, counting from 0.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in either case, or single
+    characters in scripts without spaces. The leaking windows lie from the document's ``first_word`` up to its
+    ``end_word``, counting from 0. A warning is logged if there are :func:`wordless_items`.
     """
     items = _item_seeds(benchmark, overlap)
     leaks = materialize(_verified_hits(docs, items, overlap))
@@ -100,9 +109,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     )
 
 
+def wordless_items(benchmark: DataFrame) -> DataFrame:
+    """The rows of ``benchmark`` that have no letter or digit, and so cannot be looked for."""
+    return benchmark.where(~whole_text().rlike(r"[\p{L}\p{N}]"))
+
+
 def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The seeds of all items. Those that agree in their ``words`` and ``window`` too have the same ``context``."""
-    seeds = _seeds(benchmark.select("item_id", whole_text()).distinct(), overlap)
+    if left_out := wordless_items(benchmark).count():
+        log.warning("%d benchmark rows have no words and are not looked for; see wordless_items.", left_out)
+    seeds = _seeds(benchmark.select("item_id", whole_text()).distinct(), overlap, range(1, overlap.exact_below))
     windowed = seeds.withColumn("window", F.least("text_length", F.lit(overlap.window)))
     return materialize(windowed.withColumn("context", F.xxhash64("seed", "words", "window")))
 
@@ -110,9 +126,11 @@ def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 def _verified_hits(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """Each ``document`` and ``place`` at which a ``context`` of the items is hit, and the ``leak`` around it."""
     contexts = materialize(items.selectExpr("seed", "context", "words AS item_words", "window").distinct())
-    context_count = contexts.count()
+    by_window = dict(contexts.groupBy("window").count().collect())
+    context_count, short = sum(by_window.values()), [size for size in by_window if size < overlap.exact_below]
     known = docs.sparkSession.sparkContext.broadcast(_build_filter(contexts, context_count))
-    hits = materialize(_seeds(docs.select(F.struct(*identity()).alias("document"), whole_text()), overlap, known))
+    texts = docs.select(F.struct(*identity()).alias("document"), whole_text())
+    hits = materialize(_seeds(texts, overlap, short, known))
     return (
         join_lookup(hits, contexts, ["seed"], lookup_size=context_count)
         .withColumn("leak", _verify(F.col("words"), F.col("item_words"), F.col("window"), overlap))
@@ -121,16 +139,19 @@ def _verified_hits(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataF
     )
 
 
-def _seeds(texts: DataFrame, overlap: Overlap, known: Broadcast | None = None) -> DataFrame:
-    """For rows of a key and a ``text``, each seed that passes the filter, its ``place``, and the ``words`` near."""
+def _seeds(texts: DataFrame, overlap: Overlap, short: Sequence[int], known: Broadcast | None = None) -> DataFrame:
+    """For rows of a key and a ``text``, each seed that passes the filter, its ``place``, and the ``words`` near.
+
+    ``short`` has the lengths of the items that are matched word for word. Without a filter the texts are items.
+    """
     key = texts.schema[0]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hash_words = WordHasher()
+        hash_words = WordHasher(split_unspaced=True)
         for batch in batches:
             for rows, portion in portions(batch["text"]):
                 words = hash_words(portion)
-                seeds, places = _spaced_seeds(words, overlap.masks, known.value if known else None)
+                seeds, places = _spaced_seeds(words, overlap, short, known.value if known else None)
                 holders = words.text_of(places)
                 lengths = np.diff(words.bounds)[holders]
                 columns = {
@@ -140,21 +161,26 @@ def _seeds(texts: DataFrame, overlap: Overlap, known: Broadcast | None = None) -
                     "text_length": lengths,
                     "words": _words_near(words, places, overlap),
                 }
-                yield pa.record_batch(columns).filter(lengths >= overlap.min_words)
+                yield pa.record_batch(columns)
 
     schema = f"{key.name} {key.dataType.simpleString()}, seed bigint, place bigint, text_length bigint, words binary"
     return texts.mapInArrow(extract, schema)
 
 
-def _spaced_seeds(words: Words, masks: tuple[str, ...], known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The seed and place of every mask at every word from which it fits inside the same text."""
-    all_seeds, all_places = [], []
-    for mask in masks:
+def _spaced_seeds(
+    words: Words, overlap: Overlap, short: Sequence[int], known: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The seed and place of every mask at every word from which it fits inside a text that it applies to."""
+    all_seeds, all_places, lengths = [], [], np.diff(words.bounds)
+    masks = [(mask, lengths >= overlap.exact_below) for mask in overlap.masks]
+    masks += [("1" * size, lengths == size if known is None else lengths >= size) for size in short]
+    for mask, applies in masks:
         count = max(len(words.hashes) - len(mask) + 1, 0)
         multipliers = scramble(np.arange(len(mask), dtype=np.uint64) + (int(mask, 2) << 8)) | 1
         seeds = sum(words.hashes[at : at + count] * multipliers[at] for at, use in enumerate(mask) if use == "1")
         places = np.arange(count) if known is None else _passing(known, seeds)
-        places = places[places + len(mask) <= words.bounds[words.text_of(places) + 1]]
+        holders = words.text_of(places)
+        places = places[applies[holders] & (places + len(mask) <= words.bounds[holders + 1])]
         all_seeds.append(seeds[places])
         all_places.append(places)
     return np.concatenate(all_seeds), np.concatenate(all_places)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from rowtide.llm.decontamination import Overlap, drop_contaminated, find_overlaps, flag_contamination
+from rowtide.llm.decontamination import Overlap, drop_contaminated, find_overlaps, flag_contamination, wordless_items
 from rowtide.llm.queries import benchmark_leaks
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, read_rows
 from tests.support import bag, mapping
@@ -21,7 +21,7 @@ def plain_overlaps(words, item):
     for ours in range(len(words) - width + 1):
         for theirs in range(len(item) - width + 1):
             differing = sum(a != b for a, b in zip(words[ours : ours + width], item[theirs:]))
-            if len(item) >= 8 and differing <= 3 * width // 13:
+            if differing <= (3 * width // 13 if len(item) >= 8 else 0):
                 starts.setdefault(ours - theirs, []).append(ours)
     return [(min(found), max(found) + width) for found in starts.values()]
 
@@ -51,7 +51,12 @@ def test_case_punctuation_and_distance_hide_nothing_and_neighbouring_texts_do_no
     texts.append(f"{prose(2, 100_000)} {' '.join(words)}")
     flags = flag_contamination(frame(spark, numbered(texts)), items(spark, [*ODD_TEXTS, " ".join(words)]))
     leaks = {doc_id: found for doc_id, found in mapping(flags, "doc_id", "overlaps").items() if found}
-    assert leaks == {
+    sizes = {5: 1, 6: 2, 7: 3, 8: 2, 11: 4, 12: 3, 13: 4, 14: 1, 15: 4}
+    copies = {odd + 3: [{"first_word": 0, "end_word": size, "item_id": odd}] for odd, size in sizes.items()}
+    # "a b c" also holds the item "a b", and the last odd text the item "x".
+    copies[10] = copies[9] + copies[10]
+    copies[18].append({"first_word": 3, "end_word": 4, "item_id": 5})
+    assert leaks == copies | {
         doc_id: [{"first_word": first, "end_word": first + 16, "item_id": len(ODD_TEXTS)}]
         for doc_id, first in ((2, 0), (len(texts) - 1, 100_000))
     }
@@ -67,6 +72,25 @@ def test_words_that_many_items_share_leak_all_of_them_and_a_shared_phrase_none(s
     assert bag(drop_contaminated(docs, benchmark), "doc_id") == {(1,): 1}
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    chinese = "小明有三个苹果，他又买了五个，请问他现在一共有多少个苹果"
+    benchmark = items(spark, ["Who painted the blue barn?", chinese, "青い納屋は誰の"])
+    texts = ["WHO painted the blue barn", f"{prose(1)} who painted the blue barn? {prose(2)}"]
+    texts += ["Who painted the red barn?", f"题目是{chinese.replace('五', '六')}呢", "あの青い納屋は誰のですか", "青い納屋"]
+    docs = frame(spark, numbered(texts))
+    expected = {0: [0], 1: [0], 2: [], 3: [1], 4: [2], 5: []}
+    assert mapping(flag_contamination(docs, benchmark), "doc_id", "item_ids") == expected
+    assert bag(drop_contaminated(docs, benchmark), "doc_id") == {(2,): 1, (5,): 1}
+
+
+def test_items_without_words_are_reported(spark, caplog):
+    benchmark = items(spark, [None, "?!", "word"])
+    assert set(bag(wordless_items(benchmark), "item_id")) == {(0,), (1,)}
+    drop_contaminated(frame(spark, []), benchmark)
+    assert "4 benchmark rows have no words" in caplog.text
+
+
 def test_masks_that_could_miss_a_leak_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Overlap(masks=("11111",))
