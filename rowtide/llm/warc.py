@@ -33,6 +33,8 @@ _ENTRIES = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "reason": pa.string(),
+        "content_start": pa.int64(),
+        "content_end": pa.int64(),
         "record_type": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
@@ -50,6 +52,7 @@ class Salvage(NamedTuple):
 
     ``records`` has the intact records. A revisit has no ``payload``, only the declared size and digest of the one
     that it ``refers_to``. ``gaps`` is the quarantine log: the bytes that were skipped, with the ``reason``.
+    A gap inside a gzip member lies from ``content_start`` up to ``content_end`` of what that member inflates to.
     """
 
     records: DataFrame
@@ -125,8 +128,8 @@ def read_archives(archives: DataFrame, folder: str | None = None, max_record_byt
     paths = archives.select("path").where("path IS NOT NULL").distinct()
     entries = paths.repartitionByRange(max(paths.count(), 1), "path").mapInArrow(read, from_arrow_schema(_ENTRIES))
     stored = store(entries, work_folder(archives.sparkSession, folder))
-    gaps = stored.where("reason IS NOT NULL").select("path", "start", "end", "reason")
-    return Salvage(stored.where("reason IS NULL").drop("reason"), gaps)
+    gaps = stored.where("reason IS NOT NULL").select("path", *Gap._fields)
+    return Salvage(stored.where("reason IS NULL").drop("reason", "content_start", "content_end"), gaps)
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:

@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -43,11 +44,16 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes of the file from which no record could be read, and the first check that failed there."""
+    """Bytes of the file from which no record could be read, and the first check that failed there.
+
+    A gap among the records of a gzip member has that member's bytes, and its own place in the inflated content.
+    """
 
     start: int
     end: int
     reason: str
+    content_start: int | None = None
+    content_end: int | None = None
 
 
 class _FailedCheck(Exception):
@@ -113,10 +119,15 @@ class _Member:
                 self.failure = "truncated"
                 return
             position += len(compressed)
+            before = inflater.copy()
             try:
                 yield inflater.decompress(compressed)
             except zlib.error:
                 self.failure = "bad_gzip"
+                # A call that fails gives nothing, not even what precedes the damage.
+                with suppress(zlib.error):
+                    for at in range(len(compressed)):
+                        yield before.decompress(compressed[at : at + 1])
                 return
         self.end = position - len(inflater.unused_data)
 
@@ -152,8 +163,8 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
     right block digest; a gzip member must also have the right checksum. After a failed check, reading resumes at
     the next member or version line that passes them all. A record of over ``max_record_bytes`` is a gap.
 
-    A member may hold any number of records, as when a whole archive was compressed at once. If a gap begins with
-    a broken one, its records are still given as far as their block digests vouch for them, with the gap's bytes.
+    A member may hold any number of records, as when a whole archive was compressed at once. The records of a
+    broken one are still given as far as their block digests vouch for them, with the bytes of the gap that it begins.
     """
     window, position, gap = _Window(file), 0, None
     while position < window.size:
@@ -172,12 +183,32 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
 
 
 def _with_remains(window: _Window, gap: Gap, limit: int) -> Iterator[Record | Gap]:
-    """The gap, and the records of a broken member at its start that can do without that member's checksum."""
-    yield gap
-    if gap.reason in ("truncated", "bad_gzip"):
-        for entry in _entries(_Member(window, gap.start, gap.end, limit), limit):
-            if isinstance(entry, Record) and entry.digest_algorithm():
-                yield entry._replace(start=gap.start, end=gap.end)
+    """The gap, divided at each broken member in it that still has records, and what those members hold."""
+    part, remains = gap, ()
+    for start, reason, entries in _broken_members(window, gap, limit):
+        if start > part.start:
+            yield part._replace(end=start)
+            yield from _placed(remains, part.start, start)
+            part = Gap(start, gap.end, reason)
+        remains = entries
+    yield part
+    yield from _placed(remains, part.start, part.end)
+
+
+def _broken_members(window: _Window, gap: Gap, limit: int) -> Iterator[tuple[int, str, Iterable[Record | Gap]]]:
+    """The start, failure and entries of each broken member in the gap from which a record can be read."""
+    position = gap.start
+    while position < gap.end:
+        if window.read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+            member = _Member(window, position, gap.end, limit)
+            if member.failure in ("truncated", "bad_gzip"):
+                with suppress(_FailedCheck):
+                    yield position, member.failure, _with_a_record(_entries(member, limit))
+        position = _next_start(window, position + 1)
+
+
+def _placed(entries: Iterable[Record | Gap], start: int, end: int) -> Iterator[Record | Gap]:
+    return (entry._replace(start=start, end=end) for entry in entries)
 
 
 def _next_start(window: _Window, position: int) -> int:
@@ -197,24 +228,38 @@ def _read_at(window: _Window, start: int, limit: int) -> tuple[Iterable[Record |
     member = _Member(window, start, window.size, limit)
     if member.failure:
         raise _FailedCheck(member.failure)
-    entries = (entry._replace(start=start, end=member.end) for entry in _entries(member, limit))
+    return _placed(_with_a_record(_entries(member, limit)), start, member.end), member.end
+
+
+def _with_a_record(entries: Iterator[Record | Gap]) -> Iterable[Record | Gap]:
+    """The entries of a member, which must include a record. No gap follows another, so the first two tell."""
     opening = list(islice(entries, 2))
     if not any(isinstance(entry, Record) for entry in opening):
         raise _FailedCheck(opening[0].reason if opening else "empty_member")
-    return chain(opening, entries), member.end
+    return chain(opening, entries)
 
 
 def _entries(member: _Member, limit: int) -> Iterator[Record | Gap]:
-    """The intact records of a member, and the first gap among them if they were damaged before it was compressed."""
-    content, position, damaged = _Window(member), 0, False
+    """The intact records of a member and all gaps between them. In a broken member, a record needs a digest."""
+    content, position, gap = _Window(member), 0, None
     while position < content.size:
         try:
             entry = _read_record(content, position, limit)
+            if member.failure and not entry.digest_algorithm():
+                entry = Gap(position, entry.end, "no_digest")
+            elif member.failure == "bad_gzip" and entry.end - position == content.size:
+                # No other content can hold the damage, and the digest does not cover this record's header.
+                entry = Gap(position, entry.end, member.failure)
         except _FailedCheck as failure:
             entry = Gap(position, _next_start(content, position + 1), str(failure))
-        if isinstance(entry, Record) or not damaged:
-            yield entry
-        position, damaged = entry.end, damaged or isinstance(entry, Gap)
+        if isinstance(entry, Gap):
+            gap = (gap or entry._replace(content_start=position))._replace(content_end=entry.end)
+        else:
+            yield from [gap, entry] if gap else [entry]
+            gap = None
+        position = entry.end
+    if gap:
+        yield gap
 
 
 def _read_record(window: _Window, start: int, limit: int) -> Record:

@@ -81,7 +81,27 @@ def test_a_version_line_is_found_across_the_edge_of_a_read(junk):
 def test_damage_from_before_compression_is_salvaged_inside_the_member():
     first, second, third = encoded(BLOCKS[:3], False)
     member = gzip.compress(first + second[:-20] + third)
-    assert read(member) == ([BLOCKS[0], BLOCKS[2]], [Gap(0, len(member), "bad_length")])
+    gap = Gap(0, len(member), "bad_length", len(first), len(first + second) - 20)
+    assert read(member) == ([BLOCKS[0], BLOCKS[2]], [gap])
+
+
+@pytest.mark.parametrize("cut", [0, 4])
+def test_a_member_logs_every_gap_that_its_content_has_as_a_plain_file(cut):
+    records = encoded(BLOCKS, False)
+    content = b"".join([b"junk", records[0], records[1][:-20], records[2], records[3][:30], *records[4:], b"junk"])
+    member = gzip.compress(content)
+    (blocks, plain), (found, gaps) = read(content), read(member[: len(member) - cut])
+    assert found == blocks and len(plain) == 4
+    assert [Gap(gap.content_start, gap.content_end, gap.reason) for gap in gaps[bool(cut) :]] == plain
+
+
+@pytest.mark.parametrize("junk", [b"", b"junk", b"\x1f\x8b\x08\xff"])
+@pytest.mark.parametrize("damage", [lambda member: member[:-50], lambda member: member[:-8] + bytes(8)])
+def test_every_broken_member_of_a_gap_gives_its_checked_records(junk, damage):
+    tail = prose("tail", 100).encode()
+    members = [damage(gzip.compress(b"".join(encoded(blocks, False)) + tail)) for blocks in (BLOCKS[:3], BLOCKS[3:])]
+    found, gaps = read(junk + b"".join(members))
+    assert found == BLOCKS and {gap.start for gap in gaps} == {0, len(junk), len(junk + members[0])}
 
 
 def test_an_archive_that_was_compressed_at_once_is_streamed_whatever_its_size():
@@ -140,7 +160,7 @@ def test_gaps_of_foreign_archives_are_stored_with_their_paths(spark, tmp_path):
     files = list_archives(spark, f"{tmp_path}/*.warc.gz")
     records, gaps = read_archives(files.union(files), f"{tmp_path}/salvaged")
     assert mapping(records, "start", "payload") == {0: BLOCKS[0], len(first) + 4: BLOCKS[1]}
-    assert {(Path(path).name, end - start, reason) for path, start, end, reason in bag(gaps)} == {
-        ("damaged.warc.gz", 4, "no_record"),
-        ("damaged.warc.gz", 50, "truncated"),
+    assert {(Path(path).name, end - start, *rest) for path, start, end, *rest in bag(gaps)} == {
+        ("damaged.warc.gz", 4, "no_record", None, None),
+        ("damaged.warc.gz", 50, "truncated", None, None),
     }
