@@ -34,7 +34,7 @@ _MASKS = {
     r" ?([{}\[\]:]) ?": "$1",
 }
 
-# Twenty bands of three hashes bring together 99.9% of the pairs that share 70% of their words.
+# With twenty bands of three hashes, a pair that shares 70% of its words has a chance of over 99.9% to share a bucket.
 _BANDS = 20
 _HASHES_PER_BAND = 3
 
@@ -53,7 +53,7 @@ def assign_faults(rejected: DataFrame, min_likeness: float = 0.7) -> DataFrame:
     """Add each rejected message's ``template`` and the ``fault_id`` that it shares with messages like it.
 
     Templates with the same reason are linked when ``min_likeness`` of their words are shared (Jaccard).
-    Candidates come from MinHash buckets, and are compared with their bucket's first member, not with each other.
+    Candidates come from MinHash buckets. Any two that are alike and share a bucket end up in the same fault.
     """
     messages = materialize(
         rejected.withColumn("template", fault_template(F.col("message_value"))).withColumn(
@@ -98,7 +98,10 @@ def summarize_faults(assigned: DataFrame) -> DataFrame:
 
 
 def similar_templates(templates: DataFrame, min_likeness: float) -> DataFrame:
-    """Links from the first template ``a`` of each MinHash bucket to the members ``b`` that are like it."""
+    """Links of like templates ``a`` and ``b``, enough to connect every two that are alike and share a MinHash bucket.
+
+    Members are compared with the first of their bucket, and then with all in it to which that did not connect them.
+    """
     buckets = f"""
         explode(transform(sequence(1, {_BANDS}), band -> xxhash64(reason, band,
             transform(sequence(1, {_HASHES_PER_BAND}), i -> array_min(transform(words, w -> xxhash64(band, i, w)))))))
@@ -108,7 +111,35 @@ def similar_templates(templates: DataFrame, min_likeness: float) -> DataFrame:
     leaders = members.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("size")).where("size > 1")
     # The variants of one fault share their buckets by design, so both a bucket and its leader can be hot.
     led = join_lookup(members, materialize(leaders), ["bucket"]).where("a != b").select("a", "b").distinct()
-    pairs = materialize(led.join(templates.selectExpr("template_id AS b", "words"), "b"))
-    likeness = "try_divide(size(array_intersect(words, leader_words)), size(array_union(words, leader_words)))"
-    compared = join_salted(pairs, templates.selectExpr("template_id AS a", "words AS leader_words"), ["a"])
-    return compared.where(f"{likeness} >= {min_likeness}").select("a", "b")
+    compared = materialize(_compare(led, templates, min_likeness))
+    links = compared.where("alike").select("a", "b")
+    if compared.where("NOT alike").isEmpty():
+        return links
+    remaining = _unconnected_pairs(members, connected_components(links))
+    return links.union(_compare(remaining, templates, min_likeness).where("alike").select("a", "b"))
+
+
+def _unconnected_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The templates ``a`` and ``b`` that share a bucket but no component. No pair is made within a bucket's largest."""
+    labelled = join_lookup(members, components.toDF("b", "component"), ["b"], "left")
+    grouped = materialize(labelled.selectExpr("bucket", "b", "ifnull(component, b) AS component"))
+    mixed = (
+        grouped.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(size, component)).component AS largest"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    crowd = materialize(join_lookup(grouped, materialize(mixed), ["bucket"]))
+    others = crowd.where("component != largest").selectExpr("bucket", "b AS a", "component AS other")
+    met = join_lookup(crowd, others, ["bucket"]).where("component = largest OR component < other")
+    return met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _compare(pairs: DataFrame, templates: DataFrame, min_likeness: float) -> DataFrame:
+    """The pairs ``a`` and ``b``, and whether they are ``alike``."""
+    for end in ("b", "a"):
+        words = templates.selectExpr(f"template_id AS {end}", f"words AS {end}_words")
+        pairs = join_salted(materialize(pairs), words, [end])
+    likeness = "try_divide(size(array_intersect(a_words, b_words)), size(array_union(a_words, b_words)))"
+    return pairs.selectExpr("a", "b", f"ifnull({likeness} >= {min_likeness}, false) AS alike")

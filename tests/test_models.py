@@ -1,8 +1,10 @@
 """Models are judged on data that they did not learn from. The damaged texts are made up for the tests."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 from statistics import fmean
 
 import pytest
@@ -146,6 +148,22 @@ def test_messages_with_one_fault_form_one_cluster(spark):
     assert sorted(map(sorted, clusters.values())) == [[fault] for fault in sorted(makers)]
 
 
+def test_crowded_buckets_give_the_faults_that_comparing_all_pairs_gives(spark):
+    def groups(links):
+        found = {number: frozenset([number]) for number in words}
+        for a, b in links:
+            found |= dict.fromkeys(found[a] | found[b], found[a] | found[b])
+        return set(found.values())
+
+    chance = random.Random(3)
+    words = {f"{number:03}": {*"ABCDEFGH", *chance.sample("abcdefghijklmnopqrstuvwxyz", 6)} for number in range(150)}
+    alike = {(a, b) for a, b in combinations(words, 2) if len(words[a] & words[b]) / len(words[a] | words[b]) >= 0.7}
+    rows = [(number, "", sorted(held)) for number, held in words.items()]
+    templates = spark.createDataFrame(rows, "template_id string, reason string, words array<string>")
+    links = set(bag(faults.similar_templates(templates, 0.7)))
+    assert alike and links <= alike and groups(links) == groups(alike)
+
+
 def test_the_variants_of_one_fault_are_spread_over_tasks(spark, event_log, as_if_large):
     words = "array_append(transform(sequence(1, 60), n -> string(-n)), string(id)) AS words"
     templates = spark.range(2000, numPartitions=32).selectExpr("md5(string(id)) AS template_id", "'' AS reason", words)
