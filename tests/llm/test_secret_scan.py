@@ -14,7 +14,7 @@ ACCESS = "AKIA" + "MADEUPFORTESTS01"
 
 def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*m.span(2), "assign") for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
+    spans = [(*m.span(), "assign") for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[0])
@@ -33,6 +33,15 @@ def test_base_spans_equal_a_plain_search(spark, small_tables, tmp_path):
     assert {row[0]: row[1:6] for row in bag(found)} == expected
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    texts = [f"é token = '{HEX}'", f"{HEX}api_key={ACCESS}", "x://token=abcdef:made-up@db.test"]
+    base = ["assign:2:43,hex:11:43", "hex:0:33,assign:32:60,access:40:60", "assign:4:16"]
+    found = document_secrets(spark, write_tables(tmp_path, documents=numbered(texts))).toArrow()
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in base]
+    assert mapping(found, "doc_id", "base_sha256") == dict(enumerate(digests))
+    assert mapping(found, "doc_id", "spans") == {0: base[0], 1: base[1], 2: f"{base[2]},url_password:17:24"}
+
+
 def test_further_formats_add_spans(spark):
     secrets = {
         "service_token": ("key {} end", "ghp_" + "MadeUpForTests" * 2),
