@@ -15,10 +15,13 @@ from rowtide.streaming.pairs import UpdatePairs
 from rowtide.streaming.products import ProductCounts
 from rowtide.streaming.stateful import CleanFeed, ErrorRates
 
+# Compressed bytes of the topic per shard of state: about a thousand messages, so shards do not grow with the topic.
+_TOPIC_PER_SHARD = 64 * 1024
 
-def _follow_topic(table_class: type, spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+
+def _follow_topic(table_class: type, spark: SparkSession, data_dir: str, work_dir: str | None, **options) -> DataFrame:
     folder = work_folder(spark, work_dir)
-    table = table_class(spark, f"{folder}/table")
+    table = table_class(spark, f"{folder}/table", **options)
     messages = Tables(spark, data_dir).replay("change_topic", folder)
     table.follow(messages, f"{folder}/checkpoint").awaitTermination()
     return table.read()
@@ -51,7 +54,8 @@ def stream_contract_history(spark: SparkSession, data_dir: str, work_dir: str |
 
 def stream_product_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The number of live contracts per product, with counts taken back on updates and deletes."""
-    return _follow_topic(ProductCounts, spark, data_dir, work_dir)
+    shards = Tables(spark, data_dir).size("change_topic") // _TOPIC_PER_SHARD + 1
+    return _follow_topic(ProductCounts, spark, data_dir, work_dir, shards=shards)
 
 
 def approx_hot_contracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

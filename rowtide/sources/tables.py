@@ -45,13 +45,17 @@ class Tables:
         """A whole table."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes as stored."""
+        return filesystem.size_in_bytes(self.spark, self._path(name))
+
     def messages(self) -> DataFrame:
         """The topic, for jobs that begin by parsing all of it.
 
         Parsing costs far more than reading, so a topic too small to give each core a split is dealt out first.
         Any larger one is parsed where it is read.
         """
-        topic, size = self.read("change_topic"), self._size("change_topic")
+        topic, size = self.read("change_topic"), self.size("change_topic")
         tasks = self._tasks_for(size)
         return topic.repartition(tasks) if tasks > 1 and size < tasks * _SMALLEST_SPLIT else topic
 
@@ -61,7 +65,7 @@ class Tables:
         However the table is laid out, it is first sorted into files under ``work_dir``. That is done once, so a
         stream that restarts finds the files its checkpoint names.
         """
-        size = self._size(name)
+        size = self.size(name)
         batches = max(batches, math.ceil(size / (self._cores() * _BATCH_PER_CORE)))
         path, files = self._split(name, f"{work_dir}/replayed_{name}", batches * self._tasks_for(size // batches))
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
@@ -80,9 +84,6 @@ class Tables:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _size(self, name: str) -> int:
-        return filesystem.size_in_bytes(self.spark, self._path(name))
-
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 

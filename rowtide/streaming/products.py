@@ -1,5 +1,7 @@
 """A live count of contracts per product."""
 
+import json
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rowtide import filesystem
 from rowtide.functions.payloads import listed_products
 from rowtide.functions.records import WRITE_RANK_LENGTH, write_rank
 from rowtide.operators.apply import writes_of
@@ -23,11 +26,17 @@ class ProductCounts(BatchTable):
 
     Spark's state store holds each contract's winning write. When a batch outranks it, the old list is taken back
     and the new one counted; before images are not used for this, since they may be lost, late or repeated. A batch
-    stores only how far it moves each count, so it reads nothing but the state of its own contracts.
+    stores only how far it moves each count, so it reads nothing but the shards of state that hold its contracts.
+
+    Each key of the state costs a batch about a millisecond in Python, so contracts are hashed into ``shards`` that
+    serve as the keys. Aim at some hundreds of contracts each. A checkpoint keeps the number that it began with.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, shards: int = 65_536):
+        if shards < 1:
+            raise ValueError(f"The state needs at least one shard, not {shards}.")
         super().__init__(spark, path, "product_id string, live_contracts bigint")
+        self.shards = shards
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         totals = rows.groupBy("product_id").agg(F.sum("live_contracts").alias("live_contracts"))
@@ -38,7 +47,16 @@ class ProductCounts(BatchTable):
         # The product list leads the payload, so the other payload columns cannot change which list wins.
         write = F.concat(write_rank(), F.expr("if(is_deleted, '', ifnull(product_ids, ''))"))
         writes = writes_of(valid_changes(messages, payload=["product_ids"])).select(KEY, write.alias("write"))
-        return start_stateful_stream(_replacements(writes), self._count, checkpoint, interval)
+        replacements = _replacements(writes, self._shards_of(checkpoint))
+        return start_stateful_stream(replacements, self._count, checkpoint, interval)
+
+    def _shards_of(self, checkpoint: str) -> int:
+        """The number is recorded at the first start, since under another one contracts would not find their state."""
+        folder = f"{checkpoint}/shards"
+        if recorded := filesystem.list_names(self.spark, folder):
+            return int(recorded[0])
+        filesystem.touch(self.spark, f"{folder}/{self.shards}")
+        return self.shards
 
     def _count(self, replacements: DataFrame, label: str) -> None:
         products = F.array_distinct(listed_products("product_ids"))
@@ -50,7 +68,7 @@ class ProductCounts(BatchTable):
         append_or_compute(self, self.resolve(steps), label)
 
 
-def _replacements(writes: DataFrame) -> DataFrame:
+def _replacements(writes: DataFrame, shards: int) -> DataFrame:
     """For each contract whose greatest ``write`` a batch raises, the ``new`` one and the ``old``, or empty text."""
 
     def greatest_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,15 +76,21 @@ def _replacements(writes: DataFrame) -> DataFrame:
             greatest = pa.table(chunk).group_by(KEY, use_threads=False).aggregate([("write", "max")])
             yield from greatest.select([KEY, "write_max"]).rename_columns(chunk.column_names).to_batches()
 
-    def replace_winner(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (old,) = state.getOption or ("",)
-        new = max(max(chunk["write"].array) for chunk in chunks)
-        if new > old:
-            state.update((new,))
-            yield pd.DataFrame({"new": [new], "old": [old]})
+    def replace_winners(_shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        winners = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        replaced = {}
+        for chunk in chunks:
+            for contract, new in zip(chunk[KEY].tolist(), chunk["write"].tolist(), strict=True):
+                if new > (old := winners.get(contract, "")):
+                    winners[contract] = new
+                    replaced.setdefault(contract, old)
+        if replaced:
+            state.update((zlib.compress(json.dumps(winners).encode(), zlib.Z_BEST_SPEED),))
+            yield pd.DataFrame({"new": [winners[contract] for contract in replaced], "old": list(replaced.values())})
 
     # A stateful operator has no map-side step, so a hot contract would otherwise send all its writes to one task.
     thinned = writes.mapInArrow(greatest_per_chunk, f"{KEY} string, write string")
-    return thinned.groupBy(KEY).applyInPandasWithState(
-        replace_winner, "new string, old string", "write string", "update", GroupStateTimeout.NoTimeout
+    sharded = thinned.withColumn("shard", F.pmod(F.xxhash64(KEY), F.lit(shards)))
+    return sharded.groupBy("shard").applyInPandasWithState(
+        replace_winners, "new string, old string", "winners binary", "update", GroupStateTimeout.NoTimeout
     )

@@ -3,13 +3,14 @@
 import pytest
 
 from rowtide.jobs.replication import Replicator
+from rowtide.plans.streams.queries import stream_product_counts
 from rowtide.session import SHUFFLE_PARTITIONS, settings
 from rowtide.sources.replica import Replica
 from rowtide.streaming.history import VersionHistory
 from rowtide.streaming.pairs import UpdatePairs
 from rowtide.streaming.products import ProductCounts
 from rowtide.streaming.transactions import TransactionGate
-from tests.support import Inbox, bag, deliveries, marker, record
+from tests.support import Inbox, bag, deliveries, mapping, marker, record, write_tables
 
 
 class GatedReplica:
@@ -62,3 +63,19 @@ def test_the_state_of_update_pairs_holds_no_payload(spark, tmp_path):
     UpdatePairs(spark, f"{tmp_path}/pairs").follow(inbox.stream(), f"{tmp_path}/checkpoint").awaitTermination()
     (state,) = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").collect()
     assert "payload" not in str(state) and "'A'" in str(state)
+
+
+def test_product_counts_keep_many_contracts_under_one_key_of_the_state(spark, tmp_path):
+    topic = deliveries(*(after_image(number % 600, number, f"P{number // 600}") for number in range(1500)))
+    counts = stream_product_counts(spark, write_tables(tmp_path / "tables", change_topic=topic), f"{tmp_path}/work")
+    assert mapping(counts, "product_id", "live_contracts") == {"P1": 300, "P2": 300}
+    assert 0 < spark.read.format("statestore").load(f"{tmp_path}/work/checkpoint").count() <= 6
+
+
+def test_product_counts_find_their_state_after_a_restart_with_other_shards(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "topic")
+    for turn, shards in enumerate((3, 7)):
+        inbox.put(deliveries(*(after_image(number, turn, f"P{turn}") for number in range(50))))
+        counts = ProductCounts(spark, f"{tmp_path}/counts", shards)
+        counts.follow(inbox.stream(), f"{tmp_path}/checkpoint").awaitTermination()
+        assert mapping(counts.read(), "product_id", "live_contracts") == {f"P{turn}": 50}
