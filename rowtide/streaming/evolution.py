@@ -15,7 +15,7 @@ from rowtide.operators.decode import accepted_records, classify_messages, reject
 from rowtide.operators.lineage import Announced, Lineage, trace_columns
 from rowtide.operators.schemas import ANNOUNCEMENT_COLUMNS, announcements, schema_versions
 from rowtide.schema import ARRIVAL, KEY, PRECEDENCE, RECORD_FIELDS, ddl
-from rowtide.scratch import cached
+from rowtide.scratch import spooled
 from rowtide.sources.batch_table import BatchTable
 from rowtide.sources.outputs import Quarantine
 from rowtide.streaming.runtime import start_stream
@@ -55,8 +55,8 @@ class EvolvingReplica:
         return start_stream(classify_messages(messages), self.process, checkpoint, interval)
 
     def process(self, classified: DataFrame, label: str | None = None) -> None:
-        """Take in one batch of classified messages."""
-        with cached(classified) as batch:
+        """Take in one batch of classified messages. It is spooled, since it holds each text both raw and parsed."""
+        with spooled(classified) as batch:
             self.quarantine.add(rejected_rows(batch), label)
             self.announced.append(announcements(batch), label)
             self.rows.append(newest_messages(writes_of(accepted_records(batch))), label)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rowtide.schema import ANNOUNCEMENT_PREFIX, PAYLOAD, RECORD_FIELDS, WRITE_TYPES
+from rowtide.session import settings
 from rowtide.sources.feed import Feed
 from rowtide.sources.tables import TABLE_SCHEMAS
 
@@ -194,6 +195,12 @@ class EventLog:
         """The rows that ``action`` reads from files."""
         return sum(metrics["Input Metrics"]["Records Read"] for _, metrics in self.tasks_of(action))
 
+    def most_bytes_read(self, action):
+        """The most that one task of ``action`` reads from files or from the cache."""
+        # Vectored reads happen on other threads, where the task's metrics miss them.
+        with settings(self.spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            return max(metrics["Input Metrics"]["Bytes Read"] for _, metrics in self.tasks_of(action))
+
     def _size(self):
         self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return self.file.stat().st_size

@@ -6,6 +6,7 @@ from rowtide.jobs.replication import Replicator
 from rowtide.plans.streams.queries import stream_product_counts
 from rowtide.session import SHUFFLE_PARTITIONS, settings
 from rowtide.sources.replica import Replica
+from rowtide.streaming.evolution import EvolvingReplica
 from rowtide.streaming.history import VersionHistory
 from rowtide.streaming.pairs import UpdatePairs
 from rowtide.streaming.products import ProductCounts
@@ -79,3 +80,16 @@ def test_product_counts_find_their_state_after_a_restart_with_other_shards(spark
         counts = ProductCounts(spark, f"{tmp_path}/counts", shards)
         counts.follow(inbox.stream(), f"{tmp_path}/checkpoint").awaitTermination()
         assert mapping(counts.read(), "product_id", "live_contracts") == {f"P{turn}": 50}
+
+
+@pytest.fixture
+def wordy_topic(spark, tmp_path):
+    """One batch of 1,000 contracts and over 10 MB of text, which compresses well, as change messages do."""
+    changes = (record("insert", f"C{number}", tags=f"{number:04d}," * 2000) for number in range(1000))
+    return Inbox(spark, tmp_path / "topic").put(deliveries(*changes)).stream()
+
+
+def test_no_task_of_an_evolving_replica_reads_its_batch_uncompressed(spark, event_log, tmp_path, wordy_topic):
+    replica, checkpoint = EvolvingReplica(spark, f"{tmp_path}/replica"), f"{tmp_path}/checkpoint"
+    assert 0 < event_log.most_bytes_read(lambda: replica.follow(wordy_topic, checkpoint).awaitTermination()) < 3_000_000
+    assert replica.current().count() == 1000
