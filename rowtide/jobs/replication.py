@@ -17,7 +17,7 @@ from rowtide.operators.decode import (
     rejected_rows,
     tag_changes,
 )
-from rowtide.scratch import cached, spooled
+from rowtide.scratch import spooled
 from rowtide.sources.feed import Feed
 from rowtide.sources.outputs import AuditTable, Quarantine, ResultTable
 from rowtide.sources.replica import Replica, Target
@@ -63,10 +63,9 @@ class Replicator:
     def process(self, classified: DataFrame, label: str | None = None) -> None:
         """Replicate classified messages. Every output stores a given ``label`` once, so a batch can be replayed.
 
-        Messages are parsed once. A labelled batch is a stream's, and so of a size to cache; any other is spooled.
+        Messages are parsed once and spooled. Each output then reads only its own columns, in splits of bounded size.
         """
-        hold = cached if label else spooled
-        with hold(classified if self.audit else drop_accepted_text(classified)) as batch:
+        with spooled(classified if self.audit else drop_accepted_text(classified)) as batch:
             if self.on_error == "fail":
                 fail_on_any(rejected_rows(batch))
             else:

@@ -5,11 +5,13 @@ import pytest
 from rowtide.jobs.replication import Replicator
 from rowtide.plans.streams.queries import stream_product_counts
 from rowtide.session import SHUFFLE_PARTITIONS, settings
+from rowtide.sources.outputs import AuditTable
 from rowtide.sources.replica import Replica
 from rowtide.streaming.evolution import EvolvingReplica
 from rowtide.streaming.history import VersionHistory
 from rowtide.streaming.pairs import UpdatePairs
 from rowtide.streaming.products import ProductCounts
+from rowtide.streaming.replication import run_recovery_drill
 from rowtide.streaming.transactions import TransactionGate
 from tests.support import Inbox, bag, deliveries, mapping, marker, record, write_tables
 
@@ -93,3 +95,11 @@ def test_no_task_of_an_evolving_replica_reads_its_batch_uncompressed(spark, even
     replica, checkpoint = EvolvingReplica(spark, f"{tmp_path}/replica"), f"{tmp_path}/checkpoint"
     assert 0 < event_log.most_bytes_read(lambda: replica.follow(wordy_topic, checkpoint).awaitTermination()) < 3_000_000
     assert replica.current().count() == 1000
+
+
+@pytest.mark.parametrize("audited", [True, False])
+def test_no_task_of_replication_reads_its_batch_uncompressed(spark, event_log, tmp_path, wordy_topic, audited):
+    replica, audit = Replica(spark, f"{tmp_path}/replica"), AuditTable(spark, f"{tmp_path}/audit")
+    replicator, checkpoint = Replicator(replica, audit=audit if audited else None), f"{tmp_path}/checkpoint"
+    assert 0 < event_log.most_bytes_read(lambda: run_recovery_drill(wordy_topic, replicator, checkpoint, 0)) < 3_000_000
+    assert (replica.rows().count(), audit.rows().count()) == (1000, 1000 if audited else 0)
