@@ -11,11 +11,14 @@ from rowtide.operators.history import as_versions, placed_writes
 from rowtide.operators.joins import MAX_NAMED_VALUES, any_of, join_lookup
 from rowtide.operators.ordered import following, scan_in_order
 from rowtide.schema import KEY, PAYLOAD, POSITION, RECORD, STATE, ddl
-from rowtide.scratch import temporary_tables
+from rowtide.scratch import cached, temporary_tables
+from rowtide.session import settings
 from rowtide.sources.batch_table import BatchTable
 from rowtide.streaming.runtime import start_stream
 
 _VERSION = [*POSITION, KEY]
+# Otherwise the heads of even the smallest batch are cached, and then stored, in one piece per shuffle partition.
+_COALESCED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class _PlacedWrites(BatchTable):
@@ -61,23 +64,30 @@ class VersionHistory:
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Merge change records into the history, storing the links that lead to or from them."""
+        spark = self.writes.spark
         new = self.writes.append(placed_writes(changes), label).select(*_VERSION)
-        size, successor = new.count(), following(F.struct(position().alias("ends"), "is_new"))
-        with temporary_tables(self.links.spark) as keep:
-            earliest = new.groupBy(KEY).agg(F.min(position()).alias("earliest"))
-            stored_heads = join_lookup(self.heads.rows_near(new, without=label), earliest, [KEY], lookup_size=size)
-            heads = keep(greatest_rows(stored_heads, [KEY, "earliest"], POSITION))
-            neighbours = heads.select(*_VERSION).union(self._overtaking(heads, size, label))
-            marked = new.withColumn("is_new", F.lit(True)).union(neighbours.withColumn("is_new", F.lit(False)))
-            positions = keep(marked.groupBy(*_VERSION).agg(F.bool_and("is_new").alias("is_new")))
-            linked = scan_in_order(positions, [KEY], POSITION, {"next": successor}).where("next IS NOT NULL")
-            self.links.append(linked.where("is_new OR next.is_new").select(*_VERSION, "next.ends"), label)
-        self.heads.append(self.heads.resolve(new), label)
+        contracts = greatest_rows(new, [KEY], POSITION, F.min(position()).alias("earliest"))
+        # Only the batch's own ids and positions are cached. Its neighbours can grow with the history.
+        with settings(spark, _COALESCED_CACHES), cached(new), cached(contracts), temporary_tables(spark) as keep:
+            positions = new.withColumn("is_new", F.lit(True))
+            if not self.heads.is_new():
+                size = contracts.count()
+                heads = keep(self._stored_heads(contracts, size, label))
+                neighbours = keep(heads.select(*_VERSION).union(self._overtaking(heads, size, label)))
+                positions = positions.union(neighbours.withColumn("is_new", F.lit(False)))
+            self.links.append(_new_links(positions), label)
+            self.heads.append(contracts, label)
 
     def read(self) -> DataFrame:
         """Every version with the stretch of the log in which it was valid."""
         return as_versions(self.writes.read().join(self.links.read(), _VERSION, "left"))
 
+    def _stored_heads(self, contracts: DataFrame, size: int, label: str | None) -> DataFrame:
+        """The head that each of ``contracts`` had before this batch, if any, beside its ``earliest`` new position."""
+        near = self.heads.rows_near(contracts, without=label)
+        stored = join_lookup(near, contracts.select(KEY, "earliest"), [KEY], lookup_size=size)
+        return greatest_rows(stored, [KEY, "earliest"], POSITION)
+
     def _overtaking(self, heads: DataFrame, size: int, label: str | None) -> DataFrame:
         """For contracts with a late write, the stored positions that had not ended before the ``earliest`` new one.
 
@@ -89,3 +99,13 @@ class VersionHistory:
         tests += [ends >= since for _, since in oldest[MAX_NAMED_VALUES:]]
         recent = self.links.rows(without=label).where(any_of(tests))
         return join_lookup(recent, late, [KEY], lookup_size=size).where("ends > earliest").select(*_VERSION)
+
+
+def _new_links(positions: DataFrame) -> DataFrame:
+    """Each position with the next one of its contract, where either ``is_new``.
+
+    A position may be listed more than once. Its new row sorts last, and only the last sees a later position.
+    """
+    successor = following(F.struct(position().alias("ends"), "is_new"))
+    linked = scan_in_order(positions, [KEY], POSITION, {"next": successor}, ties=["is_new"])
+    return linked.where(F.col("next.ends") > position()).where("is_new OR next.is_new").select(*_VERSION, "next.ends")

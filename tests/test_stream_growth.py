@@ -61,6 +61,16 @@ def test_ten_times_the_state_costs_a_batch_little_more(spark, event_log, tmp_pat
     assert 0 < rows_read[1] <= 2 * rows_read[0] and rows_read[1] < 10_000
 
 
+def test_the_history_reads_each_stored_batch_back_only_once(spark, event_log, tmp_path):
+    history, inbox = VersionHistory(spark, f"{tmp_path}/history"), Inbox(spark, tmp_path / "topic")
+    for first in (0, 2000):
+        inbox.put(deliveries(*(after_image(number % 100, number, "P") for number in range(first, first + 2000))))
+    rows_read = event_log.rows_read(lambda: history.follow(inbox.stream(), f"{tmp_path}/checkpoint").awaitTermination())
+    assert rows_read < 2.5 * 4000
+    ends = {number: number + 100 if number < 3900 else None for number in range(4000)}
+    assert mapping(history.read(), "from_sequence", "to_sequence") == ends
+
+
 def test_the_state_of_update_pairs_holds_no_payload(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "topic").put(deliveries(record("update_before", "A", tags="payload" * 1000)))
     UpdatePairs(spark, f"{tmp_path}/pairs").follow(inbox.stream(), f"{tmp_path}/checkpoint").awaitTermination()
