@@ -1,5 +1,6 @@
 """The core job: decode messages, deal with the invalid ones, and apply the rest to a replica."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
@@ -14,10 +15,12 @@ from rowtide.operators.decode import (
     audit_rows,
     classify_messages,
     drop_accepted_text,
+    is_rejected,
     rejected_rows,
     tag_changes,
 )
 from rowtide.scratch import spooled
+from rowtide.sources.batch_table import BatchTable
 from rowtide.sources.feed import Feed
 from rowtide.sources.outputs import AuditTable, Quarantine, ResultTable
 from rowtide.sources.replica import Replica, Target
@@ -65,7 +68,7 @@ class Replicator:
 
         Messages are parsed once and spooled. Each output then reads only its own columns, in splits of bounded size.
         """
-        with spooled(classified if self.audit else drop_accepted_text(classified)) as batch:
+        with self._spooled(classified, label) as batch:
             if self.on_error == "fail":
                 fail_on_any(rejected_rows(batch))
             else:
@@ -81,6 +84,13 @@ class Replicator:
             if self.results:
                 self.results.append(tag_changes(changes), label)
 
+    def _spooled(self, classified: DataFrame, label: str | None) -> AbstractContextManager[DataFrame]:
+        """Spool a batch with its invalid messages apart. One that all outputs hold already is left unread."""
+        outputs = [output for output in (self.target, self.quarantine, self.audit, self.results) if output is not None]
+        if label and all(isinstance(output, BatchTable) and output.holds(label) for output in outputs):
+            return nullcontext(classified)
+        return spooled(classified if self.audit else drop_accepted_text(classified), apart=is_rejected())
+
 
 def replicate_files(
     spark: SparkSession, folder: str, target: str, on_error: ErrorMode = "fail", quarantine: str | None = None

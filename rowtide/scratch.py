@@ -5,9 +5,13 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowtide import filesystem
+from rowtide.session import Setting, settings
+
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_ROW_GROUP_BYTES = Setting("parquet.block.size", 128 * 1024**2)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -46,17 +50,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A function like :func:`materialize` whose tables are removed when the block ends."""
     with filesystem.temporary_folder(spark, scratch_root(spark)) as folder:
-        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, *partition_by: store(rows, f"{folder}/{uuid.uuid4().hex}", partition_by)
 
 
 @contextmanager
-def spooled(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`cached` for rows of any number: they are written to a table that is removed when the block ends."""
-    with temporary_tables(rows.sparkSession) as keep:
-        yield keep(rows)
+def spooled(rows: DataFrame, apart: Column | None = None) -> Iterator[DataFrame]:
+    """Like :func:`cached` for rows of any number: they are written to a table that is removed when the block ends.
+
+    Rows that meet the condition ``apart`` get files of their own, so that a filter for them skips the others.
+    """
+    spark = rows.sparkSession
+    with temporary_tables(spark) as keep:
+        if apart is None:
+            yield keep(rows)
+        else:
+            # Without a writer to spare Spark would sort the rows. The two in use share the buffer of one.
+            with settings(spark, {_OPEN_WRITERS: "3", _ROW_GROUP_BYTES.name: str(_ROW_GROUP_BYTES.get(spark) // 2)}):
+                stored = keep(rows.withColumn("is_set_apart", apart), "is_set_apart")
+            yield stored.drop("is_set_apart")
 
 
 @contextmanager

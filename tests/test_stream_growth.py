@@ -5,7 +5,7 @@ import pytest
 from rowtide.jobs.replication import Replicator
 from rowtide.plans.streams.queries import stream_product_counts
 from rowtide.session import SHUFFLE_PARTITIONS, settings
-from rowtide.sources.outputs import AuditTable
+from rowtide.sources.outputs import AuditTable, Quarantine
 from rowtide.sources.replica import Replica
 from rowtide.streaming.evolution import EvolvingReplica
 from rowtide.streaming.history import VersionHistory
@@ -94,6 +94,18 @@ def test_product_counts_find_their_state_after_a_restart_with_other_shards(spark
         assert mapping(counts.read(), "product_id", "live_contracts") == {f"P{turn}": 50}
 
 
+def test_neither_the_quarantine_nor_a_replay_reads_a_whole_batch_again(spark, event_log, tmp_path):
+    updates = [record(kind, f"C{number}") for number in range(500) for kind in ("update_before", "update_after")]
+    # The damaged text is made up for the test.
+    topic = deliveries(None, "prose", *updates, record("insert", None))
+    replica, *outputs = (kind(spark, f"{tmp_path}/{kind.__name__}") for kind in (Replica, Quarantine, AuditTable))
+    source, replicator = Inbox(spark, tmp_path / "in").put(topic).stream(), Replicator(replica, "quarantine", *outputs)
+    rows_read = event_log.rows_read(lambda: run_recovery_drill(source, replicator, f"{tmp_path}/checkpoint", 0))
+    # One pass each for the parser, the replica and the audit table, and two invalid messages for the quarantine.
+    assert rows_read <= 3 * len(topic) + 2
+    assert [table.rows().count() for table in (replica, *outputs)] == [500, 2, len(topic)]
+
+
 @pytest.fixture
 def wordy_topic(spark, tmp_path):
     """One batch of 1,000 contracts and over 10 MB of text, which compresses well, as change messages do."""
