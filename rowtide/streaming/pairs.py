stream_pair_updates: read and parse each batch of the topic once

Symptom: Every message was read and parsed twice, for the state and for the stored images, and a batch's images were then read back and shuffled to settle a few rivals.
Evidence: On 1,062,043 messages the query read 5,117,508 rows, and each batch shuffled about 120,000 stored updates to find about 1,000 contested ones.
Fix: Reuse the parsed images throughout: state and storage share one shuffle of whole input splits, and the batch's own rivals come from the cached batch, by a broadcast join while they are few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1222 -> 1005 s, shuffle 3.70 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 13.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4110 -> 3022 s, shuffle 22.24 -> 16.83 GB, spill 0.44 -> 0.33 GB, read 90.11 -> 78.72 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1313 -> 1047 s, shuffle 3.71 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 13.09 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.decode import valid_changes
+from rowtide.operators.joins import join_lookup
 from rowtide.operators.updates import UPDATE, greatest_images, pairing_status, update_images
 from rowtide.schema import CONTRACT, KEY, PAYLOAD, ddl
 from rowtide.scratch import cached
+from rowtide.session import MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
 from rowtide.sources.batch_table import BatchTable, KeyedTable
 from rowtide.streaming.runtime import start_stateful_stream
 
@@ -39,7 +41,10 @@ class UpdatePairs:
 
     def follow(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start pairing images, which may come in any order, partition or batch."""
-        images = update_images(valid_changes(messages))
+        # Both branches below reuse this shuffle, so the topic is read and parsed once. It deals out whole input
+        # splits, so the copies of an image are not brought together before they are combined.
+        partitions = SHUFFLE_PARTITIONS.get(messages.sparkSession)
+        images = update_images(valid_changes(messages)).repartitionById(partitions, F.spark_partition_id())
         differ = " OR ".join(f"NOT (min({side}.whole) <=> max({side}.whole))" for side in _SIDES)
         digests = images.withColumns({side: _digest(side) for side in _SIDES})
         matched = greatest_images(digests, F.expr(differ).alias("is_contested"))
@@ -52,12 +57,23 @@ class UpdatePairs:
 
     def _store(self, outcomes_and_images: DataFrame, label: str) -> None:
         with cached(outcomes_and_images) as batch:
-            self.images.append(greatest_images(batch.where("status IS NULL")), label)
-            contested = batch.where("is_contested").select(*UPDATE)
-            rivals = self.images.rows_near(contested).join(contested, list(UPDATE), "left_semi")
+            images = batch.where("status IS NULL").select(*UPDATE, *_SIDES)
+            self.images.append(images, label)
+            rivals = self._rivals(batch.where("is_contested").select(*UPDATE), images, label)
             settled = pairing_status(greatest_images(rivals))
             self.pairs.append(batch.where("NOT is_contested").select(*settled.columns).union(settled), label)
 
+    def _rivals(self, contested: DataFrame, images: DataFrame, label: str) -> DataFrame:
+        """All images of the ``contested`` updates, from this batch's ``images`` and from earlier batches."""
+        spark = self.images.spark
+        most = MAX_BROADCAST_ROWS.get(spark)
+        # Updates that are few enough to broadcast are fetched once, not picked out of the batch for each use.
+        fetched = contested.limit(most + 1).toArrow()
+        if fetched.num_rows <= most:
+            contested = spark.createDataFrame(fetched)
+        candidates = images.union(self.images.rows_near(contested, without=label))
+        return join_lookup(candidates, contested, UPDATE, "left_semi", fetched.num_rows)
+
 
 def _digest(side: str) -> Column:
     """An image with a 64-bit hash in place of each payload column, and one more of the ``whole``."""

@@ -5,6 +5,7 @@ import pytest
 from rowtide.jobs.replication import Replicator
 from rowtide.plans.streams.queries import stream_product_counts
 from rowtide.session import SHUFFLE_PARTITIONS, settings
+from rowtide.sources.feed import Feed
 from rowtide.sources.outputs import AuditTable, Quarantine
 from rowtide.sources.replica import Replica
 from rowtide.streaming.evolution import EvolvingReplica
@@ -71,6 +72,18 @@ def test_the_history_reads_each_stored_batch_back_only_once(spark, event_log, tm
     assert mapping(history.read(), "from_sequence", "to_sequence") == ends
 
 
+def test_update_pairs_read_the_topic_once_and_spread_the_copies_of_an_image(spark, event_log, tmp_path):
+    pairs, inbox = UpdatePairs(spark, f"{tmp_path}/pairs"), Inbox(spark, tmp_path / "topic")
+    copies = [record("update_before", "C0", 0), after_image(0, 0, "P"), after_image(0, 0, "rival")] * 100
+    inbox.put(*(deliveries(*copies, after_image(number, number, "P")) for number in range(1, 9)))
+    source = Feed("parquet", str(inbox.folder)).stream(spark)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        tasks = event_log.tasks_of(lambda: pairs.follow(source, f"{tmp_path}/checkpoint").awaitTermination())
+    assert sum(metrics["Input Metrics"]["Records Read"] for _, metrics in tasks) < 1.1 * 8 * len(copies)
+    assert max(metrics["Shuffle Read Metrics"]["Total Records Read"] for _, metrics in tasks) < 2 * len(copies)
+    assert bag(pairs.read(), "status", "changed_columns") == {("paired", "product_ids"): 1, ("after_only", None): 8}
+
+
 def test_the_state_of_update_pairs_holds_no_payload(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "topic").put(deliveries(record("update_before", "A", tags="payload" * 1000)))
     UpdatePairs(spark, f"{tmp_path}/pairs").follow(inbox.stream(), f"{tmp_path}/checkpoint").awaitTermination()
